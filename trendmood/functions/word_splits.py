@@ -21,6 +21,18 @@ class Dictionary(NamedTuple):
     unknown: float
 
 
+class Spelling(NamedTuple):
+    """How probable a word outside the dictionary is, as logarithms that add up.
+
+    `characters` gives each character's probability as a word's first, inner and last one, `unseen`
+    the same for all others, and `lengths` the probability of such a word of 2, 3, ... characters.
+    """
+
+    characters: Mapping[str, list[float]]
+    unseen: list[float]
+    lengths: list[float]
+
+
 def build_dictionary(log_probs: Mapping[str, float], unknown: float) -> Dictionary:
     lengths: dict[str, set[int]] = {}
     for word in log_probs:
@@ -52,13 +64,25 @@ def longest_match(dictionary: Dictionary, run: str) -> list[str]:
     return tokens
 
 
-def best_path(dictionary: Dictionary, run: str) -> list[str]:
-    """The most probable sequence of words and single characters; longer ones first on a tie."""
+def best_path(dictionary: Dictionary, run: str, spelling: Spelling | None = None) -> list[str]:
+    """The most probable sequence of words and single characters; longer ones first on a tie.
+
+    With `spelling`, words outside the dictionary compete as well.
+    """
     log_probs, lengths, unknown = dictionary
     size = len(run)
     best_from, next_start = [0.0] * (size + 1), list(range(1, size + 1))
+    roles = spelling and [spelling.characters.get(letter, spelling.unseen) for letter in run]
     for start in range(size - 1, -1, -1):
         best = log_probs.get(run[start], unknown) + best_from[start + 1]
+        if spelling:
+            stem = roles[start][0]
+            for end, length_log_prob in zip(range(start + 2, size + 1), spelling.lengths):
+                _, as_inner, as_last = roles[end - 1]
+                total = length_log_prob + stem + as_last + best_from[end]
+                if total > best:
+                    best, next_start[start] = total, end
+                stem += as_inner
         for length in lengths.get(run[start : start + 2], ()):
             end = start + length
             if end <= size and (log_prob := log_probs.get(run[start:end])) is not None:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ def fit_logistic(
     """Fit a model and return a function that replaces `terms` by `sentiment_score`.
 
     MLlib broadcasts the weights, so it is used only if their measured size allows that. Larger
-    vocabularies keep their weights in a table, until the gradient's length is below `tolerance`.
+    vocabularies keep their weights in a table. `tolerance` bounds the final gradient's length.
     """
     docs = materialize(docs.withColumn("terms", F.array_distinct("terms")), "documents")
     vocabulary = Vocabulary(docs, stopwords)
@@ -48,10 +48,21 @@ def _fit_with_mllib(docs: DataFrame, vocabulary: Vocabulary, l2: float, toleranc
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", binary=True, vocabSize=vocabulary.size.n_rows
     ).fit(vocabulary.terms.select(F.array("term").alias("terms")))
-    # This solver watches the loss, which near the minimum changes by the gradient's square.
+    # MLlib scales each feature to unit variance while solving, which for rare terms costs hundreds
+    # of iterations. One more row, too light to affect the loss, makes all variances alike.
+    ballast = docs.sparkSession.range(1, numPartitions=1).select(
+        F.lit(1).alias("label"),
+        array_to_vector(F.array_repeat(F.lit(1e12), vocabulary.size.n_rows)).alias("features"),
+        F.lit(docs.count() * 1e-25).alias("weight"),
+    )
+    rows = vectorizer.transform(docs).select("label", "features", F.lit(1.0).alias("weight"))
     model = LogisticRegression(
-        regParam=2 * l2, standardization=False, maxIter=_MAX_ITERATIONS, tol=tolerance**2
-    ).fit(vectorizer.transform(docs))
+        regParam=2 * l2,
+        standardization=False,
+        weightCol="weight",
+        maxIter=_MAX_ITERATIONS,
+        tol=tolerance,
+    ).fit(rows.union(ballast))
 
     def score(unseen: DataFrame) -> DataFrame:
         positive = vector_to_array("probability")[1].alias("sentiment_score")

@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,20 @@ from pyspark.sql import functions as F
 from trendmood.functions import word_splits
 from trendmood.functions.shipping import ship_with_tasks
 from trendmood.functions.text import HAN_LETTER
-from trendmood.functions.word_splits import Dictionary, Splitter, build_dictionary, split_pieces
+from trendmood.functions.word_splits import (
+    Dictionary,
+    Spelling,
+    Splitter,
+    build_dictionary,
+    split_pieces,
+)
 from trendmood.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, salted_join
 from trendmood.workspace import materialize
 
 ship_with_tasks(word_splits.__name__)
 
 _TOKEN_LISTS = pa.list_(pa.string())
+_GUESSED_LENGTHS = (2, 3, 4)
 
 
 def is_han(piece: Column) -> Column:
@@ -48,6 +56,34 @@ def word_weights(lexicon: DataFrame, by_frequency: bool = True) -> DataFrame:
     return lexicon.where(F.col("freq") > 0).groupBy("word").agg(weight)
 
 
+def learn_spelling(lexicon: DataFrame, unknown_share: float = 0.05) -> Spelling:
+    """Learn from a lexicon how long Han words are and which characters begin, fill and end them.
+
+    Every word counts once, since missing words resemble the rare ones. `unknown_share` is how much
+    of running text is expected to be missing. The result has at most one entry per Han character.
+    """
+    words = lexicon.select("word").where(F.col("word").rlike(rf"\A{HAN_LETTER}{{2,}}\z")).distinct()
+    letters = words.select(
+        F.length("word").alias("length"),
+        F.posexplode(F.regexp_extract_all("word", F.lit("."), 0)).alias("index", "letter"),
+    )
+    is_first, is_last = F.col("index") == 0, F.col("index") == F.col("length") - 1
+    roles = [is_first, ~is_first & ~is_last, is_last]
+    lengths = [is_first & (F.col("length") == length) for length in _GUESSED_LENGTHS]
+    counts = letters.groupBy("letter").agg(*map(F.count_if, roles + lengths)).toArrow()
+
+    by_role, by_length = np.split(np.column_stack(counts.columns[1:]), [len(roles)], axis=1)
+    # A character's other roles lend it some weight, and a last row stands for unseen characters.
+    weights = np.vstack([by_role + by_role.mean(axis=1, keepdims=True), np.zeros(len(roles))]) + 0.5
+    *seen, unseen = np.log(weights / weights.sum(axis=0)).tolist()
+    length_weights = by_length.sum(axis=0) + 0.5
+    return Spelling(
+        dict(zip(counts["letter"].to_pylist(), seen)),
+        unseen,
+        np.log(unknown_share * length_weights / length_weights.sum()).tolist(),
+    )
+
+
 class LexiconSegmenter:
     """Splits Han runs by a table of weighted words.
 

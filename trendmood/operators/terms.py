@@ -13,9 +13,14 @@ from trendmood.functions import word_splits
 from trendmood.functions.columns import evaluate_once, other_columns
 from trendmood.functions.text import NOISE_RULES, letter_tokens, lower_tokens, remove_noise
 from trendmood.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, salted_join
-from trendmood.operators.segmentation import LexiconSegmenter, split_with_rule, word_weights
-
-LEXICON_MODES = ("longest_match", "best_path")
+from trendmood.operators.segmentation import (
+    LexiconSegmenter,
+    learn_spelling,
+    split_with_rule,
+    word_weights,
+)
+
+LEXICON_MODES = ("longest_match", "best_path", "unknown_words")
 MODES = ("characters", *LEXICON_MODES, "custom")
 
 _MAX_INLINED_STOPWORDS = 10_000
@@ -25,8 +30,13 @@ _MAX_INLINED_STOPWORDS = 10_000
 class Tokenizer:
     """How text is cleaned and split. A model keeps the tokenizer that it was trained with.
 
-    `mode` says what becomes of a run of Han characters: single `characters`, words of `lexicon`
-    chosen by `longest_match` or `best_path`, or, for `custom`, whatever `segmenter` returns.
+    `mode` says what becomes of a run of Han characters:
+
+    - `characters`: single characters;
+    - `longest_match`: words of `lexicon`, from the left and longest first;
+    - `best_path`: the most probable words of `lexicon`;
+    - `unknown_words`: the same, but also words that are only spelled like those of `lexicon`;
+    - `custom`: whatever `segmenter` returns.
     """
 
     profile: str = "standard"
@@ -64,6 +74,9 @@ class Tokenizer:
             return LexiconSegmenter(words, word_splits.longest_match)
         if self.mode == "best_path":
             return LexiconSegmenter(word_weights(self.lexicon), word_splits.best_path)
+        if self.mode == "unknown_words":
+            method = partial(word_splits.best_path, spelling=learn_spelling(self.lexicon))
+            return LexiconSegmenter(word_weights(self.lexicon), method)
         return partial(split_with_rule, split=self.segmenter)
 
 

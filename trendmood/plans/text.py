@@ -64,6 +64,12 @@ def segment_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return _words(spark, data_dir, Tokenizer(mode="best_path", lexicon=lexicon))
 
 
+def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post split into its most probable words, including words that the lexicon lacks."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return _words(spark, data_dir, Tokenizer(mode="unknown_words", lexicon=lexicon))
+
+
 def segment_with_user_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post split by a caller's function, here into overlapping pairs of characters."""
     return _words(spark, data_dir, Tokenizer(mode="custom", segmenter=character_pairs))
