@@ -14,6 +14,7 @@ from tests import by_hand
 from tests.support import assert_same_rows, evaluate, frame, rows_of, sample_dir, table_rows
 from trendmood.functions import text as expressions
 from trendmood.functions import word_splits
+from trendmood.operators.noise import remove_noise
 from trendmood.operators.terms import Tokenizer
 from trendmood.plans import text
 
@@ -38,16 +39,13 @@ CLEANING = [
 
 @pytest.mark.parametrize(("column", "profile"), [(1, "service"), (2, "notebook"), (3, "standard")])
 def test_cleaning_profiles(spark, column, profile):
-    texts = [case[0] for case in CLEANING]
-    cleaned = evaluate(spark, lambda value: expressions.remove_noise(value, profile), texts)
-    assert cleaned == [case[column] or case[0] for case in CLEANING]
+    cleaned = remove_noise(frame(spark, CLEANING, "text string"), profile)
+    assert rows_of(cleaned) == [(case[column] or case[0],) for case in CLEANING]
 
 
 def test_single_rules_can_be_applied(spark):
-    def headlines_only(value):
-        return expressions.remove_noise(value, rules=["headlines"])
-
-    assert evaluate(spark, headlines_only, ["【a】@b"]) == [" @b"]
+    docs = frame(spark, [("【a】@b",)], "text string")
+    assert rows_of(remove_noise(docs, rules=["headlines"])) == [(" @b",)]
 
 
 def test_small_expressions(spark):
@@ -102,14 +100,18 @@ def test_segmenting(spark, any_data_dir, report, make_rule):
 
 @given(
     st.dictionaries(st.text("甲乙", min_size=1, max_size=4), st.integers(1, 4), min_size=1),
-    st.text("甲乙丙", min_size=1, max_size=12),
+    st.lists(st.text("甲乙丙", min_size=1, max_size=12), max_size=4),
 )
-def test_splits_of_one_run_with_many_ties(weights, run):
+def test_splits_with_many_ties(weights, runs):
     total = sum(weights.values())
-    log_probs = {word: math.log(weight / total) for word, weight in weights.items()}
-    dictionary = word_splits.build_dictionary(log_probs, -math.log(total))
-    assert word_splits.best_path(dictionary, run) == by_hand.best_path(weights.items())(run)
-    assert word_splits.longest_match(dictionary, run) == by_hand.longest_match(weights.items())(run)
+    log_probs = [math.log(weight / total) for weight in weights.values()]
+    dictionary = word_splits.build_dictionary(list(weights), log_probs, -math.log(total))
+    for method, make_rule in (
+        (word_splits.best_path, by_hand.best_path),
+        (word_splits.longest_match, by_hand.longest_match),
+    ):
+        rule = make_rule(weights.items())
+        assert method(dictionary, runs) == [" ".join(rule(run)) for run in runs]
 
 
 def test_words_held_out_of_the_lexicon_are_recognised(spark):

@@ -1,7 +1,8 @@
 """Strict JSON on top of Spark's lenient parser.
 
-`from_json` stops reading after the first value. The readers here put the text and an end marker in
-an array, so that text with anything after its value fails to parse or loses the marker.
+`from_json` stops reading after the first value. The parsers here put the text and an end marker in
+an array, so that text with anything after its value fails to parse or displaces the marker. Store
+their result in a column before taking the value out, or the text is parsed twice.
 """
 
 from __future__ import annotations
@@ -18,18 +19,24 @@ def json_string(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def unwrap_json(text: Column) -> Column:
-    """The content of a JSON string, the compact text of another value, or null if not JSON."""
+def parse_value(text: Column) -> Column:
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    values = F.from_json(marked, "array<string>", _STRICT)
-    return F.when(F.get(values, 1) == _END, F.get(values, 0))
+    return F.from_json(marked, "array<string>", _STRICT)
 
 
-def json_members(text: Column) -> Column:
-    """The members of a JSON object as a map of texts, or null if `text` is not one object."""
+def value_text(parsed: Column | str) -> Column:
+    """From `parse_value`: a string's content, another value's compact text, or null if not JSON."""
+    return F.when(F.get(parsed, 1) == _END, F.get(parsed, 0))
+
+
+def parse_object(text: Column) -> Column:
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":null}}]'))
-    objects = F.from_json(marked, "array<map<string,string>>", _STRICT)
-    return F.when(F.map_contains_key(F.get(objects, 1), _END), F.get(objects, 0))
+    return F.from_json(marked, "array<map<string,string>>", _STRICT)
+
+
+def object_members(parsed: Column | str) -> Column:
+    """From `parse_object`: the members as a map of texts, or null if the text was no object."""
+    return F.when(F.map_contains_key(F.get(parsed, 1), _END), F.get(parsed, 0))
 
 
 def last_member(members: Column | str, name: str) -> Column:

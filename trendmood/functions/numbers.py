@@ -20,11 +20,11 @@ def parse_integer(text: Column | str, data_type: str) -> Column:
     return F.regexp_extract(strip_whitespace(text), r"\A[+-]?\d++\z", 0).try_cast(data_type)
 
 
-def parse_number(text: Column | str) -> Column:
-    """A finite number in decimal or exponent form; null for anything else."""
+def parse_number(text: Column) -> Column:
+    """A finite number in decimal or exponent form, else null. Pass a plain column: it is reused."""
     form = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-    value = F.regexp_substr(text, F.lit(form)).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(form) & (F.abs(value) < math.inf), value)
 
 
 def format_score(score: Column | str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ NOISE_RULES = {
         "topic_tags": r"\{#.+?%\}",
         "headlines": r"【.+?】",
         "zero_width": r"\x{200b}",
-        "line_breaks": r"n",
+        "letter_n": r"n",
     },
     "notebook": {
         "urls": r"(https?|ftp|file)://[-A-Za-z0-9+&@#/%=~_|]",
@@ -38,6 +36,16 @@ NOISE_RULES = {
     },
 }
 
+# What every match of a rule contains. Searching for it is far cheaper than running the pattern.
+_RULE_MARKERS = {
+    "urls": "://",
+    "mentions": "@",
+    "geo_tags": "{%",
+    "topic_tags": "{#",
+    "headlines": "【",
+    "zero_width": "\u200b",
+}
+
 # The characters with the Unicode White_Space property.
 _WHITE_SPACE = "".join(
     map(
@@ -47,8 +55,8 @@ _WHITE_SPACE = "".join(
     )
 )
 
-# The main block of ideographs comes first: a range is much cheaper to test than a script.
-HAN_LETTER = r"[\x{4e00}-\x{9fff}[\p{L}&&\p{IsHan}]]"
+# A range is much cheaper to test than a script, and also covers ideographs newer than the JVM.
+HAN_LETTER = r"[\x{4e00}-\x{9fff}\x{20000}-\x{323af}[\p{L}&&\p{IsHan}]]"
 _OTHER_LETTER = r"[\p{L}&&\P{IsHan}]"
 _OTHER_LETTER_OR_NUMBER = r"[[\p{L}\p{N}]&&\P{IsHan}]"
 _WORD = r"[\p{L}\p{N}_]++"
@@ -59,13 +67,12 @@ def noise_pattern(profile: str, rule: str) -> str:
     return "(?d)" + NOISE_RULES[profile][rule]
 
 
-def remove_noise(
-    text: Column | str, profile: str = "standard", rules: Iterable[str] | None = None
-) -> Column:
-    """Replace links, mentions, tags and the like by spaces: all of a profile's rules, or some."""
-    for rule in rules or NOISE_RULES[profile]:
-        text = F.regexp_replace(text, noise_pattern(profile, rule), " ")
-    return text
+def apply_noise_rule(text: Column, profile: str, rule: str) -> Column:
+    """Replace each match of one rule by a space. `text` is used thrice, so pass a plain column."""
+    replaced = F.regexp_replace(text, noise_pattern(profile, rule), " ")
+    if rule not in _RULE_MARKERS:
+        return replaced
+    return F.when(F.contains(text, F.lit(_RULE_MARKERS[rule])), replaced).otherwise(text)
 
 
 def strip_whitespace(text: Column | str) -> Column:
@@ -99,9 +106,25 @@ def join_tokens(tokens: Column | str) -> Column:
     return F.array_join(tokens, " ")
 
 
+def split_tokens(words: Column | str) -> Column:
+    """The opposite of `join_tokens`."""
+    return F.array_remove(F.split(words, " "), "")
+
+
 def lower_tokens(tokens: Column | str) -> Column:
     """Lower-case every token. Going through one string keeps this inside generated code."""
-    return F.array_remove(F.split(F.lower(join_tokens(tokens)), " "), "")
+    return split_tokens(F.lower(join_tokens(tokens)))
+
+
+def letter_terms(text: Column) -> Column:
+    """The `letter_tokens` of a text in lower case.
+
+    Lower-casing the whole text first is faster. It gives the same terms unless there is a dotted I,
+    which gains a combining mark, or a capital sigma, whose small form depends on its neighbours.
+    """
+    needs_care = text.contains("İ") | text.contains("Σ")
+    by_token = lower_tokens(letter_tokens(text))
+    return F.when(needs_care, by_token).otherwise(letter_tokens(F.lower(text)))
 
 
 def analyze_terms(text: Column | str) -> Column:

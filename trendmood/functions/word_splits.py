@@ -1,100 +1,145 @@
-"""Splits one run of Han characters into words. Runs inside tasks."""
+"""Puts spaces between the words of Han runs, a batch of runs at a time. Runs inside tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 Splitter = Callable[[str], Iterable[str]]
+# A length, the positions at which a piece of that length may start, and its log probabilities.
+_Pieces = tuple[int, np.ndarray, np.ndarray]
 
+_CODE_POINTS = 0x110000
 _TIE = 1e-9
 
 
 class Dictionary(NamedTuple):
-    """Words with their log probabilities, and that of a character which is not a word.
+    """A trie of words, and the log probability of a character which is not a word.
 
-    `lengths` maps two characters to the ascending lengths of the words that start with them.
+    An edge is its parent node and a character in one number. Edge i leads to node i + 1, and
+    `log_probs[i]` belongs to the word that ends there, or is minus infinity.
     """
 
-    log_probs: Mapping[str, float]
-    lengths: Mapping[str, list[int]]
+    edges: np.ndarray
+    log_probs: np.ndarray
     unknown: float
 
 
 class Spelling(NamedTuple):
     """How probable a word outside the dictionary is, as logarithms that add up.
 
-    `characters` gives each character's probability as a word's first, inner and last one, `unseen`
-    the same for all others, and `lengths` the probability of such a word of 2, 3, ... characters.
+    `roles` gives each of the sorted code points in `letters` its probability as a word's first,
+    inner and last character, and has a last row for all others. `lengths` gives the probability of
+    such a word of 2, 3, ... characters.
     """
 
-    characters: Mapping[str, list[float]]
-    unseen: list[float]
-    lengths: list[float]
-
-
-def build_dictionary(log_probs: Mapping[str, float], unknown: float) -> Dictionary:
-    lengths: dict[str, set[int]] = {}
-    for word in log_probs:
-        if len(word) > 1:
-            lengths.setdefault(word[:2], set()).add(len(word))
-    return Dictionary(log_probs, {start: sorted(found) for start, found in lengths.items()}, unknown)
-
-
-def split_pieces(pieces: list[str], is_run: list[bool], split: Splitter) -> list[str]:
-    """Split the pieces of a text that are Han runs, and keep the others as they are."""
-    tokens: list[str] = []
-    for piece, needs_split in zip(pieces, is_run):
-        tokens.extend(split(piece) if needs_split else (piece,))
-    return tokens
+    letters: np.ndarray
+    roles: np.ndarray
+    lengths: np.ndarray
+
+
+class _Texts:
+    """Texts that are not empty, laid end to end as code points."""
+
+    def __init__(self, texts: Sequence[str]):
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        self.positions = np.arange(len(self.codes))
+        self.starts = sizes.cumsum() - sizes
+        self.remaining = np.repeat(self.starts + sizes, sizes) - self.positions
+
+    def spaced(self, word_length: np.ndarray) -> list[str]:
+        """Cut each text from the left, into words of the length given for where they start."""
+        separators = np.zeros_like(self.codes)
+        at, separator = self.starts, "\n"
+        while at.size:
+            separators[at], separator = ord(separator), " "
+            at = (at + word_length[at])[word_length[at] < self.remaining[at]]
+        codes = np.column_stack([separators, self.codes]).ravel()
+        return codes[codes > 0].tobytes().decode("utf-32-le").split("\n")[1:]
+
+
+def build_dictionary(words: Sequence[str], log_probs: np.ndarray, unknown: float) -> Dictionary:
+    texts = _Texts(words)
+    edges, nodes = [], np.zeros(len(words), np.int64)
+    unfinished, at = np.arange(len(words)), texts.starts
+    while at.size:
+        keys = nodes[unfinished] * _CODE_POINTS + texts.codes[at]
+        level, index = np.unique(keys, return_inverse=True)
+        nodes[unfinished] = sum(map(len, edges)) + index + 1
+        edges.append(level)
+        goes_on = texts.remaining[at] > 1
+        unfinished, at = unfinished[goes_on], at[goes_on] + 1
+    # A last edge above all others keeps every search within the array.
+    edges = np.concatenate([*edges, [np.iinfo(np.int64).max]])
+    by_edge = np.full(len(edges), -np.inf)
+    by_edge[nodes - 1] = log_probs
+    return Dictionary(edges, by_edge, unknown)
+
+
+def _known_words(dictionary: Dictionary, runs: _Texts) -> Iterator[_Pieces]:
+    edges, log_probs, _ = dictionary
+    at, nodes, length = runs.positions, np.zeros_like(runs.positions), 1
+    while at.size:
+        keys = nodes * _CODE_POINTS + runs.codes[at + length - 1]
+        edge = np.searchsorted(edges, keys)
+        is_prefix = edges[edge] == keys
+        is_word = is_prefix & np.isfinite(log_probs[edge])
+        yield length, at[is_word], log_probs[edge[is_word]]
+        goes_on = is_prefix & (runs.remaining[at] > length)
+        at, nodes, length = at[goes_on], edge[goes_on] + 1, length + 1
+
+
+def _guessed_words(spelling: Spelling, runs: _Texts) -> Iterator[_Pieces]:
+    row_of = np.full(_CODE_POINTS, len(spelling.letters), np.int32)
+    row_of[spelling.letters] = np.arange(len(spelling.letters))
+    as_first, as_inner, as_last = spelling.roles[row_of[runs.codes]].T
+    for length, log_prob in enumerate(spelling.lengths, 2):
+        at = runs.positions[runs.remaining >= length]
+        inner = sum(as_inner[at + step] for step in range(1, length - 1))
+        yield length, at, log_prob + as_first[at] + inner + as_last[at + length - 1]
+
+
+def longest_match(dictionary: Dictionary, runs: Sequence[str]) -> list[str]:
+    """From the left, take the longest word that starts here, or else one character."""
+    texts = _Texts(runs)
+    word_length = np.ones_like(texts.positions)
+    for length, at, _ in _known_words(dictionary, texts):
+        word_length[at] = length
+    return texts.spaced(word_length)
 
 
-def longest_match(dictionary: Dictionary, run: str) -> list[str]:
-    """From the left, take the longest word that starts here, or else one character."""
-    words, lengths, _ = dictionary
-    tokens, start = [], 0
-    while start < len(run):
-        token = run[start]
-        for length in lengths.get(run[start : start + 2], ()):
-            candidate = run[start : start + length]
-            if candidate in words:
-                token = candidate
-        tokens.append(token)
-        start += len(token)
-    return tokens
-
-
-def best_path(dictionary: Dictionary, run: str, spelling: Spelling | None = None) -> list[str]:
+def best_path(
+    dictionary: Dictionary, runs: Sequence[str], spelling: Spelling | None = None
+) -> list[str]:
     """The most probable sequence of words and single characters; longer ones first on a tie.
 
     With `spelling`, words outside the dictionary compete as well.
     """
-    log_probs, lengths, unknown = dictionary
-    size = len(run)
-    best_from, next_start = [0.0] * (size + 1), list(range(1, size + 1))
-    roles = spelling and [spelling.characters.get(letter, spelling.unseen) for letter in run]
-    for start in range(size - 1, -1, -1):
-        best = log_probs.get(run[start], unknown) + best_from[start + 1]
-        if spelling:
-            stem = roles[start][0]
-            for end, length_log_prob in zip(range(start + 2, size + 1), spelling.lengths):
-                _, as_inner, as_last = roles[end - 1]
-                total = length_log_prob + stem + as_last + best_from[end]
-                if total > best:
-                    best, next_start[start] = total, end
-                stem += as_inner
-        for length in lengths.get(run[start : start + 2], ()):
-            end = start + length
-            if end <= size and (log_prob := log_probs.get(run[start:end])) is not None:
-                total = log_prob + best_from[end]
-                if total >= best - _TIE:
-                    best, next_start[start] = max(best, total), end
-        best_from[start] = best
-    tokens, start = [], 0
-    while start < size:
-        tokens.append(run[start : next_start[start]])
-        start = next_start[start]
-    return tokens
+    texts, (_, _, unknown) = _Texts(runs), dictionary
+    pieces = [
+        (1, texts.positions, np.full(len(texts.codes), unknown)),
+        *_known_words(dictionary, texts),
+        *(_guessed_words(spelling, texts) if spelling else ()),
+    ]
+    lengths, starts, log_probs = zip(*pieces)
+    length = np.repeat(lengths, list(map(len, starts)))
+    start, log_prob = np.concatenate(starts), np.concatenate(log_probs)
+    remaining = texts.remaining[start]
+
+    # `best` is the greatest sum from a position to its run's end, for which the last entry stands.
+    # It is filled in from the right, for all runs at once.
+    best = np.append(np.full(len(texts.codes), -np.inf), 0.0)
+    end = np.where(length < remaining, start + length, -1)
+    for step in np.split(np.argsort(remaining), np.bincount(remaining).cumsum()):
+        np.maximum.at(best, start[step], log_prob[step] + best[end[step]])
+
+    is_best = log_prob + best[end] >= best[start] - _TIE
+    word_length = np.ones_like(texts.positions)
+    np.maximum.at(word_length, start[is_best], length[is_best])
+    return texts.spaced(word_length)
 
 
 def character_pairs(run: str) -> list[str]:

@@ -21,7 +21,8 @@ def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
         snapshot_files.select(*kept, F.posexplode(csv_records("csv_text")).alias("row_no", "record"))
         .where(F.col("row_no") > 0)
         .withColumn("fields", evaluate_once(csv_fields("record")))
-        .withColumn("avg_score", evaluate_once(parse_number(unquote(F.get("fields", 3)))))
+        .withColumn("avg_score", unquote(F.get("fields", 3)))
+        .withColumn("avg_score", evaluate_once(parse_number(F.col("avg_score"))))
     )
     error = (
         F.when(~is_closed(F.element_at("fields", -1)), "unclosed quote")

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.functions.columns import other_columns
+from trendmood.workspace import materialize
 
 BROADCAST_SETTING = "spark.trendmood.broadcastBytes"
 ROW_OVERHEAD_BYTES = 48
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_SALTS = 32
+_KEY_SHARES = 4096
 _COMMON_TERM_BYTES = 48
 
 
@@ -46,12 +47,30 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle-join `rows` with `table`, sharing the rows of each key among several tasks."""
-    row_hash = F.xxhash64(*rows.columns)
-    # Rows whose last key is null match nothing, so they may go to any task.
-    salt = F.when(F.isnull(on[-1]), row_hash).otherwise(F.pmod(row_hash, F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    """Shuffle-join `rows` with `table`, which has one row per key, however uneven the keys are.
+
+    The keys of `rows` are counted first. One with more than a 4096th of the rows is cut into pieces
+    of that size, and only its row of `table` is copied, so fewer than 4096 copies are added.
+    """
+    rows = materialize(rows, "join-input")
+    piece_size = max(rows.count() / _KEY_SHARES, 1)
+    key = F.xxhash64(*on)
+    hot_keys = materialize(
+        rows.groupBy(key.alias("_key"))
+        .agg(F.ceil(F.count("*") / piece_size).alias("_pieces"))
+        .where(F.col("_pieces") > 1),
+        "hot-keys",
+    )
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot_keys), key == F.col("_key"), "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    # Hashing the whole row gives a repeated task the same salts, which random ones would not.
+    shared_out = salted(rows, F.pmod(F.xxhash64(*rows.columns), pieces))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return shared_out.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def join_terms(rows: DataFrame, table: DataFrame, size: TableSize) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.columns import evaluate_once, other_columns
-from trendmood.functions.json_text import json_members, json_string, last_member, unwrap_json
+from trendmood.functions.json_text import (
+    json_string,
+    last_member,
+    object_members,
+    parse_object,
+    parse_value,
+    value_text,
+)
 from trendmood.functions.numbers import parse_number
 from trendmood.functions.text import strip_whitespace
 from trendmood.functions.times import HOUR, floor_time, format_time, parse_time
@@ -68,11 +75,12 @@ def decode(records: DataFrame) -> DataFrame:
     """
     text = F.col("record_value").cast("string")
     has_score = F.map_contains_key("_members", "sentiment_score")
-    number = parse_number(strip_whitespace(last_member("_members", "sentiment_score")))
-    score = F.when(has_score, number).when(~has_score, NEUTRAL_SCORE)
+    score = F.when(has_score, parse_number(F.col("_score"))).when(~has_score, NEUTRAL_SCORE)
     parsed = (
-        records.withColumn("_payload", evaluate_once(unwrap_json(F.try_validate_utf8(text))))
-        .withColumn("_members", evaluate_once(json_members(F.col("_payload"))))
+        records.withColumn("_json", evaluate_once(parse_value(F.try_validate_utf8(text))))
+        .withColumn("_json", evaluate_once(parse_object(value_text("_json"))))
+        .withColumn("_members", evaluate_once(object_members("_json")))
+        .withColumn("_score", strip_whitespace(last_member("_members", "sentiment_score")))
         .withColumn("sentiment_score", evaluate_once(score))
     )
     is_good = F.isnotnull("sentiment_score")
@@ -92,7 +100,7 @@ def decode(records: DataFrame) -> DataFrame:
             "record_value": F.when(~is_good, F.col("record_value")),
         }
     )
-    return decoded.drop("_payload", "_members")
+    return decoded.drop("_json", "_members", "_score")
 
 
 def hourly_delays(messages: DataFrame, sender_utc_offset: str = "+08:00") -> DataFrame:

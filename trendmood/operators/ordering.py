@@ -47,10 +47,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 def rank_rows(rows: DataFrame, group: str, order: Order) -> DataFrame:
     """Add `position`, which counts the rows of each group from 1 in an order without ties."""
-    numbered = number_rows(rows, [group, *order], "_number")
-    firsts = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
-    position = (F.col("_number") - F.col("_first") + 1).cast("int")
-    return numbered.join(firsts, group).select(*rows.columns, position.alias("position"))
+    ranged = _in_ranges(rows, [group, *order])
+    pieces = ranged.groupBy(group, "_range").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy(group).orderBy("_range")) - F.col("n")
+    shifts = pieces.select(group, "_range", (earlier - F.col("first") + 1).alias("_shift"))
+    position = (F.col("_place") + F.col("_shift")).cast("int").alias("position")
+    return ranged.join(shifts, [group, "_range"]).select(*rows.columns, position)
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:

@@ -6,30 +6,25 @@ Documents come with `pieces`, their Han runs and other words, which are replaced
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions import word_splits
 from trendmood.functions.shipping import ship_with_tasks
-from trendmood.functions.text import HAN_LETTER
-from trendmood.functions.word_splits import (
-    Dictionary,
-    Spelling,
-    Splitter,
-    build_dictionary,
-    split_pieces,
-)
+from trendmood.functions.text import HAN_LETTER, split_tokens
+from trendmood.functions.word_splits import Dictionary, Spelling, Splitter, build_dictionary
 from trendmood.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, salted_join
 from trendmood.workspace import materialize
 
-ship_with_tasks(word_splits.__name__)
+ship_with_tasks(__name__, word_splits.__name__)
+
+Method = Callable[[Dictionary, Sequence[str]], list[str]]
 
-_TOKEN_LISTS = pa.list_(pa.string())
 _GUESSED_LENGTHS = (2, 3, 4)
 
 
@@ -40,10 +35,16 @@ def is_han(piece: Column) -> Column:
 def split_with_rule(docs: DataFrame, split: Splitter) -> DataFrame:
     """Split each Han run with any function from a text to its tokens."""
 
+    def split_row(pieces: list[str], is_run: list[bool]) -> list[str]:
+        found: list[str] = []
+        for piece, needs_split in zip(pieces, is_run):
+            found.extend(split(piece) if needs_split else (piece,))
+        return found
+
     @F.arrow_udf("array<string>")
     def tokens(pieces: pa.Array, is_run: pa.Array) -> pa.Array:
-        rows = zip(pieces.to_pylist(), is_run.to_pylist())
-        return pa.array([split_pieces(*row, split) for row in rows], _TOKEN_LISTS)
+        rows = map(split_row, pieces.to_pylist(), is_run.to_pylist())
+        return pa.array(rows, pa.list_(pa.string()))
 
     return docs.withColumn("tokens", tokens("pieces", F.transform("pieces", is_han))).drop("pieces")
 
@@ -62,26 +63,55 @@ def learn_spelling(lexicon: DataFrame, unknown_share: float = 0.05) -> Spelling:
     Every word counts once, since missing words resemble the rare ones. `unknown_share` is how much
     of running text is expected to be missing. The result has at most one entry per Han character.
     """
-    words = lexicon.select("word").where(F.col("word").rlike(rf"\A{HAN_LETTER}{{2,}}\z")).distinct()
-    letters = words.select(
-        F.length("word").alias("length"),
-        F.posexplode(F.regexp_extract_all("word", F.lit("."), 0)).alias("index", "letter"),
+    is_han_word = F.col("word").rlike(rf"\A{HAN_LETTER}{{2,}}+\z")
+    letters = (
+        lexicon.where(is_han_word)
+        .select("word")
+        .distinct()
+        .select(F.length("word").alias("length"), F.posexplode(F.split("word", "")))
     )
-    is_first, is_last = F.col("index") == 0, F.col("index") == F.col("length") - 1
+    is_first, is_last = F.col("pos") == 0, F.col("pos") == F.col("length") - 1
     roles = [is_first, ~is_first & ~is_last, is_last]
     lengths = [is_first & (F.col("length") == length) for length in _GUESSED_LENGTHS]
-    counts = letters.groupBy("letter").agg(*map(F.count_if, roles + lengths)).toArrow()
+    per_letter = letters.groupBy(F.ascii("col").alias("code"))
+    counts = per_letter.agg(*map(F.count_if, roles + lengths)).toArrow().sort_by("code")
 
     by_role, by_length = np.split(np.column_stack(counts.columns[1:]), [len(roles)], axis=1)
     # A character's other roles lend it some weight, and a last row stands for unseen characters.
     weights = np.vstack([by_role + by_role.mean(axis=1, keepdims=True), np.zeros(len(roles))]) + 0.5
-    *seen, unseen = np.log(weights / weights.sum(axis=0)).tolist()
     length_weights = by_length.sum(axis=0) + 0.5
     return Spelling(
-        dict(zip(counts["letter"].to_pylist(), seen)),
-        unseen,
-        np.log(unknown_share * length_weights / length_weights.sum()).tolist(),
+        letters=counts["code"].to_numpy(),
+        roles=np.log(weights / weights.sum(axis=0)),
+        lengths=np.log(unknown_share * length_weights / length_weights.sum()),
+    )
+
+
+def new_words(docs: DataFrame, lexicon: DataFrame, min_texts: int = 3) -> DataFrame:
+    """The Han words among `tokens` that the lexicon lacks, as candidates for adding to it.
+
+    A wrong guess seldom recurs, so a `word` must be in `min_texts` different texts; copies of a
+    text count once. `n_texts` is that number, and `n_uses` counts its occurrences in them.
+    """
+    occurrences = docs.select(F.xxhash64("tokens").alias("text"), F.posexplode("tokens"))
+    counts = (
+        occurrences.withColumnRenamed("col", "word")
+        .where((F.length("word") > 1) & is_han(F.col("word")))
+        .groupBy("word", "text")
+        .agg(F.count_distinct("pos").alias("n_uses"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n_texts"), F.sum("n_uses").alias("n_uses"))
     )
+    return counts.where(F.col("n_texts") >= min_texts).join(lexicon, "word", "anti")
+
+
+def _spaced(method: Method, dictionary: Dictionary, pieces: pa.Array, is_run: pa.Array) -> pa.Array:
+    """Each row's pieces as one text with spaces between the tokens."""
+    flat, needs_split = pieces.flatten(), is_run.flatten()
+    runs = pa.array(method(dictionary, flat.filter(needs_split).to_pylist()), flat.type)
+    offsets = pc.subtract(pieces.offsets, pieces.offsets[0])
+    rows = pa.ListArray.from_arrays(offsets, pc.replace_with_mask(flat, needs_split, runs))
+    return pc.binary_join(rows, pa.scalar(" ", flat.type))
 
 
 class LexiconSegmenter:
@@ -91,7 +121,7 @@ class LexiconSegmenter:
     is joined with the substrings of the texts, which gives each text just the words it contains.
     """
 
-    def __init__(self, words: DataFrame, method: Callable[[Dictionary, str], list[str]]):
+    def __init__(self, words: DataFrame, method: Method):
         spark = words.sparkSession
         total, n_bytes, lengths = words.agg(
             F.sum("weight"),
@@ -101,36 +131,42 @@ class LexiconSegmenter:
         self._method = method
         self._lengths = sorted(length for length in lengths if length)
         self._unknown = -math.log(total or 1)
-        self._words = words.select("word", (F.log("weight") + self._unknown).alias("log_prob"))
+        log_prob = (F.log("weight") + self._unknown).alias("log_prob")
+        self._words = words.where(F.col("word") != "").select("word", log_prob)
         self._shared = None
         if (n_bytes or 0) <= broadcast_limit(spark):
-            log_probs = dict(zip(*self._words.toArrow().to_pydict().values()))
-            dictionary = build_dictionary(log_probs, self._unknown)
+            known, log_probs = self._words.toArrow().columns
+            dictionary = build_dictionary(known.to_pylist(), log_probs.to_numpy(), self._unknown)
+            # A plain tuple can be unpickled where this package is not installed.
             self._shared = spark.sparkContext.broadcast(tuple(dictionary))
 
     def __call__(self, docs: DataFrame) -> DataFrame:
+        split = self._split_by_join if self._shared is None else self._split_by_broadcast
+        return split(docs).withColumn("tokens", split_tokens("tokens")).drop("pieces")
+
+    def _split_by_broadcast(self, docs: DataFrame) -> DataFrame:
         method, shared = self._method, self._shared
-        if shared is None:
-            return self._split_by_join(docs)
-        return split_with_rule(docs, lambda run: method(shared.value, run))
+
+        @F.arrow_udf("string")
+        def spaced(pieces: pa.Array, is_run: pa.Array) -> pa.Array:
+            return _spaced(method, shared.value, pieces, is_run)
+
+        return docs.withColumn("tokens", spaced("pieces", F.transform("pieces", is_han)))
 
     def _split_by_join(self, docs: DataFrame) -> DataFrame:
         method, unknown = self._method, self._unknown
 
-        @F.arrow_udf("array<string>")
-        def tokens(pieces: pa.Array, is_run: pa.Array, words: pa.Array) -> pa.Array:
-            splits = (
-                partial(method, build_dictionary(dict(found or ()), unknown))
-                for found in words.to_pylist()
-            )
-            rows = zip(pieces.to_pylist(), is_run.to_pylist(), splits)
-            return pa.array([split_pieces(*row) for row in rows], _TOKEN_LISTS)
+        @F.arrow_udf("string")
+        def spaced(pieces: pa.Array, is_run: pa.Array, words: pa.Array) -> pa.Array:
+            known, log_probs = words.flatten().flatten()
+            dictionary = build_dictionary(known.to_pylist(), log_probs.to_numpy(), unknown)
+            return _spaced(method, dictionary, pieces, is_run)
 
         # Texts whose hashes collide only get words that they have no use for.
         keyed = materialize(docs.withColumn("_text", F.xxhash64("pieces")), "pieces")
         with_words = salted_join(keyed, self._words_per_text(keyed), ["_text"], "left")
-        split = tokens("pieces", F.transform("pieces", is_han), "_words")
-        return with_words.withColumn("tokens", split).drop("pieces", "_text", "_words")
+        tokens = spaced("pieces", F.transform("pieces", is_han), "_words")
+        return with_words.withColumn("tokens", tokens).drop("_text", "_words")
 
     def _words_per_text(self, keyed: DataFrame) -> DataFrame:
         substrings = F.transform(
@@ -143,6 +179,6 @@ class LexiconSegmenter:
             .select("_text", F.explode(F.flatten(substrings)).alias("word"))
             .distinct()
         )
-        entries = F.map_from_entries(F.collect_list(F.struct("word", "log_prob")))
         found = salted_join(candidates, self._words, ["word"], "inner")
+        entries = F.collect_list(F.struct("word", "log_prob"))
         return found.groupBy("_text").agg(entries.alias("_words"))

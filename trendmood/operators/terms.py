@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trendmood.functions import word_splits
 from trendmood.functions.columns import evaluate_once, other_columns
-from trendmood.functions.text import NOISE_RULES, letter_tokens, lower_tokens, remove_noise
+from trendmood.functions.text import NOISE_RULES, letter_terms, letter_tokens, lower_tokens
 from trendmood.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, salted_join
+from trendmood.operators.noise import remove_noise
 from trendmood.operators.segmentation import (
     LexiconSegmenter,
     learn_spelling,
@@ -24,6 +25,8 @@ LEXICON_MODES = ("longest_match", "best_path", "unknown_words")
 MODES = ("characters", *LEXICON_MODES, "custom")
 
 _MAX_INLINED_STOPWORDS = 10_000
+# These rules only turn one separator into another, so they cannot change a token.
+_SEPARATOR_RULES = ("zero_width", "line_breaks")
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,16 +59,23 @@ class Tokenizer:
 
     def tokens(self, docs: DataFrame) -> DataFrame:
         """Replace `text` by its alphabetic `tokens`, in order. Null text has none."""
-        text = remove_noise(F.coalesce("text", F.lit("")), self.profile)
+        cleaned = self._cleaned(docs)
         if self.mode == "characters":
-            return docs.withColumn("tokens", letter_tokens(text)).drop("text")
-        pieces = evaluate_once(letter_tokens(text, han_runs=True))
-        return self._split_runs(docs.withColumn("pieces", pieces).drop("text"))
+            return cleaned.withColumn("tokens", letter_tokens("text")).drop("text")
+        pieces = evaluate_once(letter_tokens("text", han_runs=True))
+        return self._split_runs(cleaned.withColumn("pieces", pieces).drop("text"))
 
     def terms(self, docs: DataFrame) -> DataFrame:
         """Replace `text` by `terms`, its tokens in lower case."""
-        terms = evaluate_once(lower_tokens("tokens"))
-        return self.tokens(docs).withColumn("terms", terms).drop("tokens")
+        if self.mode == "characters":
+            source, terms = self._cleaned(docs), letter_terms(F.col("text"))
+        else:
+            source, terms = self.tokens(docs), lower_tokens("tokens")
+        return source.select(*other_columns(docs, "text"), evaluate_once(terms).alias("terms"))
+
+    def _cleaned(self, docs: DataFrame) -> DataFrame:
+        rules = [rule for rule in NOISE_RULES[self.profile] if rule not in _SEPARATOR_RULES]
+        return remove_noise(docs.fillna({"text": ""}), self.profile, rules)
 
     @cached_property
     def _split_runs(self) -> Callable[[DataFrame], DataFrame]:

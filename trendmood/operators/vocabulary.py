@@ -11,9 +11,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmood.functions.text import emoticons, remove_noise
+from trendmood.functions.text import emoticons
 from trendmood.functions.times import DAY, HOUR, floor_time, utc_date
 from trendmood.operators.lookup import TableSize, join_terms, sum_term_weights, table_size
+from trendmood.operators.noise import remove_noise
 from trendmood.operators.ordering import number_rows
 from trendmood.workspace import materialize
 
@@ -121,9 +122,8 @@ def dominant_terms(posts: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def emoticon_sentiment(examples: DataFrame, profile: str = "standard") -> DataFrame:
     """How often each emoticon is used in labelled `text`, and how positive its lines are."""
-    found = examples.select(
-        "line_id", "label", F.explode(emoticons(remove_noise("text", profile))).alias("emoticon")
-    )
+    cleaned = remove_noise(examples.where(F.col("text").contains("[")), profile)
+    found = cleaned.select("line_id", "label", F.explode(emoticons("text")).alias("emoticon"))
     return (
         found.groupBy("line_id", "label", "emoticon")
         .count()

@@ -90,6 +90,17 @@ def period_sums(scores: DataFrame, time: str, seconds: int) -> DataFrame:
     return scores.groupBy("title", period).agg(*score_sums())
 
 
+def table_window_sums(scores: DataFrame, time: str, windows: Windows = LIVE) -> DataFrame:
+    """`window_sums` for a table, in which each row is added up once instead of once per window."""
+    panes = period_sums(scores, time, windows.slide)
+    return _per_window(panes, "period_start", windows, merged_sums())
+
+
+def add_window_sums(sums: DataFrame) -> DataFrame:
+    """Add up the rows that have the same window and title."""
+    return sums.groupBy(*WINDOW_KEY).agg(*merged_sums())
+
+
 def resolution_sums(scores: DataFrame, time: str, resolutions: Sequence[Windows]) -> DataFrame:
     """`window_sums` for several kinds of window, named by `length_s`, from one pass over the rows."""
     panes = period_sums(scores, time, math.gcd(*(windows.slide for windows in resolutions)))

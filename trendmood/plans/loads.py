@@ -22,11 +22,31 @@ from trendmood.sources.store import Store, Table
 from trendmood.sources.tables import SCHEMAS, in_batches, read_table, spread
 from trendmood.workspace import materialize, scratch_path, scratch_scope
 
+
+def _combine_topics(rows: DataFrame, *keys: str) -> DataFrame:
+    # Bitwise negation reverses the order of ranks and, unlike a minus sign, cannot overflow.
+    newest_then_best = F.struct("last_seen", F.bitwise_not("last_rank"))
+    return rows.groupBy("title", *keys).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_crawls").alias("n_crawls"),
+        F.min("best_rank").alias("best_rank"),
+        F.max("peak_heat").alias("peak_heat"),
+        F.max_by("last_rank", newest_then_best).alias("last_rank"),
+    )
+
+
+def _combine_windows(rows: DataFrame) -> DataFrame:
+    last_arrival = F.max("last_arrived_at").alias("last_arrived_at")
+    return rows.groupBy(*WINDOW_KEY).agg(*merged_sums(), last_arrival)
+
+
 _TOPICS = Table(
     "topics",
     "title string, first_seen timestamp, last_seen timestamp, n_crawls bigint, best_rank int, "
     "peak_heat bigint, last_rank int",
     parts.by_date("last_seen"),
+    _combine_topics,
 )
 _COUNTED_CRAWLS = Table("counted_crawls", "title string, crawl_id bigint", parts.by_crawl)
 
@@ -35,23 +55,11 @@ _WINDOWS = Table(
     "window_start timestamp, window_end timestamp, title string, n bigint, total double, "
     "last_arrived_at timestamp",
     parts.by_period("window_start"),
+    _combine_windows,
 )
 _COUNTED_EVENTS = Table("counted_events", SCHEMAS["scores"], parts.by_period("scored_at"))
 
 
-def _combine_topics(rows: DataFrame, *keys: str) -> DataFrame:
-    # Bitwise negation reverses the order of ranks and, unlike a minus sign, cannot overflow.
-    newest_then_best = F.struct("last_seen", F.bitwise_not("last_rank"))
-    return rows.groupBy("title", *keys).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("n_crawls").alias("n_crawls"),
-        F.min("best_rank").alias("best_rank"),
-        F.max("peak_heat").alias("peak_heat"),
-        F.max_by("last_rank", newest_then_best).alias("last_rank"),
-    )
-
-
 def load_board_pages(store: Store, pages: DataFrame) -> None:
     """Upsert the topics that these pages rank. A page stored late never overwrites newer facts."""
     sightings = ranked_rows(pages.select("crawl_id", "fetched_at", "html")).select(
@@ -70,7 +78,7 @@ def load_board_pages(store: Store, pages: DataFrame) -> None:
         new = draft.append(_COUNTED_CRAWLS, per_crawl.join(counted, counted.columns, "anti"))
         increments = new.withColumn("n_crawls", F.lit(1))
         changes = _combine_topics(per_crawl.unionByName(increments, allowMissingColumns=True))
-        draft.upsert(_TOPICS, changes, _combine_topics, moving_key="title")
+        draft.upsert(_TOPICS, changes, moving_key="title")
 
 
 def read_topic_history(store: Store) -> DataFrame:
@@ -78,11 +86,6 @@ def read_topic_history(store: Store) -> DataFrame:
     return store.latest().read(_TOPICS)
 
 
-def _combine_windows(rows: DataFrame) -> DataFrame:
-    last_arrival = F.max("last_arrived_at").alias("last_arrived_at")
-    return rows.groupBy(*WINDOW_KEY).agg(*merged_sums(), last_arrival)
-
-
 def load_scores(store: Store, scores: DataFrame) -> None:
     """Merge the events not yet counted into the window averages, however late they are."""
     usable = usable_scores(scores)
@@ -91,7 +94,7 @@ def load_scores(store: Store, scores: DataFrame) -> None:
         counted = draft.read_beside(_COUNTED_EVENTS, usable)
         new = draft.append(_COUNTED_EVENTS, usable.distinct().join(counted, "event_id", "anti"))
         last_arrival = F.max("arrived_at").alias("last_arrived_at")
-        draft.upsert(_WINDOWS, window_sums(new, "scored_at", extra=[last_arrival]), _combine_windows)
+        draft.upsert(_WINDOWS, window_sums(new, "scored_at", extra=[last_arrival]))
 
 
 def read_window_averages(store: Store) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmood.operators.charts import chart_bars, chart_series, parse_snapshots
-from trendmood.operators.windows import window_sums, with_average
+from trendmood.operators.windows import table_window_sums, with_average
 from trendmood.plans import inputs
 from trendmood.sources.outputs import OutputFolder, write_result
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
@@ -56,5 +56,6 @@ def snapshot_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all window averages as CSV and return them as read back."""
     folder = OutputFolder(spark, scratch_path(spark, "export"))
-    write_snapshot(with_average(window_sums(inputs.scores(spark, data_dir), "scored_at")), folder)
+    sums = table_window_sums(inputs.scores(spark, data_dir), "scored_at")
+    write_snapshot(with_average(sums), folder)
     return read_snapshot(spark, folder.path)

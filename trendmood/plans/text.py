@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmood.functions.text import join_tokens, remove_noise
+from trendmood.functions.text import join_tokens
 from trendmood.functions.word_splits import character_pairs
+from trendmood.operators.noise import remove_noise, rule_effects
 from trendmood.operators.terms import STANDARD, Tokenizer, drop_stopwords
 from trendmood.operators.vocabulary import Vocabulary, distinct_counts, dominant_terms
 from trendmood.plans import inputs
@@ -26,17 +27,21 @@ def _timed_terms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def strip_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post without links, mentions, tags, headlines, zero-width spaces and line breaks."""
-    posts = read_table(spark, data_dir, "posts")
-    return posts.select("post_id", remove_noise("text").alias("stripped"))
+    return remove_noise(inputs.posts(spark, data_dir)).withColumnRenamed("text", "stripped")
 
 
 def strip_noise_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post as the two legacy cleaning profiles leave it."""
-    return inputs.posts(spark, data_dir).select(
-        "post_id",
-        remove_noise("text", "service").alias("service_text"),
-        remove_noise("text", "notebook").alias("notebook_text"),
-    )
+    posts = inputs.posts(spark, data_dir)
+    for profile in ("service", "notebook"):
+        column = f"{profile}_text"
+        posts = remove_noise(posts.withColumn(column, F.col("text")), profile, column=column)
+    return posts.drop("text")
+
+
+def noise_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts each cleaning rule changes or leaves without a letter, in every profile."""
+    return rule_effects(inputs.posts(spark, data_dir))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

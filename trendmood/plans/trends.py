@@ -12,7 +12,7 @@ from trendmood.operators.windows import (
     Windows,
     leaderboard,
     resolution_sums,
-    window_sums,
+    table_window_sums,
     with_average,
     with_previous_position,
 )
@@ -28,7 +28,7 @@ def topic_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of every past window, with each topic's place ten seconds earlier."""
-    averages = with_average(window_sums(inputs.scores(spark, data_dir), "scored_at"))
+    averages = with_average(table_window_sums(inputs.scores(spark, data_dir), "scored_at"))
     return with_previous_position(leaderboard(averages))
 
 

@@ -19,18 +19,21 @@ from trendmood.sources import files
 
 KEPT_COMMITS = 30
 MAX_FOLDERS_PER_PART = 24
+MAX_OPEN_PARTS = 4
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, and the expression that divides it into parts.
+    """A table's name and columns, the expression that divides it into parts, and its merge rule.
 
     Updates read and rewrite only the parts they touch. Part values are numbers or dates.
+    `combine`, if there is one, reduces rows from different loads to one per key.
     """
 
     name: str
     schema: str
     part: Callable[[], Column] | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
     part_name: str = "part"
 
     def parts_of(self, rows: DataFrame) -> set[str]:
@@ -48,10 +51,17 @@ class Version:
         self.info = info
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
-        """The whole table or some of its parts; empty if nothing was ever written."""
+        """The whole table or some of its parts; empty if nothing was ever written.
+
+        Only open parts, those with several folders, have to be combined on the way.
+        """
         stored = self.tables.get(table.name, {})
-        wanted = stored if parts is None else stored.keys() & set(parts)
-        return self._scan(table, [folder for part in sorted(wanted) for folder in stored[part]])
+        settled, unsettled = [], []
+        for part in sorted(stored if parts is None else stored.keys() & set(parts)):
+            is_open = table.combine and len(stored[part]) > 1
+            (unsettled if is_open else settled).extend(stored[part])
+        rows = self._scan(table, settled)
+        return rows.unionByName(table.combine(self._scan(table, unsettled))) if unsettled else rows
 
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The parts of the table that `rows` would fall into."""
@@ -59,9 +69,9 @@ class Version:
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._root}/{folder}" for folder in folders]
-        if not paths:
-            return self._spark.createDataFrame([], table.schema).limit(0)
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        rows = self._spark.read.schema(table.schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so it drops joins and unions.
+        return rows if paths else rows.limit(0)
 
 
 class Draft(Version):
@@ -74,40 +84,38 @@ class Draft(Version):
     def replace(self, table: Table, rows: DataFrame, parts: Iterable[str] | None = None) -> None:
         """Let `rows` take the place of the whole table, or of the given parts."""
         stored = self.tables.get(table.name, {})
-        kept = () if parts is None else stored.keys() - set(parts)
-        self.tables[table.name] = {part: stored[part] for part in kept}
+        dropped = set(stored if parts is None else parts)
+        self.tables[table.name] = {part: stored[part] for part in stored if part not in dropped}
         self._attach(table, self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as stored. A part with many small folders is made into one."""
+        """Add rows, at most one per key, at the cost of only these, and return them as stored.
+
+        A part's folders are made into one when they are many, or when newer parts have taken over.
+        """
         added = self._write(table, rows)
         stored = self._attach(table, added)
-        crowded = [part for part in added if len(stored[part]) > MAX_FOLDERS_PER_PART]
-        if crowded:
-            self.replace(table, self.read(table, crowded), crowded)
+        open_parts = [part for part, folders in stored.items() if len(folders) > 1]
+        idle = set(open_parts[:-MAX_OPEN_PARTS]) - added.keys()
+        crowded = {part for part in added if len(stored[part]) > MAX_FOLDERS_PER_PART}
+        if idle or crowded:
+            self.replace(table, self.read(table, idle | crowded), idle | crowded)
         return self._scan(table, added.values())
 
-    def upsert(
-        self,
-        table: Table,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        moving_key: str | None = None,
-    ) -> set[str]:
-        """Merge `changes`, which has one row per key, and return the parts it fell into.
-
-        `combine` reduces stored and new rows to one per key. Name the key as `moving_key` if its
-        stored and its new row can lie in different parts.
+    def upsert(self, table: Table, changes: DataFrame, moving_key: str | None = None) -> None:
+        """Merge `changes`, at most one row per key, now, so that readers get plain files.
+
+        Name the key as `moving_key` if its stored and its new row can lie in different parts.
         """
         added = self._write(table, changes)
         revised = added.keys() & self.tables.get(table.name, {}).keys()
         if moving_key and self.tables.get(table.name):
             keys = self._scan(table, added.values()).select(moving_key)
             revised = added.keys() | table.parts_of(self.read(table).join(keys, moving_key, "semi"))
-        self._attach(table, added)
+        stored = self._attach(table, added)
         if revised:
-            self.replace(table, combine(self.read(table, revised)), revised)
-        return set(added)
+            folders = [folder for part in sorted(revised) for folder in stored[part]]
+            self.replace(table, table.combine(self._scan(table, folders)), revised)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return where each of their parts went."""
@@ -125,9 +133,10 @@ class Draft(Version):
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
     def _attach(self, table: Table, added: dict[str, str]) -> dict[str, list[str]]:
+        """List new folders under their parts, which are kept in the order of their last change."""
         stored = self.tables.setdefault(table.name, {})
         for part, folder in added.items():
-            stored.setdefault(part, []).append(folder)
+            stored[part] = [*stored.pop(part, ()), folder]
         return stored
 
 

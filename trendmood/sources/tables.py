@@ -52,12 +52,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores, by its first column, an id.
+    """Share a small scan evenly among all cores, by its first column, an id.
 
-    A large input already has more splits than there are cores and is not shuffled.
+    A few splits are not enough, as most are empty when a file has few row groups. An input with at
+    least two splits per core is left where it is, so what is shuffled is bounded by the cluster.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() >= 2 * cores:
         return scan
     return scan.repartition(cores, scan.columns[0])
 

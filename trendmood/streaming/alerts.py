@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.functions.times import shift_time
-from trendmood.operators.windows import LIVE, usable_scores, window_sums, with_average
+from trendmood.operators.windows import LIVE, table_window_sums, usable_scores, with_average
 from trendmood.sources.store import Draft, Store, Table
 from trendmood.sources.tables import stream_table
 from trendmood.streaming.batches import keep_updated, wait_for
-from trendmood.streaming.consumer import WINDOW_SUMS, add_window_sums
+from trendmood.streaming.consumer import WINDOW_SUMS
 from trendmood.workspace import scratch_path
 
 _ALERTS = Table(
@@ -35,17 +35,24 @@ def start_alerts(
     below: float = 0.3,
     min_scores: int = 5,
 ) -> StreamingQuery:
-    """Keep a table of alerts, correcting or withdrawing them as late scores arrive."""
+    """Keep a table of alerts, correcting or withdrawing them as late scores arrive.
+
+    A batch works out anew only the alerts of its own titles, around its own periods.
+    """
 
     def update(draft: Draft, batch: DataFrame, _: str) -> None:
-        sums = window_sums(usable_scores(batch), "scored_at")
-        changed = set(map(int, draft.upsert(WINDOW_SUMS, sums, add_window_sums)))
+        added = draft.append(WINDOW_SUMS, table_window_sums(usable_scores(batch), "scored_at"))
+        changed = set(map(int, WINDOW_SUMS.parts_of(added)))
         # The first window of a period depends on the last one of the period before.
         affected = changed | {period + 1 for period in changed}
         needed = affected | {period - 1 for period in changed}
-        averages = with_average(draft.read(WINDOW_SUMS, map(str, needed)))
-        alerts = negative_onsets(averages, below, min_scores)
-        draft.replace(_ALERTS, alerts.where(_ALERTS.part().isin(affected)), map(str, affected))
+
+        titles = added.select("title").distinct()
+        sums = draft.read(WINDOW_SUMS, map(str, needed)).join(titles, "title", "semi")
+        revised = negative_onsets(with_average(sums), below, min_scores)
+        untouched = draft.read(_ALERTS, map(str, affected)).join(titles, "title", "anti")
+        alerts = untouched.unionByName(revised.where(_ALERTS.part().isin(affected)))
+        draft.replace(_ALERTS, alerts, map(str, affected))
 
     return keep_updated(scores, Store(scores.sparkSession, folder), update, interval)
 

@@ -21,13 +21,13 @@ _MESSAGES = Table(
     "messages",
     f"{_RECORD}, title string, sentiment_score double",
     parts.by_date("record_ts"),
-    "record_date",
+    part_name="record_date",
 )
 _QUARANTINED = Table(
     "quarantined",
     f"{_RECORD}, record_key binary, record_value binary, error string",
     parts.by_date("record_ts"),
-    "record_date",
+    part_name="record_date",
 )
 
 

@@ -21,11 +21,7 @@ from trendmood.workspace import scratch_path
 
 MAX_GAP_SECONDS = 60
 
-_BURSTS = Table(
-    "bursts",
-    "title string, first_at timestamp, last_at timestamp, n bigint, total double",
-    parts.by_period("first_at"),
-)
+_period = parts.by_period("first_at")
 
 
 def _merge(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -36,7 +32,15 @@ def _merge(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def _merge_within_periods(pieces: DataFrame) -> DataFrame:
-    return _merge(pieces.withColumn("period", _BURSTS.part()), "period")
+    return _merge(pieces.withColumn("period", _period()), "period").drop("period")
+
+
+_BURSTS = Table(
+    "bursts",
+    "title string, first_at timestamp, last_at timestamp, n bigint, total double",
+    _period,
+    _merge_within_periods,
+)
 
 
 def _add_scores(draft: Draft, scores: DataFrame, _: str) -> None:
@@ -46,7 +50,7 @@ def _add_scores(draft: Draft, scores: DataFrame, _: str) -> None:
         .groupBy("title", period_number("scored_at", MAX_GAP_SECONDS))
         .agg(F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at"), *score_sums())
     )
-    draft.upsert(_BURSTS, _merge_within_periods(pieces), _merge_within_periods)
+    draft.append(_BURSTS, _merge_within_periods(pieces))
 
 
 def start_bursts(scores: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

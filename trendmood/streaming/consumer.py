@@ -12,11 +12,10 @@ from trendmood.functions.times import instant
 from trendmood.operators.messages import decode
 from trendmood.operators.windows import (
     LIVE,
-    WINDOW_KEY,
     Windows,
+    add_window_sums,
     last_closed,
-    merged_sums,
-    window_sums,
+    table_window_sums,
     with_average,
 )
 from trendmood.plans import inputs
@@ -33,13 +32,10 @@ WINDOW_SUMS = Table(
     "windows",
     "window_start timestamp, window_end timestamp, title string, n bigint, total double",
     parts.by_period("window_start"),
+    add_window_sums,
 )
 
 
-def add_window_sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*WINDOW_KEY).agg(*merged_sums())
-
-
 class WindowConsumer:
     """Averages sentiment per title in windows of record time. No record is too late to count.
 
@@ -121,9 +117,9 @@ class WindowConsumer:
             return
         draft.info["newest_record"] = max(newest, draft.info.get("newest_record", newest))
 
-        sums = window_sums(decoded.where(F.isnull("error")), "record_ts", self._windows)
+        sums = table_window_sums(decoded.where(F.isnull("error")), "record_ts", self._windows)
         if self._history:
-            draft.upsert(WINDOW_SUMS, sums, add_window_sums)
+            draft.append(WINDOW_SUMS, sums)
         else:
             is_current = F.col("window_end") >= instant(self._windows.last_end(self._now(draft)))
             kept = draft.read(WINDOW_SUMS).unionByName(sums).where(is_current)

@@ -17,6 +17,12 @@ from trendmood.sources.tables import spread, stream_table
 from trendmood.streaming.batches import keep_updated, wait_for
 from trendmood.workspace import scratch_path
 
+
+def _add_hours(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_posts", "n_sightings", "total"))
+    return rows.groupBy("title", "hour_start").agg(*sums)
+
+
 # One row per post and batch. A post is known by the SHA-256 digest of its title and text.
 _SIGHTINGS = Table(
     "sightings",
@@ -27,6 +33,7 @@ _HOURS = Table(
     "hours",
     "title string, hour_start timestamp, n_posts bigint, n_sightings bigint, total double",
     parts.by_date("hour_start"),
+    _add_hours,
 )
 
 
@@ -50,11 +57,6 @@ def _contributions(sightings: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_hours(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_posts", "n_sightings", "total"))
-    return rows.groupBy("title", "hour_start").agg(*sums)
-
-
 def start_fresh_posts(
     posts: DataFrame, model: SentimentModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -69,7 +71,7 @@ def start_fresh_posts(
         new = draft.append(_SIGHTINGS, model.score(_distinct_posts(spread(batch))))
         earlier = known.join(new, "digest", "semi")
         changes = _contributions(earlier.unionByName(new), 1).union(_contributions(earlier, -1))
-        draft.upsert(_HOURS, _add_hours(changes), _add_hours)
+        draft.append(_HOURS, _add_hours(changes))
 
     return keep_updated(posts, Store(posts.sparkSession, folder), update, interval)
 

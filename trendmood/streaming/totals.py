@@ -26,11 +26,17 @@ MONITORED_SUBSCRIPTIONS = {
     "assign": Subscription("assign", '{"mood_live": [0, 1]}'),
 }
 
+
+def _newest_totals(rows: DataFrame) -> DataFrame:
+    return top_rows(rows, ["title"], [F.desc("n")], 1).drop("position")
+
+
 _TOPIC_TOTALS = Table(
     "topic_totals",
     "title string, n bigint, avg_score double, first_at timestamp, last_at timestamp, "
     "last_score double",
     parts.by_date("last_at"),
+    _newest_totals,
 )
 _SUBSCRIPTION_TOTALS = Table(
     "subscription_totals",
@@ -50,11 +56,8 @@ def start_topic_totals(
         F.max_by("sentiment_score", F.struct("scored_at", "event_id")).alias("last_score"),
     )
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return top_rows(rows, ["title"], [F.desc("n")], 1)
-
     def upsert(draft: Draft, changed: DataFrame, _: str) -> None:
-        draft.upsert(_TOPIC_TOTALS, changed, newest, moving_key="title")
+        draft.upsert(_TOPIC_TOTALS, changed, moving_key="title")
 
     store = Store(scores.sparkSession, folder)
     return keep_updated(with_average(totals), store, upsert, interval, "update")
