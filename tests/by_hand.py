@@ -171,14 +171,30 @@ def pairs(data_dir: str, topics: list[dict] | None = None) -> list[dict]:
     ]
 
 
-def tokens(text: str | None, split_run=list, url=r"(https?|ftp|file)://[!-~]+") -> list[str]:
+def without_noise(text: str | None, url=r"(https?|ftp|file)://[!-~]+") -> str:
     text = text or ""
     for pattern in (url, r"@.+?( |$)", r"\{%.+?%\}", r"\{#.+?#\}", "【.+?】"):
         text = regex.sub(pattern, " ", text)
+    return text
+
+
+def all_tokens(text: str, split_run=list) -> list[str]:
     found = []
     for han, other in regex.findall(r"(\p{Han}+)|((?:(?!\p{Han})[\p{L}\p{N}])+)", text):
         found += split_run(han) if han else [other]
-    return [token for token in found if token.isalpha()]
+    return found
+
+
+def tokens(text: str | None, split_run=list, **rules) -> list[str]:
+    return list(filter(str.isalpha, all_tokens(without_noise(text, **rules), split_run)))
+
+
+def spaced_tokens(text: str | None) -> list[str]:
+    return regex.findall(r"\[?[\p{L}\p{N}_]+\]?", without_noise(text))
+
+
+def character_pairs(run: str) -> list[str]:
+    return [left + right for left, right in zip(run, run[1:])] or [run]
 
 
 def longest_match(lexicon: list[tuple]):
@@ -224,9 +240,9 @@ def examples(data_dir: str, corpus: str) -> list[tuple]:
     return [(line_id, int(found[1]), found[2]) for line_id, found in matches if found]
 
 
-def term_reader(data_dir: str, **options):
+def term_reader(data_dir: str, split=tokens, **options):
     stop = {line.strip() for _, line in table_rows(data_dir, "stopword_lines")}
-    return lambda text: [t for t in map(str.lower, tokens(text, **options)) if t not in stop]
+    return lambda text: [t for t in map(str.lower, split(text, **options)) if t not in stop]
 
 
 class Bayes:

@@ -36,6 +36,7 @@ REPORTS = [
     (corpus.corpus_scan, corpus_sql.PARSED_LINES),
     (corpus.emoticon_polarity, corpus_sql.EMOTICON_SENTIMENT),
     (corpus.matrix_shape, corpus_sql.MATRIX_SHAPES),
+    (corpus.numeric_token_polarity, corpus_sql.NUMERIC_TOKEN_SENTIMENT),
     (corpus.stopword_scan, corpus_sql.DISTINCT_STOPWORDS),
     (corpus.term_counts, corpus_sql.DOCUMENT_TERM_COUNTS),
     (corpus.vocabulary_fit, corpus_sql.INDEXED_VOCABULARY),
@@ -60,6 +61,7 @@ REPORTS = [
     (training.roc_auc, training_sql.AREAS_UNDER_ROC),
     (training.score_calibration, training_sql.CALIBRATION_BINS),
     (training.smoothing_cross_validation, training_sql.ACCURACY_BY_ALPHA_AND_FOLD),
+    (training.stopword_polarity, training_sql.STOPWORD_SENTIMENT),
     (training.text_settings_comparison, training_sql.ACCURACY_BY_TEXT_SETTINGS),
     (training.threshold_sweep, training_sql.CONFUSION_BY_THRESHOLD),
     (training.train_sentiment_model, training_sql.CLASSIFICATION_REPORT),

@@ -1,5 +1,8 @@
 """Training, saving, scoring and evaluating."""
 
+from operator import eq, ne
+from statistics import fmean
+
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -152,6 +155,25 @@ def test_word_model(spark, any_data_dir):
     assert_same_rows(scoring.word_model_scores(spark, any_data_dir), expected)
 
 
+def test_tokenizer_comparison(spark, any_data_dir):
+    lexicon = table_rows(any_data_dir, "lexicon")
+    models = {
+        "characters": by_hand.Bayes(any_data_dir),
+        "character_pairs": by_hand.Bayes(any_data_dir, split_run=by_hand.character_pairs),
+        "longest_match": by_hand.Bayes(any_data_dir, split_run=by_hand.longest_match(lexicon)),
+        "best_path": by_hand.Bayes(any_data_dir, split_run=by_hand.best_path(lexicon)),
+        "spaced": by_hand.Bayes(any_data_dir, split=by_hand.spaced_tokens),
+    }
+    _, labels, contents = zip(*by_hand.examples(any_data_dir, "test"))
+    decided = {name: [model.score(text) > 0.5 for text in contents] for name, model in models.items()}
+    expected = [
+        (name, len(models[name].weights), fmean(map(eq, own, labels)), sum(map(ne, own, default)))
+        for default in [decided["characters"]]
+        for name, own in decided.items()
+    ]
+    assert_same_rows(training.tokenizer_comparison(spark, any_data_dir), expected)
+
+
 def assert_near_the_minimum(spark, data_dir):
     rows = rows_of(training.logistic_sentiment(spark, data_dir))
     expected = by_hand.logistic_scores(data_dir)

@@ -1,6 +1,7 @@
 """CSV snapshots and chart series."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.awkward_tables import TITLES
-from tests.support import assert_same_rows, at, evaluate, frame, rows_of
+from tests.support import assert_same_rows, at, evaluate, frame, rows_of, sql_rows
 from trendmood.functions.csv_text import csv_fields, csv_records, is_closed, unquote
 from trendmood.functions.numbers import format_score
-from trendmood.plans import snapshots
+from trendmood.operators.charts import window_charts
+from trendmood.plans import snapshots, trends_sql
 from trendmood.sources.outputs import OutputFolder, read_result
 from trendmood.sources.quarantine import Quarantine
 from trendmood.sources.snapshots import read_snapshot, write_snapshot
@@ -54,6 +56,25 @@ def test_labels_round_as_python_does(spark):
     assert evaluate(spark, format_score, scores, "double") == [str(round(s, 2)) for s in scores]
 
 
+def test_charts_of_all_windows(spark, any_data_dir):
+    charts = {}
+    _, ranked = sql_rows(any_data_dir, f"FROM ({trends_sql.WINDOW_LEADERBOARDS}) ORDER BY position")
+    for start, end, title, _, average, *_ in ranked:
+        charts.setdefault((start, end, 1), []).append((title, average))
+    result = rows_of(snapshots.window_chart_series(spark, any_data_dir))
+    assert sorted(row[:3] for row in result) == sorted(charts)
+    for *key, titles, labels in result:
+        expected_titles, averages = zip(*charts[tuple(key)])
+        assert tuple(json.loads(titles)) == expected_titles
+        assert tuple(map(float, json.loads(labels))) == pytest.approx(averages, abs=0.005 + 1e-12)
+
+
+def test_a_long_chart_goes_on_over_pages(spark):
+    averages = frame(spark, [(at(0), at(30), str(n), n / 10) for n in range(5)], AVERAGES)
+    pages = window_charts(averages, bars_per_page=2).select("page", "titles")
+    assert sorted(rows_of(pages)) == [(1, ["4", "3"]), (2, ["2", "1"]), (3, ["0"])]
+
+
 def test_chart_job_on_files(spark, tmp_path):
     (tmp_path / "old").mkdir()
     (tmp_path / "old/a.csv").write_text('header\n0,w,low,0.125\n1,w,high,1\n2,w,t,inf\n3,w\n4,"w')
@@ -85,10 +106,11 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     averages = frame(spark, [(at(0), at(30), "a", 0.5), (at(0), at(30), "b", 0.75)], AVERAGES)
     folder = OutputFolder(spark, str(tmp_path / "snapshots"))
     write_snapshot(averages, folder)
+    failure = F.raise_error("interrupted").cast("string")
     with pytest.raises(Exception, match="interrupted"):
-        write_snapshot(averages.repartition(2).withColumn("title", F.raise_error("interrupted").cast("string")), folder)
+        write_snapshot(averages.repartition(2).withColumn("title", failure), folder)
     chart = snapshots.chart_current_snapshot(spark, folder.path, str(tmp_path / "charts"))
-    assert rows_of(chart) == [(at(30), ["b", "a"], ["0.75", "0.5"])]
+    assert rows_of(chart) == [(at(0), at(30), 1, ["b", "a"], ["0.75", "0.5"])]
 
     write_snapshot(averages.limit(0), folder)
     assert read_snapshot(spark, folder.path).isEmpty()

@@ -2,6 +2,7 @@
 
 import random
 import time
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +24,7 @@ from trendmood.streaming import (
     closed_windows,
     fresh_posts,
     learning,
+    live,
     producer,
     results_sql,
     totals,
@@ -120,35 +122,46 @@ def test_a_strict_consumer_fails_before_counting_anything(spark, replay):
 
 
 def test_a_live_consumer_starts_at_the_newest_and_follows_the_clock(spark, replay):
-    def record(title, seconds):
-        return 0, "mood_live", 0, None, message(title, 0.25), at(seconds)
+    now, snapshots = at(47), replay.root / "snapshots"
+    log = RecordFolder(str(replay.root / "score_records"))
+
+    def send(title, seconds):
+        replay.deliver("score_records", [(0, "t", 0, None, message(title, 0.25), at(seconds))])
+        time.sleep(0.05)
+
+    @contextmanager
+    def running():
+        pace = {"interval": "1 second", "clock": lambda: now.timestamp()}
+        queries = live.start_live_snapshots(spark, log, replay.folder, str(snapshots), **pace)
+        try:
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
+
+    def snapshot():
+        return any(snapshots.glob("0*")) and rows_of(read_snapshot(spark, str(snapshots)))
 
     def await_snapshot(expected):
         deadline = time.monotonic() + 120
-        while not any(snapshots.glob("0*")) or rows_of(read_snapshot(spark, str(snapshots))) != expected:
+        while snapshot() != expected:
             assert time.monotonic() < deadline and all(query.isActive for query in queries)
             time.sleep(0.2)
 
-    now, snapshots = at(47), replay.root / "snapshots"
-    replay.deliver("score_records", [record("from before the start", 20)])
-    time.sleep(0.05)
-    consumer = WindowConsumer(
-        spark, replay.folder, table_name="now", snapshot_path=str(snapshots), clock=lambda: now.timestamp()
-    )
-    records = RecordFolder(str(replay.root / "score_records")).stream(spark, from_newest=True)
-    queries = consumer.start(records, "1 second")
-    try:
+    send("from before the start", 20)
+    with running() as queries:
         await_snapshot([])
-        replay.deliver("score_records", [record("a", 20), record("b", 55)])
+        send("a", 20)
+        send("b", 55)
         await_snapshot([(at(10), at(40), "a", 0.25)])
-        assert rows_of(spark.sql("SELECT title, n FROM now")) == [("a", 1)]
+        assert rows_of(spark.sql(f"SELECT title, n FROM {live.LIVE_TABLE}")) == [("a", 1)]
         now = at(60)
         await_snapshot([(at(30), at(60), "b", 0.25)])
         now = at(95)
         await_snapshot([])
-    finally:
-        for query in queries:
-            query.stop()
+    send("while it was down", 80)
+    with running() as queries:
+        await_snapshot([(at(60), at(90), "while it was down", 0.25)])
 
 
 def test_archive(spark, replay):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -48,13 +49,32 @@ def test_single_rules_can_be_applied(spark):
     assert rows_of(remove_noise(docs, rules=["headlines"])) == [(" @b",)]
 
 
-def test_small_expressions(spark):
-    sample = ["天气ok été a1,好〇"]
-    assert evaluate(spark, expressions.raw_tokens, sample) == ["天 气 ok été a1 好 〇".split()]
-    assert evaluate(spark, expressions.letter_tokens, sample) == ["天 气 ok été 好".split()]
-    assert evaluate(spark, expressions.analyze_terms, ["[LOL] 天气 a_1]"]) == [["[lol]", "天气", "a_1]"]]
-    assert evaluate(spark, expressions.strip_whitespace, ["　\n​a b\xa0\t"]) == ["​a b"]
-    assert evaluate(spark, expressions.percent_encode, ["a b+*~%7E"]) == ["a%20b%2B%2A~%257E"]
+def test_rule_effects(spark, any_data_dir):
+    posts = [row[2] for row in table_rows(any_data_dir, "posts") if row[2] is not None]
+    expected = []
+    for profile, rules in expressions.NOISE_RULES.items():
+        texts = posts
+        for step, (rule, pattern) in enumerate(rules.items(), 1):
+            before, texts = texts, [re.sub(pattern, " ", value) for value in texts]
+            changes = [pair for pair in zip(before, texts) if pair[0] != pair[1]]
+            letters = [[any(map(str.isalpha, value)) for value in pair] for pair in changes]
+            removed = sum(len(old) - len(new) for old, new in changes)
+            expected.append((profile, step, rule, len(changes), letters.count([True, False]), removed))
+    assert_same_rows(text.noise_rule_effects(spark, any_data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("expression", "value", "expected"),
+    [
+        (expressions.letter_tokens, "天气ok été a1,好〇", ["天", "气", "ok", "été", "好"]),
+        (expressions.numeric_tokens, "天气ok été a1,好666", ["a1", "666"]),
+        (expressions.spaced_tokens, "[LOL] 天气 a_1]", ["[LOL]", "天气", "a_1]"]),
+        (expressions.strip_whitespace, "　\n​a b\xa0\t", "​a b"),
+        (expressions.percent_encode, "a b+*~%7E", "a%20b%2B%2A~%257E"),
+    ],
+)
+def test_small_expressions(spark, expression, value, expected):
+    assert evaluate(spark, expression, [value]) == [expected]
 
 
 PIECES = [*"天𠀀〇々aZİΣ𝐀1²_ \n\r@.́ 😀【】", "{%", "%}", "{#", "#}", "http://"]
@@ -67,8 +87,12 @@ def test_terms_of_random_text(spark, chance):
     docs = Tokenizer().terms(frame(spark, list(enumerate(texts)), "id int, text string"))
     expected = [[token.lower() for token in by_hand.tokens(value)] for value in texts]
     assert [terms for _, terms in sorted(rows_of(docs))] == expected
-    in_steps = evaluate(spark, lambda v: expressions.alphabetic(expressions.raw_tokens(v)), texts)
-    assert in_steps == evaluate(spark, expressions.letter_tokens, texts)
+
+    split = [by_hand.all_tokens(value) for value in texts]
+    letters = [[token for token in tokens if token.isalpha()] for tokens in split]
+    assert evaluate(spark, expressions.letter_tokens, texts) == letters
+    others = [[token for token in tokens if not token.isalpha() and token != "〇"] for tokens in split]
+    assert evaluate(spark, expressions.numeric_tokens, texts) == others
 
 
 @pytest.mark.parametrize(
@@ -79,14 +103,10 @@ def test_inconsistent_tokenizers_are_rejected(options):
         Tokenizer(**options)
 
 
-def pair_rule(_):
-    return lambda run: [left + right for left, right in zip(run, run[1:])] or [run]
-
-
 SEGMENTERS = [
     (text.segment_longest_match, by_hand.longest_match),
     (text.segment_best_path, by_hand.best_path),
-    (text.segment_with_user_rule, pair_rule),
+    (text.segment_with_user_rule, lambda _: by_hand.character_pairs),
 ]
 
 
@@ -149,6 +169,19 @@ def test_guessing_words_loses_no_character(spark, any_data_dir):
     assert_same_rows(guessed, cleaned)
 
 
+def test_new_words_are_the_guesses_that_recur(spark):
+    data_dir = sample_dir("sf0.01")
+    known = {word for word, _ in table_rows(data_dir, "lexicon")}
+    n_texts, n_uses = Counter(), Counter()
+    for words in {row[1] for row in rows_of(text.segment_unknown_words(spark, data_dir))}:
+        new = [word for word in words.split() if word not in known and by_hand.tokens(word)[1:]]
+        n_texts.update(set(new))
+        n_uses.update(new)
+    expected = [(word, n, n_uses[word]) for word, n in n_texts.items() if n >= 3]
+    assert expected
+    assert_same_rows(text.new_word_candidates(spark, data_dir), expected)
+
+
 def timed_posts(data_dir):
     terms = by_hand.term_reader(data_dir)
     rows = table_rows(data_dir, "posts")

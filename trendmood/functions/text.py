@@ -14,7 +14,7 @@ NOISE_RULES = {
         "geo_tags": r"\{%.+?%\}",
         "topic_tags": r"\{#.+?#\}",
         "headlines": r"【.+?】",
-        "zero_width": r"\x{200b}",
+        "zero_width": "​",
         "line_breaks": r"[\r\n]",
     },
     "service": {
@@ -23,7 +23,7 @@ NOISE_RULES = {
         "geo_tags": r"\{%.+?%\}",
         "topic_tags": r"\{#.+?%\}",
         "headlines": r"【.+?】",
-        "zero_width": r"\x{200b}",
+        "zero_width": "​",
         "letter_n": r"n",
     },
     "notebook": {
@@ -32,7 +32,7 @@ NOISE_RULES = {
         "geo_tags": r"\{%.+?%\}",
         "topic_tags": r"\{#.+?#\}",
         "headlines": r"【.+?】",
-        "zero_width": r"\x{200b}",
+        "zero_width": "​",
     },
 }
 
@@ -80,18 +80,8 @@ def strip_whitespace(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def raw_tokens(text: Column | str) -> Column:
-    """Each Han character, and each run of other letters and numbers."""
-    return F.regexp_extract_all(text, F.lit(rf"\p{{IsHan}}|{_OTHER_LETTER_OR_NUMBER}++"), 0)
-
-
-def alphabetic(tokens: Column | str) -> Column:
-    """Keep the tokens that consist of letters only."""
-    return F.filter(tokens, lambda token: token.rlike(r"\A\p{L}++\z"))
-
-
 def letter_tokens(text: Column | str, han_runs: bool = False) -> Column:
-    """The alphabetic tokens among `raw_tokens`, found in one pass.
+    """Each Han character and each run of other letters, unless the run also holds a number.
 
     With `han_runs`, adjacent Han characters stay together, for a segmenter to split.
     """
@@ -102,6 +92,12 @@ def letter_tokens(text: Column | str, han_runs: bool = False) -> Column:
     return F.array_remove(found, "")
 
 
+def numeric_tokens(text: Column | str) -> Column:
+    """The runs that `letter_tokens` leaves out because they hold a number."""
+    run = f"{_OTHER_LETTER}++(?!{_OTHER_LETTER_OR_NUMBER})|({_OTHER_LETTER_OR_NUMBER}++)"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(run), 1), "")
+
+
 def join_tokens(tokens: Column | str) -> Column:
     return F.array_join(tokens, " ")
 
@@ -127,9 +123,9 @@ def letter_terms(text: Column) -> Column:
     return F.when(needs_care, by_token).otherwise(letter_tokens(F.lower(text)))
 
 
-def analyze_terms(text: Column | str) -> Column:
-    """Lower-cased words of text that is already spaced, each with any brackets around it."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\[?{_WORD}\]?"), 0)
+def spaced_tokens(text: Column | str) -> Column:
+    """The words of text that is already spaced, digits included, each with any brackets it has."""
+    return F.regexp_extract_all(text, F.lit(rf"\[?{_WORD}\]?"), 0)
 
 
 def emoticons(text: Column | str) -> Column:

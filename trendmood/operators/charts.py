@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.columns import evaluate_once, other_columns
 from trendmood.functions.csv_text import csv_fields, csv_records, is_closed, unquote
 from trendmood.functions.numbers import format_score, parse_number
+from trendmood.operators.windows import leaderboard
+
+BARS_PER_PAGE = 1000
 
 
 def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
@@ -39,20 +42,32 @@ def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
     )
 
 
-def chart_series(averages: DataFrame, chart: str) -> DataFrame:
-    """One row per `chart`: the parallel lists `titles` and `score_texts`, highest average first.
-
-    A chart must fit into one row, as the file that it was read from did.
-    """
-    bar = F.struct((-F.col("avg_score")).alias("order"), "title", format_score("avg_score").alias("text"))
-    bars = averages.groupBy(chart).agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+def _series(averages: DataFrame, chart: list[str], order: Column) -> DataFrame:
+    """One row per chart, with its bars as the parallel lists `titles` and `score_texts`."""
+    bar = F.struct(order.alias("order"), "title", format_score("avg_score").alias("text"))
+    bars = averages.groupBy(*chart).agg(F.sort_array(F.collect_list(bar)).alias("bars"))
     return bars.select(
-        chart, F.col("bars.title").alias("titles"), F.col("bars.text").alias("score_texts")
+        *chart, F.col("bars.title").alias("titles"), F.col("bars.text").alias("score_texts")
     )
 
 
+def file_charts(averages: DataFrame) -> DataFrame:
+    """The series of each `file_id`, highest average first.
+
+    A file came as a single value, so its series, which is smaller, fits into one row too.
+    """
+    return _series(averages, ["file_id"], -F.col("avg_score"))
+
+
+def window_charts(averages: DataFrame, bars_per_page: int = BARS_PER_PAGE) -> DataFrame:
+    """The series of each window in leaderboard order, over as many numbered pages as it needs."""
+    page = F.ceil(F.col("position") / bars_per_page).cast("int")
+    paged = leaderboard(averages).withColumn("page", page)
+    return _series(paged, ["window_start", "window_end", "page"], F.col("position"))
+
+
 def chart_bars(series: DataFrame) -> DataFrame:
-    """The lists of `chart_series` as rows: `position`, `title` and `score_text`."""
+    """The two lists of each series as rows: `position`, `title` and `score_text`."""
     kept = other_columns(series, "titles", "score_texts")
     pairs = F.posexplode(F.arrays_zip("titles", "score_texts")).alias("index", "bar")
     return series.select(*kept, pairs).select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.columns import each_of
-from trendmood.operators.bayes import SentimentModel
+from trendmood.operators.bayes import SentimentModel, term_uses
 from trendmood.operators.lookup import join_terms
 from trendmood.operators.ordering import top_rows
 
@@ -33,6 +33,22 @@ def strongest_terms(model: SentimentModel, limit: int = 100) -> DataFrame:
     )
 
 
+def stopword_sentiment(model: SentimentModel) -> DataFrame:
+    """What each stop `word` of the training text would say about sentiment if it were kept.
+
+    `influence` is the evidence that all its occurrences would add, in either direction. Words with
+    much of it, as negations have, are better taken off the list.
+    """
+    log_ratio = model.totals.log_ratio(model.alpha)
+    return model.counts.where("is_stop").select(
+        F.col("term").alias("word"),
+        F.col("n1").alias("n_positive"),
+        F.col("n0").alias("n_negative"),
+        log_ratio.alias("log_ratio"),
+        (term_uses() * F.abs(log_ratio)).alias("influence"),
+    )
+
+
 def extreme_posts(model: SentimentModel, posts: DataFrame, limit: int = 3) -> DataFrame:
     """Each title's most positive and most negative posts.
 

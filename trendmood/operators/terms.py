@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from trendmood.functions import word_splits
 from trendmood.functions.columns import evaluate_once, other_columns
-from trendmood.functions.text import NOISE_RULES, letter_terms, letter_tokens, lower_tokens
+from trendmood.functions.text import (
+    NOISE_RULES,
+    letter_terms,
+    letter_tokens,
+    lower_tokens,
+    spaced_tokens,
+)
 from trendmood.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, salted_join
 from trendmood.operators.noise import remove_noise
 from trendmood.operators.segmentation import (
@@ -22,8 +28,9 @@ from trendmood.operators.segmentation import (
 )
 
 LEXICON_MODES = ("longest_match", "best_path", "unknown_words")
-MODES = ("characters", *LEXICON_MODES, "custom")
+MODES = ("characters", *LEXICON_MODES, "custom", "spaced")
 
+_PATTERN_MODES = {"characters": letter_tokens, "spaced": spaced_tokens}
 _MAX_INLINED_STOPWORDS = 10_000
 # These rules only turn one separator into another, so they cannot change a token.
 _SEPARATOR_RULES = ("zero_width", "line_breaks")
@@ -39,7 +46,8 @@ class Tokenizer:
     - `longest_match`: words of `lexicon`, from the left and longest first;
     - `best_path`: the most probable words of `lexicon`;
     - `unknown_words`: the same, but also words that are only spelled like those of `lexicon`;
-    - `custom`: whatever `segmenter` returns.
+    - `custom`: whatever `segmenter` returns;
+    - `spaced`: one word, for text that another tool has split. Numbers and emoticons stay too.
     """
 
     profile: str = "standard"
@@ -58,10 +66,10 @@ class Tokenizer:
             raise ValueError("the mode 'custom', and only that, takes a segmenter")
 
     def tokens(self, docs: DataFrame) -> DataFrame:
-        """Replace `text` by its alphabetic `tokens`, in order. Null text has none."""
+        """Replace `text` by its `tokens`, in order. Null text has none."""
         cleaned = self._cleaned(docs)
-        if self.mode == "characters":
-            return cleaned.withColumn("tokens", letter_tokens("text")).drop("text")
+        if self.mode in _PATTERN_MODES:
+            return cleaned.withColumn("tokens", _PATTERN_MODES[self.mode]("text")).drop("text")
         pieces = evaluate_once(letter_tokens("text", han_runs=True))
         return self._split_runs(cleaned.withColumn("pieces", pieces).drop("text"))
 

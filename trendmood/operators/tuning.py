@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -88,26 +88,17 @@ def cross_validate(
     return results.withColumn("is_best", F.col("alpha") == best.scalar())
 
 
-def compare_text_settings(train: DataFrame, test: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Vocabulary size, accuracy and changed predictions per profile, with and without stop words."""
-    by = ["profile", "use_stopwords"]
-
-    def in_each_profile(examples: DataFrame) -> DataFrame:
-        variants = (
-            Tokenizer(profile).terms(examples).withColumn("profile", F.lit(profile))
-            for profile in NOISE_RULES
-        )
-        return reduce(DataFrame.unionByName, variants)
-
-    def with_and_without(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("use_stopwords", each_of([True, False]))
+def _terms_by_each(tokenizers: Mapping[str, Tokenizer], examples: DataFrame, by: str) -> DataFrame:
+    variants = (
+        tokenizer.terms(examples).withColumn(by, F.lit(name))
+        for name, tokenizer in tokenizers.items()
+    )
+    return reduce(DataFrame.unionByName, variants)
 
-    counts = with_and_without(count_terms(in_each_profile(train), stopwords, ["profile"]))
-    counts = counts.withColumn("is_stop", F.col("is_stop") & F.col("use_stopwords"))
-    counts = materialize(counts, "counts")
-    predicted = _predict_by_model(with_and_without(in_each_profile(test)), counts, by, [1])
 
-    is_default = (F.col("profile") == STANDARD.profile) & F.col("use_stopwords")
+def _compare(counts: DataFrame, test: DataFrame, by: list[str], is_default: Column) -> DataFrame:
+    """Each model's `n_terms`, `accuracy`, and `n_changed` predictions against the default model."""
+    predicted = _predict_by_model(test, counts, by, [1])
     default = F.max(F.when(is_default, F.col("prediction"))).over(Window.partitionBy("line_id"))
     outcomes = predicted.select(
         *by,
@@ -121,3 +112,33 @@ def compare_text_settings(train: DataFrame, test: DataFrame, stopwords: DataFram
         F.avg("correct").alias("accuracy"),
         F.count_if("changed").alias("n_changed"),
     )
+
+
+def compare_text_settings(train: DataFrame, test: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Compare the models of each cleaning `profile`, with and without stop words."""
+    tokenizers = {profile: Tokenizer(profile) for profile in NOISE_RULES}
+    use_stopwords = each_of([True, False])
+    counts = (
+        count_terms(_terms_by_each(tokenizers, train, "profile"), stopwords, ["profile"])
+        .withColumn("use_stopwords", use_stopwords)
+        .withColumn("is_stop", F.col("is_stop") & F.col("use_stopwords"))
+    )
+    return _compare(
+        materialize(counts, "counts"),
+        _terms_by_each(tokenizers, test, "profile").withColumn("use_stopwords", use_stopwords),
+        by=["profile", "use_stopwords"],
+        is_default=(F.col("profile") == STANDARD.profile) & F.col("use_stopwords"),
+    )
+
+
+def compare_tokenizers(
+    train: DataFrame, test: DataFrame, stopwords: DataFrame, tokenizers: Mapping[str, Tokenizer]
+) -> DataFrame:
+    """Compare the models of each named `tokenizer`, of which the first is the default."""
+    counts = count_terms(_terms_by_each(tokenizers, train, "tokenizer"), stopwords, ["tokenizer"])
+    return _compare(
+        materialize(counts, "counts"),
+        _terms_by_each(tokenizers, test, "tokenizer"),
+        by=["tokenizer"],
+        is_default=F.col("tokenizer") == next(iter(tokenizers)),
+    )

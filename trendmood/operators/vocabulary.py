@@ -8,10 +8,10 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmood.functions.text import emoticons
+from trendmood.functions.text import emoticons, lower_tokens, numeric_tokens
 from trendmood.functions.times import DAY, HOUR, floor_time, utc_date
 from trendmood.operators.lookup import TableSize, join_terms, sum_term_weights, table_size
 from trendmood.operators.noise import remove_noise
@@ -120,17 +120,27 @@ def dominant_terms(posts: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def emoticon_sentiment(examples: DataFrame, profile: str = "standard") -> DataFrame:
-    """How often each emoticon is used in labelled `text`, and how positive its lines are."""
-    cleaned = remove_noise(examples.where(F.col("text").contains("[")), profile)
-    found = cleaned.select("line_id", "label", F.explode(emoticons("text")).alias("emoticon"))
+def _sentiment_of(examples: DataFrame, tokens: Column, name: str) -> DataFrame:
     return (
-        found.groupBy("line_id", "label", "emoticon")
+        examples.select("line_id", "label", F.explode(tokens).alias(name))
+        .groupBy("line_id", "label", name)
         .count()
-        .groupBy("emoticon")
+        .groupBy(name)
         .agg(
             F.sum("count").alias("n_uses"),
             F.count("*").alias("n_lines"),
             F.avg("label").alias("positive_share"),
         )
     )
+
+
+def emoticon_sentiment(examples: DataFrame, profile: str = "standard") -> DataFrame:
+    """How often each `emoticon` is used in labelled `text`, and how positive its lines are."""
+    cleaned = remove_noise(examples.where(F.col("text").contains("[")), profile)
+    return _sentiment_of(cleaned, emoticons("text"), "emoticon")
+
+
+def numeric_token_sentiment(examples: DataFrame, profile: str = "standard") -> DataFrame:
+    """The same for each `token` that holds a number, as slang like `666` (great) does."""
+    tokens = lower_tokens(numeric_tokens("text"))
+    return _sentiment_of(remove_noise(examples, profile), tokens, "token")

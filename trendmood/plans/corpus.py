@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmood.functions.text import join_tokens
 from trendmood.operators.ordering import top_rows
 from trendmood.operators.terms import STANDARD
-from trendmood.operators.vocabulary import Vocabulary, emoticon_sentiment
+from trendmood.operators.vocabulary import Vocabulary, emoticon_sentiment, numeric_token_sentiment
 from trendmood.plans import inputs
-from trendmood.sources.corpus import parse_lines, valid_examples
+from trendmood.sources.corpus import parse_lines, read_lines, valid_examples
+from trendmood.sources.quarantine import Quarantine
 from trendmood.sources.tables import read_spread, read_table
 
 PREVIEW_LINES = 5
@@ -25,6 +26,13 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return STANDARD.terms(examples.drop("label"))
 
 
+def check_lines(spark: SparkSession, path: str, corpus: str, strict: bool = False) -> DataFrame:
+    """Parse one corpus, given as text files or a table. With `strict` an invalid line fails."""
+    parsed = parse_lines(read_lines(spark, path, corpus))
+    Quarantine(strict=strict).hold(parsed, "corpus_lines")
+    return parsed
+
+
 def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus line split into its id, label and content, or the reason why it is invalid."""
     return parse_lines(read_table(spark, data_dir, "corpus_lines")).drop("line")
@@ -62,3 +70,8 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def emoticon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How positive the train lines with each bracketed emoticon are; tokenizing loses this."""
     return emoticon_sentiment(inputs.examples(spark, data_dir, "train"))
+
+
+def numeric_token_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How positive the train lines are that hold each token which is dropped for its digits."""
+    return numeric_token_sentiment(inputs.examples(spark, data_dir, "train"))

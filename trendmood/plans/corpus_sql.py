@@ -38,3 +38,13 @@ uses AS (
 SELECT emoticon, count(*) AS n_uses, count(DISTINCT line_id) AS n_lines,
        count(DISTINCT line_id) FILTER (label = 1) / n_lines AS positive_share
 FROM uses GROUP BY emoticon"""
+
+NUMERIC_TOKEN_SENTIMENT = rf"""
+WITH {EXAMPLES},
+without_han AS (
+    SELECT line_id, label, regexp_replace({without_noise("text")}, '\p{{Han}}', ' ', 'g') AS rest
+    FROM examples WHERE corpus = 'train'),
+runs AS (SELECT *, unnest(regexp_extract_all(rest, '[\pL\pN]+')) AS run FROM without_han)
+SELECT lower(run) AS token, count(*) AS n_uses, count(DISTINCT line_id) AS n_lines,
+       count(DISTINCT line_id) FILTER (label = 1) / n_lines AS positive_share
+FROM runs WHERE regexp_matches(run, '\pN') GROUP BY token"""

@@ -12,10 +12,11 @@ from trendmood.operators.boards import SEARCH_URL, ranked_rows
 from trendmood.operators.messages import Publisher, decode, hourly_delays
 from trendmood.operators.saved_model import load_model
 from trendmood.operators.search_results import page_posts
+from trendmood.operators.windows import usable_scores
 from trendmood.plans import inputs
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.records import RecordFolder
-from trendmood.sources.tables import read_path, read_spread, spread, table_path
+from trendmood.sources.tables import read_path, read_spread, read_table, spread, table_path
 from trendmood.workspace import materialize, scratch_path
 
 PAGE_ORIGIN = {"board_page_id": "bigint", "board_pos": "int", "page_id": "bigint", "pos": "int"}
@@ -61,6 +62,11 @@ def publish_page_scores(
     publisher.send(publisher.unsent(messages, PAGE_ORIGIN), "fetched_at")
 
 
+def publish_scores(scores: DataFrame, publisher: Publisher) -> None:
+    """Publish each usable row of a feed of scores, with its `event_id` beside the message."""
+    publisher.send(spread(usable_scores(scores)).drop("arrived_at"), "scored_at")
+
+
 def read_messages(spark: SparkSession, folder: RecordFolder, origin: dict[str, str]) -> DataFrame:
     """The origin and the decoded content of each message in a folder."""
     return decode(folder.read(spark, origin)).select(*origin, "title", "time", "sentiment_score")
@@ -83,7 +89,7 @@ def publish_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed of scores, and show each record with its content and its legacy form."""
     folder = RecordFolder(scratch_path(spark, "records"))
-    Publisher(folder).send(spread(inputs.scores(spark, data_dir)).drop("arrived_at"), "scored_at")
+    publish_scores(read_table(spark, data_dir, "scores"), Publisher(folder))
     value = F.col("record_value").cast("string")
     content = F.from_json(value, "title string, time string, sentiment_score double")
     return folder.read(spark, {"event_id": "bigint"}).select(

@@ -14,6 +14,7 @@ from trendmood.operators.saved_model import load_model
 from trendmood.operators.terms import Tokenizer
 from trendmood.operators.windows import (
     LIVE,
+    WINDOW_KEY,
     Windows,
     leaderboard,
     score_sums,
@@ -35,30 +36,35 @@ def score_archive(
     return write_result(scores, output_path)
 
 
-def rank_recent_topics(
-    spark: SparkSession,
-    posts_path: str,
-    model: SentimentModel,
-    as_of: datetime | None = None,
-    windows: Windows = LIVE,
+def last_window_posts(
+    posts: DataFrame, as_of: datetime | None = None, windows: Windows = LIVE
 ) -> DataFrame:
-    """Rank topics by mean sentiment in the window that closed last at `as_of`.
+    """The posts of the window that closed last at `as_of`, by default the latest post's time.
 
-    The default is the time of the latest post. The window's bounds reach the scan, so only its own
-    posts are read and scored.
+    The window's bounds, which are added as columns, are constants and so reach the scan.
     """
-    posts = read_path(spark, posts_path, "posts")
     if as_of is None:
         now = posts.agg(F.unix_seconds(F.max("seen_at"))).first()[0] or 0
     else:
         now = as_of.timestamp()
-    end = instant(windows.last_end(now)).alias("window_end")
-    start = instant(windows.last_end(now) - windows.length).alias("window_start")
+    start, end = instant(windows.last_end(now) - windows.length), instant(windows.last_end(now))
     recent = posts.where((F.col("seen_at") >= start) & (F.col("seen_at") < end))
+    return recent.withColumns({"window_start": start, "window_end": end})
+
+
+def rank_recent_topics(
+    spark: SparkSession,
+    posts_path: str,
+    model: SentimentModel,
+    as_of: datetime | None = None,
+    windows: Windows = LIVE,
+) -> DataFrame:
+    """Rank topics by mean sentiment in the last closed window. Only its posts are scored."""
+    recent = last_window_posts(read_path(spark, posts_path, "posts"), as_of, windows)
     # One window lies in few of the table's files, so its posts are shared out for scoring.
     recent = recent.repartition(spark.sparkContext.defaultParallelism, "post_id")
-    scored = model.score(recent.select("post_id", topic_title(), "text"))
-    return leaderboard(with_average(scored.groupBy(start, end, "title").agg(*score_sums())))
+    scored = model.score(recent.withColumn("title", topic_title()).drop("seen_at"))
+    return leaderboard(with_average(scored.groupBy(*WINDOW_KEY).agg(*score_sums())))
 
 
 def latest_post_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

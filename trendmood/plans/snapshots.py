@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendmood.operators.charts import chart_bars, chart_series, parse_snapshots
-from trendmood.operators.windows import table_window_sums, with_average
+from trendmood.operators.charts import chart_bars, file_charts, parse_snapshots, window_charts
+from trendmood.operators.windows import table_window_sums, usable_scores, with_average
 from trendmood.plans import inputs
 from trendmood.sources.outputs import OutputFolder, write_result
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.snapshots import read_legacy_files, read_snapshot, write_snapshot
-from trendmood.sources.tables import spread, table_path
+from trendmood.sources.tables import read_table, spread, table_path
 from trendmood.workspace import scratch_path
 
 
@@ -28,12 +29,18 @@ def chart_legacy_snapshots(
 ) -> DataFrame:
     """Publish and return the bar chart series of each legacy snapshot."""
     averages = read_legacy_snapshots(spark, snapshot_path, quarantine)
-    return write_result(chart_series(averages, "file_id"), output_path)
+    return write_result(file_charts(averages), output_path)
 
 
 def chart_current_snapshot(spark: SparkSession, snapshot_path: str, output_path: str) -> DataFrame:
     """Publish and return the bar chart series of the snapshot that a consumer wrote last."""
-    return write_result(chart_series(read_snapshot(spark, snapshot_path), "window_end"), output_path)
+    return write_result(window_charts(read_snapshot(spark, snapshot_path)), output_path)
+
+
+def export_averages(scores: DataFrame, output_path: str) -> None:
+    """Make every window's averages the current CSV snapshot of an output folder."""
+    sums = table_window_sums(usable_scores(scores), "scored_at")
+    write_snapshot(with_average(sums), OutputFolder(scores.sparkSession, output_path))
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +62,13 @@ def snapshot_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all window averages as CSV and return them as read back."""
-    folder = OutputFolder(spark, scratch_path(spark, "export"))
+    path = scratch_path(spark, "export")
+    export_averages(read_table(spark, data_dir, "scores"), path)
+    return read_snapshot(spark, path)
+
+
+def window_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar chart of every past window as two JSON lists, for replaying a dashboard."""
     sums = table_window_sums(inputs.scores(spark, data_dir), "scored_at")
-    write_snapshot(with_average(sums), folder)
-    return read_snapshot(spark, folder.path)
+    series = window_charts(with_average(sums))
+    return series.withColumns({name: F.to_json(name) for name in ("titles", "score_texts")})

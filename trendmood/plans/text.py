@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendmood.functions.text import join_tokens
 from trendmood.functions.word_splits import character_pairs
 from trendmood.operators.noise import remove_noise, rule_effects
+from trendmood.operators.segmentation import new_words
 from trendmood.operators.terms import STANDARD, Tokenizer, drop_stopwords
 from trendmood.operators.vocabulary import Vocabulary, distinct_counts, dominant_terms
 from trendmood.plans import inputs
@@ -75,6 +76,13 @@ def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _words(spark, data_dir, Tokenizer(mode="unknown_words", lexicon=lexicon))
 
 
+def new_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that several posts use and the lexicon lacks, for keeping it up to date."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    guessed = Tokenizer(mode="unknown_words", lexicon=lexicon).tokens(inputs.posts(spark, data_dir))
+    return new_words(guessed, lexicon)
+
+
 def segment_with_user_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post split by a caller's function, here into overlapping pairs of characters."""
     return _words(spark, data_dir, Tokenizer(mode="custom", segmenter=character_pairs))

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmood.functions.word_splits import character_pairs
 from trendmood.operators import metrics, tuning
 from trendmood.operators.bayes import fit
-from trendmood.operators.explain import strongest_terms
+from trendmood.operators.explain import stopword_sentiment, strongest_terms
 from trendmood.operators.logistic import fit_logistic
 from trendmood.operators.saved_model import load_model, save_model
 from trendmood.operators.terms import STANDARD, Tokenizer
 from trendmood.plans import inputs
 from trendmood.sources.corpus import read_examples, read_stopwords
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
-from trendmood.sources.tables import table_path
+from trendmood.sources.tables import read_table, table_path
 from trendmood.workspace import materialize, scratch_path
 
 
@@ -72,6 +73,11 @@ def polar_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest_terms(inputs.model(spark, data_dir))
 
 
+def stopword_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of the words that the stop list removes, to find those worth keeping."""
+    return stopword_sentiment(inputs.model(spark, data_dir))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out area under the ROC curve, from hard labels and from probabilities."""
     scored = _held_out_scores(spark, data_dir).select("label", "prediction", "sentiment_score")
@@ -106,6 +112,20 @@ def text_settings_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.compare_text_settings(train, test, inputs.stopwords(spark, data_dir))
 
 
+def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the way of splitting Han text changes the model and its predictions."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    tokenizers = {
+        "characters": STANDARD,
+        "character_pairs": Tokenizer(mode="custom", segmenter=character_pairs),
+        "longest_match": Tokenizer(mode="longest_match", lexicon=lexicon),
+        "best_path": Tokenizer(mode="best_path", lexicon=lexicon),
+        "spaced": Tokenizer(mode="spaced"),
+    }
+    train, test = (inputs.examples(spark, data_dir, corpus) for corpus in ("train", "test"))
+    return tuning.compare_tokenizers(train, test, inputs.stopwords(spark, data_dir), tokenizers)
+
+
 def logistic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test line scored by a logistic regression on the same terms."""
     train, test = (inputs.examples(spark, data_dir, corpus) for corpus in ("train", "test"))

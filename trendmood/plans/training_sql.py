@@ -47,6 +47,18 @@ SELECT side,
        term, n1::BIGINT AS n_positive, n0::BIGINT AS n_negative, log_prob1 - log_prob0 AS log_ratio
 FROM sided QUALIFY position <= 100"""
 
+STOPWORD_SENTIMENT = f"""
+WITH {MODEL},
+removed AS (
+    SELECT term AS word, sum(label)::BIGINT AS n_positive, sum(1 - label)::BIGINT AS n_negative
+    FROM ({term_rows("examples")})
+    WHERE corpus = 'train' AND term IN (FROM stopwords) GROUP BY term),
+weighed AS (
+    SELECT *, ln((n_positive + 1) / (SELECT sum(n1 + 1) FROM model_terms))
+               - ln((n_negative + 1) / (SELECT sum(n0 + 1) FROM model_terms)) AS log_ratio
+    FROM removed)
+SELECT *, (n_positive + n_negative) * abs(log_ratio) AS influence FROM weighed"""
+
 AREAS_UNDER_ROC = f"""
 WITH {HELD_OUT},
 ranked AS (

@@ -8,7 +8,6 @@ it, as headers or as further columns of the folder.
 from __future__ import annotations
 
 import json
-import time
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -65,13 +64,13 @@ class Broker:
     connector: str = "kafka"
 
     def stream(
-        self, spark: SparkSession, subscription: Subscription = ALL_TOPICS, from_newest: bool = False
+        self, spark: SparkSession, subscription: Subscription = ALL_TOPICS, since: int | None = None
     ) -> DataFrame:
-        """Stream from the oldest records, or only those that come after the first start."""
+        """Stream from the oldest records, or with `since` from the newest at the first start."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             subscription.type: subscription.topics,
-            "startingOffsets": "latest" if from_newest else "earliest",
+            "startingOffsets": "earliest" if since is None else "latest",
         }
         return spark.readStream.load(format=self.connector, **options).select(
             F.col("offset").alias("record_offset"),
@@ -107,15 +106,14 @@ class RecordFolder:
     files_per_batch: int | None = None
 
     def stream(
-        self, spark: SparkSession, subscription: Subscription = ALL_TOPICS, from_newest: bool = False
+        self, spark: SparkSession, subscription: Subscription = ALL_TOPICS, since: int | None = None
     ) -> DataFrame:
-        """Stream from the oldest records, or only those in files written from now on."""
+        """Stream all records, or those written `since` the first start, in epoch milliseconds."""
         if not files.exists(spark, self.path):
             files.make_folder(spark, self.path)
         records = stream_path(spark, self.path, "score_records", self.files_per_batch)
-        if from_newest:
-            written = F.unix_millis("_metadata.file_modification_time")
-            records = records.where(written >= time.time_ns() // 1_000_000)
+        if since is not None:
+            records = records.where(F.unix_millis("_metadata.file_modification_time") >= since)
         return records.where(subscription.matches())
 
     def read(self, spark: SparkSession, origin: dict[str, str] | None = None) -> DataFrame:

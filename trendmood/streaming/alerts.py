@@ -14,6 +14,9 @@ from trendmood.streaming.batches import keep_updated, wait_for
 from trendmood.streaming.consumer import WINDOW_SUMS
 from trendmood.workspace import scratch_path
 
+NEGATIVE_BELOW = 0.3
+MIN_SCORES = 5
+
 _ALERTS = Table(
     "alerts",
     "window_start timestamp, window_end timestamp, title string, n bigint, avg_score double",
@@ -32,8 +35,8 @@ def start_alerts(
     scores: DataFrame,
     folder: str,
     interval: str | None = None,
-    below: float = 0.3,
-    min_scores: int = 5,
+    below: float = NEGATIVE_BELOW,
+    min_scores: int = MIN_SCORES,
 ) -> StreamingQuery:
     """Keep a table of alerts, correcting or withdrawing them as late scores arrive.
 

@@ -12,6 +12,8 @@ from trendmood.sources.tables import in_batches, read_table, stream_path
 from trendmood.streaming.batches import stream_writer, wait_for
 from trendmood.workspace import scratch_path
 
+LATENESS = "30 seconds"
+
 _SCHEMA = "window_start timestamp, window_end timestamp, title string, n bigint, avg_score double"
 
 
@@ -19,7 +21,7 @@ def start_closed_windows(
     scores: DataFrame,
     folder: str,
     interval: str | None = None,
-    lateness: str = "30 seconds",
+    lateness: str = LATENESS,
     windows: Windows = LIVE,
 ) -> StreamingQuery:
     """Append each window's averages once a score is `lateness` past its end, and forget it."""

@@ -28,6 +28,8 @@ from trendmood.sources.tables import spread
 from trendmood.streaming.batches import for_each_load, keep_updated, wait_for
 from trendmood.workspace import materialize, scratch_path
 
+SNAPSHOT_INTERVAL = "10 seconds"
+
 WINDOW_SUMS = Table(
     "windows",
     "window_start timestamp, window_end timestamp, title string, n bigint, total double",

@@ -29,7 +29,7 @@ def run_linked_stages(
     quarantine: Quarantine = LEAVE_OUT,
     url_template: str = SEARCH_URL,
 ) -> DataFrame:
-    """Run the page producer and the consumer, and return every window's leaderboard at the end.
+    """Run the page producer and the consumer, and return every window's averages at the end.
 
     The stages share nothing but messages, by default in `folder`/records, and each resumes on its
     own. Snapshots of the window that closed last go to `folder`/snapshots.
@@ -52,12 +52,12 @@ def run_linked_stages(
     if interval is None:
         wait_for(producer)
     wait_for(producer, *consumer.start(records, interval))
-    return leaderboard(consumer.result())
+    return consumer.result()
 
 
 def stream_pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored pages through both stages and return the leaderboard of every window."""
-    return run_linked_stages(
+    averages = run_linked_stages(
         spark,
         board_path=table_path(data_dir, "board_pages"),
         search_path=table_path(data_dir, "search_pages"),
@@ -65,3 +65,4 @@ def stream_pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
         folder=scratch_path(spark, "linked"),
         quarantine=Quarantine.in_scratch(spark),
     )
+    return leaderboard(averages)
