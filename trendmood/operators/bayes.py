@@ -37,7 +37,8 @@ def count_terms(docs: DataFrame, stopwords: DataFrame, by: Sequence[str] = ()) -
         .groupBy(*by, "term")
         .agg(F.sum(1 - F.col("label")).alias("n0"), F.sum("label").alias("n1"))
     )
-    marked = counts.join(stopwords.select("word").distinct(), F.col("term") == F.col("word"), "left")
+    words = stopwords.select("word").distinct()
+    marked = counts.join(words, F.col("term") == F.col("word"), "left")
     return marked.withColumn("is_stop", F.isnotnull("word")).drop("word")
 
 
@@ -214,6 +215,7 @@ def self_train(model: SentimentModel, unlabelled: DataFrame, iterations: int = 3
     keys = other_columns(unlabelled, "terms")
     adapted = model
     for _ in range(iterations):
-        soft = adapted.score_terms(unlabelled).select(*keys, F.col("sentiment_score").alias("label"))
-        adapted = model.learn(unlabelled.join(soft, keys))
+        scored = adapted.score_terms(unlabelled)
+        soft_labels = scored.select(*keys, F.col("sentiment_score").alias("label"))
+        adapted = model.learn(unlabelled.join(soft_labels, keys))
     return adapted

@@ -20,8 +20,9 @@ def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
     text of a `record` is kept only if it is in error.
     """
     kept = other_columns(snapshot_files, "csv_text")
+    numbered_record = F.posexplode(csv_records("csv_text")).alias("row_no", "record")
     records = (
-        snapshot_files.select(*kept, F.posexplode(csv_records("csv_text")).alias("row_no", "record"))
+        snapshot_files.select(*kept, numbered_record)
         .where(F.col("row_no") > 0)
         .withColumn("fields", evaluate_once(csv_fields("record")))
         .withColumn("avg_score", unquote(F.get("fields", 3)))

@@ -6,56 +6,84 @@ not penalised. Documents have `terms` and `label`, and their other columns ident
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.columns import other_columns
 from trendmood.operators.bayes import probability
-from trendmood.operators.lookup import sum_term_weights
+from trendmood.operators.lookup import TableSize, sum_term_weights
 from trendmood.operators.vocabulary import Vocabulary
 from trendmood.workspace import materialize
 
-Scorer = Callable[[DataFrame], DataFrame]
-
 _MAX_ITERATIONS = 2000
+# Every document is given this term, whose weight is the intercept.
 _INTERCEPT = ""
-# MLlib's solver keeps about this many vectors of the vocabulary's length on one machine.
+# MLlib's solver keeps about this many numbers per term on one machine.
 _SOLVER_VECTORS = 24
 
 
+def _features() -> Column:
+    return F.array_union("terms", F.array(F.lit(_INTERCEPT)))
+
+
+@dataclass(frozen=True, eq=False)
+class LogisticModel:
+    """A table of each `term` and its `weight`."""
+
+    weights: DataFrame
+    size: TableSize
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Replace `terms` by the probability `sentiment_score` and the `prediction`."""
+        margins = sum_term_weights(docs.withColumn("terms", _features()), self.weights, self.size)
+        score = probability(F.col("weight"))
+        results = {"sentiment_score": score, "prediction": (score > 0.5).cast("int")}
+        return margins.withColumns(results).drop("weight")
+
+
 def fit_logistic(
     docs: DataFrame, stopwords: DataFrame, l2: float = 0.005, tolerance: float = 1e-4
-) -> Scorer:
-    """Fit a model and return a function that replaces `terms` by `sentiment_score`.
+) -> LogisticModel:
+    """Fit a model on a vocabulary of any size.
 
-    MLlib broadcasts the weights, so it is used only if their measured size allows that. Larger
-    vocabularies keep their weights in a table. `tolerance` bounds the final gradient's length.
+    MLlib broadcasts its weights, so of a large vocabulary it gets only the common terms. The rest
+    is fitted with all weights in a table, until the gradient is shorter than `tolerance`. The
+    penalty keeps the weights of rare terms near zero, so that starts close to the minimum.
     """
-    docs = materialize(docs.withColumn("terms", F.array_distinct("terms")), "documents")
+    spark = docs.sparkSession
+    docs = materialize(docs.withColumn("terms", _features()), "documents")
     vocabulary = Vocabulary(docs, stopwords)
-    size = vocabulary.size
-    if size.n_rows and size.fits_broadcast(docs.sparkSession, _SOLVER_VECTORS):
-        return _fit_with_mllib(docs, vocabulary, l2, tolerance)
-    return _fit_with_joins(docs, vocabulary, l2, tolerance)
-
-
-def _fit_with_mllib(docs: DataFrame, vocabulary: Vocabulary, l2: float, tolerance: float) -> Scorer:
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, vocabSize=vocabulary.size.n_rows
-    ).fit(vocabulary.terms.select(F.array("term").alias("terms")))
+    size, terms = vocabulary.size, vocabulary.terms
+    if size.fits_broadcast(spark, _SOLVER_VECTORS):
+        return LogisticModel(_fit_with_mllib(docs, terms, l2, tolerance), size)
+
+    is_common = size.is_common(spark, _SOLVER_VECTORS) | (F.col("term") == _INTERCEPT)
+    # MLlib's tolerance is on the loss, which near the minimum goes with the gradient's square.
+    common = _fit_with_mllib(docs, terms.where(is_common), l2, tolerance**2)
+    start = terms.join(common, "term", "left").fillna({"weight": 0.0})
+    return _descend(docs, LogisticModel(start, size), l2, tolerance)
+
+
+def _fit_with_mllib(docs: DataFrame, terms: DataFrame, l2: float, tolerance: float) -> DataFrame:
+    """The best weights of some terms, the intercept among them, if all others are zero."""
+    spark = docs.sparkSession
+    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms.count())
+    vectorizer = indexer.fit(terms.select(F.array("term").alias("terms")))
+    names = vectorizer.vocabulary
+    rows = vectorizer.transform(docs).select("label", "features", F.lit(1.0).alias("weight"))
     # MLlib scales each feature to unit variance while solving, which for rare terms costs hundreds
     # of iterations. One more row, too light to affect the loss, makes all variances alike.
-    ballast = docs.sparkSession.range(1, numPartitions=1).select(
+    ballast = spark.range(1, numPartitions=1).select(
         F.lit(1).alias("label"),
-        array_to_vector(F.array_repeat(F.lit(1e12), vocabulary.size.n_rows)).alias("features"),
+        array_to_vector(F.array_repeat(F.lit(1e12), len(names))).alias("features"),
         F.lit(docs.count() * 1e-25).alias("weight"),
     )
-    rows = vectorizer.transform(docs).select("label", "features", F.lit(1.0).alias("weight"))
     model = LogisticRegression(
         regParam=2 * l2,
         standardization=False,
@@ -64,59 +92,42 @@ def _fit_with_mllib(docs: DataFrame, vocabulary: Vocabulary, l2: float, toleranc
         tol=tolerance,
     ).fit(rows.union(ballast))
 
-    def score(unseen: DataFrame) -> DataFrame:
-        positive = vector_to_array("probability")[1].alias("sentiment_score")
-        scored = model.transform(vectorizer.transform(unseen))
-        return scored.select(*other_columns(unseen, "terms"), positive)
+    weights = model.coefficients.toArray().copy()
+    weights[names.index(_INTERCEPT)] += model.intercept
+    return spark.createDataFrame(pa.table({"term": names, "weight": weights}))
 
-    return score
 
-
-def _fit_with_joins(docs: DataFrame, vocabulary: Vocabulary, l2: float, tolerance: float) -> Scorer:
+def _descend(docs: DataFrame, start: LogisticModel, l2: float, tolerance: float) -> LogisticModel:
     """Accelerated gradient descent with restarts (O'Donoghue and Candes, 2015).
 
     Each weight's step is the inverse of a bound on its curvature, so no line search is needed.
     """
-    features = F.array_union("terms", F.array(F.lit(_INTERCEPT)))
-    penalty = F.when(F.col("term") == _INTERCEPT, 0.0).otherwise(2 * l2)
     n_docs = docs.count()
+    penalty = F.when(F.col("term") == _INTERCEPT, 0.0).otherwise(2 * l2)
 
-    def score(unseen: DataFrame, weights: DataFrame) -> DataFrame:
-        table = weights.select("term", "uses", "weight")
-        margins = sum_term_weights(unseen.withColumn("terms", features), table, vocabulary.size)
-        return margins.withColumn("sentiment_score", probability(F.col("weight"))).drop("weight")
-
-    weights = materialize(
-        docs.select(F.size(features).alias("width"), F.explode(features).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), (F.sum("width") / (4 * n_docs) + penalty).alias("bound"))
-        .join(vocabulary.terms.select("term", F.lit(True).alias("is_known")), "term", "left")
-        .where(F.col("is_known") | (F.col("term") == _INTERCEPT))
-        .withColumns({"weight": F.lit(0.0), "stepped": F.lit(0.0)}),
-        "weights",
-    )
-    since_restart = 0
+    def mean_per_term(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        occurrences = rows.select(value.alias(name), F.explode("terms").alias("term"))
+        return occurrences.groupBy("term").agg((F.sum(name) / n_docs).alias(name))
+
+    bounds = mean_per_term(docs, F.size("terms") / 4, "curvature")
+    state = start.weights.join(bounds, "term").withColumn("stepped", F.col("weight"))
+    state, since_restart = materialize(state, "weights"), 0
+
+    gradient = F.col("error") + penalty * F.col("weight")
+    stepped = F.col("weight") - gradient / (F.col("curvature") + penalty)
+    move = stepped - F.col("stepped")
     for _ in range(_MAX_ITERATIONS):
-        error = F.col("sentiment_score") - F.col("label")
-        errors = (
-            docs.join(score(docs, weights), other_columns(docs, "terms"))
-            .select(error.alias("error"), F.explode(features).alias("term"))
-            .groupBy("term")
-            .agg((F.sum("error") / n_docs).alias("error"))
-        )
-        gradient = F.col("error") + penalty * F.col("weight")
-        stepped = F.col("weight") - gradient / F.col("bound")
-        move = stepped - F.col("stepped")
-        momentum = since_restart / (since_restart + 3)
-        updates = {"gradient": gradient, "move": move, "stepped": stepped}
-        updated = weights.join(errors, "term").withColumns(
-            updates | {"weight": stepped + momentum * move}
-        )
-        weights = materialize(updated.drop("error"), "weights")
-        squared_length, uphill = weights.agg(
+        model = LogisticModel(state.select("term", "uses", "weight"), start.size)
+        scored = docs.join(model.score(docs), other_columns(docs, "terms"))
+        errors = mean_per_term(scored, F.col("sentiment_score") - F.col("label"), "error")
+        ahead = stepped + since_restart / (since_restart + 3) * move
+        updates = {"gradient": gradient, "move": move, "stepped": stepped, "weight": ahead}
+        updated = state.join(errors, "term").withColumns(updates).drop("error")
+        state = materialize(updated, "weights")
+        squared_length, is_uphill = state.agg(
             F.sum(F.col("gradient") ** 2), F.sum(F.col("gradient") * F.col("move")) > 0
         ).first()
         if squared_length <= tolerance**2:
-            return lambda unseen: score(unseen, weights)
-        since_restart = 0 if uphill else since_restart + 1
+            return model
+        since_restart = 0 if is_uphill else since_restart + 1
     raise ArithmeticError(f"logistic regression did not converge in {_MAX_ITERATIONS} iterations")

@@ -30,6 +30,15 @@ class TableSize(NamedTuple):
         """Whether the terms, with this many numbers each, are within the broadcast limit."""
         return self.term_bytes + self.n_rows * _row_bytes(n_values) <= broadcast_limit(spark)
 
+    def is_common(self, spark: SparkSession, n_values: int = 1) -> Column:
+        """Selects frequent terms, by their `uses`, that are sure to be within the limit together.
+
+        At most `capacity` terms can each have that share of all uses, and long ones are left out.
+        """
+        capacity = broadcast_limit(spark) // (_row_bytes(n_values) + _COMMON_TERM_BYTES)
+        is_frequent = F.col("uses") * float(capacity) >= self.n_uses
+        return is_frequent & (F.octet_length("term") <= _COMMON_TERM_BYTES)
+
 
 def _row_bytes(n_values: int) -> int:
     return ROW_OVERHEAD_BYTES + 8 * n_values
@@ -95,12 +104,8 @@ def sum_term_weights(
     if size.fits_broadcast(docs.sparkSession, len(values)):
         found = occurrences.join(F.broadcast(weights), on, "left")
     else:
-        # At most `capacity` terms can each have this share of all uses, so these fit the limit.
-        # They cover nearly all occurrences, and only the rest is shuffled.
-        limit = broadcast_limit(docs.sparkSession)
-        capacity = limit // (_row_bytes(len(values)) + _COMMON_TERM_BYTES)
-        is_frequent = F.col("uses") * float(capacity) >= size.n_uses
-        is_common = is_frequent & (F.octet_length("term") <= _COMMON_TERM_BYTES)
+        # The common terms cover nearly all occurrences, so only the rest is shuffled.
+        is_common = size.is_common(docs.sparkSession, len(values))
         partly_summed = (
             occurrences.join(F.broadcast(weights.where(is_common)), on, "left")
             .groupBy(*keys, F.when(F.isnull("uses"), F.col("term")).alias("term"))

@@ -48,7 +48,9 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def rank_rows(rows: DataFrame, group: str, order: Order) -> DataFrame:
     """Add `position`, which counts the rows of each group from 1 in an order without ties."""
     ranged = _in_ranges(rows, [group, *order])
-    pieces = ranged.groupBy(group, "_range").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    pieces = ranged.groupBy(group, "_range").agg(
+        F.min("_place").alias("first"), F.count("*").alias("n")
+    )
     earlier = F.sum("n").over(Window.partitionBy(group).orderBy("_range")) - F.col("n")
     shifts = pieces.select(group, "_range", (earlier - F.col("first") + 1).alias("_shift"))
     position = (F.col("_place") + F.col("_shift")).cast("int").alias("position")
@@ -75,7 +77,8 @@ def _running(
     ranged = _in_ranges(rows, order)
     totals = dict(sorted(ranged.groupBy("_range").agg(aggregate(value)).collect()))
     carried = dict(zip(totals, [None, *accumulate(totals.values(), combine)]))
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
     return ranged, _per_range(carried), aggregate(value).over(so_far)
 
 

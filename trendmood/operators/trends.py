@@ -17,6 +17,7 @@ from trendmood.operators.ordering import running_max, top_rows
 from trendmood.operators.windows import merged_sums, period_sums, score_sums, with_average
 
 CRAWL_PERIOD = 600
+ALLOWANCE_SECONDS = (0, 10, 30, 60, 600, 3600)
 
 
 def rollup(scores: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def smoothed_mood(scores: DataFrame, period: int = CRAWL_PERIOD, weight: float =
     share = F.when(index == 0, mean).otherwise(weight * mean)
     own_block = F.pow(decay, step) * F.sum(share / F.pow(decay, step)).over(in_block)
     block_ends = F.collect_list(F.when(step == block_size - 1, F.col("own_block"))).over(earlier)
-    carried = F.aggregate(block_ends, F.lit(0.0), lambda value, end: value * decay**block_size + end)
+    carried = F.aggregate(block_ends, F.lit(0.0), lambda past, end: past * decay**block_size + end)
     smoothed = F.col("own_block") + carried * F.pow(decay, step + 1)
     # Rounding must not take the average outside the range of what it averages.
     bounded = F.least(F.greatest(smoothed, F.min(mean).over(so_far)), F.max(mean).over(so_far))
@@ -111,8 +112,8 @@ def score_quantiles(scores: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def lateness(scores: DataFrame, allowances: Sequence[int] = (0, 10, 30, 60, 600, 3600)) -> DataFrame:
-    """How many rows are further behind the newest earlier arrival than each allowance in seconds."""
+def lateness(scores: DataFrame, allowances: Sequence[int] = ALLOWANCE_SECONDS) -> DataFrame:
+    """How many rows are further behind the newest earlier arrival than each allowance."""
     events = scores.groupBy("arrived_at", F.unix_micros("scored_at").alias("time")).count()
     # Rows that arrive together are ordered by event time, so none of them makes another late.
     behind = running_max(events, ["arrived_at", "time"], "time", "newest")
@@ -133,7 +134,8 @@ def by_board_rank(scores: DataFrame, ranked: DataFrame, max_age: int = HOUR) ->
     period's last sighting is repeated in the later periods that it can still reach.
     """
     own_period = period_number("time", CRAWL_PERIOD)
-    best = ranked.groupBy("title", F.col("fetched_at").alias("time")).agg(F.min("rank").alias("rank"))
+    per_fetch = ranked.groupBy("title", F.col("fetched_at").alias("time"))
+    best = per_fetch.agg(F.min("rank").alias("rank"))
     is_last = F.col("time") == F.max("time").over(Window.partitionBy("title", own_period))
     reach = F.when(is_last, math.ceil(max_age / CRAWL_PERIOD)).otherwise(0)
     sightings = best.withColumn("reach", reach).select(

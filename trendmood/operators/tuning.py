@@ -49,7 +49,8 @@ def _predict_by_model(
     size = TableSize(*map(sum, zip((0, 0, 0), *(model.size for model in totals.values()))))
     sums = sum_term_weights(docs, counts.select(*by, "term", term_uses(), *log_ratios), size, by)
     predictions = (
-        F.struct(F.lit(alpha), predict(F.col("prior") + F.col(name))) for name, alpha in names.items()
+        F.struct(F.lit(alpha), predict(F.col("prior") + F.col(name)))
+        for name, alpha in names.items()
     )
     return sums.withColumn("prior", per_model(lambda model: model.prior_log_odds)).select(
         *other_columns(docs, "terms"), F.inline(F.array(*predictions)).alias("alpha", "prediction")

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.functions.columns import other_columns
 from trendmood.functions.text import emoticons, lower_tokens, numeric_tokens
 from trendmood.functions.times import DAY, HOUR, floor_time, utc_date
 from trendmood.operators.lookup import TableSize, join_terms, sum_term_weights, table_size
@@ -22,6 +23,27 @@ from trendmood.workspace import materialize
 _SKETCH_BITS = 14
 
 
+def term_frequencies(docs: DataFrame) -> DataFrame:
+    """Replace `terms` by one row per distinct `term`, with its count `tf`, without a shuffle."""
+    terms = F.col("terms")
+    # Once the terms are sorted, a term's count is how far its last place lies after the one before.
+    last_places = F.transform(
+        terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at)
+    )
+    counts = F.transform(
+        "_last",
+        lambda at, index: F.struct(
+            terms[at].alias("term"),
+            (at - F.coalesce(F.get("_last", index - 1), F.lit(-1))).cast("bigint").alias("tf"),
+        ),
+    )
+    return (
+        docs.withColumn("terms", F.sort_array(terms))
+        .withColumn("_last", F.array_compact(last_places))
+        .select(*other_columns(docs, "terms"), F.inline(counts))
+    )
+
+
 class Vocabulary:
     """Every distinct term of the training documents that is not a stop word."""
 
@@ -41,9 +63,7 @@ class Vocabulary:
 
     def term_counts(self, docs: DataFrame) -> DataFrame:
         """The sparse matrix: `term`, `term_id` and the count `tf` per document and known term."""
-        occurrences = docs.withColumn("term", F.explode("terms")).drop("terms")
-        counts = occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("tf"))
-        return join_terms(counts, self.indexed(), self.size)
+        return join_terms(term_frequencies(docs), self.indexed(), self.size)
 
     def count_known(self, docs: DataFrame) -> DataFrame:
         """Replace `terms` by `n_known`, how many of them are in the vocabulary."""
@@ -121,16 +141,11 @@ def dominant_terms(posts: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def _sentiment_of(examples: DataFrame, tokens: Column, name: str) -> DataFrame:
-    return (
-        examples.select("line_id", "label", F.explode(tokens).alias(name))
-        .groupBy("line_id", "label", name)
-        .count()
-        .groupBy(name)
-        .agg(
-            F.sum("count").alias("n_uses"),
-            F.count("*").alias("n_lines"),
-            F.avg("label").alias("positive_share"),
-        )
+    per_line = term_frequencies(examples.select("label", tokens.alias("terms")))
+    return per_line.groupBy(F.col("term").alias(name)).agg(
+        F.sum("tf").alias("n_uses"),
+        F.count("*").alias("n_lines"),
+        F.avg("label").alias("positive_share"),
     )
 
 

@@ -23,7 +23,7 @@ WINDOW_KEY = ("window_start", "window_end", "title")
 
 @dataclass(frozen=True)
 class Windows:
-    """Half-open windows of `length` seconds, starting at each multiple of `slide` since the epoch."""
+    """Half-open windows of `length` seconds, one starting every `slide` since the epoch."""
 
     length: int
     slide: int
@@ -102,7 +102,7 @@ def add_window_sums(sums: DataFrame) -> DataFrame:
 
 
 def resolution_sums(scores: DataFrame, time: str, resolutions: Sequence[Windows]) -> DataFrame:
-    """`window_sums` for several kinds of window, named by `length_s`, from one pass over the rows."""
+    """`window_sums` for several kinds of window, named by `length_s`, from a single scan."""
     panes = period_sums(scores, time, math.gcd(*(windows.slide for windows in resolutions)))
     results = (
         _per_window(panes, "period_start", windows, merged_sums()).select(

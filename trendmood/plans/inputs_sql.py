@@ -38,7 +38,8 @@ def tokens_of(text: str, profile: str = "standard") -> str:
 
 def term_rows(source: str, profile: str = "standard") -> str:
     """Every occurrence of a `term`, stop words included, with its row's columns but `text`."""
-    return f"SELECT * EXCLUDE (text), lower(unnest({tokens_of('text', profile)})) AS term FROM {source}"
+    tokens = tokens_of("text", profile)
+    return f"SELECT * EXCLUDE (text), lower(unnest({tokens})) AS term FROM {source}"
 
 
 def sliding(source: str, micros: str, length: int = 30, slide: int = 10) -> str:

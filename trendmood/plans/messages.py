@@ -24,11 +24,13 @@ PAGE_ORIGIN = {"board_page_id": "bigint", "board_pos": "int", "page_id": "bigint
 
 def page_topics(board_pages: DataFrame, quarantine: Quarantine, url_template: str) -> DataFrame:
     """What a message needs of each ranked topic."""
-    ranked = ranked_rows(board_pages.select("page_id", "crawl_id", "html"), quarantine, url_template)
-    return crawls.as_topics(ranked).drop("rank", "heat")
+    pages = board_pages.select("page_id", "crawl_id", "html")
+    return crawls.as_topics(ranked_rows(pages, quarantine, url_template)).drop("rank", "heat")
 
 
-def page_scores(search_pages: DataFrame, model: SentimentModel, quarantine: Quarantine) -> DataFrame:
+def page_scores(
+    search_pages: DataFrame, model: SentimentModel, quarantine: Quarantine
+) -> DataFrame:
     """What a message needs of each post. Scoring before pairing keeps texts out of the shuffle."""
     scored = model.score(crawls.as_searches(page_posts(search_pages, quarantine)))
     return scored.select(*crawls.SEARCH_KEY, "page_id", "pos", "fetched_at", "sentiment_score")

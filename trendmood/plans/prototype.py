@@ -28,7 +28,7 @@ def rate_searched_topics(
     report_path: str,
     quarantine: Quarantine = LEAVE_OUT,
 ) -> DataFrame:
-    """Train with the notebook's cleaning, then give each search address its share of positive posts.
+    """Train with the notebook's cleaning, then give each search address its positive share.
 
     The held-out report is written to `report_path`. Its accuracy and AUC are repeated in every row,
     to show how far the shares can be trusted.

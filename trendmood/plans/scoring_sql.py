@@ -1,6 +1,14 @@
 """What the reports on scored posts return, as DuckDB statements."""
 
-from trendmood.plans.inputs_sql import MODEL, POST_TERMS, SCORED_POSTS, SECOND, fitted, floored, scored
+from trendmood.plans.inputs_sql import (
+    MODEL,
+    POST_TERMS,
+    SCORED_POSTS,
+    SECOND,
+    fitted,
+    floored,
+    scored,
+)
 
 POST_SCORES = f"WITH {SCORED_POSTS} SELECT post_id, sentiment_score, prediction FROM scored_posts"
 

@@ -129,6 +129,5 @@ def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test line scored by a logistic regression on the same terms."""
     train, test = (inputs.examples(spark, data_dir, corpus) for corpus in ("train", "test"))
-    score = fit_logistic(STANDARD.terms(train), inputs.stopwords(spark, data_dir))
-    prediction = (F.col("sentiment_score") > 0.5).cast("int")
-    return score(STANDARD.terms(test)).withColumn("prediction", prediction)
+    model = fit_logistic(STANDARD.terms(train), inputs.stopwords(spark, data_dir))
+    return model.score(STANDARD.terms(test))

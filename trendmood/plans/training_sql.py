@@ -40,10 +40,11 @@ FROM report WHERE support IS NOT NULL"""
 STRONGEST_TERMS = f"""
 WITH {MODEL},
 sided AS (
-    SELECT *, (n1 + 1) / (n0 + 1) AS odds, unnest(['positive', 'negative']) AS side FROM model_terms)
+    SELECT *, (n1 + 1) / (n0 + 1) AS odds, unnest(['positive', 'negative']) AS side
+    FROM model_terms)
 SELECT side,
-       (row_number() OVER (PARTITION BY side ORDER BY if(side = 'positive', -odds, odds), term))::INT
-           AS position,
+       (row_number() OVER (PARTITION BY side
+                           ORDER BY if(side = 'positive', -odds, odds), term))::INT AS position,
        term, n1::BIGINT AS n_positive, n0::BIGINT AS n_negative, log_prob1 - log_prob0 AS log_ratio
 FROM sided QUALIFY position <= 100"""
 
@@ -66,7 +67,8 @@ ranked AS (
            rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
     FROM (SELECT *, round(sentiment_score, 9) AS score FROM held_out))
 SELECT count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
-       (avg(prediction) FILTER (label = 1) + avg(1 - prediction) FILTER (label = 0)) / 2 AS auc_hard,
+       (avg(prediction) FILTER (label = 1) + avg(1 - prediction) FILTER (label = 0)) / 2
+           AS auc_hard,
        (sum(mid_rank) FILTER (label = 1) - n_positive * (n_positive + 1) / 2)
            / nullif(n_positive * n_negative, 0) AS auc_score
 FROM ranked"""
@@ -98,7 +100,8 @@ WITH {LINE_TERMS},
 docs AS (SELECT line_id, label, (line_id % 5 + 5) % 5 AS own FROM examples WHERE corpus = 'train'),
 placed AS (SELECT *, unnest(range(5)) AS fold FROM docs),
 priors AS (
-    SELECT fold, ln(sum(label) / sum(1 - label)) AS prior FROM placed WHERE fold <> own GROUP BY fold),
+    SELECT fold, ln(sum(label) / sum(1 - label)) AS prior
+    FROM placed WHERE fold <> own GROUP BY fold),
 counts AS (
     SELECT fold, term, sum(1 - label) AS n0, sum(label) AS n1
     FROM placed JOIN line_terms USING (line_id, label) WHERE fold <> own GROUP BY ALL),

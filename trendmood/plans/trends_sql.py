@@ -32,7 +32,8 @@ ranked AS (
     FROM feed_windows)
 SELECT ranked.*, earlier.position AS prev_position
 FROM ranked LEFT JOIN ranked AS earlier
-ON earlier.title = ranked.title AND earlier.window_start = ranked.window_start - INTERVAL 10 SECOND"""
+ON earlier.title = ranked.title
+    AND earlier.window_start = ranked.window_start - INTERVAL 10 SECOND"""
 
 SENTIMENT_ROLLUP = f"WITH {FEED}" + " UNION ALL ".join(
     f"""
@@ -71,8 +72,9 @@ FROM periods"""
 LATENESS_BY_ALLOWANCE = f"""
 WITH {FEED},
 delays AS (
-    SELECT max(scored_us) OVER (ORDER BY arrived_us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-               - scored_us AS delay
+    SELECT max(scored_us) OVER (
+               ORDER BY arrived_us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) - scored_us AS delay
     FROM feed)
 SELECT allowance_s, n_late, n_late / nullif((SELECT count(*) FROM feed), 0) AS late_share
 FROM (SELECT allowance_s,

@@ -10,6 +10,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default keeps, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SQL_DEFAULTS = {

@@ -18,13 +18,12 @@ def read_lines(spark: SparkSession, path: str, corpus: str) -> DataFrame:
     other path is a text file, or a folder of them, without a header.
     """
     if is_table(path):
-        return spread(read_path(spark, path, "corpus_lines").where(F.col("corpus") == corpus))
-    lines = spark.read.text(path).select(
+        return read_path(spark, path, "corpus_lines").where(F.col("corpus") == corpus)
+    return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(corpus).alias("corpus"),
         F.col("value").alias("line"),
     )
-    return spread(lines)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def read_examples(
     spark: SparkSession, path: str, corpus: str, quarantine: Quarantine = LEAVE_OUT
 ) -> DataFrame:
     """The valid lines of one corpus as `line_id`, `label` and `text`."""
-    return valid_examples(read_lines(spark, path, corpus), quarantine).drop("corpus")
+    return spread(valid_examples(read_lines(spark, path, corpus), quarantine).drop("corpus"))
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ class OutputFolder:
         self.path = path
 
     def publish(self, write: Callable[[str], None]) -> str:
-        """Have `write` fill the next subfolder. The oldest ones that this object made are removed."""
+        """Have `write` fill the next subfolder. The oldest that this object made are removed."""
         name = f"{self._current_number() + 1:012d}"
         self._written.append(files.publish(self._spark, self.path, name, write))
         if len(self._written) > KEPT_RESULTS:

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.sources import files
-from trendmood.sources.tables import SCHEMAS, stream_path
+from trendmood.sources.tables import SCHEMAS, no_rows, stream_path
 
 SUBSCRIPTION_TYPES = ("subscribe", "subscribePattern", "assign")
 
+_BATCH_RECORDS_PER_CORE = 5_000_000
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 
@@ -37,7 +38,7 @@ class Subscription:
 
     def __post_init__(self):
         if self.type not in SUBSCRIPTION_TYPES:
-            raise ValueError(f"subscription type must be one of {SUBSCRIPTION_TYPES}: {self.type!r}")
+            raise ValueError(f"subscription type {self.type!r} is none of {SUBSCRIPTION_TYPES}")
 
     def matches(self) -> Column:
         """Whether a broker would deliver a record under this subscription."""
@@ -71,6 +72,7 @@ class Broker:
             "kafka.bootstrap.servers": self.servers,
             subscription.type: subscription.topics,
             "startingOffsets": "earliest" if since is None else "latest",
+            "maxOffsetsPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE,
         }
         return spark.readStream.load(format=self.connector, **options).select(
             F.col("offset").alias("record_offset"),
@@ -121,7 +123,7 @@ class RecordFolder:
         further = (f"{name} {data_type}" for name, data_type in (origin or {}).items())
         schema = ", ".join([SCHEMAS["score_records"], *further])
         if not files.exists(spark, self.path):
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def publish(self, records: DataFrame, topic: str, load: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trendmood.sources import files
+from trendmood.sources.tables import no_rows
 
 KEPT_COMMITS = 30
 MAX_FOLDERS_PER_PART = 24
@@ -69,9 +70,9 @@ class Version:
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._root}/{folder}" for folder in folders]
-        rows = self._spark.read.schema(table.schema).parquet(*paths)
-        # The limit tells the optimizer that there are no rows, so it drops joins and unions.
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return no_rows(self._spark, table.schema)
+        return self._spark.read.schema(table.schema).parquet(*paths)
 
 
 class Draft(Version):

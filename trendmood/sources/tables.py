@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendmood.sources import files
 
@@ -27,6 +28,9 @@ SCHEMAS = {
     "snapshot_files": "file_id bigint, written_at timestamp, csv_text string",
 }
 
+_MAX_TASKS_PER_SPLIT = 32
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,6 +41,11 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The optimizer knows it to be one, and drops joins and unions with it."""
+    return spark.range(0).to(StructType.fromDDL(schema)).limit(0)
+
+
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the schema of the table `name`."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -57,19 +66,25 @@ def spread(scan: DataFrame) -> DataFrame:
     A few splits are not enough, as most are empty when a file has few row groups. An input with at
     least two splits per core is left where it is, so what is shuffled is bounded by the cluster.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= 2 * cores:
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < splits < 2 * cores:
         return scan
-    return scan.repartition(cores, scan.columns[0])
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), scan.columns[0])
 
 
 def stream_path(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that are in `path` or arrive there, with the schema of `name`."""
+    """Stream the Parquet files that are in `path` or arrive there, with the schema of `name`.
+
+    A backlog is worked off in batches that suit the cluster's size, so a stop loses little work.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        n_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", n_bytes)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file becomes a pattern.
         folder, slash, file_name = path.rpartition("/")

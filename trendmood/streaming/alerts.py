@@ -27,8 +27,8 @@ _ALERTS = Table(
 def negative_onsets(averages: DataFrame, below: float, min_scores: int) -> DataFrame:
     """The negative windows whose title was not already negative one slide earlier."""
     negative = averages.where((F.col("n") >= min_scores) & (F.round("avg_score", 9) < below))
-    continued = negative.select("title", shift_time("window_start", LIVE.slide).alias("window_start"))
-    return negative.join(continued, ["window_start", "title"], "anti")
+    next_start = shift_time("window_start", LIVE.slide).alias("window_start")
+    return negative.join(negative.select(next_start, "title"), ["window_start", "title"], "anti")
 
 
 def start_alerts(

@@ -45,10 +45,9 @@ _BURSTS = Table(
 
 def _add_scores(draft: Draft, scores: DataFrame, _: str) -> None:
     # Scores within one span as long as the gap always share a burst, so they are summed first.
-    pieces = (
-        usable_scores(scores)
-        .groupBy("title", period_number("scored_at", MAX_GAP_SECONDS))
-        .agg(F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at"), *score_sums())
+    spans = usable_scores(scores).groupBy("title", period_number("scored_at", MAX_GAP_SECONDS))
+    pieces = spans.agg(
+        F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at"), *score_sums()
     )
     draft.append(_BURSTS, _merge_within_periods(pieces))
 

@@ -69,7 +69,8 @@ def start_page_producer(
 
     def update(draft: Draft, pages: DataFrame, load: str) -> None:
         rejects = quarantine.for_load(load)
-        boards, searches = (spread(pages.where(kind).drop(is_board)) for kind in (is_board, ~is_board))
+        boards = spread(pages.where(is_board).drop(is_board))
+        searches = spread(pages.where(~is_board).drop(is_board))
         new_posts = draft.append(_POSTS, page_scores(searches, model, rejects))
         old_topics = draft.read_beside(_TOPICS, new_posts)
         new_topics = draft.append(_TOPICS, page_topics(boards, rejects, url_template))

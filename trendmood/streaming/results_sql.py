@@ -20,7 +20,8 @@ FROM ({sliding("messages WHERE NOT is_error", "record_us")}) GROUP BY ALL"""
 
 LAST_CLOSED_WINDOW = f"""
 SELECT * FROM ({MESSAGE_WINDOW_AVERAGES})
-WHERE epoch_us(window_end) = (SELECT {floored("epoch_us(max(record_ts))", 10)} FROM score_records)"""
+WHERE epoch_us(window_end)
+    = (SELECT {floored("epoch_us(max(record_ts))", 10)} FROM score_records)"""
 
 POST_MESSAGES = f"""
 WITH {SCORED_POSTS}

@@ -48,7 +48,7 @@ _SUBSCRIPTION_TOTALS = Table(
 def start_topic_totals(
     scores: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each title's count, mean and newest score in a serving table. State is one row a title."""
+    """Keep each title's count, mean and newest score in a serving table, from one state row."""
     totals = usable_scores(scores).groupBy("title").agg(
         *score_sums(),
         F.min("scored_at").alias("first_at"),
