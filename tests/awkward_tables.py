@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All content, corrupted or not, is made up for the tests."""
+"""Small input tables full of edge cases. All content, corrupted or not, is made up for tests."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ TITLES = ["天气", "天气", "天气", "a", "A", "a ", "", None, '007,"x"\\\n',
 def corpus_lines() -> list[tuple]:
     chance = random.Random(1)
     words = {1: "好 棒 good day 今天 天气 的 [笑] 生命", 0: "坏 差 bad film 今天 不好 的 [哭] 研究"}
-    lines = ["", "id,label,content", "1,1", "2,x,a", "3,2,a", "4,1.0,a", "5,+1,a", "6,,a", "7，1，a"]
+    lines = ["", "id,label,content", "1,1", "2,x,a", "3,2,a", "4,1.0,a"]
+    lines += ["5,+1,a", "6,,a", "7，1，a"]
     lines += [",1,", "8, 0\t,", "9,\u30001,a", '10,0,slow, "cold", late', "11,0,same", "11,1,same"]
     contents = (re.sub("[\r\n]", "\t", text[:60]) for text in TEXTS[1:-1])
     lines += [f"12,{index % 2},{content}" for index, content in enumerate(contents)]
@@ -58,9 +59,11 @@ def stopword_lines() -> list[tuple]:
 
 def lexicon() -> list[tuple]:
     return [
-        *[("今天", 50), ("今天", 50), ("天气", 80), ("天天", 20), ("天", 30), ("好", 90), ("不好", 9)],
+        *[("今天", 50), ("今天", 50), ("天气", 80), ("天天", 20), ("天", 30)],
+        *[("好", 90), ("不好", 9)],
         *[("研究", 40), ("研究生", 5), ("生命", 40), ("起源", 10), ("𠀀𠀁", 3), ("good", 7)],
-        *[("坏差", None), ("真棒", 0), ("天气好", -4), ("", 2), ("天气ok", 6), ("今天天气好极了", 1)],
+        *[("坏差", None), ("真棒", 0), ("天气好", -4), ("", 2)],
+        *[("天气ok", 6), ("今天天气好极了", 1)],
     ]
 
 
@@ -82,7 +85,8 @@ def scores() -> list[tuple]:
         seconds = chance.choice(origins) + chance.choice([0, 10, 19.999999, 20, 30, 90, 150.000001])
         arrived = seconds + chance.choice([0, 0, 0, 0.5, 30, 100, 20_000])
         scored_at = None if event_id % 40 == 0 else at(seconds)
-        rows.append((event_id, chance.choice(TITLES), chance.choice(values), scored_at, at(arrived)))
+        title, score = chance.choice(TITLES), chance.choice(values)
+        rows.append((event_id, title, score, scored_at, at(arrived)))
     rows += chance.choices(rows, k=60)
     chance.shuffle(rows)
     return rows
@@ -98,7 +102,8 @@ def score_records() -> list[tuple]:
     values = [None, b"", b"\xff\xfe", b"17", b'"ok"', b'"[1]"', b'"{\\"title', b"{}", b'"{}"']
     values += [message(score=score) for score in (None, "NaN", " 4e-1 ", "0,7", [1], True, 2)]
     values += [message(title, chance.random()) for title in [*TITLES, 7, [1, "a"]]]
-    times = ["2024-03-10 08:00:05", "2024-03-10 02:30:00", "2024-02-30 00:00:00", "2024-3-10 8:0:5", 5]
+    times = ["2024-03-10 08:00:05", "2024-03-10 02:30:00"]
+    times += ["2024-02-30 00:00:00", "2024-3-10 8:0:5", 5]
     values += [message(time=time) for time in times]
     topics = ["mood_live", "mood_live", "mood_regional", "trial_mood_live", "Mood_live"]
     seconds = [0, 9.999999, 10, 21_599, 86_390, 86_400, 86_415, 86_421]
@@ -158,7 +163,8 @@ def board_pages() -> list[tuple]:
         board_row(8, "007", ""),
         '<tr><td class="ranktop">9</td><td class="td-02"><span>1</span></td></tr>',
         '<tr><td class="ranktop">10</td><td class="td-02"><a>no heat</a></td></tr>',
-        "<TR><TD CLASS=ranktop>11</TD><TD class='td-02'><b><a>天<i>气</i></a></b><span>0</span></TR>",
+        "<TR><TD CLASS=ranktop>11</TD>"
+        + "<TD class='td-02'><b><a>天<i>气</i></a></b><span>0</span></TR>",
         f"<!-- {board_row(12, 'comment')} --><script>'{board_row(13, 'script')}'</script>",
         '<tr><td class="ranktop">14<td class="td-02"><a>open cell</a><span>3</span>',
     ]
@@ -178,7 +184,8 @@ def board_pages() -> list[tuple]:
 def search_pages() -> list[tuple]:
     chance = random.Random(6)
     cards = [card(escape(text)) for text in TEXTS[1:]]
-    cards += [card("short", ""), card(None, "only full"), card("s", " Great <a>game</a> &amp;<br> ")]
+    cards += [card("short", ""), card(None, "only full")]
+    cards += [card("s", " Great <a>game</a> &amp;<br> ")]
     cards += [card("&nbsp;a<!-- c -->&#x597D;&lt;\u200b"), card("promoted").replace("_item", "_ad")]
     cards += [card("outer")[: -len("</div>")] + card("quoted") + "</div>"]
     pages = [None, "", "<body>sign in", results(), card("no container")]
@@ -187,8 +194,9 @@ def search_pages() -> list[tuple]:
     for _ in range(60):
         layout = chance.choice(["service", "notebook"])
         pages.append(results(*chance.choices(cards, k=chance.randint(0, 3)), layout=layout))
+    fetch_seconds = [0, 5.5, 10, 3600, 86_400]
     return [
-        (index, crawl_id, search_address(title), html, at(chance.choice([0, 5.5, 10, 3600, 86_400])))
+        (index, crawl_id, search_address(title), html, at(chance.choice(fetch_seconds)))
         for index, html in enumerate(pages)
         for crawl_id, title in [(chance.randint(0, 13) * 200 - 600, chance.choice(PAGE_TITLES))]
     ]
@@ -199,12 +207,14 @@ def snapshot_files() -> list[tuple]:
     records = [
         *['0,"w, x",plain,0.125', '1,w,"a ""b"", c\nd\r\n",0.165', "2,w,,0.285", "3,w, NA ,1e-05"],
         *["4,w,007,0.5", "5,w,007,.5", '6,w,back\\,"0.997"', '7,w,5" disk,-0.001', "", '8,w,"",2.'],
-        *["9,w,t,inf", "10,w,t,", "11,w,t,0x1", "12,w,t,1e999", "13,w,t,1d", "14,w,t,0.5,more", " "],
+        *["9,w,t,inf", "10,w,t,", "11,w,t,0x1", "12,w,t,1e999"],
+        *["13,w,t,1d", "14,w,t,0.5,more", " "],
         *["15,w,\uff5e,0.0", "16,w,𠀀,-0.0", "17,w,big,12345.675"],
     ]
     texts = [None, "", header, header + "\n", "\n\n" + header + "\n0,w,t,0.615"]
     texts += [end.join([header, *records]) + end for end in ("\n", "\r\n")]
-    texts += [f"{header}\n0,w,t,0.5\n{cut}" for cut in ('1,"w, x\n2,w,t,0.5\n', '1,w,t,"0.5', "1,w")]
+    cuts = ('1,"w, x\n2,w,t,0.5\n', '1,w,t,"0.5', "1,w")
+    texts += [f"{header}\n0,w,t,0.5\n{cut}" for cut in cuts]
     return [(index, at(index), text) for index, text in enumerate(texts)]
 
 

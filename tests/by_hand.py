@@ -138,7 +138,8 @@ def searches(data_dir: str) -> list[dict]:
         for layout, path in reversed(paths.items()):
             element = body
             for css_class, _, identifier in (step.partition("#") for step in path):
-                element = _first(element, "div", css_class, {"id": identifier} if identifier else {})
+                attributes = {"id": identifier} if identifier else {}
+                element = _first(element, "div", css_class, attributes)
             if element is not None:
                 cards = _all(element, "div", "card-wrap", {"action-type": "feed_list_item"})
                 page |= {"layout": layout, "texts": [_card_text(card) for card in cards]}
@@ -165,7 +166,9 @@ def grouped(rows: list[dict], *names: str) -> dict[tuple, list[dict]]:
 def pairs(data_dir: str, topics: list[dict] | None = None) -> list[dict]:
     posts = grouped(page_posts(data_dir), "crawl_id", "url")
     return [
-        topic | {"board_page_id": topic["page_id"], "board_pos": topic["pos"], "topic": topic} | post
+        topic
+        | {"board_page_id": topic["page_id"], "board_pos": topic["pos"], "topic": topic}
+        | post
         for topic in (ranked(data_dir) if topics is None else topics)
         for post in posts.get((topic["crawl_id"], search_address(topic["title"])), [])
     ]
@@ -328,5 +331,6 @@ def snapshot_rows(data_dir: str) -> list[dict]:
         for file_id, written_at, text in table_rows(data_dir, "snapshot_files")
         for row_no, fields in enumerate(csv_records(text or ""))
         if row_no and fields and len(fields) == 4
-        if regex.fullmatch(r"[-+]?[0-9.]+(e[-+]?[0-9]+)?", fields[3]) and float(fields[3]) < math.inf
+        if regex.fullmatch(r"[-+]?[0-9.]+(e[-+]?[0-9]+)?", fields[3])
+        if float(fields[3]) < math.inf
     ]

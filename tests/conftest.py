@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+
+import hypothesis
 import pytest
 
 from tests.awkward_tables import TABLES
@@ -5,6 +8,12 @@ from tests.support import sample_dir, write_file
 from trendmood.operators.lookup import BROADCAST_SETTING
 from trendmood.session import build_session
 from trendmood.sources.tables import table_path
+from trendmood.workspace import materialize
+
+hypothesis.settings.register_profile(
+    "beside spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside spark")
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +22,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny jobs end before the JVM's optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -33,9 +42,43 @@ def awkward_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def any_data_dir(request, awkward_dir):
-    return sample_dir("sf0.01") if request.param == "sample" else awkward_dir
+@pytest.fixture(scope="session")
+def data_dirs(awkward_dir):
+    return {"sample": sample_dir("sf0.01"), "awkward": awkward_dir}
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
+def _needs_result(item) -> bool:
+    return "result" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    """Tests of a report's result come last, since the results are computed meanwhile."""
+    items.sort(key=_needs_result)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pending_results(request, spark, data_dirs):
+    """Run the selected tests' reports side by side: on small tables one leaves most cores idle."""
+
+    def run(report, folder):
+        return materialize(report(spark.newSession(), folder), report.__name__)
+
+    chosen = (item.callspec.params for item in request.session.items if _needs_result(item))
+    wanted = dict.fromkeys((params["report"], data_dirs[params["data_dir"]]) for params in chosen)
+    pool = ThreadPoolExecutor(2)
+    yield {pair: pool.submit(run, *pair) for pair in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(pending_results, report, data_dir):
+    """What the test's `report` returns on `data_dir`."""
+    return pending_results[report, data_dir].result()
 
 
 @pytest.fixture(scope="session")

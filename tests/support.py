@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,11 @@ def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def checks(*reports):
+    """Name the reports whose output a test gets as `result`."""
+    return pytest.mark.parametrize("report", reports)
+
+
 def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)

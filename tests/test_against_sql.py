@@ -84,10 +84,9 @@ REPORTS = [
 ]
 
 
-@pytest.mark.parametrize(("report", "sql"), REPORTS, ids=[report.__name__ for report, _ in REPORTS])
-def test_report_equals_its_sql(spark, any_data_dir, report, sql):
-    actual = report(spark, any_data_dir)
-    columns, expected = sql_rows(any_data_dir, sql)
-    assert actual.columns == columns
+@pytest.mark.parametrize(("report", "sql"), REPORTS, ids=[pair[0].__name__ for pair in REPORTS])
+def test_report_equals_its_sql(result, data_dir, sql):
+    columns, expected = sql_rows(data_dir, sql)
+    assert result.columns == columns
     assert expected
-    assert_same_rows(actual, expected)
+    assert_same_rows(result, expected)

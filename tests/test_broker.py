@@ -93,6 +93,7 @@ def test_subscribing(spark, tmp_path, subscription, since, offsets):
         "kafka.bootstrap.servers": "broker.example:9092",
         subscription.type: subscription.topics,
         "startingoffsets": offsets,
+        "maxoffsetspertrigger": str(spark.sparkContext.defaultParallelism * 5_000_000),
     }
 
 

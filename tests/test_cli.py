@@ -45,9 +45,17 @@ def window_averages(spark, folder):
     ("line", "read", "sql"),
     [
         ("score --posts {posts} --model {model} --output", read_result, scoring_sql.POST_SCORES),
-        ("report topic_smoothed_mood --data {data} --output", read_result, trends_sql.SMOOTHED_MOOD),
+        (
+            "report topic_smoothed_mood --data {data} --output",
+            read_result,
+            trends_sql.SMOOTHED_MOOD,
+        ),
         ("export --scores {scores} --output", read_snapshot, trends_sql.EXPORTED_AVERAGES),
-        ("load-scores --scores {scores} --folder", window_averages, trends_sql.DEDUPLICATED_AVERAGES),
+        (
+            "load-scores --scores {scores} --folder",
+            window_averages,
+            trends_sql.DEDUPLICATED_AVERAGES,
+        ),
         (
             "keep-totals --once --scores {scores} --folder",
             totals.read_topic_totals,
@@ -137,7 +145,7 @@ def test_wrong_arguments_are_refused(line):
         cli.build_parser().parse_args(line.split())
 
 
-@pytest.mark.parametrize("command", [entry[0] for entry in cli.batch.COMMANDS + cli.streams.COMMANDS])
+@pytest.mark.parametrize("command", [row[0] for row in cli.batch.COMMANDS + cli.streams.COMMANDS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command.__name__.replace("_", "-"), "--help"])

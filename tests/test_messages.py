@@ -1,4 +1,4 @@
-"""Encoding, decoding and transporting score messages. Corrupted values are made up for the tests."""
+"""Encoding, decoding and transporting score messages. Corrupted values are made up for tests."""
 
 import json
 import math
@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import TITLES, message
-from tests.support import assert_same_rows, at, evaluate, frame, rows_of, table_rows, write_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    checks,
+    evaluate,
+    frame,
+    rows_of,
+    table_rows,
+    write_file,
+)
 from trendmood.functions.times import format_time, parse_time
 from trendmood.operators.messages import Publisher, decode, encode
 from trendmood.plans import inputs, messages
@@ -30,9 +39,11 @@ DECODING = [
     (b'{"Title":"a","inner":{"title":"b","sentiment_score":null}}', ("", 0.5, None)),
     (b'{"sentiment_score":1,"sentiment_score":null}', BAD_SCORE),
     (b'{"sentiment_score":1e999}', BAD_SCORE),
-    *[(message(score=score), BAD_SCORE) for score in (None, "", "NaN", "inf", "1d", "0x1", True, [1])],
+    *[(message(score=score), BAD_SCORE) for score in ("", "NaN", "inf", "1d", "0x1")],
+    *[(message(score=score), BAD_SCORE) for score in (None, True, [1])],
     *[(value, NOT_AN_OBJECT) for value in (b"", b"null", b"[{}]", b'"[]"', b'""', b"{'a':1}")],
-    *[(value, NOT_AN_OBJECT) for value in (b'{"a":1', b"{} x", b"{}]", b"{},{}", b'"{}]"', b'"{},{}"')],
+    *[(value, NOT_AN_OBJECT) for value in (b'{"a":1', b"{} x", b"{}]", b"{},{}")],
+    *[(value, NOT_AN_OBJECT) for value in (b'"{}]"', b'"{},{}"')],
     (json.dumps(message().decode()).encode(), NOT_AN_OBJECT),
     (b'{"title":"\xff"}', (None, None, "not UTF-8")),
     (None, (None, None, "no value")),
@@ -63,7 +74,7 @@ def test_bad_records_are_quarantined_with_their_bytes(spark, tmp_path):
 
 @pytest.mark.parametrize("twice", [False, True])
 def test_decoding_undoes_encoding(spark, twice):
-    titles = [*TITLES, "[x]", "\x00 ", '{"title":1}', "null"]
+    titles = [*TITLES, "[x]", "\x00\u2028", '{"title":1}', "null"]
     scores = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e-3, 1.0]
     rows = [(n, title, scores[n % 5], at(9000.9) if n else None) for n, title in enumerate(titles)]
     decoded = decode(encode(frame(spark, rows, SCORED), "sent_at", twice))
@@ -76,15 +87,16 @@ def test_any_expression_can_be_the_key(spark):
     assert rows_of(encoded.select("record_key")) == [(b'"same"',)]
 
 
-def test_encoded_feed(spark, any_data_dir):
-    result = rows_of(messages.encode_messages(spark, any_data_dir))
+@checks(messages.encode_messages)
+def test_encoded_feed(result, data_dir):
+    rows = rows_of(result)
     expected = [
         (event_id, title or "", f"{scored_at:%F %T}", score)
-        for event_id, title, score, scored_at, _ in table_rows(any_data_dir, "scores")
+        for event_id, title, score, scored_at, _ in table_rows(data_dir, "scores")
         if scored_at and score is not None and math.isfinite(score)
     ]
-    assert sorted(row[:4] for row in result) == sorted(expected)
-    for _, title, time, score, key, once, twice in result:
+    assert sorted(row[:4] for row in rows) == sorted(expected)
+    for _, title, time, score, key, once, twice in rows:
         assert json.loads(once) == {"title": title, "time": time, "sentiment_score": score}
         assert (json.loads(key), json.loads(twice)) == (title, once)
 
@@ -93,7 +105,8 @@ def test_times_are_written_and_read_exactly(spark):
     written = evaluate(spark, format_time, [at(9000.999999), at(-2e9 - 0.5), None], "timestamp")
     assert written == ["2024-03-10 02:30:00", "1960-10-23 20:26:39", None]
     texts = ["2024-03-10 08:00:01", "2024-03-10 24:00:00", "2023-02-29 00:00:00", "2024-03-10"]
-    assert evaluate(spark, lambda text: parse_time(text, "+08:00"), texts) == [at(1), None, None, None]
+    read = evaluate(spark, lambda text: parse_time(text, "+08:00"), texts)
+    assert read == [at(1), None, None, None]
 
 
 def test_an_unknown_subscription_type_is_rejected():
@@ -115,8 +128,10 @@ def test_running_the_producer_again_only_adds_what_is_missing(spark, tmp_path, a
     boards, searches = (table_path(awkward_dir, name) for name in ("board_pages", "search_pages"))
     folder, model_path = RecordFolder(str(tmp_path / "log")), inputs.saved_model(spark, awkward_dir)
     # What a run leaves behind that is killed while writing.
-    write_file(tmp_path / "log/_pending-0/part", "score_records", [(0, "t", 0, None, message(), at(0))])
+    unfinished = [(0, "t", 0, None, message(), at(0))]
+    write_file(tmp_path / "log/_pending-0/part", "score_records", unfinished)
+    publisher = Publisher(folder, twice=True)
     for pages in (str(tmp_path / "half"), searches, searches):
-        messages.publish_page_scores(spark, boards, pages, model_path, Publisher(folder, twice=True))
+        messages.publish_page_scores(spark, boards, pages, model_path, publisher)
     published = messages.read_messages(spark, folder, messages.PAGE_ORIGIN)
     assert_same_rows(published, messages.publish_topic_scores(spark, awkward_dir))

@@ -9,7 +9,16 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 
 from tests import by_hand
-from tests.support import assert_same_rows, at, frame, rows_of, sample_dir, table_rows, write_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    checks,
+    frame,
+    rows_of,
+    sample_dir,
+    table_rows,
+    write_file,
+)
 from trendmood.functions.word_splits import character_pairs
 from trendmood.operators import metrics
 from trendmood.operators.bayes import fit, self_train
@@ -20,7 +29,7 @@ from trendmood.plans import inputs, scoring, training
 from trendmood.sources.quarantine import InvalidInput, Quarantine
 
 TRAIN = [(1, "good good day"), (1, "good film"), (1, "fine day"), (0, "bad film")]
-EXPECTED = [("good", 7 / 8), ("bad", 7 / 15), ("bad bad film", 343 / 2647), ("new", 0.75), (None, 0.75)]
+EXPECTED = {"good": 7 / 8, "bad": 7 / 15, "bad bad film": 343 / 2647, "new": 0.75, None: 0.75}
 
 
 def small_model(spark, rows=TRAIN, stopwords=(), **options):
@@ -34,7 +43,7 @@ def scores_of(spark, model, texts):
 
 
 def test_scores_worked_out_by_hand(spark):
-    texts, expected = zip(*EXPECTED)
+    texts, expected = zip(*EXPECTED.items())
     assert scores_of(spark, small_model(spark), texts) == pytest.approx(expected)
 
 
@@ -100,12 +109,15 @@ def test_training_from_text_files(spark, tmp_path, awkward_dir, text_files):
     held_out = training.train_model(spark, *text_files, model_path, quarantine=quarantine)
     report = metrics.classification_report(held_out)
     assert_same_rows(report, training.train_sentiment_model(spark, awkward_dir))
-    assert_same_rows(load_model(spark, model_path).parameters(), training.nb_fit(spark, awkward_dir))
+    parameters = load_model(spark, model_path).parameters()
+    assert_same_rows(parameters, training.nb_fit(spark, awkward_dir))
     rejects = set(rows_of(quarantine.read(spark, "corpus_lines").select("corpus", "line", "error")))
     assert {("train", "1,1", "fields"), ("test", "2,x,a", "label")} < rejects
 
     with pytest.raises(InvalidInput):
-        training.train_model(spark, *text_files, model_path, alpha=2, quarantine=Quarantine(strict=True))
+        training.train_model(
+            spark, *text_files, model_path, alpha=2, quarantine=Quarantine(strict=True)
+        )
     assert load_model(spark, model_path).alpha == 1
 
 
@@ -129,11 +141,13 @@ def test_measures_worked_out_by_hand(spark):
 
 def test_measures_with_absent_classes(spark):
     report = metrics.classification_report(predictions(spark, tp=0, fn=2, tn=0, fp=0))
-    expected = [(row, 0.0, 0.0, 0.0, 2 * (row != "0"), 0.0) for row in ("0", "1", "macro", "weighted")]
+    supports = {"0": 0, "1": 2, "macro": 2, "weighted": 2}
+    expected = [(row, 0.0, 0.0, 0.0, support, 0.0) for row, support in supports.items()]
     assert_same_rows(report, expected)
     assert metrics.classification_report(predictions(spark, 2, 0, 0, 0)).count() == 3
     assert metrics.classification_report(predictions(spark, 0, 0, 0, 0)).isEmpty()
-    assert rows_of(metrics.area_under_roc(predictions(spark, 1, 1, 0, 0), "prediction")) == [(2, 0, None)]
+    only_positive = predictions(spark, 1, 1, 0, 0)
+    assert rows_of(metrics.area_under_roc(only_positive, "prediction")) == [(2, 0, None)]
 
 
 def test_held_out_auc_is_good_and_equals_that_of_mllib(spark):
@@ -145,49 +159,54 @@ def test_held_out_auc_is_good_and_equals_that_of_mllib(spark):
     assert auc > 0.7
 
 
-def test_word_model(spark, any_data_dir):
-    split_run = by_hand.best_path(table_rows(any_data_dir, "lexicon"))
-    model = by_hand.Bayes(any_data_dir, split_run=split_run)
+@checks(scoring.word_model_scores)
+def test_word_model(result, data_dir):
+    split_run = by_hand.best_path(table_rows(data_dir, "lexicon"))
+    model = by_hand.Bayes(data_dir, split_run=split_run)
     expected = [
         (post_id, len(model.known(text)), model.score(text))
-        for post_id, _, text, _ in table_rows(any_data_dir, "posts")
+        for post_id, _, text, _ in table_rows(data_dir, "posts")
     ]
-    assert_same_rows(scoring.word_model_scores(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_tokenizer_comparison(spark, any_data_dir):
-    lexicon = table_rows(any_data_dir, "lexicon")
+@checks(training.tokenizer_comparison)
+def test_tokenizer_comparison(result, data_dir):
+    lexicon = table_rows(data_dir, "lexicon")
     models = {
-        "characters": by_hand.Bayes(any_data_dir),
-        "character_pairs": by_hand.Bayes(any_data_dir, split_run=by_hand.character_pairs),
-        "longest_match": by_hand.Bayes(any_data_dir, split_run=by_hand.longest_match(lexicon)),
-        "best_path": by_hand.Bayes(any_data_dir, split_run=by_hand.best_path(lexicon)),
-        "spaced": by_hand.Bayes(any_data_dir, split=by_hand.spaced_tokens),
+        "characters": by_hand.Bayes(data_dir),
+        "character_pairs": by_hand.Bayes(data_dir, split_run=by_hand.character_pairs),
+        "longest_match": by_hand.Bayes(data_dir, split_run=by_hand.longest_match(lexicon)),
+        "best_path": by_hand.Bayes(data_dir, split_run=by_hand.best_path(lexicon)),
+        "spaced": by_hand.Bayes(data_dir, split=by_hand.spaced_tokens),
+    }
+    _, labels, contents = zip(*by_hand.examples(data_dir, "test"))
+    decided = {
+        name: [model.score(text) > 0.5 for text in contents] for name, model in models.items()
     }
-    _, labels, contents = zip(*by_hand.examples(any_data_dir, "test"))
-    decided = {name: [model.score(text) > 0.5 for text in contents] for name, model in models.items()}
     expected = [
         (name, len(models[name].weights), fmean(map(eq, own, labels)), sum(map(ne, own, default)))
         for default in [decided["characters"]]
         for name, own in decided.items()
     ]
-    assert_same_rows(training.tokenizer_comparison(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def assert_near_the_minimum(spark, data_dir):
-    rows = rows_of(training.logistic_sentiment(spark, data_dir))
+def assert_near_the_minimum(scored, data_dir):
+    rows = rows_of(scored)
     expected = by_hand.logistic_scores(data_dir)
     assert {row[0]: row[2] for row in rows} == pytest.approx(expected, abs=0.005)
     assert all(prediction == (score > 0.5) for _, _, score, prediction in rows)
 
 
-def test_logistic_regression(spark, any_data_dir):
-    assert_near_the_minimum(spark, any_data_dir)
+@checks(training.logistic_sentiment)
+def test_logistic_regression(result, data_dir):
+    assert_near_the_minimum(result, data_dir)
 
 
 def test_logistic_regression_with_weights_in_a_table(spark, awkward_dir, configure):
     configure(BROADCAST_SETTING, 8000)
-    assert_near_the_minimum(spark, awkward_dir)
+    assert_near_the_minimum(training.logistic_sentiment(spark, awkward_dir), awkward_dir)
 
 
 def test_leaderboard_as_of_another_time(spark, tmp_path):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests import by_hand
 from tests.awkward_tables import board, board_row, card, results
-from tests.support import assert_same_rows, at, frame, rows_of, table_rows
+from tests.support import assert_same_rows, at, checks, frame, rows_of, table_rows
 from trendmood.functions.markup import PAGE, Page, selector
 from trendmood.operators.board_history import board_runs
 from trendmood.operators.boards import board_rows, linked_rows, ranked_rows
@@ -38,7 +38,8 @@ def peak_heat(rows):
 def editions(data_dir):
     """Each board's editions in order, as lists of ranked rows."""
     for rows in by_hand.grouped(by_hand.ranked(data_dir), "url").values():
-        yield [listed for _, listed in sorted(by_hand.grouped(rows, "fetched_at", "page_id").items())]
+        by_fetch = by_hand.grouped(rows, "fetched_at", "page_id")
+        yield [by_fetch[fetch] for fetch in sorted(by_fetch)]
 
 
 def expected_runs(data_dir):
@@ -106,13 +107,14 @@ def test_markup_that_is_cut_off_adds_no_text(tail):
         (pages.topic_board_runs, expected_runs),
     ],
 )
-def test_extraction(spark, any_data_dir, report, expected):
-    assert_matches(report(spark, any_data_dir), expected(any_data_dir))
+def test_extraction(result, data_dir, expected):
+    assert_matches(result, expected(data_dir))
 
 
 def test_pinned_rows_and_adverts(spark):
     pinned = '<tr><td></td><td class="td-02"><a>Pinned</a></td></tr>'
-    rows = [board_row(1, "Cup final", "sport 9000"), board_row("•", "Ad"), board_row(2, "天气", 750)]
+    rows = [board_row(1, "Cup final", "sport 9000"), board_row("•", "Ad")]
+    rows.append(board_row(2, "天气", 750))
     page = frame(spark, [(1, board(pinned, *rows))], PAGES)
     assert rows_of(ranked_rows(page, url_template="/s?{title}").drop("page_id")) == [
         (2, 1, "Cup final", 9000, "/s?Cup%20final"),
@@ -126,7 +128,12 @@ def test_pinned_rows_and_adverts(spark):
 @pytest.mark.parametrize(
     ("read", "kind", "htmls", "reasons"),
     [
-        (board_rows, "board_rows", [None, "<p>", board(board_row(1, "a"))], ["no html", "no board rows"]),
+        (
+            board_rows,
+            "board_rows",
+            [None, "<p>", board(board_row(1, "a"))],
+            ["no html", "no board rows"],
+        ),
         (
             ranked_rows,
             "ranked_rows",
@@ -157,39 +164,43 @@ def test_runs_continue_across_blocks_and_ranges(spark, awkward_dir, as_if_large)
         assert_matches(board_runs(ranked, block_size), expected_runs(awkward_dir))
 
 
-def test_top_topic_posts(spark, any_data_dir):
-    top = [row for row in by_hand.links(any_data_dir) if row["pos"] == 1 and row["title"] is not None]
-    result = prototype.prototype_top_topic_posts(spark, any_data_dir)
-    assert_matches(result, by_hand.pairs(any_data_dir, top))
+@checks(prototype.prototype_top_topic_posts)
+def test_top_topic_posts(result, data_dir):
+    top = [row for row in by_hand.links(data_dir) if row["pos"] == 1 and row["title"] is not None]
+    assert_matches(result, by_hand.pairs(data_dir, top))
 
 
-def test_search_page_health(spark, any_data_dir):
+@checks(pages.search_page_health)
+def test_search_page_health(result, data_dir):
     totals = {}
-    for page in by_hand.searches(any_data_dir):
+    for page in by_hand.searches(data_dir):
         hour = page["fetched_at"].replace(minute=0, second=0, microsecond=0)
         broken = page["texts"].count(None)
         whole = len(page["texts"]) - broken
         totals.setdefault((hour, page["layout"]), []).append((1, whole, broken, int(whole == 0)))
     expected = [(*key, *map(sum, zip(*counts))) for key, counts in totals.items()]
-    assert_same_rows(pages.search_page_health(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_crawl_coverage(spark, any_data_dir):
-    topics = by_hand.grouped(by_hand.ranked(any_data_dir), "crawl_id")
-    searches = by_hand.grouped(by_hand.searches(any_data_dir), "crawl_id")
+@checks(pages.crawl_coverage)
+def test_crawl_coverage(result, data_dir):
+    topics = by_hand.grouped(by_hand.ranked(data_dir), "crawl_id")
+    searches = by_hand.grouped(by_hand.searches(data_dir), "crawl_id")
     expected = []
-    for crawl in searches.keys() | {row[1:2] for row in table_rows(any_data_dir, "board_pages")}:
+    for crawl in searches.keys() | {row[1:2] for row in table_rows(data_dir, "board_pages")}:
         wanted = {row["search_url"] for row in topics.get(crawl, [])}
         fetched = [page["url"] for page in searches.get(crawl, [])]
         fruitful = {page["url"] for page in searches.get(crawl, []) if set(page["texts"]) - {None}}
         stray = sum(url not in wanted for url in fetched)
-        expected.append((*crawl, len(wanted), len(wanted & set(fetched)), len(wanted & fruitful), stray))
-    assert_same_rows(pages.crawl_coverage(spark, any_data_dir), expected)
+        topic_counts = map(len, (wanted, wanted & set(fetched), wanted & fruitful))
+        expected.append((*crawl, *topic_counts, stray))
+    assert_same_rows(result, expected)
 
 
-def test_rank_moves(spark, any_data_dir):
+@checks(pages.board_rank_moves)
+def test_rank_moves(result, data_dir):
     expected = []
-    for history in editions(any_data_dir):
+    for history in editions(data_dir):
         ranks = {}
         for listed in history:
             worst_first = sorted(listed, key=lambda row: -row["rank"])
@@ -201,22 +212,24 @@ def test_rank_moves(spark, any_data_dir):
                 else:
                     move = "same" if rank == before else "up" if rank < before else "down"
                 expected.append((listed[0]["url"], listed[0]["page_id"], title, rank, before, move))
-    assert_same_rows(pages.board_rank_moves(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_topic_history(spark, any_data_dir):
+@checks(loads.topic_history_upsert)
+def test_topic_history(result, data_dir):
     expected = []
-    for (title,), rows in by_hand.grouped(by_hand.ranked(any_data_dir), "title").items():
+    for (title,), rows in by_hand.grouped(by_hand.ranked(data_dir), "title").items():
         times = sorted(row["fetched_at"] for row in rows)
         crawls, best = len({row["crawl_id"] for row in rows}), min(row["rank"] for row in rows)
         last = min(row["rank"] for row in rows if row["fetched_at"] == times[-1])
         expected.append((title, times[0], times[-1], crawls, best, peak_heat(rows), last))
-    assert_same_rows(loads.topic_history_upsert(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sentiment_by_board_rank(spark, any_data_dir):
-    sightings, by_rank = by_hand.grouped(by_hand.ranked(any_data_dir), "title"), {}
-    for _, title, score, scored_at, _ in table_rows(any_data_dir, "scores"):
+@checks(pages.sentiment_by_board_rank)
+def test_sentiment_by_board_rank(result, data_dir):
+    sightings, by_rank = by_hand.grouped(by_hand.ranked(data_dir), "title"), {}
+    for _, title, score, scored_at, _ in table_rows(data_dir, "scores"):
         if scored_at and score is not None and isfinite(score):
             seen = sightings.get((title or "",), [])
             ages = [((scored_at - row["fetched_at"]).total_seconds(), row["rank"]) for row in seen]
@@ -226,7 +239,7 @@ def test_sentiment_by_board_rank(spark, any_data_dir):
         (rank, len(rows), len(dict(rows)), fmean(score for _, score in rows))
         for rank, rows in by_rank.items()
     ]
-    assert_same_rows(pages.sentiment_by_board_rank(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_a_rank_holds_for_exactly_one_hour(spark):
@@ -244,25 +257,28 @@ def scored_pairs(data_dir):
     return [row | {"sentiment_score": model.score(row["text"])} for row in by_hand.pairs(data_dir)]
 
 
-def test_published_messages(spark, any_data_dir):
-    expected = [row | {"time": f"{row['fetched_at']:%F %T}"} for row in scored_pairs(any_data_dir)]
-    assert_matches(messages.publish_topic_scores(spark, any_data_dir), expected)
+@checks(messages.publish_topic_scores)
+def test_published_messages(result, data_dir):
+    expected = [row | {"time": f"{row['fetched_at']:%F %T}"} for row in scored_pairs(data_dir)]
+    assert_matches(result, expected)
 
 
-def test_crawl_mood_index(spark, any_data_dir):
+@checks(pages.crawl_mood_index)
+def test_crawl_mood_index(result, data_dir):
     expected = []
-    for (page_id,), rows in by_hand.grouped(scored_pairs(any_data_dir), "board_page_id").items():
+    for (page_id,), rows in by_hand.grouped(scored_pairs(data_dir), "board_page_id").items():
         topics, page = by_hand.grouped(rows, "board_pos").values(), rows[0]["topic"]
         moods = [fmean(row["sentiment_score"] for row in posts) for posts in topics]
         heats = [max(posts[0]["heat"] or 0, 0) for posts in topics]
         figures = (len(moods), len(rows), fmean(moods), fmean(moods, heats) if any(heats) else None)
         expected.append((page_id, page["url"], page["fetched_at"], *figures))
-    assert_same_rows(pages.crawl_mood_index(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_linked_streams_give_every_leaderboard(spark, any_data_dir):
+@checks(stream_pages_to_leaderboard)
+def test_linked_streams_give_every_leaderboard(result, data_dir):
     windows = {}
-    for row in scored_pairs(any_data_dir):
+    for row in scored_pairs(data_dir):
         time = row["fetched_at"]
         for back in (0, 10, 20):
             start = time.replace(microsecond=0) - timedelta(seconds=time.second % 10 + back)
@@ -272,21 +288,22 @@ def test_linked_streams_give_every_leaderboard(spark, any_data_dir):
         places[start] += 1
         scores, end = windows[start, title], start + timedelta(seconds=30)
         expected.append((start, end, title, len(scores), fmean(scores), places[start]))
-    assert_same_rows(stream_pages_to_leaderboard(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_searched_topic_shares(spark, any_data_dir):
-    model = by_hand.Bayes(any_data_dir, url=r"(https?|ftp|file)://[-A-Za-z0-9+&@#/%=~_|]")
+@checks(prototype.prototype_topic_share)
+def test_searched_topic_shares(result, data_dir):
+    model = by_hand.Bayes(data_dir, url=r"(https?|ftp|file)://[-A-Za-z0-9+&@#/%=~_|]")
 
     def predict(text):
         return int(model.score(text) > 0.5 + 2.5e-10)
 
     hits = [[], []]
-    for _, label, content in by_hand.examples(any_data_dir, "test"):
+    for _, label, content in by_hand.examples(data_dir, "test"):
         hits[label].append(predict(content) == label)
     quality = (fmean(hits[0] + hits[1]), fmean(map(fmean, hits)))
     expected = [
         (url, len(posts), fmean(predict(post["text"]) for post in posts), *quality)
-        for (url,), posts in by_hand.grouped(by_hand.page_posts(any_data_dir), "url").items()
+        for (url,), posts in by_hand.grouped(by_hand.page_posts(data_dir), "url").items()
     ]
-    assert_same_rows(prototype.prototype_topic_share(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of, sample_dir
+from tests.support import assert_same_rows, at, checks, rows_of, sample_dir
 from trendmood.operators import lookup, ordering
 from trendmood.operators.messages import decode
 from trendmood.operators.search_results import page_posts
@@ -19,13 +19,13 @@ def plan_of(rows) -> str:
 
 
 @pytest.fixture(scope="module")
-def data_dir():
+def small_dir():
     return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="module")
-def model(spark, data_dir):
-    return inputs.model(spark, data_dir)
+def model(spark, small_dir):
+    return inputs.model(spark, small_dir)
 
 
 @pytest.fixture
@@ -33,31 +33,31 @@ def whole_plans(configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
 
 
-def test_scoring_stays_in_the_jvm_and_shuffles_one_row_per_post(spark, data_dir, model):
-    plan = plan_of(model.score(read_table(spark, data_dir, "posts").select("post_id", "text")))
+def test_scoring_stays_in_the_jvm_and_shuffles_one_row_per_post(spark, small_dir, model):
+    plan = plan_of(model.score(read_table(spark, small_dir, "posts").select("post_id", "text")))
     assert "Python" not in plan
     assert plan.count("regexp_replace(") == 5
     assert re.findall(r"Exchange hashpartitioning.*\n\W*(\w+)", plan) == ["HashAggregate"]
 
 
-def test_a_model_over_the_limit_is_not_broadcast_whole(spark, data_dir, model, as_if_large):
-    scored = model.score(inputs.posts(spark, data_dir))
+def test_a_model_over_the_limit_is_not_broadcast_whole(spark, small_dir, model, as_if_large):
+    scored = model.score(inputs.posts(spark, small_dir))
     assert re.search(r"SortMergeJoin \[term#\d+, _salt", plan_of(scored))
 
 
-def test_each_layer_of_json_is_parsed_once_in_the_jvm(spark, data_dir):
-    plan = plan_of(decode(read_table(spark, data_dir, "score_records")).where("error IS NULL"))
+def test_each_layer_of_json_is_parsed_once_in_the_jvm(spark, small_dir):
+    plan = plan_of(decode(read_table(spark, small_dir, "score_records")).where("error IS NULL"))
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("from_json(") == 2
 
 
-def test_pages_are_parsed_once_without_a_shuffle(spark, data_dir):
-    plan = plan_of(page_posts(read_table(spark, data_dir, "search_pages")))
+def test_pages_are_parsed_once_without_a_shuffle(spark, small_dir):
+    plan = plan_of(page_posts(read_table(spark, small_dir, "search_pages")))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
-def test_only_the_posts_of_the_last_window_are_read(spark, data_dir, whole_plans):
-    recent = scoring.last_window_posts(read_table(spark, data_dir, "posts"), at(47))
+def test_only_the_posts_of_the_last_window_are_read(spark, small_dir, whole_plans):
+    recent = scoring.last_window_posts(read_table(spark, small_dir, "posts"), at(47))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(seen_at.*LessThan\(", plan_of(recent))
 
 
@@ -71,9 +71,9 @@ def test_only_the_posts_of_the_last_window_are_read(spark, data_dir, whole_plans
         trends.topic_score_quantiles,
     ],
 )
-def test_scores_are_pruned_and_summed_before_they_are_shuffled(spark, data_dir, report, whole_plans):
+def test_scores_are_pruned_and_summed_before_a_shuffle(spark, small_dir, report, whole_plans):
     from_shuffle_to_scan = r"Exchange .*\n\W*(\w+)(?:(?!Exchange)[\s\S])*?ReadSchema: (.*)"
-    first_stages = re.findall(from_shuffle_to_scan, plan_of(report(spark, data_dir)))
+    first_stages = re.findall(from_shuffle_to_scan, plan_of(report(spark, small_dir)))
     assert first_stages
     for operator, schema in first_stages:
         assert operator.endswith("HashAggregate")
@@ -81,7 +81,8 @@ def test_scores_are_pruned_and_summed_before_they_are_shuffled(spark, data_dir,
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    top = ordering.top_rows(spark.range(9).withColumn("group", F.col("id") % 2), ["group"], ["id"], 3)
+    rows = spark.range(9).withColumn("group", F.col("id") % 2)
+    top = ordering.top_rows(rows, ["group"], ["id"], 3)
     assert re.search(r"Exchange .*\n\W*WindowGroupLimit .*Partial", plan_of(top))
 
 
@@ -118,27 +119,23 @@ def test_ranking_and_running_totals_share_out_a_hot_group(skewed, as_if_large):
 
     order = ["key", "id"]
     for running, aggregate in ((ordering.running_sum, F.sum), (ordering.running_max, F.max)):
-        so_far = aggregate("id").over(Window.orderBy(*order))
-        assert_same_rows(running(skewed, order, "id", "so_far"), skewed.withColumn("so_far", so_far))
-
-
-@pytest.mark.parametrize(
-    "report",
-    [
-        corpus.term_counts,
-        pages.board_rank_moves,
-        scoring.topic_term_drivers,
-        scoring.word_model_scores,
-        text.post_terms,
-        text.segment_longest_match,
-        text.segment_unknown_words,
-        training.roc_auc,
-        training.smoothing_cross_validation,
-        trends.lateness_profile,
-        trends.window_leaderboard,
-    ],
+        expected = skewed.withColumn("so_far", aggregate("id").over(Window.orderBy(*order)))
+        assert_same_rows(running(skewed, order, "id", "so_far"), expected)
+
+
+@checks(
+    corpus.term_counts,
+    pages.board_rank_moves,
+    scoring.topic_term_drivers,
+    scoring.word_model_scores,
+    text.post_terms,
+    text.segment_longest_match,
+    text.segment_unknown_words,
+    training.roc_auc,
+    training.smoothing_cross_validation,
+    trends.lateness_profile,
+    trends.window_leaderboard,
 )
-def test_large_data_paths_give_the_same_result(spark, awkward_dir, report, request):
-    expected = rows_of(report(spark, awkward_dir))
-    request.getfixturevalue("as_if_large")
-    assert_same_rows(report(spark, awkward_dir), expected)
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_large_data_paths_give_the_same_result(spark, result, data_dir, report, as_if_large):
+    assert_same_rows(report(spark, data_dir), result)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.awkward_tables import TITLES
-from tests.support import assert_same_rows, at, evaluate, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, at, checks, evaluate, frame, rows_of, sql_rows
 from trendmood.functions.csv_text import csv_fields, csv_records, is_closed, unquote
 from trendmood.functions.numbers import format_score
 from trendmood.operators.charts import window_charts
@@ -23,19 +23,21 @@ from trendmood.sources.snapshots import read_snapshot, write_snapshot
 AVERAGES = "window_start timestamp, window_end timestamp, title string, avg_score double"
 
 
-def test_scan(spark, any_data_dir):
-    expected = [tuple(row.values()) for row in by_hand.snapshot_rows(any_data_dir)]
-    assert_same_rows(snapshots.snapshot_scan(spark, any_data_dir), expected)
+@checks(snapshots.snapshot_scan)
+def test_scan(result, data_dir):
+    expected = [tuple(row.values()) for row in by_hand.snapshot_rows(data_dir)]
+    assert_same_rows(result, expected)
 
 
-def test_chart_series(spark, any_data_dir):
-    in_order = sorted(by_hand.snapshot_rows(any_data_dir), key=lambda r: (-r["avg_score"], r["title"]))
+@checks(snapshots.snapshot_chart_series)
+def test_chart_series(result, data_dir):
+    in_order = sorted(by_hand.snapshot_rows(data_dir), key=lambda r: (-r["avg_score"], r["title"]))
     expected = [
         (file_id, position, row["title"], str(round(row["avg_score"], 2)))
         for (file_id,), rows in by_hand.grouped(in_order, "file_id").items()
         for position, row in enumerate(rows, 1)
     ]
-    assert_same_rows(snapshots.snapshot_chart_series(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @settings(max_examples=5, deadline=None)
@@ -56,14 +58,15 @@ def test_labels_round_as_python_does(spark):
     assert evaluate(spark, format_score, scores, "double") == [str(round(s, 2)) for s in scores]
 
 
-def test_charts_of_all_windows(spark, any_data_dir):
+@checks(snapshots.window_chart_series)
+def test_charts_of_all_windows(result, data_dir):
     charts = {}
-    _, ranked = sql_rows(any_data_dir, f"FROM ({trends_sql.WINDOW_LEADERBOARDS}) ORDER BY position")
+    _, ranked = sql_rows(data_dir, f"FROM ({trends_sql.WINDOW_LEADERBOARDS}) ORDER BY position")
     for start, end, title, _, average, *_ in ranked:
         charts.setdefault((start, end, 1), []).append((title, average))
-    result = rows_of(snapshots.window_chart_series(spark, any_data_dir))
-    assert sorted(row[:3] for row in result) == sorted(charts)
-    for *key, titles, labels in result:
+    rows = rows_of(result)
+    assert sorted(row[:3] for row in rows) == sorted(charts)
+    for *key, titles, labels in rows:
         expected_titles, averages = zip(*charts[tuple(key)])
         assert tuple(json.loads(titles)) == expected_titles
         assert tuple(map(float, json.loads(labels))) == pytest.approx(averages, abs=0.005 + 1e-12)
@@ -80,8 +83,10 @@ def test_chart_job_on_files(spark, tmp_path):
     (tmp_path / "old/a.csv").write_text('header\n0,w,low,0.125\n1,w,high,1\n2,w,t,inf\n3,w\n4,"w')
     quarantine, charts = Quarantine(str(tmp_path / "rejects")), str(tmp_path / "charts")
     snapshots.chart_legacy_snapshots(spark, str(tmp_path / "old"), charts, quarantine)
-    assert rows_of(read_result(spark, charts).drop("file_id")) == [(["high", "low"], ["1.0", "0.12"])]
-    assert sorted(rows_of(quarantine.read(spark, "snapshot_records").select("record", "error"))) == [
+    series = read_result(spark, charts).drop("file_id")
+    assert rows_of(series) == [(["high", "low"], ["1.0", "0.12"])]
+    rejects = quarantine.read(spark, "snapshot_records").select("record", "error")
+    assert sorted(rows_of(rejects)) == [
         ("2,w,t,inf", "average is not a finite number"),
         ("3,w", "not four fields"),
         ('4,"w', "unclosed quote"),
@@ -89,7 +94,8 @@ def test_chart_job_on_files(spark, tmp_path):
 
 
 def test_snapshots_lose_nothing_and_suit_other_readers(spark, tmp_path):
-    titles = [*filter(None, TITLES), "", '"', '""', "\\", " x ", "\n", "null", "#", "\x00", "﻿"]
+    titles = [*filter(None, TITLES), "", '"', '""', "\\", " x ", "\n"]
+    titles += ["null", "#", "\x00", "\ufeff"]
     rows = [(at(0.001), at(30), title, 0.1 * index) for index, title in enumerate(titles)]
     folder = OutputFolder(spark, str(tmp_path))
     write_snapshot(frame(spark, rows, AVERAGES), folder)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import message
-from tests.support import assert_same_rows, at, deliver, rows_of, sql_rows, table_rows
+from tests.support import assert_same_rows, at, checks, deliver, rows_of, sql_rows, table_rows
 from trendmood.operators.messages import Publisher
 from trendmood.operators.saved_model import load_model
 from trendmood.plans import inputs, inputs_sql
@@ -115,7 +115,8 @@ def test_consumer(spark, replay, history):
 
 def test_a_strict_consumer_fails_before_counting_anything(spark, replay):
     replay.deliver("score_records", table_rows(replay.data_dir, "score_records"))
-    consumer = WindowConsumer(spark, replay.folder, history=True, quarantine=Quarantine(strict=True))
+    strict = Quarantine(strict=True)
+    consumer = WindowConsumer(spark, replay.folder, history=True, quarantine=strict)
     with pytest.raises(StreamingQueryException, match="invalid row"):
         wait_for(*consumer.start(replay.stream("score_records")))
     assert consumer.result().isEmpty()
@@ -181,10 +182,14 @@ def test_archive(spark, replay):
 def test_subscriptions(spark, replay):
     def start(_):
         log = RecordFolder(str(replay.root / "score_records"), files_per_batch=1)
-        return totals.start_subscription_totals(spark, log, totals.MONITORED_SUBSCRIPTIONS, replay.folder)
+        return totals.start_subscription_totals(
+            spark, log, totals.MONITORED_SUBSCRIPTIONS, replay.folder
+        )
 
     replay.run(start, "score_records")
-    replay.check(totals.read_subscription_totals(spark, replay.folder), results_sql.SUBSCRIPTION_TOTALS)
+    replay.check(
+        totals.read_subscription_totals(spark, replay.folder), results_sql.SUBSCRIPTION_TOTALS
+    )
 
 
 def test_fresh_posts(spark, replay, model):
@@ -221,10 +226,13 @@ def test_learning(spark, replay, model):
         return learning.start_learning(labelled, model, replay.folder, quarantine=quarantine)
 
     replay.run(start, "corpus_lines")
-    replay.check(load_model(spark, replay.folder).parameters(), results_sql.UPDATED_MODEL_PARAMETERS)
+    replay.check(
+        load_model(spark, replay.folder).parameters(), results_sql.UPDATED_MODEL_PARAMETERS
+    )
     replay.check(
         quarantine.read(spark, "corpus_lines").select("line_id"),
-        f"WITH {inputs_sql.EXAMPLES} SELECT line_id FROM split_lines WHERE corpus = 'test' AND error > ''",
+        f"""WITH {inputs_sql.EXAMPLES}
+            SELECT line_id FROM split_lines WHERE corpus = 'test' AND error IS NOT NULL""",
     )
 
 
@@ -271,20 +279,24 @@ def test_closed_windows_are_final_and_leave_the_state(spark, replay):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
-def test_closed_windows_drop_only_late_scores(spark, any_data_dir):
-    timed = """(SELECT *, max(scored_us) OVER (ORDER BY arrived_us) - scored_us <= 30000000 AS on_time
-                FROM feed)"""
+@checks(closed_windows.stream_closed_windows)
+def test_closed_windows_drop_only_late_scores(result, data_dir):
+    timed = """(
+        SELECT *, max(scored_us) OVER (ORDER BY arrived_us) - scored_us <= 30000000 AS on_time
+        FROM feed)"""
     _, bounds = sql_rows(
-        any_data_dir,
+        data_dir,
         f"""WITH {inputs_sql.FEED}
-            SELECT window_start, window_end, title, count_if(on_time), count(*), avg(sentiment_score)
+            SELECT window_start, window_end, title, count_if(on_time), count(*),
+                   avg(sentiment_score)
             FROM ({inputs_sql.sliding(timed, "scored_us")})
-            WHERE epoch_us(window_end) <= (SELECT max(scored_us) FROM feed) - 30000000 GROUP BY ALL""",
+            WHERE epoch_us(window_end) <= (SELECT max(scored_us) FROM feed) - 30000000
+            GROUP BY ALL""",
     )
-    rows = rows_of(closed_windows.stream_closed_windows(spark, any_data_dir))
-    result = {row[:3]: row[3:] for row in rows}
-    assert len(result) == len(rows) and result.keys() <= {row[:3] for row in bounds}
+    rows = rows_of(result)
+    closed = {row[:3]: row[3:] for row in rows}
+    assert len(closed) == len(rows) and closed.keys() <= {row[:3] for row in bounds}
     for *key, n_on_time, n_all, average in bounds:
-        n, avg_score = result.get(tuple(key), (0, None))
+        n, avg_score = closed.get(tuple(key), (0, None))
         assert n_on_time <= n <= n_all
         assert n < n_all or avg_score == pytest.approx(average)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, evaluate, frame, rows_of, sample_dir, table_rows
+from tests.support import assert_same_rows, checks, evaluate, frame, rows_of, sample_dir, table_rows
 from trendmood.functions import text as expressions
 from trendmood.functions import word_splits
 from trendmood.operators.noise import remove_noise
@@ -33,7 +33,7 @@ CLEANING = [
     ("x{#tag%}y", "x y", None, None),
     ("#tag#", None, None, None),
     ("【快讯】好【图】", " 好 ", " 好 ", " 好 "),
-    ("a​b", "a b", "a b", "a b"),
+    ("a\u200bb", "a b", "a b", "a b"),
     ("Nine men", "Ni e me ", None, None),
 ]
 
@@ -49,8 +49,9 @@ def test_single_rules_can_be_applied(spark):
     assert rows_of(remove_noise(docs, rules=["headlines"])) == [(" @b",)]
 
 
-def test_rule_effects(spark, any_data_dir):
-    posts = [row[2] for row in table_rows(any_data_dir, "posts") if row[2] is not None]
+@checks(text.noise_rule_effects)
+def test_rule_effects(result, data_dir):
+    posts = [row[2] for row in table_rows(data_dir, "posts") if row[2] is not None]
     expected = []
     for profile, rules in expressions.NOISE_RULES.items():
         texts = posts
@@ -59,8 +60,9 @@ def test_rule_effects(spark, any_data_dir):
             changes = [pair for pair in zip(before, texts) if pair[0] != pair[1]]
             letters = [[any(map(str.isalpha, value)) for value in pair] for pair in changes]
             removed = sum(len(old) - len(new) for old, new in changes)
-            expected.append((profile, step, rule, len(changes), letters.count([True, False]), removed))
-    assert_same_rows(text.noise_rule_effects(spark, any_data_dir), expected)
+            blanked = letters.count([True, False])
+            expected.append((profile, step, rule, len(changes), blanked, removed))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
@@ -69,7 +71,7 @@ def test_rule_effects(spark, any_data_dir):
         (expressions.letter_tokens, "天气ok été a1,好〇", ["天", "气", "ok", "été", "好"]),
         (expressions.numeric_tokens, "天气ok été a1,好666", ["a1", "666"]),
         (expressions.spaced_tokens, "[LOL] 天气 a_1]", ["[LOL]", "天气", "a_1]"]),
-        (expressions.strip_whitespace, "　\n​a b\xa0\t", "​a b"),
+        (expressions.strip_whitespace, "\u3000\n\u200ba b\xa0\t", "\u200ba b"),
         (expressions.percent_encode, "a b+*~%7E", "a%20b%2B%2A~%257E"),
     ],
 )
@@ -77,7 +79,7 @@ def test_small_expressions(spark, expression, value, expected):
     assert evaluate(spark, expression, [value]) == [expected]
 
 
-PIECES = [*"天𠀀〇々aZİΣ𝐀1²_ \n\r@.́ 😀【】", "{%", "%}", "{#", "#}", "http://"]
+PIECES = [*"天𠀀〇々aZİΣ𝐀1²_ \n\r@.\u0301\u2028😀【】", "{%", "%}", "{#", "#}", "http://"]
 
 
 @settings(max_examples=8, deadline=None)
@@ -91,7 +93,7 @@ def test_terms_of_random_text(spark, chance):
     split = [by_hand.all_tokens(value) for value in texts]
     letters = [[token for token in tokens if token.isalpha()] for tokens in split]
     assert evaluate(spark, expressions.letter_tokens, texts) == letters
-    others = [[token for token in tokens if not token.isalpha() and token != "〇"] for tokens in split]
+    others = [[t for t in tokens if not t.isalpha() and t != "〇"] for tokens in split]
     assert evaluate(spark, expressions.numeric_tokens, texts) == others
 
 
@@ -111,11 +113,11 @@ SEGMENTERS = [
 
 
 @pytest.mark.parametrize(("report", "make_rule"), SEGMENTERS)
-def test_segmenting(spark, any_data_dir, report, make_rule):
-    rule = make_rule(table_rows(any_data_dir, "lexicon"))
-    split = ((row[0], by_hand.tokens(row[2], rule)) for row in table_rows(any_data_dir, "posts"))
+def test_segmenting(result, data_dir, make_rule):
+    rule = make_rule(table_rows(data_dir, "lexicon"))
+    split = ((row[0], by_hand.tokens(row[2], rule)) for row in table_rows(data_dir, "posts"))
     expected = [(post_id, " ".join(tokens), len(tokens)) for post_id, tokens in split]
-    assert_same_rows(report(spark, any_data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @given(
@@ -148,7 +150,11 @@ def test_words_held_out_of_the_lexicon_are_recognised(spark):
     reduced = frame(spark, [row for row in lexicon if row[0] not in held_out], "lexicon")
 
     def spans(rows):
-        return {(key, *span) for key, found in rows for span in zip(accumulate(map(len, found)), found)}
+        return {
+            (key, end, word)
+            for key, found in rows
+            for end, word in zip(accumulate(map(len, found)), found)
+        }
 
     truth = spans(enumerate(sentences))
     missing = {span for span in truth if span[2] in held_out}
@@ -161,12 +167,10 @@ def test_words_held_out_of_the_lexicon_are_recognised(spark):
     assert len(guessing - truth) < len(plain - truth) / 2
 
 
-def test_guessing_words_loses_no_character(spark, any_data_dir):
-    guessed, cleaned = (
-        report(spark, any_data_dir).select("post_id", F.replace("words", F.lit(" ")))
-        for report in (text.segment_unknown_words, text.clean_text)
-    )
-    assert_same_rows(guessed, cleaned)
+@checks(text.segment_unknown_words)
+def test_guessing_words_loses_no_character(result, data_dir):
+    expected = [(row[0], "".join(by_hand.tokens(row[2]))) for row in table_rows(data_dir, "posts")]
+    assert_same_rows(result.select("post_id", F.replace("words", F.lit(" "))), expected)
 
 
 def test_new_words_are_the_guesses_that_recur(spark):
@@ -185,30 +189,32 @@ def test_new_words_are_the_guesses_that_recur(spark):
 def timed_posts(data_dir):
     terms = by_hand.term_reader(data_dir)
     rows = table_rows(data_dir, "posts")
-    return [(seen_at, title or "", terms(content)) for _, title, content, seen_at in rows if seen_at]
+    return [(time, title or "", terms(content)) for _, title, content, time in rows if time]
 
 
-def test_distinct_counts_are_close(spark, any_data_dir):
+@checks(text.distinct_topics_and_terms)
+def test_distinct_counts_are_close(result, data_dir):
     periods = {}
-    for seen_at, title, terms in timed_posts(any_data_dir):
+    for seen_at, title, terms in timed_posts(data_dir):
         hour = seen_at.replace(minute=0, second=0, microsecond=0)
         for key in (("hour", hour), ("day", hour.replace(hour=0))):
             periods.setdefault(key, []).append((title, terms))
-    result = rows_of(text.distinct_topics_and_terms(spark, any_data_dir))
-    assert sorted(row[:2] for row in result) == sorted(periods)
-    for grain, start, n_posts, n_titles, n_terms in result:
+    rows = rows_of(result)
+    assert sorted(row[:2] for row in rows) == sorted(periods)
+    for grain, start, n_posts, n_titles, n_terms in rows:
         titles, terms = zip(*periods[grain, start])
         assert n_posts == len(titles)
         assert n_titles == pytest.approx(len(set(titles)), rel=0.03)
         assert n_terms == pytest.approx(len(set().union(*terms)), rel=0.03)
 
 
-def test_frequent_terms_keep_their_bounds(spark, any_data_dir):
-    counts = Counter((t.date(), term) for t, _, terms in timed_posts(any_data_dir) for term in terms)
+@checks(text.frequent_terms)
+def test_frequent_terms_keep_their_bounds(result, data_dir):
+    counts = Counter((t.date(), term) for t, _, terms in timed_posts(data_dir) for term in terms)
     totals = Counter(day for day, _ in counts.elements())
-    result = rows_of(text.frequent_terms(spark, any_data_dir))
+    rows = rows_of(result)
     required = {key for key, n in counts.items() if n >= 0.002 * totals[key[0]]}
-    assert required and required <= {row[:2] for row in result}
-    for day, term, estimate, total in result:
+    assert required and required <= {row[:2] for row in rows}
+    for day, term, estimate, total in rows:
         assert total == totals[day]
         assert abs(estimate - counts[day, term]) <= 0.001 * total <= counts[day, term]
