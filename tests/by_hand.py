@@ -310,7 +310,8 @@ def csv_records(text: str) -> list[list[str] | None]:
             records += [] if state == "blank" else [fields]
             fields, state = [""], "blank"
         elif letter == ",":
-            fields, state = [*fields, ""], "start"
+            fields.append("")
+            state = "start"
         elif letter == '"' and state != "plain":
             state = "quoted"
         elif letter != "\r" or rest[-1:] != ["\n"]:

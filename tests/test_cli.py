@@ -2,12 +2,13 @@
 
 import pytest
 
+from tests import by_hand
 from tests.support import assert_same_rows, at, rows_of, sql_rows
 from trendmood import cli
 from trendmood.operators.saved_model import load_model
-from trendmood.plans import loads, scoring_sql, snapshots, training_sql, trends_sql
+from trendmood.plans import loads, messages_sql, scoring_sql, snapshots, training_sql, trends_sql
 from trendmood.sources.outputs import read_result
-from trendmood.sources.quarantine import InvalidInput
+from trendmood.sources.quarantine import InvalidInput, Quarantine
 from trendmood.sources.records import RecordFolder
 from trendmood.sources.snapshots import read_snapshot
 from trendmood.sources.store import Store
@@ -50,6 +51,7 @@ def window_averages(spark, folder):
             read_result,
             trends_sql.SMOOTHED_MOOD,
         ),
+        ("decode --records {score_records} --output", read_result, messages_sql.DECODED_RECORDS),
         ("export --scores {scores} --output", read_snapshot, trends_sql.EXPORTED_AVERAGES),
         (
             "load-scores --scores {scores} --folder",
@@ -105,6 +107,20 @@ def test_from_pages_to_a_chart_in_steps_and_as_linked_streams(spark, tmp_path, r
     assert_same_rows(charted, snapshot.select("title"))
 
 
+@pytest.mark.parametrize(
+    ("line", "expected", "kind"),
+    [
+        ("extract-topics --boards {board_pages}", by_hand.ranked, "ranked_rows"),
+        ("extract-posts --searches {search_pages}", by_hand.page_posts, "cards"),
+    ],
+)
+def test_extracting(spark, tmp_path, awkward_dir, run, line, expected, kind):
+    run(line + " --output {out}/rows --quarantine {out}/rejects")
+    places = read_result(spark, str(tmp_path / "rows")).select("page_id", "pos")
+    assert_same_rows(places, [(row["page_id"], row["pos"]) for row in expected(awkward_dir)])
+    assert not Quarantine(str(tmp_path / "rejects")).read(spark, kind).isEmpty()
+
+
 def test_legacy_charts(spark, tmp_path, awkward_dir, run):
     run("chart --legacy --snapshots {snapshot_files} --output {out}")
     charted = read_result(spark, str(tmp_path)).selectExpr("explode(titles)")

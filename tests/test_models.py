@@ -204,9 +204,15 @@ def test_logistic_regression(result, data_dir):
     assert_near_the_minimum(result, data_dir)
 
 
-def test_logistic_regression_with_weights_in_a_table(spark, awkward_dir, configure):
-    configure(BROADCAST_SETTING, 8000)
-    assert_near_the_minimum(training.logistic_sentiment(spark, awkward_dir), awkward_dir)
+def logistic_over_the_limit(own_session, data_dir):
+    own_session.conf.set(BROADCAST_SETTING, 8000)
+    return training.logistic_sentiment(own_session, data_dir)
+
+
+@checks(logistic_over_the_limit)
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_logistic_regression_with_weights_in_a_table(result, data_dir):
+    assert_near_the_minimum(result, data_dir)
 
 
 def test_leaderboard_as_of_another_time(spark, tmp_path):

@@ -56,6 +56,11 @@ def test_pages_are_parsed_once_without_a_shuffle(spark, small_dir):
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
+def test_topics_and_posts_are_never_broadcast(spark, small_dir):
+    pairs = pages.topic_posts(spark, small_dir)
+    assert rows_of(pairs) and "Broadcast" not in plan_of(pairs)
+
+
 def test_only_the_posts_of_the_last_window_are_read(spark, small_dir, whole_plans):
     recent = scoring.last_window_posts(read_table(spark, small_dir, "posts"), at(47))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(seen_at.*LessThan\(", plan_of(recent))
@@ -120,7 +125,9 @@ def test_ranking_and_running_totals_share_out_a_hot_group(skewed, as_if_large):
     order = ["key", "id"]
     for running, aggregate in ((ordering.running_sum, F.sum), (ordering.running_max, F.max)):
         expected = skewed.withColumn("so_far", aggregate("id").over(Window.orderBy(*order)))
-        assert_same_rows(running(skewed, order, "id", "so_far"), expected)
+        totals = running(skewed, order, "id", "so_far")
+        assert_same_rows(totals, expected)
+        assert largest_share(totals.where(totals.so_far >= 0)) < 0.2
 
 
 @checks(

@@ -2,7 +2,6 @@
 
 import random
 import time
-from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -101,7 +100,7 @@ def test_consumer(spark, replay, history):
     options = {"snapshot_path": snapshots, "history": history, "quarantine": quarantine}
 
     def start(records):
-        return WindowConsumer(spark, replay.folder, table_name="live", **options).start(records)[0]
+        return WindowConsumer(spark, replay.folder, table_name="live", **options).start(records)
 
     replay.run(start, "score_records")
     latest = results_sql.LAST_CLOSED_WINDOW
@@ -118,7 +117,7 @@ def test_a_strict_consumer_fails_before_counting_anything(spark, replay):
     strict = Quarantine(strict=True)
     consumer = WindowConsumer(spark, replay.folder, history=True, quarantine=strict)
     with pytest.raises(StreamingQueryException, match="invalid row"):
-        wait_for(*consumer.start(replay.stream("score_records")))
+        wait_for(consumer.start(replay.stream("score_records")))
     assert consumer.result().isEmpty()
 
 
@@ -130,27 +129,19 @@ def test_a_live_consumer_starts_at_the_newest_and_follows_the_clock(spark, repla
         replay.deliver("score_records", [(0, "t", 0, None, message(title, 0.25), at(seconds))])
         time.sleep(0.05)
 
-    @contextmanager
-    def running():
-        pace = {"interval": "1 second", "clock": lambda: now.timestamp()}
-        queries = live.start_live_snapshots(spark, log, replay.folder, str(snapshots), **pace)
-        try:
-            yield queries
-        finally:
-            for query in queries:
-                query.stop()
-
     def snapshot():
         return any(snapshots.glob("0*")) and rows_of(read_snapshot(spark, str(snapshots)))
 
     def await_snapshot(expected):
         deadline = time.monotonic() + 120
         while snapshot() != expected:
-            assert time.monotonic() < deadline and all(query.isActive for query in queries)
+            assert time.monotonic() < deadline and query.isActive
             time.sleep(0.2)
 
     send("from before the start", 20)
-    with running() as queries:
+    pace = {"interval": "1 second", "clock": lambda: now.timestamp()}
+    query = live.start_live_snapshots(spark, log, replay.folder, str(snapshots), **pace)
+    try:
         await_snapshot([])
         send("a", 20)
         send("b", 55)
@@ -160,9 +151,22 @@ def test_a_live_consumer_starts_at_the_newest_and_follows_the_clock(spark, repla
         await_snapshot([(at(30), at(60), "b", 0.25)])
         now = at(95)
         await_snapshot([])
-    send("while it was down", 80)
-    with running() as queries:
-        await_snapshot([(at(60), at(90), "while it was down", 0.25)])
+    finally:
+        query.stop()
+
+
+def test_a_live_consumer_resumes_and_its_snapshot_includes_the_newest_batch(spark, replay):
+    log, snapshots = RecordFolder(str(replay.root / "score_records")), str(replay.root / "csv")
+
+    def snapshot_after(title, seconds):
+        replay.deliver("score_records", [(0, "t", 0, None, message(title, 0.25), at(seconds))])
+        time.sleep(0.05)
+        pace = {"interval": None, "clock": at(seconds + 1).timestamp}
+        wait_for(live.start_live_snapshots(spark, log, replay.folder, snapshots, **pace))
+        return rows_of(read_snapshot(spark, snapshots))
+
+    assert snapshot_after("from before the first start", 29) == []
+    assert snapshot_after("while it was down", 39) == [(at(10), at(40), "while it was down", 0.25)]
 
 
 def test_archive(spark, replay):

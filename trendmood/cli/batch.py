@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmood.cli import options
 from trendmood.cli.options import option, path, switch
 from trendmood.functions.text import NOISE_RULES
+from trendmood.operators.boards import ranked_rows
 from trendmood.operators.metrics import classification_report
 from trendmood.operators.saved_model import load_model
+from trendmood.operators.search_results import page_posts
 from trendmood.operators.terms import MODES, STANDARD, Tokenizer
 from trendmood.plans import (
     corpus,
@@ -27,6 +29,7 @@ from trendmood.plans import (
     trends,
 )
 from trendmood.sources.outputs import write_result
+from trendmood.sources.records import RecordFolder
 from trendmood.sources.store import Store
 from trendmood.sources.tables import read_path, spread
 
@@ -78,6 +81,18 @@ def leaderboard(spark: SparkSession, args: Namespace) -> None:
     write_result(ranked, args.output).orderBy("position").show(truncate=False)
 
 
+def extract_topics(spark: SparkSession, args: Namespace) -> None:
+    """List the ranked topics of stored boards, with the search address to fetch for each."""
+    board_pages = spread(read_path(spark, args.boards, "board_pages"))
+    write_result(ranked_rows(board_pages, options.quarantine(args), args.search_url), args.output)
+
+
+def extract_posts(spark: SparkSession, args: Namespace) -> None:
+    """Extract the text of every post from stored search pages."""
+    search_pages = spread(read_path(spark, args.searches, "search_pages"))
+    write_result(page_posts(search_pages, options.quarantine(args)), args.output)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a score message for every post of every ranked topic in stored pages."""
     messages.publish_page_scores(
@@ -96,6 +111,12 @@ def publish_feed(spark: SparkSession, args: Namespace) -> None:
     messages.publish_scores(read_path(spark, args.scores, "scores"), options.publisher(args))
 
 
+def decode(spark: SparkSession, args: Namespace) -> None:
+    """Decode a folder of records into titles and scores, flagging the bad ones."""
+    records = spread(RecordFolder(args.records).read(spark))
+    write_result(messages.decode_log(records, options.quarantine(args)), args.output)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export every window's average sentiment per topic as CSV."""
     snapshots.export_averages(read_path(spark, args.scores, "scores"), args.output)
@@ -172,6 +193,8 @@ COMMANDS = [
         options.OUTPUT,
         option("--as-of", "ISO time, in place of the latest post's", type=options.utc_time),
     ),
+    (extract_topics, options.BOARDS, options.OUTPUT, options.URL_TEMPLATE, options.bad_rows),
+    (extract_posts, options.SEARCHES, options.OUTPUT, options.bad_rows),
     (
         publish,
         options.BOARDS,
@@ -182,6 +205,7 @@ COMMANDS = [
         options.bad_rows,
     ),
     (publish_feed, options.SCORES, options.destination),
+    (decode, path("--records", "folder of records"), options.OUTPUT, options.bad_rows),
     (export, options.SCORES, options.OUTPUT),
     (
         chart,

@@ -43,20 +43,21 @@ def consume(spark: SparkSession, args: Namespace) -> None:
         quarantine=options.quarantine(args),
     )
     records = options.transport(args).stream(spark, options.subscription(args))
-    wait_for(*consumer.start(records, args.interval))
+    wait_for(consumer.start(records, args.interval))
 
 
 def consume_live(spark: SparkSession, args: Namespace) -> None:
     """Consume only new messages, and keep a snapshot of the window that the clock closed last."""
-    queries = live.start_live_snapshots(
+    query = live.start_live_snapshots(
         spark,
         options.transport(args),
         args.folder,
         args.snapshots,
         options.subscription(args),
+        interval=args.interval,
         quarantine=options.quarantine(args),
     )
-    wait_for(*queries)
+    wait_for(query)
 
 
 def run_linked(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +139,7 @@ COMMANDS = [
         options.bad_rows,
         *_JOB,
     ),
-    (consume_live, options.origin, _SNAPSHOTS, options.bad_rows, options.FOLDER),
+    (consume_live, options.origin, _SNAPSHOTS, options.bad_rows, *_JOB),
     (
         run_linked,
         options.BOARDS,

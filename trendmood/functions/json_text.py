@@ -7,8 +7,11 @@ their result in a column before taking the value out, or the text is parsed twic
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of text"
@@ -29,17 +32,15 @@ def value_text(parsed: Column | str) -> Column:
     return F.when(F.get(parsed, 1) == _END, F.get(parsed, 0))
 
 
-def parse_object(text: Column) -> Column:
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":null}}]'))
-    return F.from_json(marked, "array<map<string,string>>", _STRICT)
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    members = StructType([StructField(name, StringType()) for name in (*names, _END)])
+    return F.from_json(marked, ArrayType(members), _STRICT)
 
 
 def object_members(parsed: Column | str) -> Column:
-    """From `parse_object`: the members as a map of texts, or null if the text was no object."""
-    return F.when(F.map_contains_key(F.get(parsed, 1), _END), F.get(parsed, 0))
-
+    """From `parse_object`: the named members as a struct of texts, or null if it was no object.
 
-def last_member(members: Column | str, name: str) -> Column:
-    """The value of a member. The map keeps repeated names, of which the last one counts."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+    Of repeated names the last one counts. A member that is missing is null, as a null one is.
+    """
+    return F.when(F.get(parsed, 1)[_END].isNotNull(), F.get(parsed, 0))

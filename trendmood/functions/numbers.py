@@ -21,7 +21,7 @@ def parse_integer(text: Column | str, data_type: str) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite number in decimal or exponent form, else null. Pass a plain column: it is reused."""
+    """A finite number in decimal or exponent form, else null. `text` is evaluated thrice."""
     form = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
     value = text.try_cast("double")
     return F.when(text.rlike(form) & (F.abs(value) < math.inf), value)

@@ -20,8 +20,11 @@ def as_searches(search_rows: DataFrame) -> DataFrame:
 
 
 def pair_topics(topics: DataFrame, posts: DataFrame) -> DataFrame:
-    """Each topic with every post found at its search address in the same crawl; repeats stay."""
-    return topics.join(posts, SEARCH_KEY)
+    """Each topic with every post found at its search address in the same crawl; repeats stay.
+
+    Neither side is broadcast: Spark would judge them by the size of the compressed pages.
+    """
+    return topics.join(posts.hint("merge"), SEARCH_KEY)
 
 
 def coverage(board_pages: DataFrame, ranked: DataFrame, search_pages: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from trendmood.functions.columns import evaluate_once, other_columns
 from trendmood.functions.json_text import (
     json_string,
-    last_member,
     object_members,
     parse_object,
     parse_value,
@@ -26,6 +25,8 @@ from trendmood.sources.records import RecordFolder, Transport
 DEFAULT_TOPIC = "mood_live"
 NEUTRAL_SCORE = 0.5
 
+_MEMBERS = ("title", "time", "sentiment_score")
+
 
 def encode(
     scores: DataFrame, time: str, twice: bool = False, key: Column | None = None
@@ -74,33 +75,37 @@ def decode(records: DataFrame) -> DataFrame:
     The raw `record_key` and `record_value` are kept only for records in error.
     """
     text = F.col("record_value").cast("string")
-    has_score = F.map_contains_key("_members", "sentiment_score")
-    score = F.when(has_score, parse_number(F.col("_score"))).when(~has_score, NEUTRAL_SCORE)
+    payload, members = value_text("_outer"), object_members("_inner")
+    # Padded, null and missing scores are rare, so their costlier tests come last.
+    lacks_score = ~F.array_contains(F.json_object_keys(payload), "sentiment_score")
+    score = F.coalesce(
+        parse_number(F.col("_score")),
+        parse_number(strip_whitespace("_score")),
+        F.when(members.isNotNull() & lacks_score, NEUTRAL_SCORE),
+    )
     parsed = (
-        records.withColumn("_json", evaluate_once(parse_value(F.try_validate_utf8(text))))
-        .withColumn("_json", evaluate_once(parse_object(value_text("_json"))))
-        .withColumn("_members", evaluate_once(object_members("_json")))
-        .withColumn("_score", strip_whitespace(last_member("_members", "sentiment_score")))
+        records.withColumn("_outer", evaluate_once(parse_value(F.try_validate_utf8(text))))
+        .withColumn("_inner", evaluate_once(parse_object(payload, _MEMBERS)))
+        .withColumn("_score", members["sentiment_score"])
         .withColumn("sentiment_score", evaluate_once(score))
     )
     is_good = F.isnotnull("sentiment_score")
     reason = (
         F.when(text.isNull(), "no value")
         .when(~F.is_valid_utf8(text), "not UTF-8")
-        .when(F.isnull("_members"), "not a JSON object")
+        .when(members.isNull(), "not a JSON object")
         .otherwise("score is not a finite number")
     )
-    title = F.coalesce(last_member("_members", "title"), F.lit(""))
     decoded = parsed.withColumns(
         {
-            "title": F.when(is_good, title),
-            "time": F.when(is_good, last_member("_members", "time")),
+            "title": F.when(is_good, F.coalesce(members["title"], F.lit(""))),
+            "time": F.when(is_good, members["time"]),
             "error": F.when(~is_good, reason),
             "record_key": F.when(~is_good, F.col("record_key")),
             "record_value": F.when(~is_good, F.col("record_value")),
         }
     )
-    return decoded.drop("_json", "_members", "_score")
+    return decoded.drop("_outer", "_inner", "_score")
 
 
 def hourly_delays(messages: DataFrame, sender_utc_offset: str = "+08:00") -> DataFrame:

@@ -79,7 +79,9 @@ def _running(
     carried = dict(zip(totals, [None, *accumulate(totals.values(), combine)]))
     in_range = Window.partitionBy("_range").orderBy("_place")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
-    return ranged, _per_range(carried), aggregate(value).over(so_far)
+    # Hashing the ranges' numbers would give some tasks several ranges and others none.
+    one_per_task = ranged.repartitionById(max(totals, default=0) + 1, "_range")
+    return one_per_task, _per_range(carried), aggregate(value).over(so_far)
 
 
 def running_sum(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:

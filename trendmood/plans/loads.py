@@ -104,7 +104,7 @@ def read_window_averages(store: Store) -> DataFrame:
 def topic_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the board pages in batches, in storage order, and return the table of all topics."""
     store = Store(spark, scratch_path(spark, "topic-history"))
-    for pages in in_batches(read_table(spark, data_dir, "board_pages"), F.col("page_id")):
+    for pages in in_batches(read_table(spark, data_dir, "board_pages"), "page_id"):
         load_board_pages(store, spread(pages))
     return read_topic_history(store)
 
@@ -112,6 +112,6 @@ def topic_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scores in batches, in arrival order, and return the table of window averages."""
     store = Store(spark, scratch_path(spark, "window-averages"))
-    for scores in in_batches(read_table(spark, data_dir, "scores"), F.unix_micros("arrived_at")):
+    for scores in in_batches(read_table(spark, data_dir, "scores"), "arrived_at"):
         load_scores(store, scores)
     return read_window_averages(store)

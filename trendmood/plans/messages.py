@@ -69,6 +69,15 @@ def publish_scores(scores: DataFrame, publisher: Publisher) -> None:
     publisher.send(spread(usable_scores(scores)).drop("arrived_at"), "scored_at")
 
 
+def decode_log(records: DataFrame, quarantine: Quarantine = LEAVE_OUT) -> DataFrame:
+    """Each record's place in the log, `title`, `sentiment_score`, and whether it `is_error`."""
+    decoded = materialize(decode(records).drop("time"), "messages")
+    quarantine.hold(decoded, "records")
+    place = ["topic", "partition_no", "record_offset", "record_ts"]
+    is_error = F.isnotnull("error").alias("is_error")
+    return decoded.select(*place, "title", "sentiment_score", is_error)
+
+
 def read_messages(spark: SparkSession, folder: RecordFolder, origin: dict[str, str]) -> DataFrame:
     """The origin and the decoded content of each message in a folder."""
     return decode(folder.read(spark, origin)).select(*origin, "title", "time", "sentiment_score")
@@ -105,11 +114,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker record with its title and score, or flagged and quarantined if it has none."""
-    decoded = materialize(decode(read_spread(spark, data_dir, "score_records")), "messages")
-    Quarantine.in_scratch(spark).hold(decoded, "records")
-    place = ["topic", "partition_no", "record_offset", "record_ts"]
-    is_error = F.isnotnull("error").alias("is_error")
-    return decoded.select(*place, "title", "sentiment_score", is_error)
+    return decode_log(read_spread(spark, data_dir, "score_records"), Quarantine.in_scratch(spark))
 
 
 def message_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,15 +96,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_path(spark, table_path(data_dir, name), name)
 
 
-def in_batches(rows: DataFrame, order: Column, n_batches: int = 3) -> list[DataFrame]:
+def in_batches(rows: DataFrame, order: str, n_batches: int = 3) -> list[DataFrame]:
     """Cut a table into consecutive ranges of about equal size, to load a backlog step by step.
 
-    `order` is an integer that is never null.
+    `order` names a column of numbers or times that is never null. The bounds reach the scan.
     """
     shares = [index / n_batches for index in range(1, n_batches)]
     cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
     batches = []
     for cut in sorted(set(cuts or ())):
-        batches.append(rows.where(order <= cut))
-        rows = rows.where(order > cut)
+        batches.append(rows.where(rows[order] <= cut))
+        rows = rows.where(rows[order] > cut)
     return [*batches, rows]

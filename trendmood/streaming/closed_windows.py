@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.operators.windows import LIVE, Windows, usable_scores, window_sums, with_average
@@ -37,7 +36,7 @@ def read_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the scores in arrival order and return the windows that have closed."""
     inbox, folder = scratch_path(spark, "arrivals"), scratch_path(spark, "closed-windows")
-    arrivals = in_batches(read_table(spark, data_dir, "scores"), F.unix_micros("arrived_at"))
+    arrivals = in_batches(read_table(spark, data_dir, "scores"), "arrived_at")
     for number, scores in enumerate(arrivals):
         files.publish(spark, inbox, str(number), scores.write.parquet)
         wait_for(start_closed_windows(stream_path(spark, inbox, "scores"), folder))

@@ -25,7 +25,7 @@ from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.snapshots import write_snapshot
 from trendmood.sources.store import Draft, Store, Table, Version
 from trendmood.sources.tables import spread
-from trendmood.streaming.batches import for_each_load, keep_updated, wait_for
+from trendmood.streaming.batches import keep_updated, wait_for
 from trendmood.workspace import materialize, scratch_path
 
 SNAPSHOT_INTERVAL = "10 seconds"
@@ -38,6 +38,14 @@ WINDOW_SUMS = Table(
 )
 
 
+def _with_heartbeat(records: DataFrame) -> DataFrame:
+    """The same rows, but every trigger starts a batch, even if no record has arrived."""
+    beats = records.sparkSession.readStream.load(
+        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+    )
+    return records.unionByName(beats.where(F.col("value") < 0).select(), allowMissingColumns=True)
+
+
 class WindowConsumer:
     """Averages sentiment per title in windows of record time. No record is too late to count.
 
@@ -61,7 +69,6 @@ class WindowConsumer:
         windows: Windows = LIVE,
         quarantine: Quarantine = LEAVE_OUT,
     ):
-        self._spark = spark
         self._store = Store(spark, folder)
         self._table_name = table_name
         self._snapshots = OutputFolder(spark, snapshot_path) if snapshot_path else None
@@ -70,21 +77,11 @@ class WindowConsumer:
         self._windows = windows
         self._quarantine = quarantine
 
-    def start(self, records: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start consuming.
-
-        Without an interval, each batch is followed by a snapshot. With one, a second query takes a
-        snapshot at every interval, so that windows move on while no records arrive.
-        """
+    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start consuming. Each interval ends with a snapshot, whether or not records came."""
         self._show()
-        if interval is None:
-            return [keep_updated(records, self._store, self._update, None, after=self.publish)]
-        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        tick_folder = scratch_path(self._spark, "ticks")
-        return [
-            keep_updated(records, self._store, self._update, interval, after=self._show),
-            for_each_load(ticks, tick_folder, lambda *_: self.publish(), interval),
-        ]
+        stream = _with_heartbeat(records)
+        return keep_updated(stream, self._store, self._update, interval, after=self._publish)
 
     def result(self) -> DataFrame:
         """`window_start`, `window_end`, `title`, `n` and `avg_score`, as of the last batch."""
@@ -93,8 +90,7 @@ class WindowConsumer:
             return with_average(version.read(WINDOW_SUMS))
         return self._last_closed(version)
 
-    def publish(self) -> None:
-        """Bring the named table and the snapshot up to date."""
+    def _publish(self) -> None:
         self._show()
         if self._snapshots:
             write_snapshot(self._last_closed(self._store.latest()), self._snapshots)
@@ -103,27 +99,28 @@ class WindowConsumer:
         if self._table_name:
             self.result().createOrReplaceTempView(self._table_name)
 
-    def _now(self, version: Version) -> float:
-        return self._clock() if self._clock else version.info.get("newest_record", 0)
-
     def _last_closed(self, version: Version) -> DataFrame:
-        now = self._now(version)
+        now = version.info.get("as_of", 0)
         part = parts.period_of(self._windows.last_end(now) - self._windows.length)
         return last_closed(with_average(version.read(WINDOW_SUMS, [part])), now, self._windows)
 
     def _update(self, draft: Draft, records: DataFrame, load: str) -> None:
+        # The clock is read first, so a window that closes during the batch waits for the next.
+        if self._clock:
+            draft.info["as_of"] = self._clock()
+        if records.isEmpty():
+            return
         decoded = materialize(decode(spread(records)).drop("time"), "messages")
         self._quarantine.for_load(load).hold(decoded, "records")
-        newest = decoded.agg(F.unix_seconds(F.max("record_ts"))).first()[0]
-        if newest is None:
-            return
-        draft.info["newest_record"] = max(newest, draft.info.get("newest_record", newest))
+        if not self._clock:
+            newest = decoded.agg(F.unix_seconds(F.max("record_ts"))).first()[0]
+            draft.info["as_of"] = max(newest, draft.info.get("as_of", newest))
 
         sums = table_window_sums(decoded.where(F.isnull("error")), "record_ts", self._windows)
         if self._history:
             draft.append(WINDOW_SUMS, sums)
         else:
-            is_current = F.col("window_end") >= instant(self._windows.last_end(self._now(draft)))
+            is_current = F.col("window_end") >= instant(self._windows.last_end(draft.info["as_of"]))
             kept = draft.read(WINDOW_SUMS).unionByName(sums).where(is_current)
             draft.replace(WINDOW_SUMS, add_window_sums(kept))
 
@@ -137,7 +134,7 @@ def stream_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot_path=scratch_path(spark, "snapshots"),
         quarantine=Quarantine.in_scratch(spark),
     )
-    wait_for(*consumer.start(inputs.record_log(data_dir).stream(spark)))
+    wait_for(consumer.start(inputs.record_log(data_dir).stream(spark)))
     return spark.table("topic_sentiment")
 
 
@@ -146,5 +143,5 @@ def stream_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = WindowConsumer(
         spark, scratch_path(spark, "consumer"), table_name="window_averages", history=True
     )
-    wait_for(*consumer.start(inputs.record_log(data_dir).stream(spark)))
+    wait_for(consumer.start(inputs.record_log(data_dir).stream(spark)))
     return spark.table("window_averages")

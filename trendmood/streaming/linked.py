@@ -51,7 +51,7 @@ def run_linked_stages(
     )
     if interval is None:
         wait_for(producer)
-    wait_for(producer, *consumer.start(records, interval))
+    wait_for(producer, consumer.start(records, interval))
     return consumer.result()
 
 

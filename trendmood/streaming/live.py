@@ -32,14 +32,13 @@ def start_live_snapshots(
     subscription: Subscription = ALL_TOPICS,
     *,
     table_name: str = LIVE_TABLE,
-    interval: str = SNAPSHOT_INTERVAL,
+    interval: str | None = SNAPSHOT_INTERVAL,
     quarantine: Quarantine = LEAVE_OUT,
     clock: Callable[[], float] = time.time,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start at the newest records and keep publishing the window that the clock closed last.
 
-    Returns the query that consumes records and the one that takes snapshots. The snapshots go on
-    while no records arrive, so a quiet topic leaves the chart instead of staying on it.
+    The snapshots go on while no records arrive, so a topic that has gone quiet leaves the chart.
     """
     consumer = WindowConsumer(
         spark,
