@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, at, checks, frame, rows_of, table_ro
 from trendmood.functions.markup import PAGE, Page, selector
 from trendmood.operators.board_history import board_runs
 from trendmood.operators.boards import board_rows, linked_rows, ranked_rows
+from trendmood.operators.held_ranks import by_board_rank
 from trendmood.operators.search_results import page_posts
-from trendmood.operators.trends import by_board_rank
 from trendmood.plans import loads, messages, pages, prototype
 from trendmood.sources.quarantine import InvalidInput, Quarantine
 from trendmood.sources.tables import read_table
@@ -252,6 +252,16 @@ def test_a_rank_holds_for_exactly_one_hour(spark):
     assert_same_rows(result.select("rank", "n"), [(None, 2), (1, 1), (3, 2)])
 
 
+def test_a_rank_can_change_within_a_second(spark):
+    sightings = [("a", at(0.25), 1), ("a", at(0.5), 2)]
+    scores = [("a", at(seconds), 0.5) for seconds in (0.2, 0.25, 0.4, 0.5, 1.9, 3600.5, 3600.6)]
+    result = by_board_rank(
+        frame(spark, scores, "title string, scored_at timestamp, sentiment_score double"),
+        frame(spark, sightings, "title string, fetched_at timestamp, rank int"),
+    )
+    assert_same_rows(result.select("rank", "n"), [(None, 2), (1, 2), (2, 3)])
+
+
 def scored_pairs(data_dir):
     model = by_hand.Bayes(data_dir)
     return [row | {"sentiment_score": model.score(row["text"])} for row in by_hand.pairs(data_dir)]

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, checks, rows_of, sample_dir
-from trendmood.operators import lookup, ordering
+from trendmood.operators import crawls, lookup, ordering
 from trendmood.operators.messages import decode
 from trendmood.operators.search_results import page_posts
 from trendmood.plans import corpus, inputs, pages, scoring, text, training, trends
@@ -116,6 +116,16 @@ def test_a_join_shares_out_a_hot_key(spark, skewed, as_if_large):
     assert largest_share(joined.where(F.hash("found") != 0)) < 0.2
 
 
+def test_the_posts_of_a_hot_search_are_paired_by_several_tasks(spark, skewed, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    posts = skewed.selectExpr("key AS crawl_id", "string(key) AS search_url", "md5(string(id))")
+    topics = spark.range(5000).selectExpr("id AS crawl_id", "string(id) AS search_url")
+    pairs = crawls.pair_topics(topics, posts)
+    assert len(rows_of(pairs)) == skewed.count()
+    assert "SortMergeJoin(skew=true)" in plan_of(pairs)
+
+
 def test_ranking_and_running_totals_share_out_a_hot_group(skewed, as_if_large):
     in_group = Window.partitionBy("key").orderBy(F.desc("value"), "id")
     ranked = ordering.rank_rows(skewed, "key", [F.desc("value"), "id"])
@@ -133,6 +143,7 @@ def test_ranking_and_running_totals_share_out_a_hot_group(skewed, as_if_large):
 @checks(
     corpus.term_counts,
     pages.board_rank_moves,
+    pages.sentiment_by_board_rank,
     scoring.topic_term_drivers,
     scoring.word_model_scores,
     text.post_terms,

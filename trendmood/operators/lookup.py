@@ -1,4 +1,4 @@
-"""Joins with word tables, whose size depends on the data and whose keys are very unevenly used."""
+"""Joins with lookup tables, whose size depends on the data and whose keys are unevenly used."""
 
 from __future__ import annotations
 
@@ -55,6 +55,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Have a table of at most `n_rows` rows of numbers broadcast if that fits, else shuffled."""
+    fits = TableSize(n_rows, 0, 0).fits_broadcast(numbers.sparkSession, len(numbers.columns))
+    return numbers.hint("broadcast" if fits else "merge")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join `rows` with `table`, which has one row per key, however uneven the keys are.
 

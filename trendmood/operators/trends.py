@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmood.functions.times import DAY, HOUR, MICROS, floor_time, period_number, utc_date
+from trendmood.functions.times import DAY, HOUR, MICROS, floor_time, utc_date
 from trendmood.operators.ordering import running_max, top_rows
 from trendmood.operators.windows import merged_sums, period_sums, score_sums, with_average
 
@@ -125,41 +125,3 @@ def lateness(scores: DataFrame, allowances: Sequence[int] = ALLOWANCE_SECONDS) -
         rows.append(F.struct(F.lit(seconds), n_late, share))
     totals = behind.agg(F.array(*rows).alias("rows"))
     return totals.select(F.inline("rows").alias("allowance_s", "n_late", "late_share"))
-
-
-def by_board_rank(scores: DataFrame, ranked: DataFrame, max_age: int = HOUR) -> DataFrame:
-    """Mean score by the rank that its title last held, at most `max_age` seconds before.
-
-    This as-of join sorts scores and sightings together within short periods of each title. A
-    period's last sighting is repeated in the later periods that it can still reach.
-    """
-    own_period = period_number("time", CRAWL_PERIOD)
-    per_fetch = ranked.groupBy("title", F.col("fetched_at").alias("time"))
-    best = per_fetch.agg(F.min("rank").alias("rank"))
-    is_last = F.col("time") == F.max("time").over(Window.partitionBy("title", own_period))
-    reach = F.when(is_last, math.ceil(max_age / CRAWL_PERIOD)).otherwise(0)
-    sightings = best.withColumn("reach", reach).select(
-        "title",
-        "time",
-        F.struct("time", "rank").alias("sighting"),
-        F.explode(F.sequence(own_period, own_period + F.col("reach"))).alias("period"),
-    )
-    moments = scores.groupBy("title", F.col("scored_at").alias("time")).agg(*score_sums())
-    timeline = moments.withColumn("period", own_period).unionByName(sightings, True)
-
-    so_far = (
-        Window.partitionBy("title", "period")
-        .orderBy("time", F.isnull("sighting"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    age = F.unix_micros("time") - F.unix_micros("latest.time")
-    rank = F.when(age <= max_age * MICROS, F.col("latest.rank")).alias("rank")
-    per_rank = (
-        timeline.withColumn("latest", F.last("sighting", ignorenulls=True).over(so_far))
-        .where(F.isnull("sighting"))
-        .groupBy(rank, "title")
-        .agg(*merged_sums())
-        .groupBy("rank")
-        .agg(*merged_sums(), F.count("*").alias("n_titles"))
-    )
-    return with_average(per_rank).select("rank", "n", "n_titles", "avg_score")

@@ -69,7 +69,7 @@ def with_average(sums: DataFrame) -> DataFrame:
 
 
 def _per_window(rows: DataFrame, time: str, windows: Windows, sums: list[Column]) -> DataFrame:
-    grouped = rows.groupBy(windows.of(time), "title").agg(*sums)
+    grouped = rows.groupBy(windows.of(time), topic_title()).agg(*sums)
     return grouped.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -87,7 +87,7 @@ def window_sums(
 def period_sums(scores: DataFrame, time: str, seconds: int) -> DataFrame:
     """`n` and `total` per title and `period_start`, for periods that do not overlap."""
     period = floor_time(time, seconds).alias("period_start")
-    return scores.groupBy("title", period).agg(*score_sums())
+    return scores.groupBy(topic_title(), period).agg(*score_sums())
 
 
 def table_window_sums(scores: DataFrame, time: str, windows: Windows = LIVE) -> DataFrame:

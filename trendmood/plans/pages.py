@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmood.operators import board_history, crawls, trends
+from trendmood.operators import board_history, crawls
 from trendmood.operators.boards import board_rows, linked_rows, ranked_rows
+from trendmood.operators.held_ranks import by_board_rank
 from trendmood.operators.search_results import hourly_health, page_posts
 from trendmood.plans import inputs
 from trendmood.sources.quarantine import Quarantine
@@ -87,4 +88,4 @@ def topic_board_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_board_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment by the rank that a topic held when each score was made."""
     ranked = ranked_rows(_boards(spark, data_dir, "fetched_at"))
-    return trends.by_board_rank(inputs.scores(spark, data_dir), ranked)
+    return by_board_rank(inputs.scores(spark, data_dir), ranked)
