@@ -1,5 +1,7 @@
 """The commands, chained as a user would chain them, give what the library's reports give."""
 
+from pathlib import Path
+
 import pytest
 
 from tests import by_hand
@@ -166,3 +168,8 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command.__name__.replace("_", "-"), "--help"])
     assert command.__doc__ in " ".join(capsys.readouterr().out.split())
+
+
+def test_every_report_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/reports.md").read_text()
+    assert [name for name in cli.batch.REPORTS if f"| `{name}` |" not in listing] == []

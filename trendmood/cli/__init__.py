@@ -11,6 +11,7 @@ from trendmood.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Each command is named and described by the function that runs it."""
     parser = argparse.ArgumentParser(prog="trendmood", description=trendmood.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, *options in (*batch.COMMANDS, *streams.COMMANDS):

@@ -23,6 +23,7 @@ Option = Callable[[ArgumentParser], object]
 
 
 def option(flag: str, description: str, **details) -> Option:
+    """A function that adds this option to a command."""
     if details.get("default") is not None:
         description += " (default: %(default)s)"
     return lambda parser: parser.add_argument(flag, help=description, **details)
@@ -37,6 +38,7 @@ def switch(flag: str, description: str) -> Option:
 
 
 def utc_time(text: str) -> datetime:
+    """Read an ISO time, which is in UTC unless it says otherwise."""
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
@@ -52,12 +54,14 @@ URL_TEMPLATE = option("--search-url", "address of a topic's search page", defaul
 
 
 def corpora(parser: ArgumentParser) -> None:
+    """Add the inputs of training."""
     path("--train", "labelled lines to learn from: text files or a .parquet table")(parser)
     path("--test", "labelled lines to measure quality on")(parser)
     path("--stopwords", "stop list, one word per line")(parser)
 
 
 def bad_rows(parser: ArgumentParser) -> None:
+    """Add the options that `quarantine` reads."""
     path("--quarantine", "folder for unusable rows and their reasons", required=False)(parser)
     switch("--strict", "fail on the first unusable row")(parser)
 
@@ -67,6 +71,7 @@ def quarantine(args: Namespace) -> Quarantine:
 
 
 def message_log(parser: ArgumentParser) -> None:
+    """Add the options that `transport` reads."""
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--servers", help="Kafka bootstrap servers")
     place.add_argument("--records", metavar="PATH", help="folder of records, in place of a broker")
@@ -77,6 +82,7 @@ def transport(args: Namespace) -> Transport:
 
 
 def destination(parser: ArgumentParser) -> None:
+    """Add the options that `publisher` reads."""
     message_log(parser)
     option("--topic", "topic to publish to", default=DEFAULT_TOPIC)(parser)
     switch("--twice", "encode values twice, for legacy consumers")(parser)
@@ -87,6 +93,7 @@ def publisher(args: Namespace) -> Publisher:
 
 
 def origin(parser: ArgumentParser) -> None:
+    """Add the options that `transport` and `subscription` read."""
     message_log(parser)
     kinds = {"choices": SUBSCRIPTION_TYPES, "default": ALL_TOPICS.type}
     option("--subscription-type", "how to read --topics", **kinds)(parser)
@@ -98,6 +105,7 @@ def subscription(args: Namespace) -> Subscription:
 
 
 def pace(parser: ArgumentParser) -> None:
+    """Add the choice between running at an `interval` and running once, without one."""
     choice = parser.add_mutually_exclusive_group()
     option("--interval", "time between batches", default=SNAPSHOT_INTERVAL)(choice)
     no_interval = {"dest": "interval", "action": "store_const", "const": None}

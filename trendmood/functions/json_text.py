@@ -23,6 +23,7 @@ def json_string(text: Column | str) -> Column:
 
 
 def parse_value(text: Column) -> Column:
+    """Parse any JSON value, for `value_text`."""
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
     return F.from_json(marked, "array<string>", _STRICT)
 
@@ -33,6 +34,7 @@ def value_text(parsed: Column | str) -> Column:
 
 
 def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """Parse the named members of a JSON object, for `object_members`."""
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
     members = StructType([StructField(name, StringType()) for name in (*names, _END)])
     return F.from_json(marked, ArrayType(members), _STRICT)

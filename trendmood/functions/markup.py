@@ -83,10 +83,12 @@ class Page:
             ends[start] = len(tags)
 
     def descendants(self, element: int, wanted: frozenset[str]) -> list[int]:
+        """The matching elements at any depth, in page order."""
         marks = self._marks
         return [at for at in range(element + 1, self._ends[element]) if wanted <= marks[at]]
 
     def children(self, element: int | None, wanted: frozenset[str]) -> Iterator[int]:
+        """The matching elements directly inside, in page order."""
         if element is not None:
             at = element + 1
             while at < self._ends[element]:
@@ -109,6 +111,7 @@ class Page:
         return element
 
     def text(self, element: int | None) -> str | None:
+        """All nested text, with entities decoded."""
         if element is None:
             return None
         return "".join(map(unescape, self._text_after[element : self._ends[element]]))

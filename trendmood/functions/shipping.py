@@ -8,5 +8,6 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(*module_names: str) -> None:
+    """Have these modules' functions pickled with their code instead of their names."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])

@@ -62,6 +62,7 @@ class _Texts:
 
 
 def build_dictionary(words: Sequence[str], log_probs: np.ndarray, unknown: float) -> Dictionary:
+    """Build the trie of words that are not empty, one level at a time."""
     texts = _Texts(words)
     edges, nodes = [], np.zeros(len(words), np.int64)
     unfinished, at = np.arange(len(words)), texts.starts

@@ -54,6 +54,7 @@ def in_vocabulary() -> Column:
 
 
 def term_uses() -> Column:
+    """How often a row's term was seen under either label."""
     return (F.col("n0") + F.col("n1")).alias("uses")
 
 
@@ -63,6 +64,7 @@ def predict(log_odds: Column) -> Column:
 
 
 def probability(log_odds: Column) -> Column:
+    """The probability of label 1. An overflow gives 0, never NaN."""
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -16,13 +16,14 @@ def as_topics(board_rows: DataFrame) -> DataFrame:
 
 
 def as_searches(search_rows: DataFrame) -> DataFrame:
+    """Name a search page's address as topics name it."""
     return search_rows.withColumnRenamed("url", "search_url")
 
 
 def pair_topics(topics: DataFrame, posts: DataFrame) -> DataFrame:
     """Each topic with every post found at its search address in the same crawl; repeats stay.
 
-    Neither side is broadcast: Spark would judge them by the size of the compressed pages.
+    Neither side is broadcast: Spark would estimate their sizes from the compressed pages.
     """
     return topics.join(posts.hint("merge"), SEARCH_KEY)
 

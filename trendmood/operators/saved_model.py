@@ -28,6 +28,7 @@ def write_counts(draft: Draft, model: SentimentModel) -> None:
 
 
 def write_model(draft: Draft, model: SentimentModel) -> None:
+    """Make a store hold this model and nothing else."""
     tokenizer = model.tokenizer
     draft.tables.clear()
     draft.info.update(profile=tokenizer.profile, mode=tokenizer.mode, alpha=model.alpha)
@@ -38,6 +39,7 @@ def write_model(draft: Draft, model: SentimentModel) -> None:
 
 
 def read_model(version: Version, segmenter: Splitter | None = None) -> SentimentModel:
+    """The model as of one commit of its store."""
     info = version.info
     lexicon = version.read(_LEXICON) if info["mode"] in LEXICON_MODES else None
     return SentimentModel(

@@ -55,10 +55,12 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 
 def score_sums() -> list[Column]:
+    """The aggregates `n` and `total` of rows with a `sentiment_score`."""
     return [F.count("*").alias("n"), F.sum("sentiment_score").alias("total")]
 
 
 def merged_sums() -> list[Column]:
+    """The aggregates that add up rows which already have `n` and `total`."""
     return [F.sum("n").alias("n"), F.sum("total").alias("total")]
 
 

@@ -15,6 +15,7 @@ from trendmood.workspace import scratch_path
 
 
 def examples(spark: SparkSession, data_dir: str, corpus: str) -> DataFrame:
+    """The valid lines of one corpus."""
     return read_examples(spark, table_path(data_dir, "corpus_lines"), corpus)
 
 
@@ -29,6 +30,7 @@ def posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable rows of the feed of scores."""
     return usable_scores(read_table(spark, data_dir, "scores"))
 
 

@@ -13,6 +13,7 @@ SECOND = "1000000::BIGINT"
 
 
 def floored(micros: str, seconds: int | str) -> str:
+    """The start of the period of this length that holds a time."""
     return f"(floor({micros} / ({seconds} * {SECOND}))::BIGINT * {seconds} * {SECOND})"
 
 
@@ -31,6 +32,7 @@ def without_noise(text: str, profile: str = "standard") -> str:
 
 
 def tokens_of(text: str, profile: str = "standard") -> str:
+    """The list of a text's alphabetic tokens, once its noise is removed."""
     spaced = rf"regexp_replace({without_noise(text, profile)}, '(\p{{Han}})', ' \1 ', 'g')"
     runs = rf"regexp_extract_all(coalesce({spaced}, ''), '[\p{{L}}\p{{N}}]+')"
     return rf"[token FOR token IN {runs} IF regexp_full_match(token, '\p{{L}}+')]"
@@ -92,6 +94,7 @@ def fitted(name: str, docs: str, occurrences: str) -> str:
 
 
 def scored(model: str, docs: str, occurrences: str, key: str) -> str:
+    """Each of `docs` with its scores under a model that was `fitted` before."""
     return f"""
     SELECT *, log_joint_1 - log_joint_0 AS log_odds, 1 / (1 + exp(-log_odds)) AS sentiment_score,
            (log_odds > 1e-9)::INT AS prediction

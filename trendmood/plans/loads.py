@@ -98,6 +98,7 @@ def load_scores(store: Store, scores: DataFrame) -> None:
 
 
 def read_window_averages(store: Store) -> DataFrame:
+    """Each window and title with `n`, `avg_score` and `last_arrived_at`."""
     return with_average(store.latest().read(_WINDOWS))
 
 

@@ -37,6 +37,7 @@ def page_scores(
 
 
 def page_messages(topics: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per message, from `page_topics` and `page_scores`."""
     pairs = crawls.pair_topics(topics, scores)
     return pairs.select(*PAGE_ORIGIN, "title", "fetched_at", "sentiment_score")
 

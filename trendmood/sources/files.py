@@ -42,6 +42,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many names a folder has, hidden ones included."""
     system, location = _locate(spark, folder)
     return len(system.listStatus(location)) if system.exists(location) else 0
 
@@ -56,6 +57,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It must not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:

@@ -17,6 +17,8 @@ KEPT_RESULTS = 30
 
 
 class OutputFolder:
+    """A folder of numbered results."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._written: deque[files.OwnedPath] = deque()
@@ -31,6 +33,7 @@ class OutputFolder:
         return self._written[-1].path
 
     def current(self) -> str:
+        """The path of the newest result."""
         number = self._current_number()
         if not number:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
@@ -50,4 +53,5 @@ def write_result(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current Parquet table of an output folder."""
     return spark.read.parquet(OutputFolder(spark, path).current())

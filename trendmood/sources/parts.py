@@ -17,6 +17,7 @@ _CRAWL_PARTS = 256
 
 
 def by_period(time: str) -> Callable[[], Column]:
+    """One part for every six hours of a column of times."""
     return lambda: period_number(time, PERIOD_SECONDS)
 
 
@@ -26,6 +27,7 @@ def period_of(epoch_seconds: int) -> str:
 
 
 def by_date(time: str) -> Callable[[], Column]:
+    """One part for every UTC date of a column of times."""
     return lambda: utc_date(time)
 
 

@@ -29,6 +29,7 @@ class Quarantine:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Quarantine:
+        """A quarantine that lasts as long as the application."""
         return cls(scratch_path(spark, "quarantine"))
 
     def for_load(self, load: str) -> Quarantine:
@@ -55,6 +56,7 @@ class Quarantine:
                 files.publish(spark, parent, name, rejects.write.parquet)
 
     def read(self, spark: SparkSession, kind: str) -> DataFrame:
+        """All rows of one kind that were set aside."""
         return spark.read.option("recursiveFileLookup", True).parquet(f"{self.folder}/{kind}")
 
 

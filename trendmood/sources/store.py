@@ -38,6 +38,7 @@ class Table:
     part_name: str = "part"
 
     def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that these rows fall into."""
         return {part for (part,) in rows.select(self.part().cast("string")).distinct().collect()}
 
 

@@ -61,6 +61,7 @@ def start_alerts(
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that stand, each with its window, title, `n` and `avg_score`."""
     return Store(spark, folder).latest().read(_ALERTS)
 
 

@@ -53,6 +53,7 @@ def _add_scores(draft: Draft, scores: DataFrame, _: str) -> None:
 
 
 def start_bursts(scores: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep each title's bursts: chains of scores in which no gap is longer than a minute."""
     return keep_updated(scores, Store(scores.sparkSession, folder), _add_scores, interval)
 
 

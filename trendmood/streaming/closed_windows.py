@@ -30,6 +30,7 @@ def start_closed_windows(
 
 
 def read_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that have closed so far, with each title's `n` and `avg_score`."""
     return spark.read.schema(_SCHEMA).parquet(f"{folder}/windows")
 
 

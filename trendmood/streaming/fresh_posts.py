@@ -77,6 +77,7 @@ def start_fresh_posts(
 
 
 def read_fresh_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """`n_posts`, `n_sightings` and `avg_score` per `title` and `hour_start`."""
     hours = Store(spark, folder).latest().read(_HOURS).where(F.col("n_posts") > 0)
     return hours.withColumn("avg_score", F.col("total") / F.col("n_posts")).drop("total")
 

@@ -64,6 +64,7 @@ def start_topic_totals(
 
 
 def read_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table, with one row per title."""
     return Store(spark, folder).latest().read(_TOPIC_TOTALS)
 
 
@@ -97,6 +98,7 @@ def start_subscription_totals(
 
 
 def read_subscription_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, errors and the range of offsets per subscription, topic and partition."""
     return Store(spark, folder).latest().read(_SUBSCRIPTION_TOTALS)
 
 
