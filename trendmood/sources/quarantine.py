@@ -53,7 +53,8 @@ class Quarantine:
         elif self.folder:
             parent, name = f"{self.folder}/{kind}", self.load or files.unique_name("load")
             if not files.exists(spark, f"{parent}/{name}"):
-                files.publish(spark, parent, name, rejects.write.parquet)
+                # Each task finds a few rejects, which would otherwise get a file of their own.
+                files.publish(spark, parent, name, rejects.hint("rebalance").write.parquet)
 
     def read(self, spark: SparkSession, kind: str) -> DataFrame:
         """All rows of one kind that were set aside."""
