@@ -12,6 +12,7 @@ from trendmood.operators.messages import decode
 from trendmood.operators.search_results import page_posts
 from trendmood.plans import corpus, inputs, pages, scoring, text, training, trends
 from trendmood.sources.tables import read_table, spread
+from trendmood.workspace import materialize
 
 
 def plan_of(rows) -> str:
@@ -116,6 +117,14 @@ def test_a_join_shares_out_a_hot_key(spark, skewed, as_if_large):
     assert largest_share(joined.where(F.hash("found") != 0)) < 0.2
 
 
+def test_history_is_narrowed_to_a_batch_only_if_its_keys_can_be_broadcast(spark, as_if_large):
+    history = materialize(spark.range(1000), "history")
+    narrowed = lookup.narrow_history(history, spark.range(998, 1002), ["id"])
+    assert "BroadcastHashJoin" in plan_of(narrowed)
+    assert sorted(rows_of(narrowed)) == [(998,), (999,)]
+    assert lookup.narrow_history(history, spark.range(500), ["id"]) is history
+
+
 def test_the_posts_of_a_hot_search_are_paired_by_several_tasks(spark, skewed, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)

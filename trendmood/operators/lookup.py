@@ -61,6 +61,18 @@ def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
     return numbers.hint("broadcast" if fits else "merge")
 
 
+def narrow_history(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop stored rows that cannot match a stored batch, so that a join does not shuffle them.
+
+    The hashes of the batch's keys are broadcast if they fit. Otherwise all rows stay.
+    """
+    spark = history.sparkSession
+    if not history.inputFiles() or not TableSize(batch.count(), 0, 0).fits_broadcast(spark):
+        return history
+    keys = batch.select(F.xxhash64(*on).alias("_key")).distinct()
+    return history.join(F.broadcast(keys), F.xxhash64(*on) == F.col("_key"), "semi")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join `rows` with `table`, which has one row per key, however uneven the keys are.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.functions.times import utc_date
+from trendmood.operators.lookup import narrow_history
 from trendmood.operators.messages import decode
 from trendmood.plans import inputs
 from trendmood.sources import parts
@@ -35,7 +36,8 @@ def _archive(draft: Draft, records: DataFrame, _: str) -> None:
     decoded = materialize(decode(spread(records)).drop("time").distinct(), "messages")
     for table, belongs in ((_MESSAGES, F.isnull("error")), (_QUARANTINED, F.isnotnull("error"))):
         rows = decoded.where(belongs)
-        draft.append(table, rows.join(draft.read_beside(table, rows), _PLACE, "anti"))
+        archived = narrow_history(draft.read_beside(table, rows), rows, _PLACE)
+        draft.append(table, rows.join(archived, _PLACE, "anti"))
 
 
 def start_archive(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

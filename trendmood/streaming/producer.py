@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.operators.bayes import SentimentModel
 from trendmood.operators.boards import SEARCH_URL
+from trendmood.operators.crawls import SEARCH_KEY
+from trendmood.operators.lookup import narrow_history
 from trendmood.operators.messages import Publisher
 from trendmood.operators.saved_model import load_model
 from trendmood.plans import inputs
@@ -72,9 +74,9 @@ def start_page_producer(
         boards = spread(pages.where(is_board).drop(is_board))
         searches = spread(pages.where(~is_board).drop(is_board))
         new_posts = draft.append(_POSTS, page_scores(searches, model, rejects))
-        old_topics = draft.read_beside(_TOPICS, new_posts)
+        old_topics = narrow_history(draft.read_beside(_TOPICS, new_posts), new_posts, SEARCH_KEY)
         new_topics = draft.append(_TOPICS, page_topics(boards, rejects, url_template))
-        all_posts = draft.read_beside(_POSTS, new_topics)
+        all_posts = narrow_history(draft.read_beside(_POSTS, new_topics), new_topics, SEARCH_KEY)
         pairs = page_messages(old_topics, new_posts).union(page_messages(new_topics, all_posts))
         publisher.send(pairs, "fetched_at", load)
 
