@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The patterns that each cleaning profile replaces by a space, in order. "service" and "notebook"
 # are the legacy rules, faults included, for models that were trained with them.
@@ -107,9 +108,18 @@ def split_tokens(words: Column | str) -> Column:
     return F.array_remove(F.split(words, " "), "")
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case, whatever the locale of the JVM.
+
+    Turkish and Lithuanian have their own small forms of I and J. Under a collation, Spark uses the
+    collation's locale instead of the machine's, and that of UNICODE is neutral.
+    """
+    return F.lower(F.collate(text, "UNICODE")).cast(StringType("UTF8_BINARY"))
+
+
 def lower_tokens(tokens: Column | str) -> Column:
     """Lower-case every token. Going through one string keeps this inside generated code."""
-    return split_tokens(F.lower(join_tokens(tokens)))
+    return split_tokens(lower_case(join_tokens(tokens)))
 
 
 def letter_terms(text: Column) -> Column:
@@ -120,7 +130,7 @@ def letter_terms(text: Column) -> Column:
     """
     needs_care = text.contains("İ") | text.contains("Σ")
     by_token = lower_tokens(letter_tokens(text))
-    return F.when(needs_care, by_token).otherwise(letter_tokens(F.lower(text)))
+    return F.when(needs_care, by_token).otherwise(letter_tokens(lower_case(text)))
 
 
 def spaced_tokens(text: Column | str) -> Column:
@@ -130,7 +140,7 @@ def spaced_tokens(text: Column | str) -> Column:
 
 def emoticons(text: Column | str) -> Column:
     """Lower-cased emoticons such as `[smile]`, with their brackets."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\[{_WORD}\]"), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(rf"\[{_WORD}\]"), 0)
 
 
 def percent_encode(text: Column | str) -> Column:
