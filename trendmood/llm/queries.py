@@ -10,21 +10,58 @@ from pyspark.sql import functions as F
 
 from trendmood.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
 from trendmood.llm.chat import rotate_perspectives
+from trendmood.llm.jaccard_join import JaccardJoin
+from trendmood.llm.licenses import fit_licenses
+from trendmood.llm.line_dedup import dedup_lines
 from trendmood.llm.mixing import cyclic_weights, mix_sources
+from trendmood.llm.neighbours import build_index
 from trendmood.llm.sharding import shuffle_into_shards, write_shards
-from trendmood.llm.tables import read_table
+from trendmood.llm.tables import read_embeddings, read_table
+from trendmood.llm.toxicity import fit_toxicity
 from trendmood.workspace import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 16
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within one edit of an earlier line."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document by a mix as large as the corpus, in three epochs at most."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).report()
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence family, with the paragraphs that state one."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_licenses(docs).scan(docs)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is a multiple of 100."""
+    vectors = read_embeddings(spark, data_dir)
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has seen no label of the `held_out` fifth."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    return model.score(docs).select(
+        "doc_id", is_held_out.alias("held_out"), "score", "predicted", "terms", "evidence"
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where sharing 85% of the four-word shingles makes a link."""
+    return JaccardJoin(n_words=4, threshold=0.85).groups(read_table(spark, data_dir, "documents"))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered for each of its participants, with the spans to train on."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
