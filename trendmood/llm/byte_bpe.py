@@ -7,17 +7,19 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm.kernels.texts import as_lists, strings
-from trendmood.llm.kernels.transducer import Memo, Transducer, Utf8Stream
-from trendmood.llm.rows import use_small_batches
+from trendmood.llm.kernels.transducer import Decoder, Memo, Transducer
+from trendmood.llm.rows import unpacked, use_small_batches
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, runs of
 # other signs, and white space.
@@ -26,8 +28,6 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _MAX_TOKENS = 2**20
 _CACHED_PIECES = 340_000
-_DECODED_AT_ONCE = 2048
-_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 @dataclass(frozen=True)
@@ -61,20 +61,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     There are no special tokens. Null and empty texts have no tokens. Each row is encoded on its
     own, without a shuffle, so ids, repeated rows and other columns do not matter.
     """
-    use_small_batches(docs.sparkSession)
-    tokens, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens), vocabulary.pattern
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer, split = Transducer(tokens.value), regex.compile(pattern).findall
-        packed = Memo(lambda p: array("i", transducer.encode(p.encode())).tobytes(), _CACHED_PIECES)
-        for texts in batches:
-            encoded = [b"".join(map(packed.__getitem__, split(text))) for text in strings(texts)]
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            yield as_lists([len(row) // ids.itemsize for row in encoded], ids)
-
     # The mark keeps the optimizer from repeating the call for every use of its result.
-    encoded = docs.withColumn("token_ids", encode.asNondeterministic()("text"))
+    encode = _encoder(_shared_tokens(docs, vocabulary), vocabulary.pattern).asNondeterministic()
+    encoded = docs.withColumn("token_ids", encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
@@ -84,24 +73,55 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Ids are decoded a stretch at a time, and a character may span tokens and stretches. Invalid
     UTF-8, null ids and unknown ids give U+FFFD. A null or empty list gives the empty text.
     """
-    use_small_batches(encoded.sparkSession)
-    tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    tokens = _shared_tokens(encoded, vocabulary)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown, stream = len(tokens.value), Utf8Stream()
-        table = pa.array([token or _REPLACEMENT for token in [*tokens.value, b""]], pa.binary())
+        decoder = Decoder(tokens.value)
         for lists in batches:
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            pieces = table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-            _, offsets, data = pieces.buffers()
-            offsets, data = np.frombuffer(offsets, np.int32), data.to_pybytes()
-            texts, first = [], 0
-            for length in lists.value_lengths().fill_null(0).to_pylist():
-                cuts = [*offsets[first : first + length : _DECODED_AT_ONCE], offsets[first + length]]
-                parts = [stream.feed(data[start:end]) for start, end in zip(cuts, cuts[1:])]
-                texts.append("".join(parts) + stream.finish())
-                first += length
-            yield pa.array(texts, pa.string())
+            yield pa.array(decoder.decode(lists), pa.string())
 
     return encoded.withColumn("decoded", decode("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode each `text`, to check a vocabulary on a corpus or to compare two runs.
+
+    Adds or replaces `n_tokens`, `decoded` and `ids_sha256`, the digest of the ids as little-endian
+    32-bit numbers. Odd rows fare as in `encode_texts`. The ids never leave the Python worker.
+    """
+    tokens = _shared_tokens(docs, vocabulary)
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded string")
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(tokens.value)
+        for lists in batches:
+            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            fields = {
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": pa.array([sha256(ids).hexdigest() for ids in packed], pa.string()),
+                "decoded": pa.array(decoder.decode(lists), pa.string()),
+            }
+            yield pa.StructArray.from_arrays(fields.values(), names=list(fields))
+
+    checked = check.asNondeterministic()(_encoder(tokens, vocabulary.pattern)("text"))
+    rows = docs.select(F.struct("*").alias("record"), checked.alias("checked"))
+    return unpacked(rows, **{name: F.col("checked")[name] for name in check.returnType.names})
+
+
+def _shared_tokens(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    use_small_batches(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+
+
+def _encoder(tokens: Broadcast, pattern: str):
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer, split = Transducer(tokens.value), regex.compile(pattern).findall
+        packed = Memo(lambda p: array("i", transducer.encode(p.encode())).tobytes(), _CACHED_PIECES)
+        for texts in batches:
+            encoded = [b"".join(map(packed.__getitem__, split(text))) for text in strings(texts)]
+            ids = np.frombuffer(b"".join(encoded), np.int32)
+            yield as_lists([len(row) // ids.itemsize for row in encoded], ids)
+
+    return encode

@@ -12,12 +12,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+
 from trendmood.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Tokens = tuple[int, ...]
 
+_DECODED_AT_ONCE = 2048
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+
 
 class Memo(dict):
     """A function's results by argument. It starts anew when it is full, to bound its memory."""
@@ -130,3 +136,24 @@ class Utf8Stream:
     def finish(self) -> str:
         rest, self._unfinished = self._unfinished, b""
         return rest.decode(errors="replace")
+
+
+class Decoder:
+    """Streams lists of ids through `Utf8Stream`. Null and unknown ids stand for U+FFFD."""
+
+    def __init__(self, tokens: Sequence[bytes]):
+        self._unknown = len(tokens)
+        self._table = pa.array([token or _REPLACEMENT for token in [*tokens, b""]], pa.binary())
+
+    def decode(self, lists: pa.Array) -> list[str]:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        pieces = self._table.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
+        _, offsets, data = pieces.buffers()
+        offsets, data = np.frombuffer(offsets, np.int32), data.to_pybytes()
+        stream, texts, first = Utf8Stream(), [], 0
+        for length in lists.value_lengths().fill_null(0).to_pylist():
+            cuts = [*offsets[first : first + length : _DECODED_AT_ONCE], offsets[first + length]]
+            parts = [stream.feed(data[start:end]) for start, end in pairwise(cuts)]
+            texts.append("".join(parts) + stream.finish())
+            first += length
+        return texts

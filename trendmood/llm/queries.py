@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmood.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from trendmood.llm.byte_bpe import Vocabulary, round_trip
 from trendmood.llm.chat import rotate_perspectives
 from trendmood.llm.jaccard_join import JaccardJoin
 from trendmood.llm.licenses import fit_licenses
@@ -84,17 +81,6 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    vocabulary = Vocabulary.read()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    checked = round_trip(read_table(spark, data_dir, "documents"), Vocabulary.read())
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return checked.select("doc_id", "n_tokens", "ids_sha256", digest)
