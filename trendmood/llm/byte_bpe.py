@@ -12,13 +12,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm.kernels.texts import as_lists, strings
-from trendmood.llm.kernels.transducer import Decoder, Memo, Transducer
+from trendmood.llm.kernels.transducer import Decoder, Memo, Splitter, Transducer
 from trendmood.llm.rows import unpacked, use_small_batches
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, runs of
@@ -117,7 +116,7 @@ def _shared_tokens(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
 def _encoder(tokens: Broadcast, pattern: str):
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer, split = Transducer(tokens.value), regex.compile(pattern).findall
+        transducer, split = Transducer(tokens.value), Splitter(pattern)
         packed = Memo(lambda p: array("i", transducer.encode(p.encode())).tobytes(), _CACHED_PIECES)
         for texts in batches:
             encoded = [b"".join(map(packed.__getitem__, split(text))) for text in strings(texts)]

@@ -14,8 +14,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from trendmood.functions.shipping import ship_with_tasks
+from trendmood.llm.kernels.texts import code_points
 
 ship_with_tasks(__name__)
 
@@ -24,6 +26,33 @@ Tokens = tuple[int, ...]
 _DECODED_AT_ONCE = 2048
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
+# The letters and numbers that Unicode added after version 16, in hexadecimal. The tiktoken library
+# does not know them yet, and so splits them like other signs.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
+
+class Splitter:
+    """Cuts texts into the matches of a pattern, by the character classes of Unicode 16."""
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        self._is_newer = np.zeros(0x110000, bool)
+        for ends in (span.split("-") for span in _AFTER_UNICODE_16.split()):
+            self._is_newer[int(ends[0], 16) : int(ends[-1], 16) + 1] = True
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or not self._is_newer.take(code_points(text)).any():
+            return self._pattern.findall(text)
+        masked = "".join("?" if self._is_newer[ord(letter)] else letter for letter in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
 
 class Memo(dict):
     """A function's results by argument. It starts anew when it is full, to bound its memory."""
