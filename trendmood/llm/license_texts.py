@@ -35,6 +35,8 @@ TEMPLATES = {
     "GPL": (
         "Licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL.",
+        "Licensed under GPLv2.",
+        "Licensed under GPLv3.",
         "SPDX-License-Identifier: GPL-2.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation",

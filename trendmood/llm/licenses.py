@@ -156,8 +156,9 @@ def _paragraphs(rows: DataFrame, separator: str) -> DataFrame:
 
 
 def _words(text: str) -> Column:
+    """Numbers are left out, since versions and years do not tell the families apart."""
     one_spelling = F.replace(lower_case(text), F.lit("licence"), F.lit("license"))
-    return F.array_remove(F.split(one_spelling, r"[^\p{L}\p{N}]++"), "")
+    return F.regexp_extract_all(one_spelling, F.lit(r"\p{L}[\p{L}\p{N}]*+"), 0)
 
 
 def _ngram_sets(rows: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
