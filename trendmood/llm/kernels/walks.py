@@ -27,13 +27,17 @@ _IN_EVERY_BYTE = np.uint64(0x0101010101010101)
 
 
 class Walks:
-    """The coins and the sampled steps that a seed stands for."""
+    """What a seed stands for: the sampled steps, and `coins` by walk, character and step.
+
+    Characters and steps count modulo 256 when a coin is looked up.
+    """
 
     def __init__(self, seed: int):
         n_coins, n_jumps = N_WALKS * 256 * 256, N_SAMPLES * _N_JUMPS
         origin = scramble(np.array([(seed + 1) % 2**64], np.uint64))
         noise = scramble(np.arange(n_coins + n_jumps, dtype=np.uint64) + origin)
-        self._stays = _stays((noise[:n_coins] >> np.uint64(63)).reshape(-1, 256).astype(bool))
+        self.coins = (noise[:n_coins] >> np.uint64(63)).astype(bool).reshape(N_WALKS, 256, 256)
+        self._stays = _stays(self.coins.reshape(-1, 256))
         self._jumps = _jumps((noise[n_coins:] + 1.0).reshape(N_SAMPLES, _N_JUMPS) / 2**64)
 
     def fingerprints(self, texts: list[str]) -> list[str]:
