@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,17 @@ _VOTES = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`examples` holds the index and, per distinct vector, an id, a count and the toxic share."""
+    """`examples` holds the index and, per distinct vector, an id, a count and the toxic share.
+
+    `calibration` weighs the inputs that `_calibration_inputs` lists.
+    """
 
     vocabulary: list[str]
     idf: np.ndarray
     examples: Broadcast
     n_neighbours: int
     base_rate: float
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, `predicted`, and the `terms` and `evidence` behind them.
@@ -55,8 +58,8 @@ class ToxicityModel:
         """
         use_small_batches(docs.sparkSession)
         votes = self._votes(_term_vector(self.vocabulary, F.col("text"))).alias("votes")
-        share = F.col("votes.share")
-        score = 1 / (1 + F.exp(-self.slope * F.log(share / (1 - share)) - self.intercept))
+        log_odds = sum(map(mul, _calibration_inputs(F.col("votes")), self.calibration))
+        score = 1 / (1 + F.exp(-log_odds))
         return unpacked(
             docs.select(F.struct("*").alias("record"), votes),
             score=score,
@@ -134,28 +137,32 @@ def fit_toxicity(
         base_rate = (n_toxic + 0.25) / (n_examples + 1)
         model = ToxicityModel(vocabulary, idf, indexed, n_neighbours, base_rate)
 
-        share = model._votes(F.col("vector")).share.alias("share")
-        trials = labelled.where("calibrates").select(share, "toxic").toArrow()
-    trials = trials.sort_by([("share", "ascending"), ("toxic", "ascending")])
-    slope, intercept = calibrate(trials["share"].to_numpy(), trials["toxic"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+        trials = labelled.where("calibrates").withColumn("votes", model._votes(F.col("vector")))
+        trials = trials.select("toxic", *_calibration_inputs(F.col("votes"))).collect()
+    trials = np.array(sorted(trials), float).reshape(-1, 1 + len(model.calibration))
+    return replace(model, calibration=calibrate(trials[:, 1:], trials[:, 0]))
+
+
+def _calibration_inputs(votes: Column) -> list[Column]:
+    """The log-odds of a vote, how many terms it rests on, which a cosine hides, and a constant."""
+    return [F.log(votes.share / (1 - votes.share)), F.log1p(F.size(votes.terms)), F.lit(1.0)]
 
 
-def calibrate(shares: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn the log-odds of vote shares into those of being toxic.
+def calibrate(inputs: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
+    """The weights that turn inputs, of which the first is raw log-odds, into true log-odds.
 
     This is a logistic regression with a pull towards no change, which prevails if trials are few.
     Each step minimises a quadratic upper bound of the loss, so it cannot overshoot.
     """
-    inputs = np.column_stack([np.log(shares / (1 - shares)), np.ones(len(shares))])
-    fitted = unchanged = np.array([1.0, 0.0])
+    pull = np.eye(inputs.shape[1])
+    fitted = unchanged = pull[0]
     for _ in range(2000):
         margins = np.maximum(np.abs(inputs @ fitted), 1e-9)
-        curvature = (inputs.T * (np.tanh(margins / 2) / (2 * margins))) @ inputs + np.eye(2)
+        curvature = (inputs.T * (np.tanh(margins / 2) / (2 * margins))) @ inputs + pull
         before, fitted = fitted, np.linalg.solve(curvature, inputs.T @ (is_toxic - 0.5) + unchanged)
         if np.abs(fitted - before).max() < 1e-5:
             break
-    return float(fitted[0]), float(fitted[1])
+    return tuple(fitted.tolist())
 
 
 def _sample_examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
