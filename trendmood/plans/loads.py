@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.operators.boards import ranked_rows
+from trendmood.operators.lookup import narrow_history
 from trendmood.operators.windows import (
     WINDOW_KEY,
     merged_sums,
@@ -19,7 +20,7 @@ from trendmood.operators.windows import (
 )
 from trendmood.sources import parts
 from trendmood.sources.store import Store, Table
-from trendmood.sources.tables import SCHEMAS, in_batches, read_table, spread
+from trendmood.sources.tables import in_batches, read_table, spread
 from trendmood.workspace import materialize, scratch_path, scratch_scope
 
 
@@ -57,7 +58,9 @@ _WINDOWS = Table(
     parts.by_period("window_start"),
     _combine_windows,
 )
-_COUNTED_EVENTS = Table("counted_events", SCHEMAS["scores"], parts.by_period("scored_at"))
+_COUNTED_EVENTS = Table(
+    "counted_events", "event_id bigint, scored_at timestamp", parts.by_period("scored_at")
+)
 
 
 def load_board_pages(store: Store, pages: DataFrame) -> None:
@@ -75,24 +78,26 @@ def load_board_pages(store: Store, pages: DataFrame) -> None:
     with scratch_scope(store.spark), store.change() as draft:
         per_crawl = materialize(_combine_topics(sightings, "crawl_id"), "sightings")
         counted = draft.read_beside(_COUNTED_CRAWLS, per_crawl)
+        counted = narrow_history(counted, per_crawl, counted.columns)
         new = draft.append(_COUNTED_CRAWLS, per_crawl.join(counted, counted.columns, "anti"))
         increments = new.withColumn("n_crawls", F.lit(1))
         changes = _combine_topics(per_crawl.unionByName(increments, allowMissingColumns=True))
-        draft.upsert(_TOPICS, changes, moving_key="title")
+        draft.append(_TOPICS, changes)
 
 
 def read_topic_history(store: Store) -> DataFrame:
-    """One row per topic ever ranked."""
-    return store.latest().read(_TOPICS)
+    """One row per topic ever ranked, from its rows for the days on which loads last saw it."""
+    return _combine_topics(store.latest().read(_TOPICS))
 
 
 def load_scores(store: Store, scores: DataFrame) -> None:
     """Merge the events not yet counted into the window averages, however late they are."""
     usable = usable_scores(scores)
-    with store.change() as draft:
+    with scratch_scope(store.spark), store.change() as draft:
         # Copies of an event are equal in every column, so they fall into the same part.
-        counted = draft.read_beside(_COUNTED_EVENTS, usable)
-        new = draft.append(_COUNTED_EVENTS, usable.distinct().join(counted, "event_id", "anti"))
+        counted = narrow_history(draft.read_beside(_COUNTED_EVENTS, usable), usable, ["event_id"])
+        new = materialize(usable.distinct().join(counted, "event_id", "anti"), "new-events")
+        draft.append(_COUNTED_EVENTS, new)
         last_arrival = F.max("arrived_at").alias("last_arrived_at")
         draft.upsert(_WINDOWS, window_sums(new, "scored_at", extra=[last_arrival]))
 

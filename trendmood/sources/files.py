@@ -7,6 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+RETENTION_SETTING = "spark.trendmood.retentionSeconds"
+
+_DEFAULT_RETENTION_SECONDS = 3600
+
+
+def retention_seconds(spark: SparkSession) -> float:
+    """How long a job keeps the files that it has superseded, for readers who still scan them."""
+    return float(spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_SECONDS)))
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,7 +46,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # Joining the paths in the JVM saves several calls for each of them.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -6,6 +6,7 @@ highest number is current. Other tools can find it by listing the folder.
 
 from __future__ import annotations
 
+import time
 from collections import deque
 from collections.abc import Callable
 
@@ -13,24 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmood.sources import files
 
-KEPT_RESULTS = 30
-
 
 class OutputFolder:
     """A folder of numbered results."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._written: deque[files.OwnedPath] = deque()
+        self._newest: files.OwnedPath | None = None
+        self._superseded: deque[tuple[float, files.OwnedPath]] = deque()
         self.path = path
 
     def publish(self, write: Callable[[str], None]) -> str:
-        """Have `write` fill the next subfolder. The oldest that this object made are removed."""
-        name = f"{self._current_number() + 1:012d}"
-        self._written.append(files.publish(self._spark, self.path, name, write))
-        if len(self._written) > KEPT_RESULTS:
-            self._written.popleft().remove()
-        return self._written[-1].path
+        """Have `write` fill the next subfolder.
+
+        Results that this object made are removed once they are outdated by the retention time.
+        """
+        name, previous = f"{self._current_number() + 1:012d}", self._newest
+        self._newest = files.publish(self._spark, self.path, name, write)
+        now, retention = time.monotonic(), files.retention_seconds(self._spark)
+        if previous:
+            self._superseded.append((now, previous))
+        while self._superseded and now - self._superseded[0][0] >= retention:
+            self._superseded.popleft()[1].remove()
+        return self._newest.path
+
+    def is_empty(self) -> bool:
+        return not self._current_number()
 
     def current(self) -> str:
         """The path of the newest result."""

@@ -44,7 +44,11 @@ class Quarantine:
         return rows.where(F.isnull("error")).drop("error")
 
     def hold(self, rows: DataFrame, kind: str) -> None:
-        """Set aside those of `rows` that have an error."""
+        """Set aside those of `rows` that have an error.
+
+        Without the name of a load, only rows that are not there yet are added, so a job may run
+        again on the same or on more input.
+        """
         spark, rejects = rows.sparkSession, rows.where(F.isnotnull("error"))
         if self.strict:
             example = rejects.first()
@@ -52,6 +56,9 @@ class Quarantine:
                 raise InvalidInput(f"invalid row among {kind}: {example}")
         elif self.folder:
             parent, name = f"{self.folder}/{kind}", self.load or files.unique_name("load")
+            if not self.load and files.list_names(spark, parent):
+                reader = spark.read.schema(rejects.schema).option("recursiveFileLookup", True)
+                rejects = rejects.exceptAll(reader.parquet(parent))
             if not files.exists(spark, f"{parent}/{name}"):
                 # Each task finds a few rejects, which would otherwise get a file of their own.
                 files.publish(spark, parent, name, rejects.hint("rebalance").write.parquet)

@@ -8,6 +8,7 @@ a time.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,7 +19,6 @@ from pyspark.sql.types import StructType
 from trendmood.sources import files
 from trendmood.sources.tables import no_rows
 
-KEPT_COMMITS = 30
 MAX_FOLDERS_PER_PART = 24
 MAX_OPEN_PARTS = 4
 
@@ -82,6 +82,15 @@ class Draft(Version):
     def __init__(self, spark: SparkSession, root: str, previous: Version):
         super().__init__(spark, root, previous.number + 1, previous.tables, previous.info)
         self.written: list[files.OwnedPath] = []
+        self._as_opened = self.as_json()
+
+    def as_json(self) -> str:
+        tables = {name: parts for name, parts in self.tables.items() if parts}
+        return json.dumps({"number": self.number, "tables": tables, "info": self.info})
+
+    @property
+    def is_changed(self) -> bool:
+        return self.as_json() != self._as_opened
 
     def replace(self, table: Table, rows: DataFrame, parts: Iterable[str] | None = None) -> None:
         """Let `rows` take the place of the whole table, or of the given parts."""
@@ -104,16 +113,10 @@ class Draft(Version):
             self.replace(table, self.read(table, idle | crowded), idle | crowded)
         return self._scan(table, added.values())
 
-    def upsert(self, table: Table, changes: DataFrame, moving_key: str | None = None) -> None:
-        """Merge `changes`, at most one row per key, now, so that readers get plain files.
-
-        Name the key as `moving_key` if its stored and its new row can lie in different parts.
-        """
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Merge `changes`, at most one row per key, now, so that readers get plain files."""
         added = self._write(table, changes)
         revised = added.keys() & self.tables.get(table.name, {}).keys()
-        if moving_key and self.tables.get(table.name):
-            keys = self._scan(table, added.values()).select(moving_key)
-            revised = added.keys() | table.parts_of(self.read(table).join(keys, moving_key, "semi"))
         stored = self._attach(table, added)
         if revised:
             folders = [folder for part in sorted(revised) for folder in stored[part]]
@@ -149,47 +152,51 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/commits"
-        self._last_used: dict[files.OwnedPath, int] = {}
+        self._unused_since: dict[files.OwnedPath, float | None] = {}
 
     def latest(self) -> Version:
         """The newest commit; number 0, without tables, if there is none."""
         names = files.list_names(self.spark, self._commits)
         if not names:
             return Version(self.spark, self.root, 0, {}, {})
-        commit = json.loads(files.read_text(self.spark, f"{self._commits}/{names[-1]}"))
+        return self.version(int(names[-1].removesuffix(".json")))
+
+    def version(self, number: int) -> Version:
+        commit = json.loads(files.read_text(self.spark, f"{self._commits}/{number:012d}.json"))
         return Version(self.spark, self.root, **commit)
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
-        """Commit the draft if the block ends without an error."""
-        draft = Draft(self.spark, self.root, self.latest())
+        """Commit the draft if the block changes it and ends without an error."""
+        draft, is_wanted = Draft(self.spark, self.root, self.latest()), False
         try:
             yield draft
-        except Exception:
-            for folder in draft.written:
+            is_wanted = draft.is_changed
+        finally:
+            for folder in () if is_wanted else draft.written:
                 folder.remove()
-            raise
-        text = json.dumps({"number": draft.number, "tables": draft.tables, "info": draft.info})
-        commit = files.publish(
-            self.spark,
-            self._commits,
-            f"{draft.number:012d}.json",
-            lambda path: files.write_text(self.spark, path, text),
-        )
-        self._last_used |= dict.fromkeys([commit, *draft.written], draft.number)
-        self._remove_outdated(draft)
-
-    def _remove_outdated(self, current: Version) -> None:
-        """Remove what this object wrote and no recent commit uses; readers may lag that far."""
-        in_use = {
+        if is_wanted:
+            commit = files.publish(
+                self.spark,
+                self._commits,
+                f"{draft.number:012d}.json",
+                lambda path: files.write_text(self.spark, path, draft.as_json()),
+            )
+            self._unused_since |= dict.fromkeys([commit, *draft.written])
+            self._remove_outdated(draft, commit)
+
+    def _remove_outdated(self, current: Version, commit: files.OwnedPath) -> None:
+        """Remove what this object wrote, once it has been out of use for the retention time."""
+        in_use = {commit.path} | {
             f"{self.root}/{folder.partition('/')[0]}"
             for parts in current.tables.values()
             for folders in parts.values()
             for folder in folders
         }
-        for owned, number in list(self._last_used.items()):
-            if owned.path in in_use:
-                self._last_used[owned] = current.number
-            elif number <= current.number - KEPT_COMMITS:
+        now, retention = time.monotonic(), files.retention_seconds(self.spark)
+        for owned, since in list(self._unused_since.items()):
+            if since is None and owned.path not in in_use:
+                self._unused_since[owned] = now
+            elif since is not None and now - since >= retention:
                 owned.remove()
-                del self._last_used[owned]
+                del self._unused_since[owned]

@@ -6,21 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendmood.functions.times import shift_time
-from trendmood.operators.windows import LIVE, table_window_sums, usable_scores, with_average
+from trendmood.functions.times import instant, shift_time
+from trendmood.operators.lookup import narrow_history
+from trendmood.operators.ordering import top_rows
+from trendmood.operators.windows import (
+    LIVE,
+    WINDOW_KEY,
+    add_window_sums,
+    table_window_sums,
+    usable_scores,
+    with_average,
+)
 from trendmood.sources.store import Draft, Store, Table
 from trendmood.sources.tables import stream_table
 from trendmood.streaming.batches import keep_updated, wait_for
 from trendmood.streaming.consumer import WINDOW_SUMS
-from trendmood.workspace import scratch_path
+from trendmood.workspace import materialize, scratch_path
 
 NEGATIVE_BELOW = 0.3
 MIN_SCORES = 5
 
+_PLACE = ["window_start", "title"]
+
+
+def _newest_revisions(rows: DataFrame) -> DataFrame:
+    return top_rows(rows, _PLACE, [F.desc("revision")], 1).drop("position")
+
+
+# An alert is withdrawn by a revision without `n` and `avg_score`.
 _ALERTS = Table(
     "alerts",
-    "window_start timestamp, window_end timestamp, title string, n bigint, avg_score double",
+    "window_start timestamp, window_end timestamp, title string, n bigint, avg_score double, "
+    "revision bigint",
     WINDOW_SUMS.part,
+    _newest_revisions,
 )
 
 
@@ -28,7 +47,20 @@ def negative_onsets(averages: DataFrame, below: float, min_scores: int) -> DataF
     """The negative windows whose title was not already negative one slide earlier."""
     negative = averages.where((F.col("n") >= min_scores) & (F.round("avg_score", 9) < below))
     next_start = shift_time("window_start", LIVE.slide).alias("window_start")
-    return negative.join(negative.select(next_start, "title"), ["window_start", "title"], "anti")
+    return negative.join(negative.select(next_start, "title"), _PLACE, "anti")
+
+
+def _shifted(windows: DataFrame, *slides: int) -> DataFrame:
+    starts = F.array(*(shift_time("window_start", n * LIVE.slide) for n in slides))
+    return windows.select(F.explode(starts).alias("window_start"), "title")
+
+
+def _stored_sums(draft: Draft, wanted: DataFrame) -> DataFrame:
+    """The stored sums of some windows. Their time range and keys narrow the scan."""
+    seconds = F.unix_seconds("window_start")
+    first, last = wanted.agg(F.min(seconds), F.max(seconds)).first()
+    in_range = F.col("window_start").between(instant(first), instant(last))
+    return narrow_history(draft.read_beside(WINDOW_SUMS, wanted).where(in_range), wanted, _PLACE)
 
 
 def start_alerts(
@@ -40,29 +72,27 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep a table of alerts, correcting or withdrawing them as late scores arrive.
 
-    A batch works out anew only the alerts of its own titles, around its own periods.
+    A batch revises only the alerts of the windows that it changes and of those right after them.
     """
 
     def update(draft: Draft, batch: DataFrame, _: str) -> None:
-        added = draft.append(WINDOW_SUMS, table_window_sums(usable_scores(batch), "scored_at"))
-        changed = set(map(int, WINDOW_SUMS.parts_of(added)))
-        # The first window of a period depends on the last one of the period before.
-        affected = changed | {period + 1 for period in changed}
-        needed = affected | {period - 1 for period in changed}
-
-        titles = added.select("title").distinct()
-        sums = draft.read(WINDOW_SUMS, map(str, needed)).join(titles, "title", "semi")
-        revised = negative_onsets(with_average(sums), below, min_scores)
-        untouched = draft.read(_ALERTS, map(str, affected)).join(titles, "title", "anti")
-        alerts = untouched.unionByName(revised.where(_ALERTS.part().isin(affected)))
-        draft.replace(_ALERTS, alerts, map(str, affected))
+        added = materialize(table_window_sums(usable_scores(batch), "scored_at"), "sums")
+        known = materialize(_stored_sums(draft, _shifted(added, -1, 0, 1)), "known-sums")
+        draft.append(WINDOW_SUMS, added)
+        before, after = (
+            negative_onsets(with_average(sums), below, min_scores)
+            for sums in (known, add_window_sums(known.unionByName(added)))
+        )
+        either = after.join(before.select(*WINDOW_KEY), list(WINDOW_KEY), "full")
+        revised = either.join(_shifted(added, 0, 1), _PLACE, "semi")
+        draft.append(_ALERTS, revised.withColumn("revision", F.lit(draft.number)))
 
     return keep_updated(scores, Store(scores.sparkSession, folder), update, interval)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that stand, each with its window, title, `n` and `avg_score`."""
-    return Store(spark, folder).latest().read(_ALERTS)
+    return Store(spark, folder).latest().read(_ALERTS).where(F.isnotnull("n")).drop("revision")
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendmood.sources import files
 from trendmood.sources.store import Draft, Store
 from trendmood.workspace import scratch_scope
 
@@ -23,6 +24,15 @@ def stream_writer(stream: DataFrame, folder: str, interval: str | None) -> DataS
     return writer.trigger(processingTime=interval)
 
 
+def will_replay(spark: SparkSession, folder: str) -> bool:
+    """Whether a job stopped in mid-batch, so that it starts with just that batch's input again."""
+    planned, done = (
+        max(map(int, files.list_names(spark, f"{folder}/checkpoint/{log}")), default=-1)
+        for log in ("offsets", "commits")
+    )
+    return planned > done
+
+
 def for_each_load(
     stream: DataFrame,
     folder: str,
@@ -51,14 +61,16 @@ def keep_updated(
 ) -> StreamingQuery:
     """Apply each micro-batch to a store in one commit, then call `after`.
 
-    The commit records the batch's name, so a batch that is replayed after a stop is skipped.
+    The commit records the batch's name, so a batch that is replayed after a stop is skipped. One
+    that changes nothing leaves no commit.
     """
 
     def handle(batch: DataFrame, load: str) -> None:
         if store.latest().info.get("load") != load:
             with store.change() as draft:
                 update(draft, batch, load)
-                draft.info["load"] = load
+                if draft.is_changed:
+                    draft.info["load"] = load
         elif output_mode != "append":
             # Spark's own state for the batch is rebuilt only if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trendmood.functions.times import HOUR, floor_time
+from trendmood.functions.times import HOUR, period_number
 from trendmood.operators.bayes import SentimentModel
 from trendmood.operators.saved_model import load_model
 from trendmood.operators.windows import topic_title
 from trendmood.plans import inputs
 from trendmood.sources import parts
 from trendmood.sources.store import Draft, Store, Table
-from trendmood.sources.tables import spread, stream_table
+from trendmood.sources.tables import stream_table
 from trendmood.streaming.batches import keep_updated, wait_for
 from trendmood.workspace import scratch_path
 
@@ -23,37 +28,54 @@ def _add_hours(rows: DataFrame) -> DataFrame:
     return rows.groupBy("title", "hour_start").agg(*sums)
 
 
-# One row per post and batch. A post is known by the SHA-256 digest of its title and text.
-_SIGHTINGS = Table(
-    "sightings",
-    "digest binary, title string, first_at timestamp, n_sightings bigint, sentiment_score double",
-    parts.by_date("first_at"),
-)
 _HOURS = Table(
     "hours",
     "title string, hour_start timestamp, n_posts bigint, n_sightings bigint, total double",
-    parts.by_date("hour_start"),
+    parts.by_period("hour_start"),
     _add_hours,
 )
 
 
-def _distinct_posts(batch: DataFrame) -> DataFrame:
-    digest = F.unhex(F.sha2(F.to_json(F.struct("title", "text")), 256))
+def _sightings(posts: DataFrame) -> DataFrame:
+    """Each post's `digest`, first `hour` and count `n` within a task's batch of rows.
+
+    Summing before the shuffle keeps a post with very many copies from burdening one task.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_post = pa.table(batch).group_by(["digest", "title", "text"], use_threads=False)
+            sums = by_post.aggregate([("hour", "min"), ("hour", "count")])
+            yield from sums.rename_columns({"hour_min": "hour", "hour_count": "n"}).to_batches()
+
+    hour = period_number("seen_at", HOUR).alias("hour")
     return (
-        batch.dropna(subset=["text", "seen_at"])
-        .groupBy(topic_title(), "text")
-        .agg(F.min("seen_at").alias("first_at"), F.count("*").alias("n_sightings"))
-        .withColumn("digest", digest)
+        posts.dropna(subset=["text", "seen_at"])
+        .select(topic_title(), "text", hour)
+        .withColumn("digest", F.sha2(F.to_json(F.struct("title", "text")), 256))
+        .mapInArrow(add_up, "digest string, title string, text string, hour bigint, n bigint")
     )
 
 
-def _contributions(sightings: DataFrame, sign: int) -> DataFrame:
-    """What each post adds to the hour in which it was first seen, or the opposite of that."""
-    return sightings.groupBy("digest", "title").agg(
-        floor_time(F.min("first_at"), HOUR).alias("hour_start"),
-        F.lit(sign).alias("n_posts"),
-        (sign * F.sum("n_sightings")).alias("n_sightings"),
-        (sign * F.min_by("sentiment_score", "first_at")).alias("total"),
+def _changes(sightings: DataFrame) -> DataFrame:
+    """What each batch adds to an `hour`, or takes back. A post's state is its hour and its count."""
+    names = ["digest", "title", "text", "hour", "n_posts", "n_sightings"]
+
+    def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        hour, n = before = state.getOption or (None, 0)
+        for frame in frames:
+            for _, title, text, seen_in, n_seen in frame.to_numpy():
+                hour, n = seen_in if hour is None else min(hour, seen_in), n + n_seen
+        changes = [(hour, 1, n)] + ([(before[0], -1, -before[1])] if state.exists else [])
+        state.update((hour, n))
+        yield pd.DataFrame([(*key, title, text, *change) for change in changes], columns=names)
+
+    return sightings.groupBy("digest").applyInPandasWithState(
+        track,
+        "digest string, title string, text string, hour bigint, n_posts bigint, n_sightings bigint",
+        "hour bigint, n bigint",
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
 
 
@@ -63,17 +85,17 @@ def start_fresh_posts(
     """Keep the mean score of each title's posts by the hour in which each was first seen.
 
     A late sighting can move a post to an earlier hour, so what a batch's posts contributed before
-    is taken back and what they contribute now is added.
+    is taken back and what they contribute now is added. That needs only the state of those posts.
     """
 
-    def update(draft: Draft, batch: DataFrame, _: str) -> None:
-        known = draft.read(_SIGHTINGS)
-        new = draft.append(_SIGHTINGS, model.score(_distinct_posts(spread(batch))))
-        earlier = known.join(new, "digest", "semi")
-        changes = _contributions(earlier.unionByName(new), 1).union(_contributions(earlier, -1))
-        draft.append(_HOURS, _add_hours(changes))
+    def update(draft: Draft, changes: DataFrame, _: str) -> None:
+        hour_start = F.timestamp_seconds(F.col("hour") * HOUR)
+        total = F.col("n_posts") * F.col("sentiment_score")
+        scored = model.score(changes).withColumns({"hour_start": hour_start, "total": total})
+        draft.append(_HOURS, _add_hours(scored))
 
-    return keep_updated(posts, Store(posts.sparkSession, folder), update, interval)
+    store = Store(posts.sparkSession, folder)
+    return keep_updated(_changes(_sightings(posts)), store, update, interval, "update")
 
 
 def read_fresh_posts(spark: SparkSession, folder: str) -> DataFrame:

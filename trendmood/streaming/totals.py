@@ -57,15 +57,15 @@ def start_topic_totals(
     )
 
     def upsert(draft: Draft, changed: DataFrame, _: str) -> None:
-        draft.upsert(_TOPIC_TOTALS, changed, moving_key="title")
+        draft.append(_TOPIC_TOTALS, changed)
 
     store = Store(scores.sparkSession, folder)
     return keep_updated(with_average(totals), store, upsert, interval, "update")
 
 
 def read_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving table, with one row per title."""
-    return Store(spark, folder).latest().read(_TOPIC_TOTALS)
+    """The serving table. A batch appends its titles' rows, and the newest of each title counts."""
+    return _newest_totals(Store(spark, folder).latest().read(_TOPIC_TOTALS))
 
 
 def start_subscription_totals(
