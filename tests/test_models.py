@@ -22,6 +22,7 @@ from tests.support import (
 from trendmood.functions.word_splits import character_pairs
 from trendmood.operators import metrics
 from trendmood.operators.bayes import fit, self_train
+from trendmood.operators.logistic import fit_logistic
 from trendmood.operators.lookup import BROADCAST_SETTING
 from trendmood.operators.saved_model import load_model, save_model
 from trendmood.operators.terms import STANDARD, Tokenizer
@@ -204,15 +205,15 @@ def test_logistic_regression(result, data_dir):
     assert_near_the_minimum(result, data_dir)
 
 
-def logistic_over_the_limit(own_session, data_dir):
-    own_session.conf.set(BROADCAST_SETTING, 8000)
-    return training.logistic_sentiment(own_session, data_dir)
+def test_rare_terms_do_not_slow_the_logistic_solver(spark):
+    data_dir = sample_dir("sf0.01")
+    docs = STANDARD.terms(inputs.examples(spark, data_dir, "train"))
+    assert fit_logistic(docs, inputs.stopwords(spark, data_dir)).n_iterations <= 40
 
 
-@checks(logistic_over_the_limit)
-@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
-def test_logistic_regression_with_weights_in_a_table(result, data_dir):
-    assert_near_the_minimum(result, data_dir)
+def test_a_vocabulary_beyond_the_broadcast_limit_is_refused(spark, awkward_dir, as_if_large):
+    with pytest.raises(ValueError, match=BROADCAST_SETTING):
+        training.logistic_sentiment(spark, awkward_dir)
 
 
 def test_leaderboard_as_of_another_time(spark, tmp_path):

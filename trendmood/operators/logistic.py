@@ -15,17 +15,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmood.functions.columns import other_columns
 from trendmood.operators.bayes import probability
-from trendmood.operators.lookup import TableSize, sum_term_weights
+from trendmood.operators.lookup import BROADCAST_SETTING, TableSize, sum_term_weights
 from trendmood.operators.vocabulary import Vocabulary
 from trendmood.workspace import materialize
 
 _MAX_ITERATIONS = 2000
 # Every document is given this term, whose weight is the intercept.
 _INTERCEPT = ""
-# MLlib's solver keeps about this many numbers per term on one machine.
-_SOLVER_VECTORS = 24
+# MLlib broadcasts each term's weight, mean and scale.
+_NUMBERS_PER_TERM = 3
 
 
 def _features() -> Column:
@@ -34,10 +33,11 @@ def _features() -> Column:
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """A table of each `term` and its `weight`."""
+    """A table of each `term` and its `weight`, and how many iterations the solver took."""
 
     weights: DataFrame
     size: TableSize
+    n_iterations: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace `terms` by the probability `sentiment_score` and the `prediction`."""
@@ -50,30 +50,19 @@ class LogisticModel:
 def fit_logistic(
     docs: DataFrame, stopwords: DataFrame, l2: float = 0.005, tolerance: float = 1e-4
 ) -> LogisticModel:
-    """Fit a model on a vocabulary of any size.
+    """Fit a model on the whole vocabulary, with MLlib's L-BFGS.
 
-    MLlib broadcasts its weights, so of a large vocabulary it gets only the common terms. The rest
-    is fitted with all weights in a table, until the gradient is shorter than `tolerance`. The
-    penalty keeps the weights of rare terms near zero, so that starts close to the minimum.
+    It stops when the loss changes by less than the share `tolerance`. The vocabulary is broadcast,
+    and one beyond the broadcast limit is refused.
     """
     spark = docs.sparkSession
     docs = materialize(docs.withColumn("terms", _features()), "documents")
     vocabulary = Vocabulary(docs, stopwords)
     size, terms = vocabulary.size, vocabulary.terms
-    if size.fits_broadcast(spark, _SOLVER_VECTORS):
-        return LogisticModel(_fit_with_mllib(docs, terms, l2, tolerance), size)
+    if not size.fits_broadcast(spark, _NUMBERS_PER_TERM):
+        raise ValueError(f"{size.n_rows} terms are too many to broadcast; raise {BROADCAST_SETTING}")
 
-    is_common = size.is_common(spark, _SOLVER_VECTORS) | (F.col("term") == _INTERCEPT)
-    # MLlib's tolerance is on the loss, which near the minimum goes with the gradient's square.
-    common = _fit_with_mllib(docs, terms.where(is_common), l2, tolerance**2)
-    start = terms.join(common, "term", "left").fillna({"weight": 0.0})
-    return _descend(docs, LogisticModel(start, size), l2, tolerance)
-
-
-def _fit_with_mllib(docs: DataFrame, terms: DataFrame, l2: float, tolerance: float) -> DataFrame:
-    """The best weights of some terms, the intercept among them, if all others are zero."""
-    spark = docs.sparkSession
-    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms.count())
+    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size.n_rows)
     vectorizer = indexer.fit(terms.select(F.array("term").alias("terms")))
     names = vectorizer.vocabulary
     rows = vectorizer.transform(docs).select("label", "features", F.lit(1.0).alias("weight"))
@@ -94,40 +83,5 @@ def _fit_with_mllib(docs: DataFrame, terms: DataFrame, l2: float, tolerance: flo
 
     weights = model.coefficients.toArray().copy()
     weights[names.index(_INTERCEPT)] += model.intercept
-    return spark.createDataFrame(pa.table({"term": names, "weight": weights}))
-
-
-def _descend(docs: DataFrame, start: LogisticModel, l2: float, tolerance: float) -> LogisticModel:
-    """Accelerated gradient descent with restarts (O'Donoghue and Candes, 2015).
-
-    Each weight's step is the inverse of a bound on its curvature, so no line search is needed.
-    """
-    n_docs = docs.count()
-    penalty = F.when(F.col("term") == _INTERCEPT, 0.0).otherwise(2 * l2)
-
-    def mean_per_term(rows: DataFrame, value: Column, name: str) -> DataFrame:
-        occurrences = rows.select(value.alias(name), F.explode("terms").alias("term"))
-        return occurrences.groupBy("term").agg((F.sum(name) / n_docs).alias(name))
-
-    bounds = mean_per_term(docs, F.size("terms") / 4, "curvature")
-    state = start.weights.join(bounds, "term").withColumn("stepped", F.col("weight"))
-    state, since_restart = materialize(state, "weights"), 0
-
-    gradient = F.col("error") + penalty * F.col("weight")
-    stepped = F.col("weight") - gradient / (F.col("curvature") + penalty)
-    move = stepped - F.col("stepped")
-    for _ in range(_MAX_ITERATIONS):
-        model = LogisticModel(state.select("term", "uses", "weight"), start.size)
-        scored = docs.join(model.score(docs), other_columns(docs, "terms"))
-        errors = mean_per_term(scored, F.col("sentiment_score") - F.col("label"), "error")
-        ahead = stepped + since_restart / (since_restart + 3) * move
-        updates = {"gradient": gradient, "move": move, "stepped": stepped, "weight": ahead}
-        updated = state.join(errors, "term").withColumns(updates).drop("error")
-        state = materialize(updated, "weights")
-        squared_length, is_uphill = state.agg(
-            F.sum(F.col("gradient") ** 2), F.sum(F.col("gradient") * F.col("move")) > 0
-        ).first()
-        if squared_length <= tolerance**2:
-            return model
-        since_restart = 0 if is_uphill else since_restart + 1
-    raise ArithmeticError(f"logistic regression did not converge in {_MAX_ITERATIONS} iterations")
+    table = spark.createDataFrame(pa.table({"term": names, "weight": weights}))
+    return LogisticModel(table, size, model.summary.totalIterations)
