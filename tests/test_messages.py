@@ -37,6 +37,15 @@ DECODING = [
     (message({"b": [1, "é"], "a": True}), ('{"b":[1,"é"],"a":true}', 0.5, None)),
     (b'{"title":"a","sentiment_score":null,"title":"b","sentiment_score":2}', ("b", 2.0, None)),
     (b'{"Title":"a","inner":{"title":"b","sentiment_score":null}}', ("", 0.5, None)),
+    *[
+        (value.encode(), (title, 0.5, None))
+        for title in ("12345678.5", "0.0001", "1e999", "-1.50", '[0.0001,{"2\\"":"3.0"},4]')
+        for once in [f'{{"title": 1.0, "title": {title}}}']
+        for value in (once, json.dumps(once))
+    ],
+    (message('[1.0E-4, "2"]'), ('[1.0E-4, "2"]', 0.5, None)),
+    (b'{"title":"x","sentiment_score":0.9},"end of text"] junk', NOT_AN_OBJECT),
+    (json.dumps('{"title":"x"},{"end of text":""}] junk').encode(), NOT_AN_OBJECT),
     (b'{"sentiment_score":1,"sentiment_score":null}', BAD_SCORE),
     (b'{"sentiment_score":1e999}', BAD_SCORE),
     *[(message(score=score), BAD_SCORE) for score in ("", "NaN", "inf", "1d", "0x1")],

@@ -31,6 +31,12 @@ def assert_matches(result, expected: list[dict]):
     assert_same_rows(result, [tuple(row[name] for name in result.columns) for row in expected])
 
 
+def test_parameters_of_a_link_are_not_entities():
+    page = Page('<a href="/search?q=a&timestamp=1&region=cn&copy=2&amp;b&#38;&lt">')
+    link = page.first(PAGE, selector("a"))
+    assert page.attribute(link, "href") == "/search?q=a&timestamp=1&region=cn&copy=2&b&<"
+
+
 def peak_heat(rows):
     return max((row["heat"] for row in rows if row["heat"] is not None), default=None)
 

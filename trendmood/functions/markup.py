@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 
 PAGE = -1
 
@@ -29,6 +30,7 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_REFERENCE = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]+[;=]?))")
 _NO_MARKS: frozenset[str] = frozenset()
 
 
@@ -37,6 +39,12 @@ def selector(marks: str) -> frozenset[str]:
     return frozenset(marks.split())
 
 
+def _in_attribute(reference: re.Match) -> str:
+    """In an attribute only a whole name is an entity, so that `&region=` stays a parameter."""
+    name = reference[1]
+    return html5.get(name, reference[0]) if name else unescape(reference[0])
+
+
 def _read_tag(tag: str) -> tuple[frozenset[str], str | None, str | None]:
     """A tag's marks, the name of the element it leaves open, and the name of the one it closes."""
     head = _NAME.match(tag)
@@ -47,7 +55,8 @@ def _read_tag(tag: str) -> tuple[frozenset[str], str | None, str | None]:
         return _NO_MARKS, None, name
     attributes, end = {}, head.end()
     for found in _ATTRIBUTE.finditer(tag, end):
-        attributes[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
+        value = found[2] or found[3] or found[4] or ""
+        attributes[found[1].lower()] = _REFERENCE.sub(_in_attribute, value)
         end = found.end()
     marks = [name, *(f"{key}={value}" for key, value in attributes.items())]
     marks += ["." + word for word in attributes.get("class", "").split()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendmood.functions.columns import evaluate_once, other_columns
 from trendmood.functions.json_text import (
     json_string,
+    member_as_written,
     object_members,
     parse_object,
     parse_value,
@@ -96,9 +97,13 @@ def decode(records: DataFrame) -> DataFrame:
         .when(members.isNull(), "not a JSON object")
         .otherwise("score is not a finite number")
     )
+    # Only a title that reads as if it held a fraction is parsed again, for that number's own text.
+    written = F.when(text.rlike(r'\A\s*"'), payload).otherwise(text)
+    has_fraction = members["title"].rlike(r'\A(?:[\[{]|"?-?Infinity|-?\d+\.\d)')
+    title = F.when(has_fraction, member_as_written(written, "title")).otherwise(members["title"])
     decoded = parsed.withColumns(
         {
-            "title": F.when(is_good, F.coalesce(members["title"], F.lit(""))),
+            "title": F.when(is_good, F.coalesce(title, F.lit(""))),
             "time": F.when(is_good, members["time"]),
             "error": F.when(~is_good, reason),
             "record_key": F.when(~is_good, F.col("record_key")),
