@@ -79,6 +79,23 @@ def test_small_expressions(spark, expression, value, expected):
     assert evaluate(spark, expression, [value]) == [expected]
 
 
+@pytest.mark.parametrize("language", ["tr", "lt"])
+def test_terms_do_not_depend_on_the_locale(spark, language):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        terms = evaluate(spark, expressions.letter_terms, ["LIKE 好 Ì", "İI"])
+    finally:
+        locales.setDefault(usual)
+    assert terms == [["like", "好", "ì"], ["i\u0307i"]]
+
+
+def test_a_sign_of_the_han_script_is_part_of_its_run(spark):
+    pairs = Tokenizer(mode="custom", segmenter=word_splits.character_pairs)
+    assert rows_of(pairs.tokens(frame(spark, [("二〇二四年",)], "text string"))) == [(["二四", "四年"],)]
+
+
 PIECES = [*"天𠀀〇々aZİΣ𝐀1²_ \n\r@.\u0301\u2028😀【】", "{%", "%}", "{#", "#}", "http://"]
 
 
@@ -167,6 +184,14 @@ def test_words_held_out_of_the_lexicon_are_recognised(spark):
     assert len(guessing - truth) < len(plain - truth) / 2
 
 
+def test_a_guessed_word_may_have_any_length(spark):
+    spelled_alike = ["甲乙丁", "甲丙丁", "甲乙丙丁", "戊丙乙己", "戊己"]
+    lexicon = frame(spark, [("的", 900), *((word, 20) for word in spelled_alike)], "lexicon")
+    words = ["的", "甲丙乙丙己", "戊己", "戊" + "乙丙" * 20 + "丁", "的"]
+    docs = frame(spark, [("".join(words),)], "text string")
+    assert rows_of(Tokenizer(mode="unknown_words", lexicon=lexicon).tokens(docs)) == [(words,)]
+
+
 @checks(text.segment_unknown_words)
 def test_guessing_words_loses_no_character(result, data_dir):
     expected = [(row[0], "".join(by_hand.tokens(row[2]))) for row in table_rows(data_dir, "posts")]

@@ -58,6 +58,8 @@ _WHITE_SPACE = "".join(
 
 # A range is much cheaper to test than a script, and also covers ideographs newer than the JVM.
 HAN_LETTER = r"[\x{4e00}-\x{9fff}\x{20000}-\x{323af}[\p{L}&&\p{IsHan}]]"
+# With the few signs of the script that are no letters, such as the zero in years.
+HAN_CHARACTER = r"[\x{4e00}-\x{9fff}\x{20000}-\x{323af}\p{IsHan}]"
 _OTHER_LETTER = r"[\p{L}&&\P{IsHan}]"
 _OTHER_LETTER_OR_NUMBER = r"[[\p{L}\p{N}]&&\P{IsHan}]"
 _WORD = r"[\p{L}\p{N}_]++"
@@ -81,12 +83,12 @@ def strip_whitespace(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def letter_tokens(text: Column | str, han_runs: bool = False) -> Column:
+def letter_tokens(text: Column | str, runs_of: str | None = None) -> Column:
     """Each Han character and each run of other letters, unless the run also holds a number.
 
-    With `han_runs`, adjacent Han characters stay together, for a segmenter to split.
+    Adjacent Han characters of the class `runs_of` stay together, for a segmenter to split.
     """
-    han = HAN_LETTER + "++" if han_runs else HAN_LETTER
+    han = runs_of + "++" if runs_of else HAN_LETTER
     kept = f"{han}|{_OTHER_LETTER}++(?!{_OTHER_LETTER_OR_NUMBER})"
     # A run that holds a number matches outside the group, and so comes back empty.
     found = F.regexp_extract_all(text, F.lit(f"({kept})|{_OTHER_LETTER_OR_NUMBER}++"), 1)
@@ -149,3 +151,12 @@ def percent_encode(text: Column | str) -> Column:
     for form_style, url_style in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
         encoded = F.replace(encoded, F.lit(form_style), F.lit(url_style))
     return encoded
+
+
+def percent_decode(text: Column) -> Column:
+    """Undo percent-encoding, with `+` left as it is. Null for a broken escape or invalid UTF-8."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    # The decoder puts U+FFFD in place of invalid bytes, so it must not have added any.
+    n_given = F.regexp_count(text, F.lit(r"(?i)%EF%BF%BD|\x{FFFD}"))
+    is_utf8 = F.regexp_count(decoded, F.lit(r"\x{FFFD}")) == n_given
+    return F.when(~text.rlike(r"%(?!\p{XDigit}{2})") & is_utf8, decoded)

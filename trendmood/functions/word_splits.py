@@ -31,13 +31,16 @@ class Spelling(NamedTuple):
     """How probable a word outside the dictionary is, as logarithms that add up.
 
     `roles` gives each of the sorted code points in `letters` its probability as a word's first,
-    inner and last character, and has a last row for all others. `lengths` gives the probability of
-    such a word of 2, 3, ... characters.
+    inner and last character, and has a last row for all others. `starts` is the probability that
+    such a word begins. After its first and after an inner character, the next one `ends` it or it
+    `goes_on`, so it may have any length.
     """
 
     letters: np.ndarray
     roles: np.ndarray
-    lengths: np.ndarray
+    starts: float
+    ends: np.ndarray
+    goes_on: np.ndarray
 
 
 class _Texts:
@@ -93,14 +96,38 @@ def _known_words(dictionary: Dictionary, runs: _Texts) -> Iterator[_Pieces]:
         at, nodes, length = at[goes_on], edge[goes_on] + 1, length + 1
 
 
-def _guessed_words(spelling: Spelling, runs: _Texts) -> Iterator[_Pieces]:
-    row_of = np.full(_CODE_POINTS, len(spelling.letters), np.int32)
-    row_of[spelling.letters] = np.arange(len(spelling.letters))
-    as_first, as_inner, as_last = spelling.roles[row_of[runs.codes]].T
-    for length, log_prob in enumerate(spelling.lengths, 2):
-        at = runs.positions[runs.remaining >= length]
-        inner = sum(as_inner[at + step] for step in range(1, length - 1))
-        yield length, at, log_prob + as_first[at] + inner + as_last[at + length - 1]
+class _Guesses:
+    """For each position, the best split of the rest of its run that opens with a guessed word."""
+
+    def __init__(self, spelling: Spelling, runs: _Texts):
+        row_of = np.full(_CODE_POINTS, len(spelling.letters), np.int32)
+        row_of[spelling.letters] = np.arange(len(spelling.letters))
+        self._spelling, self._roles = spelling, spelling.roles[row_of[runs.codes]]
+        self._following = np.where(runs.remaining > 1, runs.positions + 1, -1)
+        # For a word that is open after its first or an inner character: the best sum from a
+        # position on, and how many more characters the word then has.
+        self._rest = np.full((len(runs.codes) + 1, 2), -np.inf)
+        self._rest_length = np.zeros(self._rest.shape, np.int64)
+
+    def advance(self, at: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """The sums at some positions, once all positions after them have been seen."""
+        following, (_, as_inner, as_last) = self._following[at], self._roles[at].T
+        ending = (as_last + best[following])[:, None] + self._spelling.ends
+        going_on = (as_inner + self._rest[following, 1])[:, None] + self._spelling.goes_on
+        self._rest[at] = np.maximum(ending, going_on)
+        self._rest_length[at] = 1 + (going_on > ending) * self._rest_length[following, 1:]
+        return self.sums(at)
+
+    def sums(self, at: np.ndarray) -> np.ndarray:
+        return self._spelling.starts + self._roles[at, 0] + self._rest[self._following[at], 0]
+
+    def lengths(self, at: np.ndarray) -> np.ndarray:
+        return 1 + self._rest_length[self._following[at], 0]
+
+
+def _from_the_right(remaining: np.ndarray) -> list[np.ndarray]:
+    """The indices of all entries with 0, 1, 2, ... characters up to the end of their run."""
+    return np.split(np.argsort(remaining), np.bincount(remaining).cumsum())
 
 
 def longest_match(dictionary: Dictionary, runs: Sequence[str]) -> list[str]:
@@ -123,7 +150,6 @@ def best_path(
     pieces = [
         (1, texts.positions, np.full(len(texts.codes), unknown)),
         *_known_words(dictionary, texts),
-        *(_guessed_words(spelling, texts) if spelling else ()),
     ]
     lengths, starts, log_probs = zip(*pieces)
     length = np.repeat(lengths, list(map(len, starts)))
@@ -134,11 +160,18 @@ def best_path(
     # It is filled in from the right, for all runs at once.
     best = np.append(np.full(len(texts.codes), -np.inf), 0.0)
     end = np.where(length < remaining, start + length, -1)
-    for step in np.split(np.argsort(remaining), np.bincount(remaining).cumsum()):
+    guesses = _Guesses(spelling, texts) if spelling else None
+    places = _from_the_right(texts.remaining) if guesses else ()
+    for number, step in enumerate(_from_the_right(remaining)):
+        if guesses:
+            best[places[number]] = guesses.advance(places[number], best)
         np.maximum.at(best, start[step], log_prob[step] + best[end[step]])
 
     is_best = log_prob + best[end] >= best[start] - _TIE
     word_length = np.ones_like(texts.positions)
+    if guesses:
+        guessed = texts.positions[guesses.sums(texts.positions) >= best[:-1] - _TIE]
+        word_length[guessed] = guesses.lengths(guessed)
     np.maximum.at(word_length, start[is_best], length[is_best])
     return texts.spaced(word_length)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trendmood.functions import word_splits
 from trendmood.functions.shipping import ship_with_tasks
-from trendmood.functions.text import HAN_LETTER, split_tokens
+from trendmood.functions.text import HAN_CHARACTER, HAN_LETTER, split_tokens
 from trendmood.functions.word_splits import Dictionary, Spelling, Splitter, build_dictionary
 from trendmood.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, salted_join
 from trendmood.workspace import materialize
@@ -25,20 +25,18 @@ ship_with_tasks(__name__, word_splits.__name__)
 
 Method = Callable[[Dictionary, Sequence[str]], list[str]]
 
-_GUESSED_LENGTHS = (2, 3, 4)
-
 
 def is_han(piece: Column) -> Column:
-    return piece.rlike(rf"\A{HAN_LETTER}")
+    return piece.rlike(rf"\A{HAN_CHARACTER}")
 
 
 def split_with_rule(docs: DataFrame, split: Splitter) -> DataFrame:
-    """Split each Han run with any function from a text to its tokens."""
+    """Split each Han run with any function from a text to its tokens; only letter tokens stay."""
 
     def split_row(pieces: list[str], is_run: list[bool]) -> list[str]:
         found: list[str] = []
         for piece, needs_split in zip(pieces, is_run):
-            found.extend(split(piece) if needs_split else (piece,))
+            found.extend(filter(str.isalpha, split(piece)) if needs_split else (piece,))
         return found
 
     @F.arrow_udf("array<string>")
@@ -72,18 +70,22 @@ def learn_spelling(lexicon: DataFrame, unknown_share: float = 0.05) -> Spelling:
     )
     is_first, is_last = F.col("pos") == 0, F.col("pos") == F.col("length") - 1
     roles = [is_first, ~is_first & ~is_last, is_last]
-    lengths = [is_first & (F.col("length") == length) for length in _GUESSED_LENGTHS]
+    starts_pair = is_first & (F.col("length") == 2)
     per_letter = letters.groupBy(F.ascii("col").alias("code"))
-    counts = per_letter.agg(*map(F.count_if, roles + lengths)).toArrow().sort_by("code")
+    counts = per_letter.agg(*map(F.count_if, [*roles, starts_pair])).toArrow().sort_by("code")
 
-    by_role, by_length = np.split(np.column_stack(counts.columns[1:]), [len(roles)], axis=1)
+    by_role, pairs = np.split(np.column_stack(counts.columns[1:]), [len(roles)], axis=1)
     # A character's other roles lend it some weight, and a last row stands for unseen characters.
     weights = np.vstack([by_role + by_role.mean(axis=1, keepdims=True), np.zeros(len(roles))]) + 0.5
-    length_weights = by_length.sum(axis=0) + 0.5
+    n_words, n_inner, _ = by_role.sum(axis=0)
+    n_longer = n_words - pairs.sum()
+    ends, goes_on = np.array([[pairs.sum(), n_longer], [n_longer, n_inner - n_longer]]) + 0.5
     return Spelling(
         letters=counts["code"].to_numpy(),
         roles=np.log(weights / weights.sum(axis=0)),
-        lengths=np.log(unknown_share * length_weights / length_weights.sum()),
+        starts=math.log(unknown_share),
+        ends=np.log(ends / (ends + goes_on)),
+        goes_on=np.log(goes_on / (ends + goes_on)),
     )
 
 
@@ -105,6 +107,26 @@ def new_words(docs: DataFrame, lexicon: DataFrame, min_texts: int = 3) -> DataFr
     return counts.where(F.col("n_texts") >= min_texts).join(lexicon, "word", "anti")
 
 
+def review_lexicon(lexicon: DataFrame) -> DataFrame:
+    """One row per `word`, with its `n_entries`, its `weight` and what splitting by frequency does.
+
+    The `status` is `not_han`, `no_weight`, `outweighed` if the word alone would be split into
+    likelier pieces, or else `usable`.
+    """
+    weight = F.sum(F.greatest("freq", F.lit(0))).alias("weight")
+    words = lexicon.groupBy("word").agg(F.count("*").alias("n_entries"), weight)
+    is_han_word = F.col("word").rlike(rf"\A{HAN_LETTER}++\z")
+    alone = words.withColumn("pieces", F.array_compact(F.array(F.when(is_han_word, F.col("word")))))
+    status = (
+        F.when(~is_han_word, "not_han")
+        .when(F.col("weight") == 0, "no_weight")
+        .when(F.size("tokens") > 1, "outweighed")
+        .otherwise("usable")
+    )
+    split = LexiconSegmenter(word_weights(lexicon), word_splits.best_path)(alone)
+    return split.select(*words.columns, status.alias("status"))
+
+
 def _spaced(method: Method, dictionary: Dictionary, pieces: pa.Array, is_run: pa.Array) -> pa.Array:
     """Each row's pieces as one text with spaces between the tokens."""
     flat, needs_split = pieces.flatten(), is_run.flatten()

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from trendmood.functions import word_splits
 from trendmood.functions.columns import evaluate_once, other_columns
 from trendmood.functions.text import (
+    HAN_CHARACTER,
+    HAN_LETTER,
     NOISE_RULES,
     letter_terms,
     letter_tokens,
@@ -70,7 +72,9 @@ class Tokenizer:
         cleaned = self._cleaned(docs)
         if self.mode in _PATTERN_MODES:
             return cleaned.withColumn("tokens", _PATTERN_MODES[self.mode]("text")).drop("text")
-        pieces = evaluate_once(letter_tokens("text", han_runs=True))
+        # A lexicon word with a sign in it would be dropped, letters and all, so signs end its runs.
+        runs_of = HAN_CHARACTER if self.mode == "custom" else HAN_LETTER
+        pieces = evaluate_once(letter_tokens("text", runs_of))
         return self._split_runs(cleaned.withColumn("pieces", pieces).drop("text"))
 
     def terms(self, docs: DataFrame) -> DataFrame:
