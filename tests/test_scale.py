@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, checks, rows_of, sample_dir
-from trendmood.operators import crawls, lookup, ordering
+from tests.awkward_tables import board, board_row
+from tests.support import assert_same_rows, at, checks, deliver, frame, rows_of, sample_dir
+from trendmood.operators import bayes, crawls, explain, lookup, ordering
 from trendmood.operators.messages import decode
 from trendmood.operators.search_results import page_posts
-from trendmood.plans import corpus, inputs, pages, scoring, text, training, trends
-from trendmood.sources.tables import read_table, spread
+from trendmood.plans import corpus, inputs, loads, pages, prototype, scoring, text, training, trends
+from trendmood.sources.files import unique_name
+from trendmood.sources.store import Store
+from trendmood.sources.tables import read_table, spread, stream_path
+from trendmood.streaming import alerts, fresh_posts
+from trendmood.streaming.batches import wait_for
+from trendmood.streaming.totals import start_topic_totals
 from trendmood.workspace import materialize
 
 
@@ -49,7 +55,10 @@ def test_a_model_over_the_limit_is_not_broadcast_whole(spark, small_dir, model,
 def test_each_layer_of_json_is_parsed_once_in_the_jvm(spark, small_dir):
     plan = plan_of(decode(read_table(spark, small_dir, "score_records")).where("error IS NULL"))
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("from_json(") == 2
+    for_every_record = re.findall(r"Generate explode\(array\(from_json\(", plan)
+    for_titles_with_fractions = re.findall(r"THEN regexp_replace\(from_json\(", plan)
+    assert (len(for_every_record), len(for_titles_with_fractions)) == (2, 1)
+    assert plan.count("from_json(") == 3
 
 
 def test_pages_are_parsed_once_without_a_shuffle(spark, small_dir):
@@ -86,6 +95,97 @@ def test_scores_are_pruned_and_summed_before_a_shuffle(spark, small_dir, report,
         assert schema == "struct<title:string,sentiment_score:double,scored_at:timestamp>"
 
 
+@pytest.fixture
+def no_automatic_broadcast(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def first_stage(plan: str, scan: str) -> str:
+    """The operators between the last scan that matches a pattern and the shuffle above it."""
+    *_, found = re.finditer(rf"FileScan parquet \[{scan}", plan)
+    return plan[: found.start()].rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_leaderboard_needs_one_join(spark, small_dir, no_automatic_broadcast):
+    plan = plan_of(trends.window_leaderboard(spark, small_dir))
+    assert plan.count("Join") == 1 and plan.count("Exchange") == 2
+
+
+def test_pages_are_chosen_and_parsed_before_any_shuffle(spark, small_dir, no_automatic_broadcast):
+    plan = plan_of(prototype.prototype_top_topic_posts(spark, small_dir))
+    assert re.search(r"(?s)MapInArrow.*BroadcastHashJoin.*LeftSemi", first_stage(plan, r"\S*html"))
+
+
+def test_only_chosen_texts_are_shuffled(spark, small_dir, model, no_automatic_broadcast):
+    plan = plan_of(explain.extreme_posts(model, read_table(spark, small_dir, "posts")))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", first_stage(plan, r"post_id\S*text"))
+
+
+def test_self_training_shuffles_terms_once(spark, small_dir, model, monkeypatch):
+    plans = []
+
+    def note_plan(self, docs):
+        plans.append(docs._jdf.queryExecution().executedPlan().executedPlan())
+        return self
+
+    def names(node):
+        children = node.children()
+        below = (names(children.apply(index)) for index in range(children.size()))
+        return [node.nodeName(), *(name for child in below for name in child)]
+
+    monkeypatch.setattr(bayes.SentimentModel, "learn", note_plan)
+    bayes.self_train(model, model.tokenizer.terms(read_table(spark, small_dir, "posts")))
+    assert len(plans) == 3 and not any("Exchange" in names(plan) for plan in plans)
+
+
+def rows_read(spark, work) -> int:
+    """How many rows the jobs of `work` read. Other tests' jobs may run at the same time."""
+    context, tag = spark.sparkContext._jsc.sc(), unique_name("measured")
+    first_job = context.dagScheduler().numTotalJobs()
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    status, stages = context.statusStore(), set()
+    newest_first = status.jobsList(None).iterator()
+    while newest_first.hasNext() and (job := newest_first.next()).jobId() >= first_job:
+        if job.jobTags().contains(tag):
+            stages.update(map(int, job.stageIds().mkString(" ").split()))
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("job", ["fresh_posts", "totals", "alerts", "boards", "scores"])
+def test_a_small_batch_reads_no_more_when_the_history_is_larger(spark, tmp_path, model, job):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+
+    def stream(table, rows, start):
+        deliver(inbox, table, rows)
+        wait_for(start(stream_path(spark, str(inbox), table), folder))
+
+    def load(days, n_per_day):
+        events = [
+            (day * 1000 + n, f"{day} {n}", at(day * 86_400 + n)) for day in days for n in range(n_per_day)
+        ]
+        scores = [(n, title, 0.1, time, time) for n, title, time in events] * 5
+        if job == "fresh_posts":
+            posts = [(n, title, "good", time) for n, title, time in events]
+            stream("posts", posts, lambda rows, to: fresh_posts.start_fresh_posts(rows, model, to))
+        elif job == "boards":
+            boards = [(n, n // 1000 * 256, "", board(board_row(1, t)), time) for n, t, time in events]
+            loads.load_board_pages(Store(spark, folder), frame(spark, boards, "board_pages"))
+        elif job == "scores":
+            loads.load_scores(Store(spark, folder), frame(spark, scores, "scores"))
+        else:
+            stream("scores", scores, start_topic_totals if job == "totals" else alerts.start_alerts)
+
+    load([0], 50)
+    after_one_day = rows_read(spark, lambda: load([20], 2))
+    load(range(1, 10), 50)
+    assert 0 < rows_read(spark, lambda: load([30], 2)) <= after_one_day
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(9).withColumn("group", F.col("id") % 2)
     top = ordering.top_rows(rows, ["group"], ["id"], 3)

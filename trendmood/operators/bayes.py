@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -212,12 +213,18 @@ def self_train(model: SentimentModel, unlabelled: DataFrame, iterations: int = 3
 
     Each iteration adds the documents to the labelled counts, every one weighted by its probability
     under the previous iteration's model (Nigam et al., Machine Learning 39, 2000). The documents
-    are read twice per iteration, so pass a stored table.
+    are partitioned by their keys once, so that they meet their labels without another shuffle.
     """
     keys = other_columns(unlabelled, "terms")
-    adapted = model
-    for _ in range(iterations):
-        scored = adapted.score_terms(unlabelled)
-        soft_labels = scored.select(*keys, F.col("sentiment_score").alias("label"))
-        adapted = model.learn(unlabelled.join(soft_labels, keys))
-    return adapted
+    n_tasks = int(unlabelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = unlabelled.repartition(n_tasks, *keys).persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner sees how cached rows are partitioned only once they have been computed.
+        docs.count()
+        adapted = model
+        for _ in range(iterations):
+            soft_labels = adapted.score_terms(docs).withColumnRenamed("sentiment_score", "label")
+            adapted = model.learn(docs.join(soft_labels.hint("shuffle_hash"), keys))
+        return adapted
+    finally:
+        docs.unpersist()

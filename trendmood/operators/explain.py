@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trendmood.functions.columns import each_of
 from trendmood.operators.bayes import SentimentModel, term_uses
-from trendmood.operators.lookup import join_terms
+from trendmood.operators.lookup import join_terms, narrow_history
 from trendmood.operators.ordering import top_rows
+from trendmood.workspace import materialize
 
 
 def _both_ends(
@@ -57,7 +58,9 @@ def extreme_posts(model: SentimentModel, posts: DataFrame, limit: int = 3) -> Da
     """
     with_text = posts.where(F.isnotnull("text")).select("post_id", "title", "text")
     chosen = _both_ends(model.score(with_text), ["title"], F.round("log_odds", 6), "post_id", limit)
-    return chosen.join(with_text.drop("title"), "post_id").select(
+    chosen = materialize(chosen, "extreme-posts")
+    texts = narrow_history(with_text.drop("title"), chosen, ["post_id"])
+    return chosen.join(texts, "post_id").select(
         "title", "side", "position", "post_id", "text", "sentiment_score"
     )
 

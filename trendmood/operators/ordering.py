@@ -46,15 +46,23 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def rank_rows(rows: DataFrame, group: str, order: Order) -> DataFrame:
-    """Add `position`, which counts the rows of each group from 1 in an order without ties."""
-    ranged = _in_ranges(rows, [group, *order])
-    pieces = ranged.groupBy(group, "_range").agg(
-        F.min("_place").alias("first"), F.count("*").alias("n")
+    """Add `position`, which counts the rows of each group from 1 in an order without ties.
+
+    Rows are counted within their range. Only a range's first group can have rows in earlier ones.
+    """
+    place = F.row_number().over(Window.partitionBy("_range", group).orderBy(*order))
+    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    ranged, key = materialize(ranged.withColumn("_place", place), "ranges"), F.xxhash64(group)
+    last_row = F.max(F.struct(group, "_place"))
+    edges = ranged.groupBy("_range").agg(
+        F.xxhash64(F.min(F.struct(group))[group]), F.xxhash64(last_row[group]), last_row["_place"]
     )
-    earlier = F.sum("n").over(Window.partitionBy(group).orderBy("_range")) - F.col("n")
-    shifts = pieces.select(group, "_range", (earlier - F.col("first") + 1).alias("_shift"))
-    position = (F.col("_place") + F.col("_shift")).cast("int").alias("position")
-    return ranged.join(shifts, [group, "_range"]).select(*rows.columns, position)
+    continued, shifts, open_group, n_open = {}, {}, None, 0
+    for index, first_group, last_group, n_last in sorted(edges.collect()):
+        continued[index], shifts[index] = first_group, n_open * (first_group == open_group)
+        open_group, n_open = last_group, n_last + n_open * (last_group == open_group)
+    shift = F.when(key == _per_range(continued), _per_range(shifts)).otherwise(0)
+    return ranged.select(*rows.columns, (F.col("_place") + shift).cast("int").alias("position"))
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
