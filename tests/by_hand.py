@@ -249,10 +249,10 @@ def term_reader(data_dir: str, split=tokens, **options):
 
 
 class Bayes:
-    def __init__(self, data_dir: str, **options):
+    def __init__(self, data_dir: str, corpora=("train",), **options):
         self.terms = term_reader(data_dir, **options)
         docs, counts = Counter(), [Counter(), Counter()]
-        for _, label, content in examples(data_dir, "train"):
+        for _, label, content in (row for name in corpora for row in examples(data_dir, name)):
             docs[label] += 1
             counts[label].update(self.terms(content))
         vocabulary = counts[0].keys() | counts[1].keys()

@@ -26,6 +26,7 @@ from trendmood.streaming import (
     consumer,
     fresh_posts,
     learning,
+    live,
     producer,
     results_sql,
     totals,
@@ -43,6 +44,7 @@ REPORTS = [
     (loads.window_backfill_merge, trends_sql.DEDUPLICATED_AVERAGES),
     (messages.decode_messages, messages_sql.DECODED_RECORDS),
     (messages.message_delay, messages_sql.HOURLY_DELAYS),
+    (messages.record_log_audit, messages_sql.PARTITION_AUDIT),
     (scoring.latest_post_leaderboard, scoring_sql.LATEST_LEADERBOARD),
     (scoring.nb_self_training, scoring_sql.SELF_TRAINED_SCORES),
     (scoring.score_posts, scoring_sql.POST_SCORES),
@@ -78,6 +80,7 @@ REPORTS = [
     (consumer.stream_window_avg, results_sql.MESSAGE_WINDOW_AVERAGES),
     (fresh_posts.stream_fresh_post_sentiment, results_sql.FRESH_POST_HOURS),
     (learning.stream_model_update, results_sql.UPDATED_MODEL_PARAMETERS),
+    (live.stream_wall_clock_snapshot, results_sql.WINDOW_OF_NEWEST_RECORD),
     (producer.stream_score_posts, results_sql.POST_MESSAGES),
     (totals.stream_subscriptions, results_sql.SUBSCRIPTION_TOTALS),
     (totals.stream_topic_totals, results_sql.TOPIC_TOTALS),

@@ -1,6 +1,7 @@
 """The broker transport, against a data source with the options and columns of Spark's Kafka one."""
 
 import json
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -13,11 +14,14 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.support import at, frame, rows_of
+from tests.support import assert_same_rows, at, checks, frame, rows_of
 from trendmood.functions.shipping import ship_with_tasks
 from trendmood.operators.messages import Publisher, decode
+from trendmood.operators.windows import leaderboard
+from trendmood.plans import inputs
 from trendmood.sources.records import Broker, Subscription
-from trendmood.sources.tables import SCHEMAS
+from trendmood.sources.tables import SCHEMAS, table_path
+from trendmood.streaming import linked
 
 ship_with_tasks(__name__)
 
@@ -46,7 +50,7 @@ class Recorder(DataSourceWriter):
         for row in iterator:
             headers = {header.key: header.value.decode() for header in row.headers}
             sent = [self.topic, json.loads(row.key), json.loads(row.value), headers]
-            (self.folder / uuid4().hex).write_text(json.dumps(sent))
+            (self.folder / f"{time.time_ns()}-{uuid4().hex}").write_text(json.dumps(sent))
         return WriterCommitMessage()
 
 
@@ -64,9 +68,42 @@ class StandIn(DataSource):
         return Recorder(self.options)
 
 
+class Replayer(SimpleDataSourceStreamReader):
+    """Delivers what a `Recorder` has noted since the last batch, with the present as its time."""
+
+    def __init__(self, options):
+        self.folder = Path(options["kafka.bootstrap.servers"])
+        assert options["includeHeaders"] == "true"
+
+    def initialOffset(self):
+        return {"next": 0}
+
+    def read(self, start):
+        end = {"next": len(list(self.folder.iterdir()))}
+        return self.readBetweenOffsets(start, end), end
+
+    def readBetweenOffsets(self, start, end):
+        paths, records = sorted(self.folder.iterdir()), []
+        for offset in range(start["next"], end["next"]):
+            topic, _, content, headers = json.loads(paths[offset].read_text())
+            pairs = [(key, value.encode()) for key, value in headers.items()]
+            value = json.dumps(content).encode()
+            records.append((None, value, topic, 0, offset, datetime.now(UTC), 0, pairs))
+        return iter(records)
+
+
+class RoundTrip(StandIn):
+    def schema(self):
+        return f"{super().schema()}, headers array<struct<key: string, value: binary>>"
+
+    def simpleStreamReader(self, schema):
+        return Replayer(self.options)
+
+
 @pytest.fixture(scope="module", autouse=True)
 def register(spark):
     spark.dataSource.register(StandIn)
+    spark.dataSource.register(RoundTrip)
 
 
 @pytest.mark.parametrize(
@@ -89,11 +126,12 @@ def test_subscribing(spark, tmp_path, subscription, since, offsets):
     received = spark.table("received").select("partition_no", "record_offset", "title")
     ((partition_no, offset, options),) = rows_of(received)
     assert (partition_no, offset) == (3, 7)
+    batch_size = {"maxoffsetspertrigger": str(spark.sparkContext.defaultParallelism * 5_000_000)}
     assert json.loads(options) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         subscription.type: subscription.topics,
         "startingoffsets": offsets,
-        "maxoffsetspertrigger": str(spark.sparkContext.defaultParallelism * 5_000_000),
+        **(batch_size if since is None else {}),
     }
 
 
@@ -102,6 +140,26 @@ def test_publishing(spark, tmp_path):
     scores = frame(spark, [(5, "天气", 0.25, at(1))], schema)
     Publisher(Broker(str(tmp_path), StandIn.name()), "moods").send(scores, "seen_at", "first")
     content = {"title": "天气", "time": "2024-03-10 00:00:01", "sentiment_score": 0.25}
-    assert [json.loads(path.read_text()) for path in tmp_path.iterdir()] == [
-        ["moods", "天气", content, {"load": "first", "post_id": "5"}]
-    ]
+    headers = {"load": "first", "post_id": "5", "event_micros": "1710028801000000"}
+    sent = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+    assert sent == [["moods", "天气", content, headers]]
+
+
+class SendingTwice(Broker):
+    def publish(self, records, topic, load):
+        for _ in range(2):
+            super().publish(records, topic, "the same load")
+
+
+@checks(linked.stream_pages_to_leaderboard)
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_linked_stages_count_each_message_once_at_its_own_time(spark, tmp_path, result, data_dir):
+    (tmp_path / "log").mkdir()
+    publisher = Publisher(SendingTwice(str(tmp_path / "log"), RoundTrip.name()))
+    pages = [table_path(data_dir, name) for name in ("board_pages", "search_pages")]
+    job = (*pages, inputs.saved_model(spark, data_dir), str(tmp_path / "job"), publisher)
+    assert_same_rows(leaderboard(linked.run_linked_stages(spark, *job)), result)
+
+    for path in list((tmp_path / "log").iterdir()):
+        path.with_name(f"again-{path.name}").write_text(path.read_text())
+    assert_same_rows(leaderboard(linked.run_linked_stages(spark, *job)), result)

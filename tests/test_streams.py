@@ -12,10 +12,12 @@ from trendmood.operators.messages import Publisher
 from trendmood.operators.saved_model import load_model
 from trendmood.plans import inputs, inputs_sql
 from trendmood.plans.messages import PAGE_ORIGIN, publish_topic_scores, read_messages
+from trendmood.sources import tables as tables_module
 from trendmood.sources.quarantine import Quarantine
 from trendmood.sources.records import RecordFolder
 from trendmood.sources.snapshots import read_snapshot
-from trendmood.sources.tables import stream_path
+from trendmood.sources.store import Store
+from trendmood.sources.tables import stream_path, table_path
 from trendmood.streaming import (
     alerts,
     archive,
@@ -129,8 +131,11 @@ def test_a_live_consumer_starts_at_the_newest_and_follows_the_clock(spark, repla
         replay.deliver("score_records", [(0, "t", 0, None, message(title, 0.25), at(seconds))])
         time.sleep(0.05)
 
+    def count_snapshots():
+        return len(list(snapshots.glob("0*")))
+
     def snapshot():
-        return any(snapshots.glob("0*")) and rows_of(read_snapshot(spark, str(snapshots)))
+        return count_snapshots() > 0 and rows_of(read_snapshot(spark, str(snapshots)))
 
     def await_snapshot(expected):
         deadline = time.monotonic() + 120
@@ -151,6 +156,11 @@ def test_a_live_consumer_starts_at_the_newest_and_follows_the_clock(spark, repla
         await_snapshot([(at(30), at(60), "b", 0.25)])
         now = at(95)
         await_snapshot([])
+        n_commits, n_snapshots = Store(spark, replay.folder).latest().number, count_snapshots()
+        now = at(195)
+        while count_snapshots() < n_snapshots + 2:
+            await_snapshot([])
+        assert Store(spark, replay.folder).latest().number == n_commits
     finally:
         query.stop()
 
@@ -169,6 +179,35 @@ def test_a_live_consumer_resumes_and_its_snapshot_includes_the_newest_batch(spar
     assert snapshot_after("while it was down", 39) == [(at(10), at(40), "while it was down", 0.25)]
 
 
+def test_a_live_consumer_with_a_backlog_publishes_no_partial_window(spark, replay):
+    log, snapshots = RecordFolder(str(replay.root / "score_records"), 1), replay.root / "csv"
+
+    def catch_up(second, *new_scores):
+        for score in new_scores:
+            replay.deliver("score_records", [(0, "t", 0, None, message("a", score), at(35))])
+        pace = {"interval": None, "clock": at(second).timestamp, "since": 0}
+        wait_for(live.start_live_snapshots(spark, log, replay.folder, str(snapshots), **pace))
+
+    catch_up(36, 0.0)
+    replay.forget_last_commit()
+    max((replay.root / "job/commits").glob("0*")).unlink()
+    catch_up(41, 0.5, 1.0)
+    published = spark.read.csv(f"{snapshots}/0*", header=True).select("avg_score")
+    assert set(rows_of(published)) == {("0.5",)}
+
+
+def test_following_a_stored_log_publishes_its_last_windows_in_turn(spark, replay):
+    records = [(0, "t", 0, None, message("a", n / 4), at(5 + 10 * n)) for n in range(5)]
+    replay.deliver("score_records", records)
+    log, snapshots = RecordFolder(str(replay.root / "score_records")), str(replay.root / "csv")
+    last = live.follow_stored_log(spark, log, replay.folder, snapshots)
+    assert rows_of(last) == [(at(20), at(50), "a", 3, 0.75)]
+    assert rows_of(read_snapshot(spark, snapshots)) == [(at(20), at(50), "a", 0.75)]
+    published = spark.read.csv(f"{snapshots}/0*", header=True).orderBy("_metadata.file_path")
+    averages = [average for (average,) in rows_of(published.select("avg_score"))]
+    assert averages == sorted(averages) and {"0.75"} < set(averages) <= {"0.25", "0.5", "0.75"}
+
+
 def test_archive(spark, replay):
     replay.run(lambda records: archive.start_archive(records, replay.folder), "score_records")
     replay.check(archive.read_archive(spark, replay.folder), results_sql.ARCHIVED_MESSAGES)
@@ -273,7 +312,7 @@ def test_closed_windows_are_final_and_leave_the_state(spark, replay):
         scores((5, "A", 1.0)),
     ):
         replay.deliver("scores", rows)
-        query = closed_windows.start_closed_windows(replay.stream("scores"), replay.folder)
+        query = closed_windows.start_closed_windows(spark, str(replay.root / "scores"), replay.folder)
         wait_for(query)
         replay.forget_last_commit()
     expected = [(10, "A", 0.25), (20, "A", 0.5), (30, "A", 0.5), (40, "A", 0.625), (50, "A", 0.5)]
@@ -283,6 +322,18 @@ def test_closed_windows_are_final_and_leave_the_state(spark, replay):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
+def test_a_large_unordered_backlog_loses_no_timely_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables_module, "_BATCH_BYTES_PER_CORE", 1)
+    rows = scores(*((second, "a", 0.5) for second in range(2400)), (9000, "closes all", 0.5))
+    for start in reversed(range(0, len(rows), 200)):
+        deliver(tmp_path / "scores.parquet", "scores", rows[start : start + 200])
+    path, folder = table_path(str(tmp_path), "scores"), str(tmp_path / "job")
+    wait_for(closed_windows.start_closed_windows(spark, path, folder))
+    replayed = closed_windows.stream_closed_windows(spark, str(tmp_path))
+    for closed in (closed_windows.read_closed_windows(spark, folder), replayed):
+        assert rows_of(closed.groupBy().sum("n")) == [(3 * 2400,)]
+
+
 @checks(closed_windows.stream_closed_windows)
 def test_closed_windows_drop_only_late_scores(result, data_dir):
     timed = """(

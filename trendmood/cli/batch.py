@@ -10,30 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmood.cli import options
 from trendmood.cli.options import option, path, switch
-from trendmood.functions.text import NOISE_RULES
 from trendmood.operators.boards import ranked_rows
 from trendmood.operators.metrics import classification_report
-from trendmood.operators.saved_model import load_model
 from trendmood.operators.search_results import page_posts
-from trendmood.operators.terms import MODES, STANDARD, Tokenizer
+from trendmood.operators.segmentation import review_lexicon
+from trendmood.operators.terms import STANDARD
 from trendmood.plans import (
     corpus,
     loads,
     messages,
     pages,
     prototype,
+    ratings,
+    rollout,
     scoring,
     snapshots,
     text,
     training,
     trends,
 )
+from trendmood.sources.lexicons import read_lexicon
 from trendmood.sources.outputs import write_result
 from trendmood.sources.records import RecordFolder
 from trendmood.sources.store import Store
 from trendmood.sources.tables import read_path, spread
 
-_PLANS = (corpus, loads, messages, pages, prototype, scoring, snapshots, text, training, trends)
+_PLANS = (
+    corpus,
+    loads,
+    messages,
+    pages,
+    prototype,
+    ratings,
+    rollout,
+    scoring,
+    snapshots,
+    text,
+    training,
+    trends,
+)
 
 # A report is any public function of a session and a folder of input tables.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -50,16 +65,21 @@ def check_corpus(spark: SparkSession, args: Namespace) -> None:
     write_result(corpus.check_lines(spark, args.lines, args.corpus, args.strict), args.output)
 
 
+def check_lexicon(spark: SparkSession, args: Namespace) -> None:
+    """Merge a lexicon's repeated words, and say which of them splitting would keep whole."""
+    lexicon = read_lexicon(spark, args.lexicon, options.quarantine(args))
+    write_result(review_lexicon(lexicon), args.output)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a sentiment model, and report its quality on the test lines."""
-    lexicon = read_path(spark, args.lexicon, "lexicon") if args.lexicon else None
     held_out = training.train_model(
         spark,
         args.train,
         args.test,
         args.stopwords,
         args.model,
-        Tokenizer(args.profile, args.mode, lexicon),
+        options.tokenizer(spark, args),
         args.alpha,
         options.quarantine(args),
     )
@@ -69,14 +89,30 @@ def train(spark: SparkSession, args: Namespace) -> None:
     quality.orderBy("report_row").show()
 
 
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retrain a model on both corpora, score all posts anew, and report how far topics move."""
+    moves = rollout.roll_out_model(
+        spark,
+        args.train,
+        args.test,
+        args.stopwords,
+        args.posts,
+        args.model,
+        args.scores,
+        options.quarantine(args),
+        args.segmenter,
+    )
+    write_result(moves, args.output)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score an archive of posts with a saved model."""
-    scoring.score_archive(spark, args.posts, load_model(spark, args.model), args.output)
+    scoring.score_archive(spark, args.posts, options.model(spark, args), args.output)
 
 
 def leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Rank topics by the sentiment of their posts in the last closed window."""
-    model = load_model(spark, args.model)
+    model = options.model(spark, args)
     ranked = scoring.rank_recent_topics(spark, args.posts, model, args.as_of)
     write_result(ranked, args.output).orderBy("position").show(truncate=False)
 
@@ -103,6 +139,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         options.publisher(args),
         options.quarantine(args),
         args.search_url,
+        args.segmenter,
     )
 
 
@@ -122,6 +159,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
     snapshots.export_averages(read_path(spark, args.scores, "scores"), args.output)
 
 
+def import_history(spark: SparkSession, args: Namespace) -> None:
+    """Turn an archive of legacy CSV snapshots into one history of window averages."""
+    quarantine = options.quarantine(args)
+    snapshots.import_history(spark, args.snapshots, args.output, args.time_zone, quarantine)
+
+
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV snapshots into the titles and score labels of their bar charts."""
     if args.legacy:
@@ -142,10 +185,27 @@ def rate_topics(spark: SparkSession, args: Namespace) -> None:
         args.model,
         args.report,
         options.quarantine(args),
+        options.tokenizer(spark, args),
     )
     write_result(shares, args.output)
 
 
+def rate_boards(spark: SparkSession, args: Namespace) -> None:
+    """Train a model, find the posts of each topic on any site's stored boards, and rate them."""
+    ratings.rate_board_topics(
+        spark,
+        args.boards,
+        args.searches,
+        args.train,
+        args.stopwords,
+        options.tokenizer(spark, args),
+        args.model,
+        args.output,
+        options.quarantine(args),
+        args.top,
+    )
+
+
 def load_boards(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of board pages into the table of all topics ever ranked."""
     board_pages = spread(read_path(spark, args.boards, "board_pages"))
@@ -163,14 +223,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 _TRAINING_OPTIONS = (
-    option("--profile", "cleaning rules", choices=list(NOISE_RULES), default=STANDARD.profile),
-    option(
-        "--mode",
-        "how Han text is split",
-        choices=[mode for mode in MODES if mode != "custom"],
-        default=STANDARD.mode,
-    ),
-    path("--lexicon", "Parquet table of words, for the modes that need one", required=False),
+    options.text_settings(STANDARD.profile),
     option("--alpha", "smoothing strength", type=float, default=1.0),
     path("--report", "folder for the quality report", required=False),
 )
@@ -184,12 +237,27 @@ COMMANDS = [
         switch("--strict", "fail on the first invalid line"),
         options.OUTPUT,
     ),
-    (train, options.corpora, options.MODEL, *_TRAINING_OPTIONS, options.bad_rows),
-    (score, options.POSTS, options.MODEL, options.OUTPUT),
+    (
+        check_lexicon,
+        path("--lexicon", "lines 'word freq tag', or a .parquet table"),
+        options.OUTPUT,
+        options.bad_rows,
+    ),
+    (train, options.corpora, options.saved_model, *_TRAINING_OPTIONS, options.bad_rows),
+    (
+        retrain,
+        options.corpora,
+        options.POSTS,
+        options.saved_model,
+        path("--scores", "folder of the posts' stored scores"),
+        options.OUTPUT,
+        options.bad_rows,
+    ),
+    (score, options.POSTS, options.saved_model, options.OUTPUT),
     (
         leaderboard,
         options.POSTS,
-        options.MODEL,
+        options.saved_model,
         options.OUTPUT,
         option("--as-of", "ISO time, in place of the latest post's", type=options.utc_time),
     ),
@@ -199,7 +267,7 @@ COMMANDS = [
         publish,
         options.BOARDS,
         options.SEARCHES,
-        options.MODEL,
+        options.saved_model,
         options.destination,
         options.URL_TEMPLATE,
         options.bad_rows,
@@ -207,6 +275,13 @@ COMMANDS = [
     (publish_feed, options.SCORES, options.destination),
     (decode, path("--records", "folder of records"), options.OUTPUT, options.bad_rows),
     (export, options.SCORES, options.OUTPUT),
+    (
+        import_history,
+        path("--snapshots", "legacy CSV files, or a .parquet table of them"),
+        option("--time-zone", "zone in which they were written", default=snapshots.LEGACY_ZONE),
+        options.OUTPUT,
+        options.bad_rows,
+    ),
     (
         chart,
         path("--snapshots", "snapshot folder of a consumer or an export"),
@@ -218,11 +293,24 @@ COMMANDS = [
         rate_topics,
         options.corpora,
         options.SEARCHES,
-        options.MODEL,
+        options.saved_model,
+        options.text_settings(prototype.NOTEBOOK.profile),
         path("--report", "folder for the quality report"),
         options.OUTPUT,
         options.bad_rows,
     ),
+    (
+        rate_boards,
+        options.BOARDS,
+        options.SEARCHES,
+        options.TRAIN,
+        options.STOPWORDS,
+        options.saved_model,
+        options.text_settings(STANDARD.profile),
+        option("--top", "rate only so many rows at the top of each board", type=int),
+        options.OUTPUT,
+        options.bad_rows,
+    ),
     (load_boards, options.BOARDS, options.FOLDER),
     (load_scores, options.SCORES, options.FOLDER),
     (

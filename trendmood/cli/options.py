@@ -5,9 +5,17 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime
+from pkgutil import resolve_name
 
+from pyspark.sql import SparkSession
+
+from trendmood.functions.text import NOISE_RULES
+from trendmood.operators.bayes import SentimentModel
 from trendmood.operators.boards import SEARCH_URL
 from trendmood.operators.messages import DEFAULT_TOPIC, Publisher
+from trendmood.operators.saved_model import load_model
+from trendmood.operators.terms import MODES, Tokenizer
+from trendmood.sources.lexicons import read_lexicon
 from trendmood.sources.quarantine import Quarantine
 from trendmood.sources.records import (
     ALL_TOPICS,
@@ -43,7 +51,8 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-MODEL = path("--model", "folder of the saved model")
+TRAIN = path("--train", "labelled lines to learn from: text files or a .parquet table")
+STOPWORDS = path("--stopwords", "stop list, one word per line")
 POSTS = path("--posts", "Parquet table of posts")
 SCORES = path("--scores", "Parquet table of scores")
 BOARDS = path("--boards", "Parquet table of board pages")
@@ -55,9 +64,38 @@ URL_TEMPLATE = option("--search-url", "address of a topic's search page", defaul
 
 def corpora(parser: ArgumentParser) -> None:
     """Add the inputs of training."""
-    path("--train", "labelled lines to learn from: text files or a .parquet table")(parser)
+    TRAIN(parser)
     path("--test", "labelled lines to measure quality on")(parser)
-    path("--stopwords", "stop list, one word per line")(parser)
+    STOPWORDS(parser)
+
+
+def saved_model(parser: ArgumentParser) -> None:
+    """Add the options that `model` reads."""
+    path("--model", "folder of the saved model")(parser)
+    described = "your function from a Han text to its words, if the model is to use one"
+    option("--segmenter", described, metavar="MODULE:FUNCTION", type=resolve_name)(parser)
+
+
+def model(spark: SparkSession, args: Namespace) -> SentimentModel:
+    return load_model(spark, args.model, args.segmenter)
+
+
+def text_settings(profile: str) -> Option:
+    """A function that adds the options which `tokenizer` reads, with this default profile."""
+
+    def add_to(parser: ArgumentParser) -> None:
+        option("--profile", "cleaning rules", choices=list(NOISE_RULES), default=profile)(parser)
+        implied = "by default by the segmenter or the lexicon, or else into characters"
+        option("--mode", f"how Han text is split; {implied}", choices=MODES)(parser)
+        path("--lexicon", "lines 'word freq tag', or a .parquet table", required=False)(parser)
+
+    return add_to
+
+
+def tokenizer(spark: SparkSession, args: Namespace) -> Tokenizer:
+    lexicon = read_lexicon(spark, args.lexicon, quarantine(args)) if args.lexicon else None
+    implied = "custom" if args.segmenter else "best_path" if args.lexicon else "characters"
+    return Tokenizer(args.profile, args.mode or implied, lexicon, args.segmenter)
 
 
 def bad_rows(parser: ArgumentParser) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from trendmood.cli import options
 from trendmood.cli.options import option, path, switch
-from trendmood.operators.saved_model import load_model
 from trendmood.sources.tables import stream_path
 from trendmood.streaming import (
     alerts,
@@ -28,7 +27,7 @@ from trendmood.streaming.consumer import WindowConsumer
 
 def produce_posts(spark: SparkSession, args: Namespace) -> None:
     """Score posts as they arrive and publish a message for each."""
-    posts, model = stream_path(spark, args.posts, "posts"), load_model(spark, args.model)
+    posts, model = stream_path(spark, args.posts, "posts"), options.model(spark, args)
     publisher = options.publisher(args)
     wait_for(producer.start_post_producer(posts, model, publisher, args.folder, args.interval))
 
@@ -38,6 +37,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     consumer = WindowConsumer(
         spark,
         args.folder,
+        table_name=args.table,
         snapshot_path=args.snapshots,
         history=args.history,
         quarantine=options.quarantine(args),
@@ -54,6 +54,7 @@ def consume_live(spark: SparkSession, args: Namespace) -> None:
         args.folder,
         args.snapshots,
         options.subscription(args),
+        table_name=args.table,
         interval=args.interval,
         quarantine=options.quarantine(args),
     )
@@ -72,12 +73,13 @@ def run_linked(spark: SparkSession, args: Namespace) -> None:
         args.interval,
         options.quarantine(args),
         args.search_url,
+        args.segmenter,
     )
 
 
 def learn(spark: SparkSession, args: Namespace) -> None:
     """Merge newly labelled lines into a copy of a model, which is kept in the job's folder."""
-    lines, model = stream_path(spark, args.lines, "corpus_lines"), load_model(spark, args.model)
+    lines, model = stream_path(spark, args.lines, "corpus_lines"), options.model(spark, args)
     quarantine = options.quarantine(args)
     wait_for(learning.start_learning(lines, model, args.folder, args.interval, quarantine))
 
@@ -102,8 +104,8 @@ def keep_totals(spark: SparkSession, args: Namespace) -> None:
 
 def keep_closed_windows(spark: SparkSession, args: Namespace) -> None:
     """Append each window's averages once it has closed, with bounded state."""
-    scores = stream_path(spark, args.scores, "scores")
-    wait_for(closed_windows.start_closed_windows(scores, args.folder, args.interval, args.lateness))
+    pace = (args.interval, args.lateness)
+    wait_for(closed_windows.start_closed_windows(spark, args.scores, args.folder, *pace))
 
 
 def keep_bursts(spark: SparkSession, args: Namespace) -> None:
@@ -120,37 +122,39 @@ def keep_alerts(spark: SparkSession, args: Namespace) -> None:
 
 def keep_fresh_posts(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly sentiment of newly seen posts."""
-    posts, model = stream_path(spark, args.posts, "posts"), load_model(spark, args.model)
+    posts, model = stream_path(spark, args.posts, "posts"), options.model(spark, args)
     wait_for(fresh_posts.start_fresh_posts(posts, model, args.folder, args.interval))
 
 
 _JOB = (options.FOLDER, options.pace)
 _LINES = path("--lines", "Parquet table of corpus lines")
 _SNAPSHOTS = path("--snapshots", "folder for the CSV snapshots")
+_TABLE = option("--table", "name under which SQL finds the result", default=live.LIVE_TABLE)
 
 # Each command, followed by its options.
 COMMANDS = [
-    (produce_posts, options.POSTS, options.MODEL, options.destination, *_JOB),
+    (produce_posts, options.POSTS, options.saved_model, options.destination, *_JOB),
     (
         consume,
         options.origin,
         _SNAPSHOTS,
+        _TABLE,
         switch("--history", "keep every window, not only the latest"),
         options.bad_rows,
         *_JOB,
     ),
-    (consume_live, options.origin, _SNAPSHOTS, options.bad_rows, *_JOB),
+    (consume_live, options.origin, _SNAPSHOTS, _TABLE, options.bad_rows, *_JOB),
     (
         run_linked,
         options.BOARDS,
         options.SEARCHES,
-        options.MODEL,
+        options.saved_model,
         options.destination,
         options.URL_TEMPLATE,
         options.bad_rows,
         *_JOB,
     ),
-    (learn, _LINES, options.MODEL, options.bad_rows, *_JOB),
+    (learn, _LINES, options.saved_model, options.bad_rows, *_JOB),
     (keep_archive, options.origin, *_JOB),
     (keep_offsets, options.origin, *_JOB),
     (keep_totals, options.SCORES, *_JOB),
@@ -168,5 +172,5 @@ COMMANDS = [
         option("--min-scores", "scores that a window needs", type=int, default=alerts.MIN_SCORES),
         *_JOB,
     ),
-    (keep_fresh_posts, options.POSTS, options.MODEL, *_JOB),
+    (keep_fresh_posts, options.POSTS, options.saved_model, *_JOB),
 ]

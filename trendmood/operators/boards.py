@@ -14,7 +14,7 @@ from trendmood.functions.columns import other_columns
 from trendmood.functions.markup import PAGE, Page, selector
 from trendmood.functions.numbers import parse_integer
 from trendmood.functions.shipping import ship_with_tasks
-from trendmood.functions.text import percent_encode
+from trendmood.functions.text import percent_decode, percent_encode
 from trendmood.operators.pages import parse_pages
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 
@@ -67,17 +67,27 @@ def search_url(title: Column | str, template: str = SEARCH_URL) -> Column:
     return F.concat(F.lit(before), percent_encode(title), F.lit(after))
 
 
+def searched_topic(url: Column | str) -> Column:
+    """The title that an address of any site searches for as `q=#title#`, or null if it has none."""
+    query = F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1)
+    wanted = percent_decode(F.regexp_extract(query, r"(?:\A|&)q(?:=([^&]*+))?+(?![^&])", 1))
+    return F.get(F.regexp_extract_all(wanted, F.lit(r"(?s)\A#(.*)#\z")), 0)
+
+
 def parse_heat(heat_text: Column | str) -> Column:
     """The number after a heat text's last space; a category word may come before it."""
     return parse_integer(F.substring_index(heat_text, " ", -1), "bigint")
 
 
+def _page_error() -> Column:
+    return F.when(F.isnull("parsed"), "no html").when(F.size("parsed") == 0, "no board rows")
+
+
 def _rows_and_errors(pages: DataFrame) -> DataFrame:
     kept = other_columns(pages, "html")
     row_type = "array<struct<rank_text string, title string, heat_text string>>"
     parsed = parse_pages(pages, _read_by_class, row_type)
-    error = F.when(F.isnull("parsed"), "no html").when(F.size("parsed") == 0, "no board rows")
-    rows = parsed.withColumn("error", error).select(
+    rows = parsed.withColumn("error", _page_error()).select(
         *kept, "error", F.posexplode_outer("parsed").alias("index", "row")
     )
     return rows.select(*kept, (F.col("index") + 1).alias("pos"), "row.*", "error")
@@ -109,7 +119,9 @@ def ranked_rows(
     )
 
 
-def linked_rows(pages: DataFrame, top: int | None = None) -> DataFrame:
+def linked_rows(
+    pages: DataFrame, top: int | None = None, quarantine: Quarantine = LEAVE_OUT
+) -> DataFrame:
     """The rows with heat, found by position: `pos`, `row_no`, `title`, `heat_text` and `href`.
 
     `pos` counts all rows of the board and `row_no` those with heat. With `top`, only that many
@@ -118,8 +130,9 @@ def linked_rows(pages: DataFrame, top: int | None = None) -> DataFrame:
     kept = other_columns(pages, "html")
     row_type = "array<struct<pos int, title string, heat_text string, href string>>"
     with_heat = F.filter("parsed", lambda row: row["heat_text"] != "")
+    parsed = parse_pages(pages, _read_by_position, row_type).withColumn("error", _page_error())
     rows = (
-        parse_pages(pages, _read_by_position, row_type)
+        quarantine.screen(parsed, "board_pages")
         .select(*kept, F.posexplode(with_heat).alias("index", "row"))
         .withColumn("row_no", F.col("index") + 1)
         .select(*kept, "row.pos", "row_no", "row.title", "row.heat_text", "row.href")

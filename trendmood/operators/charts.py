@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from trendmood.functions.columns import evaluate_once, other_columns
 from trendmood.functions.csv_text import csv_fields, csv_records, is_closed, unquote
 from trendmood.functions.numbers import format_score, parse_number
-from trendmood.operators.windows import leaderboard
+from trendmood.functions.times import shift_time
+from trendmood.operators.windows import LIVE, WINDOW_KEY, leaderboard
 
 BARS_PER_PAGE = 1000
 
+# How legacy snapshots print a window. A time's seconds are left out when they are zero.
+_LEGACY_TIME = r"datetime\.datetime\((\d++(?:, \d++){4,5})\)"
+_LEGACY_WINDOW = rf"\ARow\(start={_LEGACY_TIME}, end={_LEGACY_TIME}\)\z"
+
 
 def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
     """Replace `csv_text` by one row per record: `row_no`, `title`, `avg_score` and `error`.
@@ -19,10 +24,58 @@ def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
     After a header, a record has four fields: an index, the window, the title and its average. The
     text of a `record` is kept only if it is in error.
     """
+    return _with_bad_records(_records(snapshot_files).drop("window", "is_unended"))
+
+
+def parse_timed_snapshots(snapshot_files: DataFrame, zone: str) -> DataFrame:
+    """Like `parse_snapshots`, with `window_start` and `window_end` read in the writer's time zone.
+
+    It is also an error if a record has no 30-second window, or ends its file without a line end,
+    since its average may then be cut short.
+    """
+
+    def bound(name: str) -> Column:
+        *day_and_minute, second = (F.get(name, index).try_cast("int") for index in range(6))
+        is_real = day_and_minute[0].between(1, 9999) & (second < 60)
+        return F.when(is_real, F.try_make_timestamp(*day_and_minute, second, F.lit(zone)))
+
+    records = _records(snapshot_files)
+    for group, name in enumerate(["window_start", "window_end"], 1):
+        numbers = F.concat(F.regexp_extract("window", _LEGACY_WINDOW, group), F.lit(", 0"))
+        records = records.withColumn(name, evaluate_once(F.split(numbers, ", ")))
+        records = records.withColumn(name, bound(name))
+    is_window = F.col("window_end") == shift_time("window_start", LIVE.length)
+    error = (
+        F.when(F.col("is_unended"), "no line end")
+        .when(is_window.isNull(), "window is not two times")
+        .when(~is_window, f"window does not last {LIVE.length} seconds")
+    )
+    checked = records.withColumn("error", F.coalesce("error", error))
+    return _with_bad_records(checked.drop("window", "is_unended"))
+
+
+def newest_averages(records: DataFrame) -> DataFrame:
+    """Per window and title: `avg_score` and `file_id` of its newest record, and `n_records`."""
+    newest = F.max(F.struct("written_at", "file_id", "row_no", "avg_score"))
+    return records.groupBy(*WINDOW_KEY).agg(
+        newest["avg_score"].alias("avg_score"),
+        newest["file_id"].alias("file_id"),
+        F.count("*").alias("n_records"),
+    )
+
+
+def _with_bad_records(records: DataFrame) -> DataFrame:
+    return records.withColumn("record", F.when(F.isnotnull("error"), F.col("record")))
+
+
+def _records(snapshot_files: DataFrame) -> DataFrame:
     kept = other_columns(snapshot_files, "csv_text")
-    numbered_record = F.posexplode(csv_records("csv_text")).alias("row_no", "record")
+    unended = F.when(~F.col("csv_text").endswith("\n"), F.size("records") - 1).alias("unended")
+    numbered_record = F.posexplode("records").alias("row_no", "record")
     records = (
-        snapshot_files.select(*kept, numbered_record)
+        snapshot_files.withColumn("records", csv_records("csv_text"))
+        .select(*kept, "records", unended)
+        .select(*kept, "unended", numbered_record)
         .where(F.col("row_no") > 0)
         .withColumn("fields", evaluate_once(csv_fields("record")))
         .withColumn("avg_score", unquote(F.get("fields", 3)))
@@ -39,7 +92,9 @@ def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
         unquote(F.get("fields", 2)).alias("title"),
         "avg_score",
         "error",
-        F.when(F.isnotnull("error"), F.col("record")).alias("record"),
+        "record",
+        unquote(F.get("fields", 1)).alias("window"),
+        F.col("row_no").eqNullSafe(F.col("unended")).alias("is_unended"),
     )
 
 

@@ -51,15 +51,22 @@ def read_model(version: Version, segmenter: Splitter | None = None) -> Sentiment
     )
 
 
-def save_model(model: SentimentModel, path: str) -> None:
-    """Save a model in place of any earlier one. Readers get the old or the new one, whole."""
+def save_model(model: SentimentModel, path: str) -> int:
+    """Save a model as the folder's newest version, and return its number.
+
+    Readers get the old or the new one, whole, and earlier versions stay loadable.
+    """
     with Store(model.counts.sparkSession, path).change() as draft:
         write_model(draft, model)
+    return draft.number
 
 
-def load_model(spark: SparkSession, path: str, segmenter: Splitter | None = None) -> SentimentModel:
-    """Load the newest model. Code is never saved, so pass a custom segmenter again."""
-    version = Store(spark, path).latest()
-    if "totals" not in version.info:
+def load_model(
+    spark: SparkSession, path: str, segmenter: Splitter | None = None, version: int | None = None
+) -> SentimentModel:
+    """Load the newest or a given version. Code is never saved, so pass a custom segmenter again."""
+    store = Store(spark, path)
+    saved = store.latest() if version is None else store.version(version)
+    if "totals" not in saved.info:
         raise FileNotFoundError(f"no saved model in {path}")
-    return read_model(version, segmenter)
+    return read_model(saved, segmenter)

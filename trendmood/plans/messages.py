@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.functions.json_text import json_string
+from trendmood.functions.word_splits import Splitter
 from trendmood.operators import crawls
 from trendmood.operators.bayes import SentimentModel
 from trendmood.operators.boards import SEARCH_URL, ranked_rows
+from trendmood.operators.log_audit import audit_partitions
 from trendmood.operators.messages import Publisher, decode, hourly_delays
 from trendmood.operators.saved_model import load_model
 from trendmood.operators.search_results import page_posts
@@ -50,13 +52,14 @@ def publish_page_scores(
     publisher: Publisher,
     quarantine: Quarantine = LEAVE_OUT,
     url_template: str = SEARCH_URL,
+    segmenter: Splitter | None = None,
 ) -> None:
     """Score every post of every ranked topic in stored pages, and publish a message for each.
 
     A folder only gets the messages that it lacks, so the job can be run again after a stop or when
     more pages have been stored.
     """
-    model = load_model(spark, model_path)
+    model = load_model(spark, model_path, segmenter)
     boards = spread(read_path(spark, board_path, "board_pages"))
     searches = spread(read_path(spark, search_path, "search_pages"))
     messages = page_messages(
@@ -122,3 +125,8 @@ def message_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far record times lie behind senders' clocks, to find slow senders and wrong clocks."""
     decoded = decode(read_spread(spark, data_dir, "score_records"))
     return hourly_delays(LEAVE_OUT.screen(decoded, "records"))
+
+
+def record_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offsets, repeated messages and the top key's share in each partition of the log."""
+    return audit_partitions(read_table(spark, data_dir, "score_records"))

@@ -20,3 +20,19 @@ SELECT topic, make_timestamp({floored("record_us", 3600)}) AS hour_start, count(
        count(delay) AS n_timed, min(delay) AS min_delay_s, avg(delay) AS avg_delay_s,
        max(delay) AS max_delay_s
 FROM delays GROUP BY topic, hour_start"""
+
+PARTITION_AUDIT = """
+WITH records AS (SELECT *, count(*) AS n_rows FROM score_records GROUP BY ALL),
+compared AS (
+    SELECT *,
+           record_offset - 1 - lag(record_offset) OVER (
+               PARTITION BY topic, partition_no ORDER BY record_offset) AS n_skipped,
+           record_value IS NOT NULL AND record_offset > min(record_offset) OVER (
+               PARTITION BY topic, partition_no, record_key, record_value, record_ts) AS is_retry,
+           count(record_key) OVER (PARTITION BY topic, partition_no, record_key) AS n_with_key
+    FROM records)
+SELECT topic, partition_no, count(*) AS n_records, sum(n_rows - 1)::BIGINT AS n_redelivered,
+       count(*) FILTER (n_skipped > 0) AS n_gaps, coalesce(sum(n_skipped), 0)::BIGINT AS n_missing,
+       count(*) FILTER (is_retry) AS n_retries, max(n_with_key) / count(*) AS top_key_share
+FROM compared GROUP BY ALL
+"""

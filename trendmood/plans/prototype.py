@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendmood.operators import crawls, metrics
 from trendmood.operators.boards import linked_rows, search_url
 from trendmood.operators.explain import positive_share
+from trendmood.operators.lookup import narrow_history
 from trendmood.operators.saved_model import load_model
 from trendmood.operators.search_results import page_posts
 from trendmood.operators.terms import Tokenizer
@@ -17,6 +18,8 @@ from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.tables import read_path, read_spread, read_table, spread, table_path
 from trendmood.workspace import materialize, scratch_path
 
+NOTEBOOK = Tokenizer("notebook")
+
 
 def rate_searched_topics(
     spark: SparkSession,
@@ -27,8 +30,9 @@ def rate_searched_topics(
     model_path: str,
     report_path: str,
     quarantine: Quarantine = LEAVE_OUT,
+    tokenizer: Tokenizer = NOTEBOOK,
 ) -> DataFrame:
-    """Train with the notebook's cleaning, then give each search address its positive share.
+    """Train, by default with the notebook's cleaning, then give each search address its positive share.
 
     The held-out report is written to `report_path`. Its accuracy and AUC are repeated in every row,
     to show how far the shares can be trusted.
@@ -39,7 +43,7 @@ def rate_searched_topics(
         test_path,
         stopword_path,
         model_path,
-        tokenizer=Tokenizer("notebook"),
+        tokenizer=tokenizer,
         quarantine=quarantine,
     )
     held_out = materialize(held_out.select("label", "prediction"), "held-out")
@@ -47,7 +51,8 @@ def rate_searched_topics(
     quality = metrics.confusion(held_out).first()
 
     pages = spread(read_path(spark, search_path, "search_pages")).select("page_id", "url", "html")
-    scored = load_model(spark, model_path).score(page_posts(pages, quarantine))
+    model = load_model(spark, model_path, tokenizer.segmenter)
+    scored = model.score(page_posts(pages, quarantine))
     return positive_share(scored, "url").select(
         "url",
         "n_posts",
@@ -78,10 +83,6 @@ def prototype_top_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     top = crawls.as_topics(linked_rows(boards, top=1)).withColumn("search_url", search_url("title"))
     topics = materialize(top, "topics")
     # Few search pages belong to a top topic, so the others are dropped before they are parsed.
-    pages = (
-        crawls.as_searches(read_table(spark, data_dir, "search_pages"))
-        .join(topics, crawls.SEARCH_KEY, "semi")
-        .repartition("page_id")
-    )
-    pairs = crawls.pair_topics(topics, page_posts(pages))
+    pages = crawls.as_searches(read_table(spark, data_dir, "search_pages"))
+    pairs = crawls.pair_topics(topics, page_posts(narrow_history(pages, topics, crawls.SEARCH_KEY)))
     return pairs.select("board_page_id", "page_id", "pos", "title", "heat_text", "text")

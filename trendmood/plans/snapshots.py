@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmood.operators.charts import chart_bars, file_charts, parse_snapshots, window_charts
+from trendmood.operators.charts import (
+    chart_bars,
+    file_charts,
+    newest_averages,
+    parse_snapshots,
+    parse_timed_snapshots,
+    window_charts,
+)
 from trendmood.operators.windows import table_window_sums, usable_scores, with_average
 from trendmood.plans import inputs
 from trendmood.sources.outputs import OutputFolder, write_result
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.snapshots import read_legacy_files, read_snapshot, write_snapshot
 from trendmood.sources.tables import read_table, spread, table_path
-from trendmood.workspace import scratch_path
+from trendmood.workspace import materialize, scratch_path
+
+LEGACY_ZONE = "+08:00"
 
 
 def read_legacy_snapshots(
@@ -43,6 +52,30 @@ def export_averages(scores: DataFrame, output_path: str) -> None:
     write_snapshot(with_average(sums), OutputFolder(scores.sparkSession, output_path))
 
 
+def import_history(
+    spark: SparkSession,
+    archive_path: str,
+    output_path: str,
+    zone: str = LEGACY_ZONE,
+    quarantine: Quarantine = LEAVE_OUT,
+) -> DataFrame:
+    """Turn legacy snapshots, written in the time zone `zone`, into one history of averages.
+
+    The newest record of each window and title counts. The history becomes the current CSV snapshot
+    of the output folder, and is returned with each row's `file_id` and `n_records`.
+    """
+    records = parse_timed_snapshots(spread(read_legacy_files(spark, archive_path)), zone)
+    history = materialize(newest_averages(quarantine.screen(records, "history_records")), "history")
+    write_snapshot(history, OutputFolder(spark, output_path))
+    return history
+
+
+def snapshot_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the archive of legacy snapshots, and return the history of averages that it holds."""
+    archive, output = table_path(data_dir, "snapshot_files"), scratch_path(spark, "history")
+    return import_history(spark, archive, output, quarantine=Quarantine.in_scratch(spark))
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of legacy CSV snapshots as typed rows."""
     archive = table_path(data_dir, "snapshot_files")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from trendmood.functions.text import join_tokens
 from trendmood.functions.word_splits import character_pairs
 from trendmood.operators.noise import remove_noise, rule_effects
-from trendmood.operators.segmentation import new_words
+from trendmood.operators.segmentation import new_words, review_lexicon
 from trendmood.operators.terms import STANDARD, Tokenizer, drop_stopwords
 from trendmood.operators.vocabulary import Vocabulary, distinct_counts, dominant_terms
 from trendmood.plans import inputs
-from trendmood.sources.tables import read_table
+from trendmood.sources.lexicons import read_lexicon
+from trendmood.sources.tables import read_table, table_path
 
 
 def _words(spark: SparkSession, data_dir: str, tokenizer: Tokenizer) -> DataFrame:
@@ -58,6 +59,11 @@ def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lexicon_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon's distinct words, with their weights and whether splitting keeps them whole."""
+    return review_lexicon(read_lexicon(spark, table_path(data_dir, "lexicon")))
+
+
 def segment_longest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post split into lexicon words from the left, longest word first."""
     lexicon = read_table(spark, data_dir, "lexicon")

@@ -13,7 +13,7 @@ from trendmood.operators.logistic import fit_logistic
 from trendmood.operators.saved_model import load_model, save_model
 from trendmood.operators.terms import STANDARD, Tokenizer
 from trendmood.plans import inputs
-from trendmood.sources.corpus import read_examples, read_stopwords
+from trendmood.sources.corpus import read_corpora, read_stopwords
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.tables import read_table, table_path
 from trendmood.workspace import materialize, scratch_path
@@ -34,8 +34,7 @@ def train_model(
     The inputs are text files or tables of lines. Both corpora are checked before anything is saved,
     and the scores come from the model as reloaded. Pass them to `metrics` for a report.
     """
-    train = read_examples(spark, train_path, "train", quarantine)
-    test = read_examples(spark, test_path, "test", quarantine)
+    train, test = read_corpora(spark, train_path, test_path, quarantine)
     save_model(fit(train, read_stopwords(spark, stopword_path), tokenizer, alpha), model_path)
     return load_model(spark, model_path, tokenizer.segmenter).score(test)
 

@@ -46,11 +46,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _set_aside(parsed: DataFrame, quarantine: Quarantine) -> None:
+    # Splitting a line again is cheaper than storing it, so the rejects get a scan of their own.
+    quarantine.hold(parsed.select("line_id", "corpus", "line", "error"), "corpus_lines")
+
+
 def valid_examples(lines: DataFrame, quarantine: Quarantine = LEAVE_OUT) -> DataFrame:
     """The valid lines as `line_id`, `corpus`, `label` and `text`."""
     parsed = parse_lines(lines)
-    # Splitting a line again is cheaper than storing it, so the rejects get a scan of their own.
-    quarantine.hold(parsed.select("line_id", "corpus", "line", "error"), "corpus_lines")
+    _set_aside(parsed, quarantine)
     valid = parsed.where(F.isnull("error"))
     return valid.select("line_id", "corpus", "label", F.col("content").alias("text"))
 
@@ -62,6 +66,19 @@ def read_examples(
     return spread(valid_examples(read_lines(spark, path, corpus), quarantine).drop("corpus"))
 
 
+def read_corpora(
+    spark: SparkSession, train_path: str, test_path: str, quarantine: Quarantine = LEAVE_OUT
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of the train and the test corpus, whose invalid lines are set aside together."""
+    if train_path == test_path and is_table(train_path):
+        lines = read_path(spark, train_path, "corpus_lines")
+        lines = lines.where(F.col("corpus").isin("train", "test"))
+    else:
+        lines = read_lines(spark, train_path, "train").union(read_lines(spark, test_path, "test"))
+    _set_aside(parse_lines(lines), quarantine)
+    return read_examples(spark, train_path, "train"), read_examples(spark, test_path, "test")
+
+
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """The distinct trimmed lines of a stop list, as `word`, from a text file or a table."""
     if is_table(path):

@@ -23,6 +23,7 @@ SUBSCRIPTION_TYPES = ("subscribe", "subscribePattern", "assign")
 _BATCH_RECORDS_PER_CORE = 5_000_000
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
+_TIME_HEADER = "event_micros"
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,18 @@ class Subscription:
 ALL_TOPICS = Subscription("subscribePattern", "(?s).*")
 
 
+def _record_columns() -> list[Column]:
+    """The columns of Spark's Kafka source under the names of `score_records`."""
+    return [
+        F.col("offset").alias("record_offset"),
+        F.col("topic"),
+        F.col("partition").alias("partition_no"),
+        F.col("key").alias("record_key"),
+        F.col("value").alias("record_value"),
+        F.col("timestamp").alias("record_ts"),
+    ]
+
+
 @dataclass(frozen=True)
 class Broker:
     """A Kafka cluster. The session needs the `spark-sql-kafka-0-10` package."""
@@ -67,26 +80,43 @@ class Broker:
     def stream(
         self, spark: SparkSession, subscription: Subscription = ALL_TOPICS, since: int | None = None
     ) -> DataFrame:
-        """Stream from the oldest records, or with `since` from the newest at the first start."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            subscription.type: subscription.topics,
-            "startingOffsets": "earliest" if since is None else "latest",
-            "maxOffsetsPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE,
-        }
-        return spark.readStream.load(format=self.connector, **options).select(
-            F.col("offset").alias("record_offset"),
-            "topic",
-            F.col("partition").alias("partition_no"),
-            F.col("key").alias("record_key"),
-            F.col("value").alias("record_value"),
-            F.col("timestamp").alias("record_ts"),
-        )
+        """Stream from the oldest records, or with `since` from the newest at the first start.
+
+        With `since`, each batch takes all that has arrived, as windows then close by the clock.
+        """
+        if since is None:
+            return self._from_oldest(spark, subscription).select(*_record_columns())
+        return self._load(spark, subscription, startingOffsets="latest").select(*_record_columns())
+
+    def stream_as_sent(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        """Stream all records with the times that `publish` was given, where it was given one.
+
+        The further column `origin` is equal only for a record and its repeats.
+        """
+        headers = F.col("headers")
+        sent_at = F.get(F.filter(headers, lambda header: header.key == _TIME_HEADER), 0)["value"]
+        event_time = F.timestamp_micros(sent_at.cast("string").try_cast("bigint"))
+        place = F.when(sent_at.isNull(), F.struct("partition", "offset")).alias("place")
+        origin = F.unhex(F.md5(F.to_json(F.struct("topic", "value", headers, place))))
+        received = self._from_oldest(spark, subscription, includeHeaders=True)
+        timed = received.withColumn("timestamp", F.coalesce(event_time, "timestamp"))
+        return timed.select(*_record_columns(), origin.alias("origin"))
+
+    def _from_oldest(self, spark: SparkSession, subscription: Subscription, **options) -> DataFrame:
+        per_batch = spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
+        pace = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": per_batch}
+        return self._load(spark, subscription, **pace, **options)
+
+    def _load(self, spark: SparkSession, subscription: Subscription, **options) -> DataFrame:
+        source = {"kafka.bootstrap.servers": self.servers, subscription.type: subscription.topics}
+        return spark.readStream.load(format=self.connector, **source, **options)
 
     def publish(self, records: DataFrame, topic: str, load: str) -> None:
-        """Send each record at least once. The broker gives it its record time."""
+        """Send each record at least once. The broker sets its time; `record_ts` is a header."""
         origin = [name for name in records.columns if not name.startswith("record_")]
         values = {"load": F.lit(load)} | {name: F.col(name).cast("string") for name in origin}
+        if "record_ts" in records.columns:
+            values[_TIME_HEADER] = F.concat_ws("", F.unix_micros("record_ts"))
         headers = (
             F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value"))
             for name, value in values.items()
@@ -110,14 +140,22 @@ class RecordFolder:
     def stream(
         self, spark: SparkSession, subscription: Subscription = ALL_TOPICS, since: int | None = None
     ) -> DataFrame:
-        """Stream all records, or those written `since` the first start, in epoch milliseconds."""
+        """Stream all records, or those written `since` the first start, in epoch milliseconds.
+
+        With `since`, each batch takes all that has arrived, as windows then close by the clock.
+        """
         if not files.exists(spark, self.path):
             files.make_folder(spark, self.path)
-        records = stream_path(spark, self.path, "score_records", self.files_per_batch)
-        if since is not None:
+        is_live = since is not None
+        records = stream_path(spark, self.path, "score_records", self.files_per_batch, is_live)
+        if is_live:
             records = records.where(F.unix_millis("_metadata.file_modification_time") >= since)
         return records.where(subscription.matches())
 
+    def stream_as_sent(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        """Stream all records. A folder keeps the times that it was given, and has no repeats."""
+        return self.stream(spark, subscription)
+
     def read(self, spark: SparkSession, origin: dict[str, str] | None = None) -> DataFrame:
         """All records so far, with the further columns whose names and types `origin` gives."""
         further = (f"{name} {data_type}" for name, data_type in (origin or {}).items())

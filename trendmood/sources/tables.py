@@ -73,16 +73,22 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def stream_path(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    name: str,
+    files_per_batch: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files that are in `path` or arrive there, with the schema of `name`.
 
     A backlog is worked off in batches that suit the cluster's size, so a stop loses little work.
+    Its files are in no order, though. A job that closes windows needs the `whole_backlog` in one
+    batch, or the first files would close windows that the others still have rows for.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
+    if files_per_batch and not whole_backlog:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
+    elif not whole_backlog:
         n_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = reader.option("maxBytesPerTrigger", n_bytes)
     if files.is_file(spark, path):

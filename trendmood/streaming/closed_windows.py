@@ -17,13 +17,19 @@ _SCHEMA = "window_start timestamp, window_end timestamp, title string, n bigint,
 
 
 def start_closed_windows(
-    scores: DataFrame,
+    spark: SparkSession,
+    scores_path: str,
     folder: str,
     interval: str | None = None,
     lateness: str = LATENESS,
     windows: Windows = LIVE,
 ) -> StreamingQuery:
-    """Append each window's averages once a score is `lateness` past its end, and forget it."""
+    """Append each window's averages once a score is `lateness` past its end, and forget it.
+
+    Each batch takes all files that have arrived, and the watermark moves only between batches. So
+    only an earlier arrival can make a score late, however large a backlog is.
+    """
+    scores = stream_path(spark, scores_path, "scores", whole_backlog=True)
     timely = usable_scores(scores).withWatermark("scored_at", lateness)
     averages = with_average(window_sums(timely, "scored_at", windows))
     return stream_writer(averages, folder, interval).start(f"{folder}/windows", "parquet", "append")
@@ -40,5 +46,5 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = in_batches(read_table(spark, data_dir, "scores"), "arrived_at")
     for number, scores in enumerate(arrivals):
         files.publish(spark, inbox, str(number), scores.write.parquet)
-        wait_for(start_closed_windows(stream_path(spark, inbox, "scores"), folder))
+        wait_for(start_closed_windows(spark, inbox, folder))
     return read_closed_windows(spark, folder)

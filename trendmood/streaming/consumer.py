@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendmood.functions.times import instant
+from trendmood.operators.lookup import narrow_history
 from trendmood.operators.messages import decode
 from trendmood.operators.windows import (
     LIVE,
@@ -25,7 +26,7 @@ from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
 from trendmood.sources.snapshots import write_snapshot
 from trendmood.sources.store import Draft, Store, Table, Version
 from trendmood.sources.tables import spread
-from trendmood.streaming.batches import keep_updated, wait_for
+from trendmood.streaming.batches import keep_updated, wait_for, will_replay
 from trendmood.workspace import materialize, scratch_path
 
 SNAPSHOT_INTERVAL = "10 seconds"
@@ -36,6 +37,15 @@ WINDOW_SUMS = Table(
     parts.by_period("window_start"),
     add_window_sums,
 )
+_COUNTED = Table("counted", "origin binary, record_ts timestamp", parts.by_period("record_ts"))
+
+
+def _first_deliveries(draft: Draft, messages: DataFrame) -> DataFrame:
+    """The messages whose `origin` has not been counted yet, each once."""
+    counted = narrow_history(draft.read_beside(_COUNTED, messages), messages, ["origin"])
+    new = materialize(messages.dropDuplicates(["origin"]).join(counted, "origin", "anti"), "new")
+    draft.append(_COUNTED, new)
+    return new
 
 
 def _with_heartbeat(records: DataFrame) -> DataFrame:
@@ -53,6 +63,9 @@ class WindowConsumer:
     and older ones are forgotten. A window closes by `clock`, which gives epoch seconds, or else by
     the newest record. The sums live in a stored table in `folder`, not in any machine's memory.
 
+    Records that come with an `origin` count once for each. With a clock, every batch of the stream
+    has to hold all that has arrived, as those of `live.start_live_snapshots` do.
+
     The result can be queried as `table_name` while the consumer runs, and the window that closed
     last is published as CSV in `snapshot_path`.
     """
@@ -76,10 +89,12 @@ class WindowConsumer:
         self._clock = clock
         self._windows = windows
         self._quarantine = quarantine
+        self._is_replaying = False
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start consuming. Each interval ends with a snapshot, whether or not records came."""
         self._show()
+        self._is_replaying = will_replay(self._store.spark, self._store.root)
         stream = _with_heartbeat(records)
         return keep_updated(stream, self._store, self._update, interval, after=self._publish)
 
@@ -90,6 +105,10 @@ class WindowConsumer:
             return with_average(version.read(WINDOW_SUMS))
         return self._last_closed(version)
 
+    def closed_until(self) -> int:
+        """The end of the window that closed last, in epoch seconds."""
+        return self._windows.last_end(self._store.latest().info.get("as_of", 0))
+
     def _publish(self) -> None:
         self._show()
         if self._snapshots:
@@ -105,23 +124,35 @@ class WindowConsumer:
         return last_closed(with_average(version.read(WINDOW_SUMS, [part])), now, self._windows)
 
     def _update(self, draft: Draft, records: DataFrame, load: str) -> None:
-        # The clock is read first, so a window that closes during the batch waits for the next.
-        if self._clock:
-            draft.info["as_of"] = self._clock()
+        # The clock is read first, so a window that closes during the batch waits for the next. A
+        # replayed batch closes none, since more records may have come while the job was down.
+        now = self._clock() if self._clock and not self._is_replaying else None
+        info, windows, self._is_replaying = draft.info, self._windows, False
         if records.isEmpty():
+            # Once the clock is past the last window with records, every later one is empty too.
+            is_pending = "newest" in info and info["as_of"] <= info["newest"] + windows.length
+            if now is not None and is_pending:
+                info["as_of"] = windows.last_end(now)
             return
-        decoded = materialize(decode(spread(records)).drop("time"), "messages")
-        self._quarantine.for_load(load).hold(decoded, "records")
-        if not self._clock:
-            newest = decoded.agg(F.unix_seconds(F.max("record_ts"))).first()[0]
-            draft.info["as_of"] = max(newest, draft.info.get("as_of", newest))
 
-        sums = table_window_sums(decoded.where(F.isnull("error")), "record_ts", self._windows)
+        decoded = materialize(decode(spread(records)).drop("time"), "messages")
+        newest, n_errors = decoded.agg(F.unix_seconds(F.max("record_ts")), F.count("error")).first()
+        if "origin" in decoded.columns:
+            decoded = _first_deliveries(draft, decoded)
+        if n_errors:
+            self._quarantine.for_load(load).hold(decoded, "records")
+        info["newest"] = max(newest, info.get("newest", newest))
+        if now is None:
+            now = info.get("as_of", 0) if self._clock else max(newest, info.get("as_of", newest))
+        info["as_of"] = windows.last_end(now)
+
+        good = decoded.where(F.isnull("error"))
         if self._history:
-            draft.append(WINDOW_SUMS, sums)
+            draft.append(WINDOW_SUMS, table_window_sums(good, "record_ts", windows))
         else:
-            is_current = F.col("window_end") >= instant(self._windows.last_end(draft.info["as_of"]))
-            kept = draft.read(WINDOW_SUMS).unionByName(sums).where(is_current)
+            recent = good.where(F.col("record_ts") >= instant(info["as_of"] - windows.length))
+            sums = draft.read(WINDOW_SUMS).unionByName(table_window_sums(recent, "record_ts", windows))
+            kept = sums.where(F.col("window_end") >= instant(info["as_of"]))
             draft.replace(WINDOW_SUMS, add_window_sums(kept))
 
 

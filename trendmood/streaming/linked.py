@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmood.functions.word_splits import Splitter
 from trendmood.operators.boards import SEARCH_URL
 from trendmood.operators.messages import Publisher
 from trendmood.operators.saved_model import load_model
@@ -28,21 +29,23 @@ def run_linked_stages(
     interval: str | None = None,
     quarantine: Quarantine = LEAVE_OUT,
     url_template: str = SEARCH_URL,
+    segmenter: Splitter | None = None,
 ) -> DataFrame:
     """Run the page producer and the consumer, and return every window's averages at the end.
 
     The stages share nothing but messages, by default in `folder`/records, and each resumes on its
-    own. Snapshots of the window that closed last go to `folder`/snapshots.
+    own. Snapshots of the window that closed last go to `folder`/snapshots. Over a broker too, a
+    message counts at the time its page was fetched, and once however often it was sent.
     """
     publisher = publisher or Publisher(RecordFolder(f"{folder}/records"))
-    records = publisher.transport.stream(spark, Subscription("subscribe", publisher.topic))
+    records = publisher.transport.stream_as_sent(spark, Subscription("subscribe", publisher.topic))
     consumer = WindowConsumer(
         spark, f"{folder}/consumer", snapshot_path=f"{folder}/snapshots", history=True
     )
     producer = start_page_producer(
         stream_path(spark, board_path, "board_pages"),
         stream_path(spark, search_path, "search_pages"),
-        load_model(spark, model_path),
+        load_model(spark, model_path, segmenter),
         publisher,
         f"{folder}/producer",
         interval,

@@ -5,13 +5,17 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendmood.operators.windows import LIVE
+from trendmood.plans import inputs
 from trendmood.sources.quarantine import LEAVE_OUT, Quarantine
-from trendmood.sources.records import ALL_TOPICS, Subscription, Transport
+from trendmood.sources.records import ALL_TOPICS, RecordFolder, Subscription, Transport
 from trendmood.sources.store import Store
 from trendmood.streaming.consumer import SNAPSHOT_INTERVAL, WindowConsumer
+from trendmood.workspace import scratch_path
 
 LIVE_TABLE = "live_sentiment"
 
@@ -35,10 +39,12 @@ def start_live_snapshots(
     interval: str | None = SNAPSHOT_INTERVAL,
     quarantine: Quarantine = LEAVE_OUT,
     clock: Callable[[], float] = time.time,
+    since: int | None = None,
 ) -> StreamingQuery:
     """Start at the newest records and keep publishing the window that the clock closed last.
 
     The snapshots go on while no records arrive, so a topic that has gone quiet leaves the chart.
+    Of a folder, the files written `since` an earlier epoch millisecond can be read as well.
     """
     consumer = WindowConsumer(
         spark,
@@ -48,5 +54,54 @@ def start_live_snapshots(
         clock=clock,
         quarantine=quarantine,
     )
-    records = transport.stream(spark, subscription, since=_first_start(Store(spark, folder)))
-    return consumer.start(records, interval)
+    since = _first_start(Store(spark, folder)) if since is None else since
+    return consumer.start(transport.stream(spark, subscription, since), interval)
+
+
+def _run_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    while not is_done() and not query.awaitTermination(0.2):
+        pass
+
+
+def _last_batch(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return progress["batchId"] if progress else -1
+
+
+def follow_stored_log(
+    spark: SparkSession,
+    log: RecordFolder,
+    folder: str,
+    snapshot_path: str,
+    seconds: float = 15,
+    interval: str = "2 seconds",
+    quarantine: Quarantine = LEAVE_OUT,
+) -> DataFrame:
+    """Run the live job on a stored log, and return the window that it published last.
+
+    The clock runs in real time, but is set back to `seconds` before the log ends. That is when the
+    first window with its newest record closes, and there the clock and the job stop.
+    """
+    newest = log.read(spark).agg(F.unix_seconds(F.max("record_ts"))).first()[0]
+    observer = WindowConsumer(spark, folder)
+    if newest is None:
+        return observer.result()
+    end = LIVE.last_end(newest) + LIVE.slide
+    offset = time.time() - (end - seconds)
+    pace = {"interval": interval, "clock": lambda: min(time.time() - offset, end), "since": 0}
+    query = start_live_snapshots(spark, log, folder, snapshot_path, quarantine=quarantine, **pace)
+    try:
+        _run_until(query, lambda: observer.closed_until() == end)
+        # A batch reports its progress only after it has written its snapshot.
+        reported = _last_batch(query)
+        _run_until(query, lambda: _last_batch(query) > reported)
+    finally:
+        query.stop()
+    return observer.result()
+
+
+def stream_wall_clock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish snapshots by the clock while the record log runs out, and return the last."""
+    folder, snapshots = scratch_path(spark, "live"), scratch_path(spark, "snapshots")
+    rejects = Quarantine.in_scratch(spark)
+    return follow_stored_log(spark, inputs.record_log(data_dir), folder, snapshots, quarantine=rejects)

@@ -23,6 +23,8 @@ SELECT * FROM ({MESSAGE_WINDOW_AVERAGES})
 WHERE epoch_us(window_end)
     = (SELECT {floored("epoch_us(max(record_ts))", 10)} FROM score_records)"""
 
+WINDOW_OF_NEWEST_RECORD = f"{LAST_CLOSED_WINDOW} + 10 * {SECOND}"
+
 POST_MESSAGES = f"""
 WITH {SCORED_POSTS}
 SELECT post_id, title, strftime(make_timestamp(seen_us), '%Y-%m-%d %H:%M:%S') AS time,
