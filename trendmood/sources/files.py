@@ -46,10 +46,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # Joining the paths in the JVM saves several calls for each of them.
+    # One call gives all paths as "{a,b}", where asking for each name would take three.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
-    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
