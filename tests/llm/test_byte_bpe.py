@@ -77,7 +77,8 @@ def test_the_sample_corpus(spark, expected_ids):
     for doc_id, text, *_ in table_rows(data_dir, "documents"):
         ids = expected_ids(text)
         contents = (struct.pack(f"<{len(ids)}I", *ids), text.encode())
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)))
+        digests = (hashlib.sha256(data).hexdigest() for data in contents)
+        expected.append((doc_id, len(ids), *digests))
     result = bpe_round_trip(spark, data_dir)
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     assert_same_rows(result, expected)

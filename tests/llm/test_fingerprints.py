@@ -46,13 +46,14 @@ def test_a_fingerprint_depends_on_its_text_and_the_seed_only():
 def test_agreement_falls_with_the_edits_and_follows_the_whole_text():
     chance = random.Random(0)
     texts = [prose(chance, 500) for _ in range(20)]
-    levels = [mean(agreement(text, edited(chance, text, n)) for text in texts) for n in (1, 16, 256)]
+    levels = [mean(agreement(one, edited(chance, one, n)) for one in texts) for n in (1, 16, 256)]
     unrelated = mean(map(agreement, texts, texts[1:]))
     assert levels[0] > 0.9 > levels[1] > levels[2] > unrelated
     for kept in (500, 1000, 1500):
         spliced = [text[:kept] + text[kept:].upper().replace(" ", "_") for text in texts]
         share = kept / mean(map(len, texts))
-        assert mean(map(agreement, texts, spliced)) == pytest.approx(share + (1 - share) / 16, abs=0.1)
+        expected = share + (1 - share) / 16
+        assert mean(map(agreement, texts, spliced)) == pytest.approx(expected, abs=0.1)
 
 
 def test_likeness_counts_the_equal_digits(spark):

@@ -39,13 +39,14 @@ def by_hand(rows, n_words, threshold):
 
 
 def revisions(seed):
-    """Texts of all sizes that drift apart word by word, so that many pairs lie near the threshold."""
+    """Texts of all sizes that drift apart word by word, so many pairs lie near the threshold."""
     chance = random.Random(seed)
     texts = [prose(chance, size, 60) for size in (1, 2, 3, 4, 5, 6, 8, 12, 15, 17, 30, 60, 150)]
     for _ in range(350):
         revised = chance.choice(texts).split()
         place = chance.choice([0, len(revised), chance.randint(0, len(revised))])
-        revised[place : place + chance.randint(0, 1)] = prose(chance, chance.randint(0, 2), 60).split()
+        added = prose(chance, chance.randint(0, 2), 60).split()
+        revised[place : place + chance.randint(0, 1)] = added
         texts.append(chance.choice([" ", "\t\n"]).join(revised))
     texts += [None, "", " \n", "É x", "é x", "é X"]
     chance.shuffle(texts)

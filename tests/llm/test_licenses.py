@@ -33,7 +33,8 @@ HELD_OUT = {
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    texts = [prose(chance, 20) for _ in range(300)] + [f"All rights reserved {n}" for n in range(99)]
+    texts = [prose(chance, 20) for _ in range(300)]
+    texts += [f"All rights reserved {n}" for n in range(99)]
     return fit_licenses(documents(spark, enumerate([*texts, None, ""])))
 
 

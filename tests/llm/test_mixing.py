@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import duckdb
-import pytest
 
 from tests.llm.corpora import CLASHING, documents, prose, words
 from tests.support import assert_same_rows, frame, rows_of, sample_dir

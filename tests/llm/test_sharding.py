@@ -74,4 +74,5 @@ def test_odd_rows(spark):
 
 
 def test_no_documents(spark, tmp_path):
-    assert write_shards(shuffle_into_shards(documents(spark, []), 4), str(tmp_path / "out")).isEmpty()
+    shuffled = shuffle_into_shards(documents(spark, []), 4)
+    assert write_shards(shuffled, str(tmp_path / "out")).isEmpty()

@@ -17,7 +17,7 @@ UNKNOWN_SPEAKER = "unknown"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is rendered as `start`, its header, a line feed, its content, `end` and a line feed.
+    """A message is `start`, its header, a line feed, its content, `end` and a line feed.
 
     The header is `system`, `assistant` or `user name=SPEAKER`.
     """

@@ -1,7 +1,7 @@
 """Fingerprints whose Hamming distance follows the edit distance of their texts.
 
 A fingerprint has 128 hexadecimal digits, 16 from each of 8 random walks over the whole text. Each
-walk's 64 bits are a band. Texts that agree in a band are candidates, and their edit distance decides.
+walk's 64 bits are a band. Texts that agree in a band are candidates; their edit distance decides.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def near_copy_groups(
 
     Two documents link if they agree in a band and are at most `max_edits` edits apart, and no more
     than `max_edit_share` of the longer one. The component is the smallest id that links lead to.
-    No link is false and equal texts always link, but the chance to find a pair falls with its edits.
+    No link is false and equal texts always link, but more edits make a pair harder to find.
 
     Null and empty texts are copies of each other. Rows with null or repeated ids are documents of
     their own, null ids last. Other columns are ignored.

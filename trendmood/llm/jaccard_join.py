@@ -1,6 +1,6 @@
 """An exact similarity join of documents by the Jaccard index of their word shingles.
 
-With shingles in order of rarity, two sets that are similar enough have two shingles in common within
+With shingles in order of rarity, two sets that are similar enough share two shingles within their
 short prefixes. Such pairs are found by a size-aware join (Deng, Tao and Li, "Overlap Set Similarity
 Joins with Theoretical Guarantees", 2018): small sets list every two-shingle subset of their prefix
 and meet on those, while large sets scan the inverted lists of their prefix and count the hits. A
@@ -152,7 +152,7 @@ class JaccardJoin:
         return materialize(suspects.select(F.col("node").alias("row_id")), "suspects")
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """Each set's `prefix` of rarest shingles, less those that only it has, with their `uses`."""
+        """Each set's `prefix` of rarest shingles with their `uses`, less those only it has."""
         shingles = sets.select("node", F.size("shingles").alias("size"), "shingles").select(
             "node", "size", F.explode("shingles").alias("shingle")
         )
@@ -171,7 +171,7 @@ class JaccardJoin:
         )
 
     def _entries(self, prefixes: DataFrame) -> DataFrame:
-        """The subsets of small sets, and the inverted lists of all sets that a large one can match."""
+        """The subsets of small sets, and inverted lists of the sets that large ones can match."""
         boundary = cheapest_boundary(prefixes) if self.boundary is None else self.boundary
         size, prefix = F.col("size"), F.col("prefix")
         # The most typical set of a group leads it: the one whose rarest shingles are least rare.

@@ -98,7 +98,7 @@ def as_matrix(lists: pa.Array, dimension: int) -> np.ndarray:
 def nearest(queries: Vectors, rows: Vectors, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Chunks of query ids, the ids of their `k` nearest other rows, and the exact distances.
 
-    A matrix product rules out most rows, with room for its rounding. The rest are measured directly.
+    A matrix product, with room for its rounding, rules out most rows. The rest are measured.
     """
     row_norms = np.einsum("ij,ij->i", rows.points, rows.points)
     last, step = min(k, len(rows.ids) - 1), max(_NUMBERS_AT_ONCE // max(rows.points.size, 1), 1)

@@ -106,7 +106,8 @@ class BlockMaxIndex(NamedTuple):
             starts, ends = self.first_posting[runs[read]], self.first_posting[runs[read] + 1]
             postings = ranges(starts, ends)
             met, slots = np.unique(self.examples[postings], return_inverse=True)
-            scores = np.bincount(slots, factors[read].repeat(ends - starts) * self.weights[postings])
+            products = factors[read].repeat(ends - starts) * self.weights[postings]
+            scores = np.bincount(slots, products)
             best, cosines = np.append(best, met), np.append(cosines, scores)
             top = np.lexsort((best, -cosines))[:k]
             best, cosines = best[top], cosines[top]

@@ -89,7 +89,7 @@ class Walks:
 
 
 def _stays(moves_on: np.ndarray) -> np.ndarray:
-    """For each row of coins, which repeat, and each step: how many steps until the walk has moved."""
+    """For each row of coins, which repeat, and each step: the steps until the walk has moved."""
     stays, count = np.empty(moves_on.shape, np.uint8), np.zeros(len(moves_on), np.uint8)
     for step in [*range(255, -1, -1)] * 2:
         count = stays[:, step] = np.where(moves_on[:, step], 1, count + 1)

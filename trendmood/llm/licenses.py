@@ -2,7 +2,7 @@
 
 A multinomial logistic regression over the words and word pairs of a paragraph chooses among the
 licence families and `unknown`. It learns from damaged copies of the templates, from sentences that
-only sound like them, and from a sample of the corpus itself. A finding is confirmed if the paragraph
+only sound like them, and from a sample of the corpus. A finding is confirmed if the paragraph
 also holds most of one of its family's templates. No step runs Python on the executors.
 """
 
@@ -90,7 +90,8 @@ class LicenseModel:
         return (
             self._with_logits(rows)
             .withColumn("odds", evaluate_once(odds))
-            .select(*rows.columns, family.alias("family"), (best / _sum("odds")).alias("probability"))
+            .withColumns({"family": family, "probability": best / _sum("odds")})
+            .drop("logits", "odds")
         )
 
     def _with_logits(self, rows: DataFrame) -> DataFrame:
@@ -124,10 +125,12 @@ def fit_licenses(
         for label, group in enumerate([look_alikes, *templates.values()])
         for text in group
     ]
-    seeds = constant_table(spark, texts, "label: int, text: string").withColumn("words", _words("text"))
+    seeds = constant_table(spark, texts, "label: int, text: string")
+    seeds = seeds.withColumn("words", _words("text"))
     known = materialize(_ngram_sets(seeds).coalesce(1), "templates")
     ngrams = sorted({ngram for row in known.collect() for ngram in row.ngrams})
-    by_family = known.where(F.col("label") > 0).groupBy(F.lit(families)[F.col("label")].alias("family"))
+    family = F.lit(families)[F.col("label")].alias("family")
+    by_family = known.where(F.col("label") > 0).groupBy(family)
     by_family = by_family.agg(F.collect_list("ngrams").alias("templates"))
     by_family = materialize(by_family.coalesce(1), "families")
 

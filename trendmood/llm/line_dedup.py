@@ -77,7 +77,8 @@ def _removed_lines(rows: DataFrame, max_edits: int) -> DataFrame:
     )
     hashed = materialize(hashed.drop("line", "length"), "lines")
 
-    repeated = hashed.groupBy(*digest).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    repeated = hashed.groupBy(*digest).agg(first, F.count("*").alias("n"))
     repeated = materialize(repeated.where(F.col("n") > 1), "repeated-lines")
     copies = hashed.join(lookup(repeated), list(digest)).where(F.struct(*_PLACE) != F.col("first"))
     removed = materialize(copies.select(*_PLACE), "copies")

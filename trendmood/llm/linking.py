@@ -170,13 +170,15 @@ def copy_classes(members: DataFrame, *shared: str) -> DataFrame:
     `node` is the class's first `row_id`, `first_id` its smallest `doc_id` and `n_rows` its size.
     """
     classes = members.groupBy("digest", *shared).agg(
-        F.min("row_id").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
+        F.min("row_id").alias("node"),
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("n_rows"),
     )
     return materialize(classes.where(F.isnotnull("digest")), "classes")
 
 
 def with_groups(members: DataFrame, classes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `component_id`, the smallest `doc_id` of a member's group, `group_size` and `is_first`."""
+    """Add `component_id`, the smallest `doc_id` of the group, `group_size` and `is_first`."""
     grouped = (
         classes.join(lookup(labels), "node", "left")
         .where(F.isnotnull("component") | (F.col("n_rows") > 1))

@@ -82,7 +82,10 @@ def mix_sources(
     rows = identified(docs)
     n_words = F.regexp_count(F.coalesce("record.text", F.lit("")), F.lit(WORD))
     sizes = rows.select(
-        "row_id", "record.doc_id", _source_key("record.source"), n_words.cast("bigint").alias("size")
+        "row_id",
+        "record.doc_id",
+        _source_key("record.source"),
+        n_words.cast("bigint").alias("size"),
     )
     sizes = materialize(sizes, "sizes")
     sources = materialize(_weighted_sources(sizes, weights), "sources")

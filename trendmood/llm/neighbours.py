@@ -96,7 +96,8 @@ class ForestIndex:
         exact = _ranked(self.vectors.drop("leaves").mapInArrow(scan, _MATCHES), k)
         wanted = self.vectors.join(F.broadcast(exact), "vec_id").select("query_id", "leaves")
         turns = {
-            query_id: np.argsort(list(forest.search_order(point))) for query_id, point in zip(*trials)
+            query_id: np.argsort(list(forest.search_order(point)))
+            for query_id, point in zip(*trials)
         }
         needed = sorted(turns[query_id][leaves].min() + 1 for query_id, leaves in wanted.collect())
         enough = needed[math.ceil(recall * len(needed)) - 1] if needed else 0

@@ -62,7 +62,7 @@ def shuffle_into_shards(
 def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
     """Write the result of `shuffle_into_shards` to a new folder, and return what was written.
 
-    Each shard is a subfolder `shard=N`, whose files in order of their names hold its slots in order.
+    Each shard is a subfolder `shard=N`, whose files, taken by name, hold its slots in order.
     """
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)
@@ -77,11 +77,12 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     """
     target = F.pmod(F.xxhash64(F.lit(seed), "bucket", "step"), F.col("step") + 1).cast("int")
     steps = F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1))
+    at_same_place = Window.partitionBy("bucket", "place").orderBy("step")
     touches = (
         buckets.withColumn("step", steps)
         .withColumn("target", target)
         .withColumn("place", F.explode(F.array_distinct(F.array("target", "step"))))
-        .withColumn("next", F.lead("step").over(Window.partitionBy("bucket", "place").orderBy("step")))
+        .withColumn("next", F.lead("step").over(at_same_place))
     )
     swaps = touches.groupBy(*buckets.columns, "step", "target").agg(
         F.max(F.when(F.col("place") == F.col("target"), F.col("next"))).alias("next_at_target"),

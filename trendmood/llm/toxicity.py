@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from trendmood.llm.kernels.retrieval import BlockMaxIndex, count_terms, unit_weights
 from trendmood.llm.kernels.texts import as_lists
@@ -81,8 +83,7 @@ class ToxicityModel:
         """
         vocabulary, idf, examples = self.vocabulary, self.idf, self.examples
         k, base_rate = self.n_neighbours, self.base_rate
-        shown = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()})
-        result = {"share": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(shown)}
+        result_type = to_arrow_type(DataType.fromDDL(_VOTES))
 
         @F.arrow_udf(_VOTES)
         def vote(vectors: pa.Array) -> pa.Array:
@@ -98,7 +99,7 @@ class ToxicityModel:
                 share = (cast @ labels[found] + base_rate) / (cast.sum() + 1)
                 evidence = list(zip(doc_ids[found[:_SHOWN_EXAMPLES]], cosines, labels[found]))
                 votes[owner] = (share, [vocabulary[term] for term in terms[own]], evidence)
-            return pa.array(votes, pa.struct(result))
+            return pa.array(votes, result_type)
 
         # The mark keeps the optimizer from repeating the call for every use of its result.
         return vote.asNondeterministic()(vector)
@@ -172,7 +173,11 @@ def _sample_examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> D
     return (
         rows.join(F.broadcast(chosen), "doc_id")
         .groupBy(F.xxhash64("text").alias("digest"))
-        .agg(F.min("row_id").alias("row_id"), F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.min("doc_id").alias("doc_id"),
+            F.max("toxic").alias("toxic"),
+        )
         .orderBy("digest")
         .limit(max_examples)
         .withColumn("calibrates", F.pmod("digest", F.lit(_CALIBRATION_FOLDS)) == 0)
@@ -190,7 +195,8 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> list[s
         for batch in batches:
             vocabulary, owners, terms, _ = count_terms(batch["text"])
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
-            uses = (np.bincount(terms[at], minlength=len(vocabulary)) for at in (is_toxic, ~is_toxic))
+            by_label = (terms[is_toxic], terms[~is_toxic])
+            uses = (np.bincount(used, minlength=len(vocabulary)) for used in by_label)
             yield pa.record_batch([vocabulary, *uses], ["term", "toxic", "clean"])
 
     def surprise(toxic: Column, clean: Column) -> Column:
