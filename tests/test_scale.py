@@ -166,14 +166,19 @@ def test_a_small_batch_reads_no_more_when_the_history_is_larger(spark, tmp_path,
 
     def load(days, n_per_day):
         events = [
-            (day * 1000 + n, f"{day} {n}", at(day * 86_400 + n)) for day in days for n in range(n_per_day)
+            (day * 1000 + n, f"{day} {n}", at(day * 86_400 + n))
+            for day in days
+            for n in range(n_per_day)
         ]
         scores = [(n, title, 0.1, time, time) for n, title, time in events] * 5
         if job == "fresh_posts":
             posts = [(n, title, "good", time) for n, title, time in events]
             stream("posts", posts, lambda rows, to: fresh_posts.start_fresh_posts(rows, model, to))
         elif job == "boards":
-            boards = [(n, n // 1000 * 256, "", board(board_row(1, t)), time) for n, t, time in events]
+            boards = [
+                (n, n // 1000 * 256, "", board(board_row(1, title)), time)
+                for n, title, time in events
+            ]
             loads.load_board_pages(Store(spark, folder), frame(spark, boards, "board_pages"))
         elif job == "scores":
             loads.load_scores(Store(spark, folder), frame(spark, scores, "scores"))

@@ -312,7 +312,7 @@ def test_closed_windows_are_final_and_leave_the_state(spark, replay):
         scores((5, "A", 1.0)),
     ):
         replay.deliver("scores", rows)
-        query = closed_windows.start_closed_windows(spark, str(replay.root / "scores"), replay.folder)
+        query = closed_windows.start_closed_windows(spark, f"{replay.root}/scores", replay.folder)
         wait_for(query)
         replay.forget_last_commit()
     expected = [(10, "A", 0.25), (20, "A", 0.5), (30, "A", 0.5), (40, "A", 0.625), (50, "A", 0.5)]

@@ -1,4 +1,4 @@
-"""The board job, the model rollout, the history import and lexicon files, through their commands."""
+"""The board job, the model rollout, the history import and lexicon files, with their commands."""
 
 from datetime import UTC, datetime, timedelta, timezone
 from statistics import fmean
@@ -49,7 +49,8 @@ def test_board_ratings(result, data_dir):
     by_topic, expected = by_hand.grouped(asked, "crawl_id", "query"), []
     for row in by_hand.links(data_dir):
         pages = by_topic.get((row["crawl_id"], f"#{row['title']}#"), [])
-        labels = [predict(model, post) for page in pages for post in page["texts"] if post is not None]
+        posts = [post for page in pages for post in page["texts"] if post is not None]
+        labels = [predict(model, post) for post in posts]
         share = fmean(labels) if labels else None
         expected.append((row["page_id"], row["pos"], row["title"], len(pages), len(labels), share))
     assert_same_rows(result, expected)
@@ -57,11 +58,13 @@ def test_board_ratings(result, data_dir):
 
 def test_rating_another_site_with_a_named_segmenter(spark, tmp_path, text_files):
     boards = [board(board_row(1, "a b"), board_row(2, "second")), None]
-    write_file(tmp_path / "b", "board_pages", [(n, 7, "", html, at(0)) for n, html in enumerate(boards)])
+    board_pages = [(n, 7, "", html, at(0)) for n, html in enumerate(boards)]
+    write_file(tmp_path / "b", "board_pages", board_pages)
     found = results(card("今天天气好 good good"), card(None), card("bad bad film"))
     address = "http://other.example/find?page=2&q=%23{}%23"
     titles = enumerate(["a%20b", "second"])
-    write_file(tmp_path / "s", "search_pages", [(n, 7, address.format(t), found, at(0)) for n, t in titles])
+    search_pages = [(n, 7, address.format(title), found, at(0)) for n, title in titles]
+    write_file(tmp_path / "s", "search_pages", search_pages)
     train, _, stop = text_files
     run(
         f"rate-boards --boards {tmp_path}/b --searches {tmp_path}/s --train {train} "
@@ -69,7 +72,8 @@ def test_rating_another_site_with_a_named_segmenter(spark, tmp_path, text_files)
         f"--model {tmp_path}/model --output {tmp_path}/out --quarantine {tmp_path}/rejects"
     )
     rated, posts, unmatched = (
-        read_result(spark, f"{tmp_path}/out/{name}") for name in ("ratings", "posts", "unmatched_pages")
+        read_result(spark, f"{tmp_path}/out/{name}")
+        for name in ("ratings", "posts", "unmatched_pages")
     )
     assert rows_of(rated) == [(0, 1, "a b", 1, 2, 0.5)]
     assert_same_rows(posts.select("post_pos", "prediction"), [(1, 1), (3, 0)])
@@ -103,7 +107,8 @@ def test_a_lexicon_in_a_text_file(spark, tmp_path, text_files):
     train, test, stop = text_files
     lexicon = f"--lexicon {tmp_path}/words --quarantine {tmp_path}/rejects"
     run(f"check-lexicon {lexicon} --output {tmp_path}/out")
-    run(f"train {lexicon} --train {train} --test {test} --stopwords {stop} --model {tmp_path}/model")
+    corpora = f"--train {train} --test {test} --stopwords {stop}"
+    run(f"train {lexicon} {corpora} --model {tmp_path}/model")
 
     expected = [("今天", 2, 57, "usable"), ("天气", 1, 0, "no_weight"), ("好", 1, 0, "no_weight")]
     assert_same_rows(read_result(spark, f"{tmp_path}/out"), expected)
@@ -127,11 +132,14 @@ def test_topic_moves_after_retraining(result, data_dir):
 
 
 def test_a_second_rollout_repeats_nothing_and_old_models_stay(spark, tmp_path, awkward_dir):
-    lines, stop, posts = (table_path(awkward_dir, n) for n in ("corpus_lines", "stopword_lines", "posts"))
+    lines, stop, posts = (
+        table_path(awkward_dir, name) for name in ("corpus_lines", "stopword_lines", "posts")
+    )
     model, n_rejects = inputs.saved_model(spark, awkward_dir), []
     for version in (2, 3):
         run(
-            f"retrain --train {lines} --test {lines} --stopwords {stop} --posts {posts} --model {model} "
+            f"retrain --train {lines} --test {lines} --stopwords {stop} "
+            f"--posts {posts} --model {model} "
             f"--scores {tmp_path}/scores --output {tmp_path}/out --quarantine {tmp_path}/rejects"
         )
         stored = read_result(spark, f"{tmp_path}/scores").select("post_id", "model_version")
@@ -145,12 +153,14 @@ def test_a_second_rollout_repeats_nothing_and_old_models_stay(spark, tmp_path, a
 
 def legacy_window(window: str) -> list[datetime] | None:
     time = r"datetime\.datetime\(([0-9]+(?:, [0-9]+){4,5})\)"
-    found, zone = regex.fullmatch(rf"Row\(start={time}, end={time}\)", window), timezone(timedelta(hours=8))
+    found = regex.fullmatch(rf"Row\(start={time}, end={time}\)", window)
+    zone = timezone(timedelta(hours=8))
     try:
         start, end = (datetime(*map(int, part.split(",")), tzinfo=zone) for part in found.groups())
     except (AttributeError, ValueError):
         return None
-    return [start.astimezone(UTC), end.astimezone(UTC)] if (end - start).total_seconds() == 30 else None
+    is_window = end - start == timedelta(seconds=30)
+    return [start.astimezone(UTC), end.astimezone(UTC)] if is_window else None
 
 
 @checks(snapshots.snapshot_history_import)
@@ -163,7 +173,8 @@ def test_imported_history(result, data_dir):
         window = legacy_window(own[row_no][1])
         if window and (row_no < len(own) - 1 or files[row["file_id"]].endswith("\n")):
             age = (row["written_at"], row["file_id"], row_no)
-            history.setdefault((*window, row["title"]), []).append((age, row["avg_score"], row["file_id"]))
+            entry = (age, row["avg_score"], row["file_id"])
+            history.setdefault((*window, row["title"]), []).append(entry)
     assert_same_rows(result, [(*key, *max(rows)[1:], len(rows)) for key, rows in history.items()])
 
 

@@ -25,7 +25,8 @@ def audit_partitions(log: DataFrame) -> DataFrame:
     content = F.sha2(F.to_json(F.struct("record_key", "record_value", micros)), 256)
     key = F.unhex(F.sha2("record_key", 256)).alias("key")
     message = F.when(F.isnotnull("record_value"), F.unhex(content)).alias("message")
-    records = materialize(log.groupBy(*_PARTITION, "record_offset", key, message).count(), "records")
+    records = log.groupBy(*_PARTITION, "record_offset", key, message).count()
+    records = materialize(records, "records")
 
     def repeats(name: str) -> DataFrame:
         return records.where(F.isnotnull(name)).groupBy(*_PARTITION, name).count()

@@ -60,7 +60,7 @@ def fit_logistic(
     vocabulary = Vocabulary(docs, stopwords)
     size, terms = vocabulary.size, vocabulary.terms
     if not size.fits_broadcast(spark, _NUMBERS_PER_TERM):
-        raise ValueError(f"{size.n_rows} terms are too many to broadcast; raise {BROADCAST_SETTING}")
+        raise ValueError(f"{size.n_rows} terms need a higher {BROADCAST_SETTING}")
 
     indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size.n_rows)
     vectorizer = indexer.fit(terms.select(F.array("term").alias("terms")))

@@ -32,7 +32,7 @@ def rate_searched_topics(
     quarantine: Quarantine = LEAVE_OUT,
     tokenizer: Tokenizer = NOTEBOOK,
 ) -> DataFrame:
-    """Train, by default with the notebook's cleaning, then give each search address its positive share.
+    """Train, by default as the notebook does, then give each search address its positive share.
 
     The held-out report is written to `report_path`. Its accuracy and AUC are repeated in every row,
     to show how far the shares can be trusted.

@@ -44,12 +44,13 @@ def rate_board_topics(
     save_model(fit(train, read_stopwords(spark, stopword_path), tokenizer), model_path)
     model = load_model(spark, model_path, tokenizer.segmenter)
 
-    boards = spread(read_path(spark, board_path, "board_pages")).select("page_id", "crawl_id", "html")
+    boards = spread(read_path(spark, board_path, "board_pages")).drop("url", "fetched_at")
     rows = linked_rows(boards, top, quarantine).withColumnRenamed("page_id", "board_page_id")
     rows = materialize(rows.select("board_page_id", "pos", *_TOPIC), "board-rows")
     pages = read_path(spark, search_path, "search_pages").withColumn("title", searched_topic("url"))
     posts = page_posts(spread(pages).select("page_id", *_TOPIC, "html"), quarantine)
-    scored = model.score(posts.withColumnRenamed("pos", "post_pos").withColumn("post", F.col("text")))
+    posts = posts.withColumnRenamed("pos", "post_pos").withColumn("post", F.col("text"))
+    scored = model.score(posts)
     scored = materialize(scored.drop("n_known", "log_odds"), "predictions")
 
     write_result(rows.join(scored, _TOPIC), f"{output_path}/posts")

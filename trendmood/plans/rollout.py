@@ -44,7 +44,8 @@ def roll_out_model(
         model.score(posts).select("post_id", "title", "sentiment_score", "prediction")
         for model in (old, load_model(spark, model_path, segmenter, version))
     )
-    after = write_result(after.drop("title").withColumn("model_version", F.lit(version)), scores_path)
+    stamped = after.drop("title").withColumn("model_version", F.lit(version))
+    after = write_result(stamped, scores_path)
     turn = F.col("new.prediction") - F.col("old.prediction")
     return (
         before.alias("old")

@@ -151,7 +151,8 @@ class WindowConsumer:
             draft.append(WINDOW_SUMS, table_window_sums(good, "record_ts", windows))
         else:
             recent = good.where(F.col("record_ts") >= instant(info["as_of"] - windows.length))
-            sums = draft.read(WINDOW_SUMS).unionByName(table_window_sums(recent, "record_ts", windows))
+            added = table_window_sums(recent, "record_ts", windows)
+            sums = draft.read(WINDOW_SUMS).unionByName(added)
             kept = sums.where(F.col("window_end") >= instant(info["as_of"]))
             draft.replace(WINDOW_SUMS, add_window_sums(kept))
 

@@ -58,7 +58,7 @@ def _sightings(posts: DataFrame) -> DataFrame:
 
 
 def _changes(sightings: DataFrame) -> DataFrame:
-    """What each batch adds to an `hour`, or takes back. A post's state is its hour and its count."""
+    """What each batch adds to an `hour`, or takes back. A post's state is its hour and count."""
     names = ["digest", "title", "text", "hour", "n_posts", "n_sightings"]
 
     def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):

@@ -104,4 +104,5 @@ def stream_wall_clock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish snapshots by the clock while the record log runs out, and return the last."""
     folder, snapshots = scratch_path(spark, "live"), scratch_path(spark, "snapshots")
     rejects = Quarantine.in_scratch(spark)
-    return follow_stored_log(spark, inputs.record_log(data_dir), folder, snapshots, quarantine=rejects)
+    log = inputs.record_log(data_dir)
+    return follow_stored_log(spark, log, folder, snapshots, quarantine=rejects)
