@@ -28,6 +28,7 @@ from trendmood.workspace import materialize, scratch_scope
 _MAX_TERMS = 2**16
 _MAX_TERM_BYTES = 128
 _TERMS_PER_EXAMPLE = 3
+_MIN_RATE_RATIO = 4
 _CALIBRATION_FOLDS = 5
 _SHOWN_EXAMPLES = 3
 _VOTES = (
@@ -187,8 +188,9 @@ def _sample_examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> D
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> list[str]:
     """The terms that are among the strongest three of some toxic example, strongest first.
 
-    Strength is the G statistic of term and label, and must be beyond chance. Taking only three per
-    example keeps the near copies of one toxic text from making all its rare words suspect.
+    Strength is the G statistic of term and label, and must be beyond chance. With many examples
+    even function words get there, so a term must also be four times as common in toxic texts.
+    Taking only three per example keeps near copies of a toxic text from making its words suspect.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +214,8 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> list[s
         .mapInArrow(count, "term string, toxic bigint, clean bigint")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic * n_clean > clean * n_toxic) & (F.octet_length("term") <= _MAX_TERM_BYTES))
+        .where(F.octet_length("term") <= _MAX_TERM_BYTES)
+        .where(toxic * n_clean > _MIN_RATE_RATIO * clean * n_toxic)
         .where(strength >= 2 * math.log(n_examples + 1))
         .orderBy(strength.desc(), "term")
         .limit(_MAX_TERMS)
