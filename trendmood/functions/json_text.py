@@ -1,13 +1,13 @@
 """Strict JSON on top of Spark's lenient parser.
 
-`from_json` stops reading after the first value. The parsers here put the text in an array between
-two markers, so that text with anything after its value fails to parse or displaces the second. The
-marker is a hash of the text, which the text therefore cannot imitate. Store a parser's result in a
-column before taking the value out, or the text is parsed twice.
+`from_json` stops reading after the first value. The parsers here put the text and an end marker in
+an array, so that text with anything after its value fails to parse or displaces the marker. Store
+their result in a column before taking the value out, or the text is parsed twice.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "end of text"
+# Drawn anew in every process, so that no text can imitate it.
+_END = secrets.token_hex(8)
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
 
@@ -24,29 +25,21 @@ def json_string(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _marker(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def _between_markers(text: Column, opening: str, closing: str) -> Column:
-    marker = F.concat(F.lit(opening), _marker(text), F.lit(closing))
-    return F.concat(F.lit("["), marker, F.lit(","), text, F.lit(","), marker, F.lit("]"))
-
-
 def parse_value(text: Column) -> Column:
     """Parse any JSON value, for `value_text`."""
-    return F.from_json(_between_markers(text, '"', '"'), "array<string>", _STRICT)
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return F.from_json(marked, "array<string>", _STRICT)
 
 
 def value_text(parsed: Column | str) -> Column:
     """From `parse_value`: a string's content, another value's compact text, or null if not JSON."""
-    return F.when(F.get(parsed, 0) == F.get(parsed, 2), F.get(parsed, 1))
+    return F.when(F.get(parsed, 1) == _END, F.get(parsed, 0))
 
 
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """Parse the named members of a JSON object, for `object_members`."""
-    marked = _between_markers(text, f'{{"{_MARKER}":"', '"}')
-    members = StructType([StructField(name, StringType()) for name in (*names, _MARKER)])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    members = StructType([StructField(name, StringType()) for name in (*names, _END)])
     return F.from_json(marked, ArrayType(members), _STRICT)
 
 
@@ -55,7 +48,7 @@ def object_members(parsed: Column | str) -> Column:
 
     Of repeated names the last one counts. A member that is missing is null, as a null one is.
     """
-    return F.when(F.get(parsed, 0)[_MARKER] == F.get(parsed, 2)[_MARKER], F.get(parsed, 1))
+    return F.when(F.get(parsed, 1)[_END].isNotNull(), F.get(parsed, 0))
 
 
 def member_as_written(text: Column, name: str) -> Column:
@@ -64,7 +57,6 @@ def member_as_written(text: Column, name: str) -> Column:
     The parser would write 0.0001 as 1.0E-4, so numbers pass through it as marked strings. This is
     much slower than `parse_object`.
     """
-    mark = F.concat(F.lit("<"), _marker(text), F.lit(">"))
-    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.format_string('$1"%1$s$2%1$s"', mark))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_END}<$2>"')
     member = F.from_json(quoted, StructType([StructField(name, StringType())]))[name]
-    return F.regexp_replace(member, F.format_string('"?%1$s(.*?)%1$s"?', mark), F.lit("$1"))
+    return F.regexp_replace(member, f'"?{_END}<(.*?)>"?', "$1")

@@ -73,7 +73,7 @@ def _records(snapshot_files: DataFrame) -> DataFrame:
     unended = F.when(~F.col("csv_text").endswith("\n"), F.size("records") - 1).alias("unended")
     numbered_record = F.posexplode("records").alias("row_no", "record")
     records = (
-        snapshot_files.withColumn("records", csv_records("csv_text"))
+        snapshot_files.withColumn("records", evaluate_once(csv_records("csv_text")))
         .select(*kept, "records", unended)
         .select(*kept, "unended", numbered_record)
         .where(F.col("row_no") > 0)
