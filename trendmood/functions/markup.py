@@ -30,7 +30,7 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_REFERENCE = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]+[;=]?))")
+_ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]+[;=]?))")
 _NO_MARKS: frozenset[str] = frozenset()
 
 
@@ -39,10 +39,10 @@ def selector(marks: str) -> frozenset[str]:
     return frozenset(marks.split())
 
 
-def _in_attribute(reference: re.Match) -> str:
+def _in_attribute(entity: re.Match) -> str:
     """In an attribute only a whole name is an entity, so that `&region=` stays a parameter."""
-    name = reference[1]
-    return html5.get(name, reference[0]) if name else unescape(reference[0])
+    name = entity[1]
+    return html5.get(name, entity[0]) if name else unescape(entity[0])
 
 
 def _read_tag(tag: str) -> tuple[frozenset[str], str | None, str | None]:
@@ -56,7 +56,7 @@ def _read_tag(tag: str) -> tuple[frozenset[str], str | None, str | None]:
     attributes, end = {}, head.end()
     for found in _ATTRIBUTE.finditer(tag, end):
         value = found[2] or found[3] or found[4] or ""
-        attributes[found[1].lower()] = _REFERENCE.sub(_in_attribute, value)
+        attributes[found[1].lower()] = _ENTITY.sub(_in_attribute, value)
         end = found.end()
     marks = [name, *(f"{key}={value}" for key, value in attributes.items())]
     marks += ["." + word for word in attributes.get("class", "").split()]
