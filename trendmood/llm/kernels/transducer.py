@@ -55,14 +55,19 @@ class Splitter:
 
 
 class Memo(dict):
-    """A function's results by argument. It starts anew when it is full, to bound its memory."""
+    """A function's results by text. It starts anew when it is full, to bound its memory.
+
+    A long text takes the room of several entries.
+    """
 
     def __init__(self, compute: Callable, capacity: int):
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._room = compute, capacity, capacity
 
     def __missing__(self, key):
-        if len(self) >= self._capacity:
+        if self._room <= 0:
             self.clear()
+            self._room = self._capacity
+        self._room -= 1 + len(key) // 32
         value = self[key] = self._compute(key)
         return value
 
