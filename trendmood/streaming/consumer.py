@@ -127,34 +127,45 @@ class WindowConsumer:
         # The clock is read first, so a window that closes during the batch waits for the next. A
         # replayed batch closes none, since more records may have come while the job was down.
         now = self._clock() if self._clock and not self._is_replaying else None
-        info, windows, self._is_replaying = draft.info, self._windows, False
-        if records.isEmpty():
-            # Once the clock is past the last window with records, every later one is empty too.
-            is_pending = "newest" in info and info["as_of"] <= info["newest"] + windows.length
-            if now is not None and is_pending:
-                info["as_of"] = windows.last_end(now)
-            return
-
+        self._is_replaying = False
+        if not records.isEmpty():
+            messages, newest = self._receive(draft, records, load)
+            if not self._clock:
+                now = max(newest, draft.info.get("as_of", newest))
+            draft.info["newest"] = max(newest, draft.info.get("newest", newest))
+            self._close_windows(draft, now)
+            self._add(draft, messages)
+        elif self._has_more_to_show(draft):
+            self._close_windows(draft, now)
+
+    def _receive(self, draft: Draft, records: DataFrame, load: str) -> tuple[DataFrame, int]:
+        """The messages that count, and the time of the newest record in epoch seconds."""
         decoded = materialize(decode(spread(records)).drop("time"), "messages")
         newest, n_errors = decoded.agg(F.unix_seconds(F.max("record_ts")), F.count("error")).first()
         if "origin" in decoded.columns:
             decoded = _first_deliveries(draft, decoded)
         if n_errors:
             self._quarantine.for_load(load).hold(decoded, "records")
-        info["newest"] = max(newest, info.get("newest", newest))
-        if now is None:
-            now = info.get("as_of", 0) if self._clock else max(newest, info.get("as_of", newest))
-        info["as_of"] = windows.last_end(now)
+        return decoded.where(F.isnull("error")), newest
 
-        good = decoded.where(F.isnull("error"))
+    def _has_more_to_show(self, version: Version) -> bool:
+        """Once the clock is past the last window with records, every later one is empty too."""
+        info = version.info
+        return "newest" in info and info.get("as_of", 0) <= info["newest"] + self._windows.length
+
+    def _close_windows(self, draft: Draft, now: float | None) -> None:
+        if now is not None:
+            draft.info["as_of"] = self._windows.last_end(now)
+
+    def _add(self, draft: Draft, messages: DataFrame) -> None:
         if self._history:
-            draft.append(WINDOW_SUMS, table_window_sums(good, "record_ts", windows))
-        else:
-            recent = good.where(F.col("record_ts") >= instant(info["as_of"] - windows.length))
-            added = table_window_sums(recent, "record_ts", windows)
-            sums = draft.read(WINDOW_SUMS).unionByName(added)
-            kept = sums.where(F.col("window_end") >= instant(info["as_of"]))
-            draft.replace(WINDOW_SUMS, add_window_sums(kept))
+            draft.append(WINDOW_SUMS, table_window_sums(messages, "record_ts", self._windows))
+            return
+        last_end = self._windows.last_end(draft.info.get("as_of", 0))
+        recent = messages.where(F.col("record_ts") >= instant(last_end - self._windows.length))
+        added = table_window_sums(recent, "record_ts", self._windows)
+        sums = add_window_sums(draft.read(WINDOW_SUMS).unionByName(added))
+        draft.replace(WINDOW_SUMS, sums.where(F.col("window_end") >= instant(last_end)))
 
 
 def stream_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
