@@ -153,7 +153,10 @@ def rows_read(spark, work) -> int:
     while newest_first.hasNext() and (job := newest_first.next()).jobId() >= first_job:
         if job.jobTags().contains(tag):
             stages.update(map(int, job.stageIds().mkString(" ").split()))
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A busy session soon forgets its skipped stages, which have read nothing.
+    known = map(spark.sparkContext.statusTracker().getStageInfo, stages)
+    ran = (stage.stageId for stage in known if stage and stage.numCompletedTasks)
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
 @pytest.mark.parametrize("job", ["fresh_posts", "totals", "alerts", "boards", "scores"])
