@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trendmood.functions.columns import each_of, evaluate_once
 from trendmood.functions.text import lower_case
 from trendmood.llm.license_texts import FUNCTION_WORDS, LOOK_ALIKES, TEMPLATES
-from trendmood.llm.rows import constant_table, identified
+from trendmood.llm.rows import constant_table, hash_sample, identified
 from trendmood.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -115,7 +115,7 @@ def fit_licenses(
 ) -> LicenseModel:
     """Train on `templates` by family, with `look_alikes` and lines of `docs` as the unknown class.
 
-    The lines are a sample of at most `n_background`, less those that resemble a template. An empty
+    The lines come from `n_background` documents at most, and resemble no template. An empty
     corpus leaves the look-alikes alone in that role. A fifth of the examples is kept aside, to
     calibrate the sharpness of the probabilities and the bias of the unknown class.
     """
@@ -194,8 +194,10 @@ def _similarity(ngrams: Column, templates: Column) -> Column:
 
 def _background(docs: DataFrame, vocabulary: DataFrame, known: DataFrame, size: int) -> DataFrame:
     """The `ngrams` of a sample of distinct lines that state no licence, by `number` from 0."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("text"))
-    sample = lines.select(F.xxhash64("text").alias("line"), "text").orderBy("line").limit(size)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").where("text != ''")
+    lines = F.split("text", "\n")
+    one_each = keyed.withColumn("text", lines[F.pmod("key", F.size(lines)).cast("int")])
+    sample = hash_sample(one_each, "key", size).select(F.xxhash64("text").alias("line"), "text")
     sample = materialize(sample.distinct().select("line", _words("text").alias("words")), "lines")
     templates = known.agg(F.collect_list("ngrams")).scalar()
     plain = (

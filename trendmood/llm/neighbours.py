@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendmood.llm.kernels.forest import Forest, Vectors, as_matrix, best_matches, nearest
 from trendmood.llm.kernels.texts import as_lists
-from trendmood.llm.rows import constant, use_small_batches
+from trendmood.llm.rows import constant, hash_sample, use_small_batches
 from trendmood.operators.ordering import top_rows
 from trendmood.workspace import materialize
 
@@ -214,7 +214,7 @@ def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int, dimension: int) -> Vectors:
-    chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(min(size, _MAX_NUMBERS // dimension))
+    chosen = hash_sample(vectors, "vec_id", min(size, _MAX_NUMBERS // dimension))
     return Vectors.of(chosen.toArrow(), dimension)
 
 

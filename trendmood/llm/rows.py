@@ -52,6 +52,16 @@ def lookup(stored: DataFrame) -> DataFrame:
     return broadcast_if_few(stored, stored.count())
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows: those whose `key` has the lowest hashes.
+
+    A limit alone would gather `size` rows from every task in one place. So all but about twice as
+    many as are wanted are filtered out first.
+    """
+    order, share = F.xxhash64(key), min((2 * size + 100) / max(rows.count(), 1), 1)
+    return rows.where(order <= int(share * 2**64) - 2**63 - 1).orderBy(order).limit(size)
+
+
 def keep_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what `build` returns, and free the intermediate tables that it made on the way."""
     path = scratch_path(spark, label)

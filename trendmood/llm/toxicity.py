@@ -22,7 +22,7 @@ from pyspark.sql.types import DataType
 
 from trendmood.llm.kernels.retrieval import BlockMaxIndex, count_terms, unit_weights
 from trendmood.llm.kernels.texts import as_lists
-from trendmood.llm.rows import identified, unpacked, use_small_batches
+from trendmood.llm.rows import hash_sample, identified, unpacked, use_small_batches
 from trendmood.workspace import materialize, scratch_scope
 
 _MAX_TERMS = 2**16
@@ -170,7 +170,7 @@ def calibrate(inputs: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
 def _sample_examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = hash_sample(chosen, "doc_id", max_examples)
     return (
         rows.join(F.broadcast(chosen), "doc_id")
         .groupBy(F.xxhash64("text").alias("digest"))
