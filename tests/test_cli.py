@@ -102,11 +102,13 @@ def test_from_pages_to_a_chart_in_steps_and_as_linked_streams(spark, tmp_path, r
 
     run("publish-feed --scores {scores} --records {out}/log --topic feed")
     subscription = "--records {out}/log --subscription-type subscribe --topics mood_live,feed"
-    run(f"consume --once {subscription} --folder {{out}}/consumer --snapshots {{out}}/snapshots")
+    outputs = "--folder {out}/consumer --snapshots {out}/snapshots --table mood_now"
+    run(f"consume --once {subscription} {outputs}")
     run("chart --snapshots {out}/snapshots --output {out}/charts")
     snapshot = read_snapshot(spark, str(tmp_path / "snapshots"))
     charted = read_result(spark, str(tmp_path / "charts")).selectExpr("explode(titles)")
     assert_same_rows(charted, snapshot.select("title"))
+    assert_same_rows(spark.table("mood_now").drop("n"), snapshot)
 
 
 @pytest.mark.parametrize(
