@@ -2,15 +2,17 @@
 
 import random
 from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import CLASHING, documents, edited, levenshtein, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sample_dir, table_rows
 from trendmood.llm.kernels.edits import deletion_variants, edit_distance
 from trendmood.llm.line_dedup import dedup_lines
+from trendmood.llm.queries import deduplicated_lines
 
 SHORT_TEXTS = st.text("ab😀", max_size=9)
 
@@ -34,6 +36,15 @@ def test_variants_hash_like_the_shortened_lines(line, bound):
     assert sorted(found) == sorted(expected)
 
 
+def is_near(one, other, max_edits):
+    """Skip the common start, then try each of the three edits."""
+    if one == other or not max_edits:
+        return one == other
+    start = len(commonprefix([one, other]))
+    rests = ((one[start + a :], other[start + b :]) for a, b in [(0, 1), (1, 0), (1, 1)])
+    return any(is_near(*rest, max_edits - 1) for rest in rests)
+
+
 def by_hand(texts, max_edits):
     seen = set()
     for text in texts:
@@ -41,7 +52,7 @@ def by_hand(texts, max_edits):
         for line in text.split("\n"):
             bare = line.strip()
             near = (other for other in seen if abs(len(other) - len(bare)) <= max_edits)
-            if not bare or all(levenshtein(bare, other) > max_edits for other in near):
+            if not bare or not any(is_near(bare, other, max_edits) for other in near):
                 kept.append(line)
             seen |= {bare} - {""}
         yield "\n".join(kept), text.count("\n") + 1 - len(kept)
@@ -72,6 +83,14 @@ def test_a_wider_bound_without_broadcasts(spark, as_if_large):
     check_against_all_pairs(spark, 2)
 
 
+def test_the_sample_corpus(spark):
+    data_dir = sample_dir("sf0.01")
+    ids, texts, *_ = zip(*sorted(table_rows(data_dir, "documents")))
+    expected = [(doc_id, *row) for doc_id, row in zip(ids, by_hand(texts, 1))]
+    result = deduplicated_lines(spark, data_dir)
+    assert_same_rows(result.select("doc_id", "text", "n_removed"), expected)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(0), 40_000)
     rows = [
