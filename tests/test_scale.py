@@ -225,6 +225,33 @@ def test_a_join_shares_out_a_hot_key(spark, skewed, as_if_large):
     assert largest_share(joined.where(F.hash("found") != 0)) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_join_shares_out_a_key_that_its_table_shows_to_be_hot(skewed, as_if_large, how):
+    counts = skewed.where("key % 3 = 0").groupBy("key").count()
+    table = materialize(counts.union(counts.where("key < 9")), "counts")
+    joined = lookup.join_uneven(skewed, table, ["key"], how, uses="count")
+    assert_same_rows(joined, skewed.join(table, "key", how))
+    assert largest_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+def test_ids_join_the_same_as_bit_masks(spark, configure, how, limit):
+    configure(lookup.BROADCAST_SETTING, limit)
+    edges = [None, -(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    rows = frame(spark, [(n, "row") for n in [*edges, *range(-70, 70)]], "id bigint, text string")
+    ids = frame(spark, [(n, 0) for n in edges] + [(63, 0), (63, 1)], "id bigint, epoch int")
+    assert_same_rows(lookup.join_ids(rows, ids, "id", how), rows.join(ids.distinct(), "id", how))
+
+
+def test_many_adjacent_ids_are_still_broadcast(spark, as_if_large):
+    def plan(ids):
+        return plan_of(lookup.join_ids(spark.range(10**5), ids, "id", "semi"))
+
+    assert "Exchange hashpartitioning" not in plan(spark.range(250))
+    assert "Broadcast" not in plan(spark.range(0, 250 * 64, 64))
+
+
 def test_history_is_narrowed_to_a_batch_only_if_its_keys_can_be_broadcast(spark, as_if_large):
     history = materialize(spark.range(1000), "history")
     narrowed = lookup.narrow_history(history, spark.range(998, 1002), ["id"])
@@ -243,6 +270,14 @@ def test_the_posts_of_a_hot_search_are_paired_by_several_tasks(spark, skewed, co
     assert "SortMergeJoin(skew=true)" in plan_of(pairs)
 
 
+def test_a_large_product_of_few_topics_and_posts_is_shared_out(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("if(id < 900, 0, id) AS crawl_id", "'' search_url", "id")
+    topics, posts = rows.withColumnRenamed("id", "topic"), rows.where("id >= 850")
+    pairs = crawls.pair_topics(topics, posts)
+    assert_same_rows(pairs, topics.join(posts, crawls.SEARCH_KEY))
+    assert largest_share(pairs) < 0.3
+
+
 def test_ranking_and_running_totals_share_out_a_hot_group(skewed, as_if_large):
     in_group = Window.partitionBy("key").orderBy(F.desc("value"), "id")
     ranked = ordering.rank_rows(skewed, "key", [F.desc("value"), "id"])

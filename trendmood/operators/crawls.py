@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.operators.lookup import join_uneven
 from trendmood.operators.search_results import page_summaries
+from trendmood.workspace import materialize
 
 SEARCH_KEY = ["crawl_id", "search_url"]
 
+_TOPICS_PER_PIECE = 16
+
 
 def as_topics(board_rows: DataFrame) -> DataFrame:
     """Name a board row's place so that it cannot be confused with a post's."""
@@ -23,9 +27,26 @@ def as_searches(search_rows: DataFrame) -> DataFrame:
 def pair_topics(topics: DataFrame, posts: DataFrame) -> DataFrame:
     """Each topic with every post found at its search address in the same crawl; repeats stay.
 
+    `topics` should be stored, as it is counted first. Where many of them share an address, they are
+    cut into pieces that each get a copy of its posts. A task's output then follows the size of its
+    input, by which Spark splits skewed partitions.
+
     Neither side is broadcast: Spark would estimate their sizes from the compressed pages.
     """
-    return topics.join(posts.hint("merge"), SEARCH_KEY)
+    address = F.xxhash64(*SEARCH_KEY).alias("_address")
+    n_pieces = F.ceil(F.count("*") / _TOPICS_PER_PIECE).alias("_n_pieces")
+    crowded = topics.groupBy(address).agg(n_pieces).where(F.col("_n_pieces") > 1)
+    if crowded.isEmpty():
+        return topics.join(posts.hint("merge"), SEARCH_KEY)
+    crowded, n_pieces = materialize(crowded, "crowded"), F.coalesce("_n_pieces", F.lit(1))
+
+    def in_pieces(side: DataFrame, piece: Column) -> DataFrame:
+        counted = join_uneven(side.select("*", address), crowded, ["_address"], "left")
+        return counted.select(*side.columns, piece.alias("_piece"))
+
+    shared_out = in_pieces(topics, F.pmod(F.xxhash64(*topics.columns), n_pieces))
+    copies = in_pieces(posts, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return shared_out.join(copies.hint("merge"), [*SEARCH_KEY, "_piece"]).drop("_piece")
 
 
 def coverage(board_pages: DataFrame, ranked: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -60,7 +81,8 @@ def mood_index(ranked: DataFrame, scored_posts: DataFrame) -> DataFrame:
     )
     weight = F.when(F.col("heat") > 0, F.col("heat").cast("double"))
     return (
-        pair_topics(as_topics(ranked), moods)
+        as_topics(ranked)
+        .join(moods.hint("merge"), SEARCH_KEY)
         .groupBy("board_page_id", "url", "fetched_at")
         .agg(
             F.count("*").alias("n_topics"),

@@ -17,6 +17,7 @@ ROW_OVERHEAD_BYTES = 48
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _KEY_SHARES = 4096
 _COMMON_TERM_BYTES = 48
+_BLOCK_BITS = 6
 
 
 class TableSize(NamedTuple):
@@ -57,8 +58,26 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def broadcast_if_few(numbers: DataFrame, n_rows: int) -> DataFrame:
     """Have a table of at most `n_rows` rows of numbers broadcast if that fits, else shuffled."""
-    fits = TableSize(n_rows, 0, 0).fits_broadcast(numbers.sparkSession, len(numbers.columns))
-    return numbers.hint("broadcast" if fits else "merge")
+    return numbers.hint("broadcast" if _are_few(numbers, n_rows) else "merge")
+
+
+def _are_few(numbers: DataFrame, n_rows: int) -> bool:
+    return TableSize(n_rows, 0, 0).fits_broadcast(numbers.sparkSession, len(numbers.columns))
+
+
+def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    """Join wide `rows`, on an integer `key`, with the distinct rows of `ids`.
+
+    The ids of a block of 64 that agree in their other columns travel as one bit mask. So up to 64
+    times as many fit the broadcast limit, beyond which the wide rows have to be shuffled.
+    """
+    block, place = F.shiftright(key, _BLOCK_BITS), F.pmod(key, F.lit(2**_BLOCK_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    blocks = ids.groupBy(block.alias("_block"), *other_columns(ids, key))
+    masks = materialize(blocks.agg(F.bit_or(bit).alias("_mask")), "id-masks")
+    is_listed = (block == F.col("_block")) & (F.getbit("_mask", place) == 1)
+    joined = rows.join(broadcast_if_few(masks, masks.count()), is_listed, how)
+    return joined.drop("_block", "_mask")
 
 
 def narrow_history(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -80,15 +99,43 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     of that size, and only its row of `table` is copied, so fewer than 4096 copies are added.
     """
     rows = materialize(rows, "join-input")
-    piece_size = max(rows.count() / _KEY_SHARES, 1)
-    key = F.xxhash64(*on)
-    hot_keys = materialize(
-        rows.groupBy(key.alias("_key"))
-        .agg(F.ceil(F.count("*") / piece_size).alias("_pieces"))
-        .where(F.col("_pieces") > 1),
-        "hot-keys",
-    )
-    pieces = F.coalesce("_pieces", F.lit(1))
+    counts = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
+    return _join_in_pieces(rows, table, on, how, _hot_keys(counts, rows.count()))
+
+
+def join_uneven(
+    rows: DataFrame,
+    numbers: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
+) -> DataFrame:
+    """Join `rows`, of which many may share a key, with a stored table that has few rows per key.
+
+    The table holds numbers. It is broadcast if it fits, and otherwise frequent keys are salted. If
+    its column `uses` tells about how many of `rows` have each key, they need not be counted again.
+    """
+    if _are_few(numbers, numbers.count()):
+        return rows.join(F.broadcast(numbers), list(on), how)
+    if uses is None:
+        return salted_join(rows, numbers, on, how)
+    counts = numbers.select(F.xxhash64(*on).alias("_key"), F.col(uses).alias("count"))
+    n_rows = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    return _join_in_pieces(rows, numbers, on, how, _hot_keys(counts, n_rows))
+
+
+def _hot_keys(counts: DataFrame, n_rows: int) -> DataFrame:
+    """The fewer than 4096 keys with more than a 4096th of the rows, and their `_pieces`."""
+    piece_size = max(n_rows / _KEY_SHARES, 1)
+    frequent = counts.where(F.col("count") > piece_size).groupBy("_key")
+    n_pieces = F.ceil(F.max("count") / piece_size).alias("_pieces")
+    return materialize(frequent.agg(n_pieces), "hot-keys")
+
+
+def _join_in_pieces(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    key, pieces = F.xxhash64(*on), F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.join(F.broadcast(hot_keys), key == F.col("_key"), "left")

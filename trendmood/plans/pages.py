@@ -11,6 +11,7 @@ from trendmood.operators.search_results import hourly_health, page_posts
 from trendmood.plans import inputs
 from trendmood.sources.quarantine import Quarantine
 from trendmood.sources.tables import read_spread, read_table
+from trendmood.workspace import materialize
 
 
 def _boards(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -48,7 +49,7 @@ def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = crawls.as_topics(ranked_rows(_boards(spark, data_dir, "page_id", "crawl_id")))
     posts = crawls.as_searches(page_posts(read_spread(spark, data_dir, "search_pages")))
     place = ["board_page_id", "board_pos", "page_id", "pos"]
-    pairs = crawls.pair_topics(topics, posts)
+    pairs = crawls.pair_topics(materialize(topics, "topics"), posts)
     return pairs.select(*place, "crawl_id", "rank", "title", "text", "fetched_at")
 
 
