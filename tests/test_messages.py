@@ -144,3 +144,30 @@ def test_running_the_producer_again_only_adds_what_is_missing(spark, tmp_path, a
         messages.publish_page_scores(spark, boards, pages, model_path, publisher)
     published = messages.read_messages(spark, folder, messages.PAGE_ORIGIN)
     assert_same_rows(published, messages.publish_topic_scores(spark, awkward_dir))
+
+
+def test_a_rerun_parses_only_the_search_pages_that_may_owe_messages(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    searches, boards = table_path(awkward_dir, "search_pages"), tmp_path / "boards"
+    folder, model_path = RecordFolder(str(tmp_path / "log")), inputs.saved_model(spark, awkward_dir)
+    parsed, parse = [], messages.page_posts
+
+    def noted(pages, quarantine):
+        parsed.append({page_id for (page_id,) in rows_of(pages.select("page_id"))})
+        return parse(pages, quarantine)
+
+    def run():
+        messages.publish_page_scores(spark, str(boards), searches, model_path, Publisher(folder))
+        return [n for (n,) in rows_of(folder.read(spark, messages.PAGE_ORIGIN).select("page_id"))]
+
+    monkeypatch.setattr(messages, "page_posts", noted)
+    stored = table_rows(awkward_dir, "board_pages")
+    write_file(boards / "first", "board_pages", stored)
+    published = run()
+    assert published and sorted(run()) == sorted(published)
+    assert parsed[1] == parsed[0] - set(published)
+
+    # Boards that are stored late give finished search pages new topics.
+    write_file(boards / "late", "board_pages", [(n + 10**6, *rest) for n, *rest in stored])
+    assert sorted(run()) == sorted(published * 2)

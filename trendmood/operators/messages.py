@@ -61,12 +61,12 @@ class Publisher:
         records = encode(scores, time, self.twice, self.key)
         self.transport.publish(records, self.topic, load or unique_name("load"))
 
-    def unsent(self, scores: DataFrame, origin: dict[str, str]) -> DataFrame:
-        """The rows whose `origin` columns a folder does not hold yet; for a broker, all rows."""
+    def sent(self, spark: SparkSession, origin: dict[str, str]) -> DataFrame | None:
+        """The `origin` columns of the messages in a folder; None for a broker or a new folder."""
         if not isinstance(self.transport, RecordFolder):
-            return scores
-        sent = self.transport.read(scores.sparkSession, origin).where(F.col("topic") == self.topic)
-        return scores.join(sent, list(origin), "anti")
+            return None
+        records = self.transport.read(spark, origin).where(F.col("topic") == self.topic)
+        return records.select(*origin) if records.inputFiles() else None
 
 
 def decode(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from trendmood.operators import crawls
 from trendmood.operators.bayes import SentimentModel
 from trendmood.operators.boards import SEARCH_URL, ranked_rows
 from trendmood.operators.log_audit import audit_partitions
+from trendmood.operators.lookup import join_ids
 from trendmood.operators.messages import Publisher, decode, hourly_delays
 from trendmood.operators.saved_model import load_model
 from trendmood.operators.search_results import page_posts
@@ -57,15 +58,37 @@ def publish_page_scores(
     """Score every post of every ranked topic in stored pages, and publish a message for each.
 
     A folder only gets the messages that it lacks, so the job can be run again after a stop or when
-    more pages have been stored.
+    more pages have been stored. Search pages that owe it no more messages are not parsed again.
     """
     model = load_model(spark, model_path, segmenter)
     boards = spread(read_path(spark, board_path, "board_pages"))
-    searches = spread(read_path(spark, search_path, "search_pages"))
-    messages = page_messages(
-        page_topics(boards, quarantine, url_template), page_scores(searches, model, quarantine)
+    topics = materialize(page_topics(boards, quarantine, url_template), "topics")
+    searches = read_path(spark, search_path, "search_pages")
+    sent = publisher.sent(spark, PAGE_ORIGIN)
+    if sent is not None:
+        searches = join_ids(searches, _finished_pages(searches, topics, sent), "page_id", "anti")
+    messages = page_messages(topics, page_scores(spread(searches), model, quarantine))
+    if sent is not None:
+        messages = messages.join(sent, list(PAGE_ORIGIN), "anti")
+    publisher.send(messages, "fetched_at")
+
+
+def _finished_pages(searches: DataFrame, topics: DataFrame, sent: DataFrame) -> DataFrame:
+    """The ids of the search pages that have topics, and have been published for each of them.
+
+    A load is stored whole or not at all, so one message of a page and a topic stands for all.
+    """
+    pair = ["board_page_id", "board_pos", "page_id"]
+    pages = crawls.as_searches(searches).select(*crawls.SEARCH_KEY, "page_id")
+    published = sent.select(*pair, F.lit(True).alias("is_sent")).distinct()
+    return (
+        crawls.pair_topics(topics, pages)
+        .join(published, pair, "left")
+        .groupBy("page_id")
+        .agg(F.every(F.isnotnull("is_sent")).alias("is_finished"))
+        .where("is_finished")
+        .select("page_id")
     )
-    publisher.send(publisher.unsent(messages, PAGE_ORIGIN), "fetched_at")
 
 
 def publish_scores(scores: DataFrame, publisher: Publisher) -> None:
