@@ -2,10 +2,12 @@
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, components, documents, prose, words
 from tests.support import assert_same_rows, frame, rows_of, sample_dir, table_rows
@@ -96,6 +98,17 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch)
     assert sum(n_compared) < 2 * 1500
 
 
+def test_many_copies_get_their_group_in_several_tasks(spark, as_if_large):
+    members = spark.range(30_000).selectExpr(
+        "id AS row_id", "id AS doc_id", "if(id % 2 = 0, 0, id % 3000) AS digest"
+    )
+    no_links = spark.range(0).selectExpr("id AS node", "id AS component")
+    groups = linking.with_groups(members, linking.copy_classes(members), no_links)
+    placed = rows_of(groups.select("component_id", "group_size", F.spark_partition_id()))
+    assert {row[:2] for row in placed} == {(0, 15_000), *((n, 10) for n in range(1, 3000, 2))}
+    assert max(Counter(task for *_, task in placed).values()) < 0.2 * 30_000
+
+
 def test_small_sets_with_common_shingles_list_their_subsets(spark):
     def boundary(*sets):
         rows = [(size, [{"uses": uses}] * length) for size, length, uses in sets * 500]

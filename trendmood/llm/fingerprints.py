@@ -17,6 +17,7 @@ from trendmood.llm.kernels.texts import strings
 from trendmood.llm.kernels.walks import N_SAMPLES, SAMPLES_PER_WALK, Walks
 from trendmood.llm.linking import Linker, copy_classes, with_groups
 from trendmood.llm.rows import identified, keep_result, lookup, use_small_batches
+from trendmood.operators.lookup import join_uneven
 from trendmood.workspace import materialize
 
 _DIGITS_PER_NUMBER = 15
@@ -111,7 +112,8 @@ def _shared_bands(classes: DataFrame) -> DataFrame:
     ]
     banded = classes.select("node", "length", F.explode(F.array(*bands)).alias("bucket"))
     shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "bands")
-    met = banded.join(lookup(shared), "bucket").groupBy("node", F.col("length").alias("traits"))
+    counted = join_uneven(banded, shared, ["bucket"], uses="count")
+    met = counted.groupBy("node", F.col("length").alias("traits"))
     # The text that meets the most others is likely to be the one that they were all made from.
     ranked = met.agg((-F.sum("count")).alias("rank"), F.collect_list("bucket").alias("buckets"))
     entries = ranked.withColumns({"bucket": F.explode("buckets"), "weight": F.lit(1.0)})

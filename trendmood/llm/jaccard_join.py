@@ -22,6 +22,7 @@ from trendmood.llm.kernels.shingles import shingle_sets
 from trendmood.llm.kernels.texts import as_lists
 from trendmood.llm.linking import ENTRY_COST, Linker, copy_classes, keep_firsts, with_groups
 from trendmood.llm.rows import identified, keep_result, lookup, use_small_batches
+from trendmood.operators.lookup import join_uneven
 from trendmood.workspace import materialize
 
 _SUBSET_SIZE = 2
@@ -159,7 +160,8 @@ class JaccardJoin:
         uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
         shared = materialize(uses.where(F.col("uses") > 1), "shared-shingles")
         by_rarity = F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared")
-        ordered = shingles.join(lookup(shared), "shingle").groupBy("node", "size").agg(by_rarity)
+        counted = join_uneven(shingles, shared, ["shingle"], uses="uses")
+        ordered = counted.groupBy("node", "size").agg(by_rarity)
 
         n_own = F.col("size") - F.size("shared")
         length = (self._spare(F.col("size")) + _SUBSET_SIZE - n_own).cast("int")

@@ -20,7 +20,7 @@ from trendmood.functions.text import strip_whitespace
 from trendmood.llm.kernels.edits import deletion_variants, within_edits
 from trendmood.llm.kernels.texts import strings
 from trendmood.llm.rows import identified, keep_result, lookup, unpacked, use_small_batches
-from trendmood.operators.lookup import broadcast_if_few
+from trendmood.operators.lookup import broadcast_if_few, join_uneven
 from trendmood.workspace import materialize
 
 _PLACE = ["row_id", "line_no"]
@@ -80,7 +80,8 @@ def _removed_lines(rows: DataFrame, max_edits: int) -> DataFrame:
     first = F.min(F.struct(*_PLACE)).alias("first")
     repeated = hashed.groupBy(*digest).agg(first, F.count("*").alias("n"))
     repeated = materialize(repeated.where(F.col("n") > 1), "repeated-lines")
-    copies = hashed.join(lookup(repeated), list(digest)).where(F.struct(*_PLACE) != F.col("first"))
+    repeats = join_uneven(hashed.drop("segments"), repeated, list(digest), uses="n")
+    copies = repeats.where(F.struct(*_PLACE) != F.col("first"))
     removed = materialize(copies.select(*_PLACE), "copies")
     if max_edits:
         suspects = _sharing_a_segment(hashed.join(lookup(removed), _PLACE, "anti"))
@@ -109,13 +110,12 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
 
 def _sharing_a_segment(distinct_lines: DataFrame) -> DataFrame:
     segments = distinct_lines.select(*_PLACE, F.explode("segments").alias("key"))
-    sharing = segments.join(_shared_keys(segments), "key", "semi")
+    sharing = join_uneven(segments, _shared_keys(segments), ["key"], "semi", uses="count")
     return materialize(sharing.select(*_PLACE).distinct(), "suspects")
 
 
 def _shared_keys(keyed: DataFrame) -> DataFrame:
-    shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-    return lookup(materialize(shared.select("key"), "shared-keys"))
+    return materialize(keyed.groupBy("key").count().where(F.col("count") > 1), "shared-keys")
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -129,7 +129,8 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     gaps = [F.col(f"gap_{index}") for index in range(max_edits)]
     subsets = (chosen for size in range(max_edits + 1) for chosen in combinations(gaps, size))
     real = [F.array_remove(F.array(F.lit(-1), *chosen), -1) for chosen in subsets]
-    meetings = variants.join(_shared_keys(variants.where("is_new")), "key", "semi").select(
+    shared = _shared_keys(variants.where("is_new"))
+    meetings = join_uneven(variants, shared, ["key"], "semi", uses="count").select(
         F.struct(*_PLACE).alias("place"),
         "key",
         F.size(real[-1]).alias("n_gaps"),
@@ -137,11 +138,11 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     meetings = materialize(meetings, "meetings")
     earliest = meetings.groupBy("key", "common", F.col("n_gaps").alias("n_other_gaps")).agg(
-        F.min("place").alias("earlier")
+        F.min("place").alias("earlier"), F.count("*").alias("n")
     )
     n_edits = F.col("n_gaps") + F.col("n_other_gaps") - F.size("common")
     pairs = (
-        meetings.join(lookup(materialize(earliest, "earliest")), ["key", "common"])
+        join_uneven(meetings, materialize(earliest, "earliest"), ["key", "common"], uses="n")
         .where((F.col("earlier") < F.col("place")) & (n_edits <= max_edits))
         .select("place", "earlier")
         .distinct()

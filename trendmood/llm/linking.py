@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm.rows import lookup
+from trendmood.operators.lookup import join_uneven
 from trendmood.workspace import materialize
 
 _NODES_PER_PIECE = 256
@@ -61,12 +62,12 @@ class Linker:
 
     def _leader_pairs(self, entries: DataFrame) -> DataFrame:
         """Each node with the leader that it meets most often, from outside the main components."""
-        best = F.min(F.struct("rank", "node", "traits")).alias("leader")
-        leaders = entries.where(~F.col("is_main")).groupBy("bucket").agg(best)
-        leaders = leaders.select("bucket", "leader.node", "leader.traits")
-        leaders = materialize(leaders.toDF("bucket", "other", "other_traits"), "leaders")
+        best = F.min(F.when(~F.col("is_main"), F.struct("rank", "node", "traits")))
+        leaders = entries.groupBy("bucket").agg(best.alias("leader"), F.count("*").alias("n"))
+        leaders = leaders.select("bucket", "n", "leader.node", "leader.traits").dropna()
+        leaders = materialize(leaders.toDF("bucket", "n", "other", "other_traits"), "leaders")
         return (
-            entries.join(lookup(leaders), "bucket")
+            join_uneven(entries, leaders, ["bucket"], uses="n")
             .where(F.col("node") != F.col("other"))
             .where(self.may_link(F.col("traits"), F.col("other_traits")))
             .groupBy("node", "other")
@@ -100,11 +101,11 @@ class Linker:
         """Keep the links. A node with many partners has its content copied to several tasks."""
         pairs = materialize(pairs, "candidates")
         n_pieces = F.ceil(F.count("*") / _NODES_PER_PIECE).alias("n_pieces")
-        sought = lookup(materialize(pairs.groupBy("other").agg(n_pieces), "partners"))
-        others = self.contents.toDF("other", "other_content").join(sought, "other")
+        sought = materialize(pairs.groupBy("other").agg(n_pieces), "partners")
+        others = self.contents.toDF("other", "other_content").join(lookup(sought), "other")
         others = others.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
         return (
-            pairs.join(sought, "other")
+            join_uneven(pairs, sought, ["other"], uses="n_pieces")
             .select("node", "other", F.pmod(F.xxhash64("node"), F.col("n_pieces")).alias("piece"))
             .join(self.contents.toDF("node", "content"), "node")
             .join(others, ["other", "piece"])
@@ -132,7 +133,7 @@ def _mixed_buckets(entries: DataFrame, labels: DataFrame) -> tuple[DataFrame, fl
     mixed = materialize(buckets.where(F.col("main_size") < F.col("bucket_size")), "mixed-buckets")
     n_probes = (F.col("bucket_size") - F.col("main_size")).cast("double")
     n_pairs = mixed.agg(F.zeroifnull(F.sum(n_probes * F.col("bucket_size")))).first()[0]
-    marked = labelled.join(lookup(mixed), "bucket")
+    marked = join_uneven(labelled, mixed, ["bucket"], uses="bucket_size")
     marked = marked.withColumn("is_main", F.col("component") == F.col("main"))
     return materialize(marked.drop("main", "main_size"), "open-entries"), n_pairs
 
@@ -143,11 +144,11 @@ def _connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     In each step every component moves to its lowest neighbour, and the links are contracted. The
     order is that of a hash, which shortens chains by a constant factor whatever their ids are.
     """
-    renaming = lookup(labels)
+    renaming = labels
     while True:
+        half_renamed = join_uneven(links, renaming.toDF("node", "left"), ["node"])
         contracted = (
-            links.join(renaming.toDF("node", "left"), "node")
-            .join(renaming.toDF("other", "right"), "other")
+            join_uneven(half_renamed, renaming.toDF("other", "right"), ["other"])
             .where(F.col("left") != F.col("right"))
             .select(F.col("left").alias("node"), F.col("right").alias("other"))
         )
@@ -158,8 +159,8 @@ def _connect(labels: DataFrame, links: DataFrame) -> DataFrame:
         lower = F.when(is_lower, F.col("node")).otherwise(F.col("other")).alias("lower")
         ends = links.select(F.explode(F.array("node", "other")).alias("component"), lower)
         moves = ends.groupBy("component").agg(F.min_by("lower", F.xxhash64("lower")).alias("to"))
-        renaming = lookup(materialize(moves, "moves"))
-        labels = labels.join(renaming, "component", "left").select(
+        renaming = materialize(moves, "moves")
+        labels = join_uneven(labels, renaming, ["component"], "left").select(
             "node", F.coalesce("to", "component").alias("component")
         )
 
@@ -187,9 +188,9 @@ def with_groups(members: DataFrame, classes: DataFrame, labels: DataFrame) -> Da
     heads = grouped.groupBy("component").agg(
         F.min("node").alias("head"), F.min("first_id").alias("head_id"), F.sum("n_rows").alias("n")
     )
-    groups = grouped.join(lookup(materialize(heads, "group-heads")), "component")
-    groups = materialize(groups.select("digest", "head", "head_id", "n"), "groups")
-    return members.join(lookup(groups), "digest", "left").select(
+    groups = join_uneven(grouped, materialize(heads, "group-heads"), ["component"], uses="n")
+    groups = materialize(groups.select("digest", "n_rows", "head", "head_id", "n"), "groups")
+    return join_uneven(members, groups, ["digest"], "left", uses="n_rows").select(
         *members.drop("digest").columns,
         F.coalesce("head_id", "doc_id").alias("component_id"),
         F.coalesce("n", F.lit(1)).alias("group_size"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm.rows import identified, lookup, unpacked
+from trendmood.operators.lookup import join_uneven
 from trendmood.operators.ordering import number_rows, running_sum
 from trendmood.workspace import materialize
 
@@ -37,17 +38,14 @@ class Mix:
         """Per document: its `size`, its source's size and `target`, and the words `taken` of it."""
         counts = self.draws.groupBy("row_id").agg(F.count("*").alias("n_draws"))
         n_draws = F.coalesce("n_draws", F.lit(0))
-        return (
-            self.sizes.join(counts, "row_id", "left")
-            .join(lookup(self.targets), "source_key")
-            .select(
-                "doc_id",
-                "size",
-                "source_size",
-                "target",
-                (F.col("size") * n_draws).alias("taken"),
-                n_draws.alias("n_draws"),
-            )
+        counted = self.sizes.join(counts, "row_id", "left")
+        return join_uneven(counted, self.targets, ["source_key"]).select(
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("size") * n_draws).alias("taken"),
+            n_draws.alias("n_draws"),
         )
 
     def documents(self) -> DataFrame:
@@ -145,5 +143,5 @@ def _finish_times(sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: i
     start = ((F.col("end") - F.col("source_size")) * max_epochs).alias("start")
     starts = ends.where(F.col("target") > 0).select("source_key", "target", start)
     finish_time = F.try_divide(F.col("queued") - F.col("start"), "target").alias("finish_time")
-    timed = queues.join(lookup(materialize(starts, "queue-starts")), "source_key")
+    timed = join_uneven(queues, materialize(starts, "queue-starts"), ["source_key"])
     return timed.select("row_id", "epoch", "size", finish_time)
