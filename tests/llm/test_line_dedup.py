@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import CLASHING, documents, edited, levenshtein, prose
+from tests.llm.corpora import CLASHING, documents, edited, levenshtein, plan_of, prose
 from tests.support import assert_same_rows, rows_of, sample_dir, table_rows
 from trendmood.llm.kernels.edits import deletion_variants, edit_distance
 from trendmood.llm.line_dedup import dedup_lines
@@ -110,5 +110,12 @@ def test_odd_rows(spark):
     assert_same_rows([row[:3] for row in found], expected)
 
 
+def test_a_later_filter_does_not_rewrite_the_text_again(spark):
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, "same\nown"), (4, None)])
+    kept = dedup_lines(docs, max_edits=0).where("text != ''").select("doc_id", "text")
+    assert plan_of(kept).count("split(") == 1
+    assert_same_rows(kept, [(1, "same"), (3, "own")])
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

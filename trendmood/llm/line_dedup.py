@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.functions.columns import evaluate_once
 from trendmood.functions.text import strip_whitespace
 from trendmood.llm.kernels.edits import deletion_variants, within_edits
 from trendmood.llm.kernels.texts import strings
@@ -50,8 +51,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     lines, is_changed = F.col("lines"), F.isnotnull("removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     rewritten = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+    # Copied into a later filter, the rewriting would split the whole text again for every line.
     cleaned = marked.withColumn("lines", F.split("record.text", "\n")).withColumn(
-        "text", F.when(is_changed, rewritten).otherwise(F.col("record.text"))
+        "text", evaluate_once(F.when(is_changed, rewritten).otherwise(F.col("record.text")))
     )
     results = {
         "text": F.col("text"),
