@@ -16,8 +16,8 @@ from trendmood.llm.kernels.edits import within_edits
 from trendmood.llm.kernels.texts import strings
 from trendmood.llm.kernels.walks import N_SAMPLES, SAMPLES_PER_WALK, Walks
 from trendmood.llm.linking import Linker, copy_classes, with_groups
-from trendmood.llm.rows import identified, keep_result, lookup, use_small_batches
-from trendmood.operators.lookup import join_uneven
+from trendmood.llm.rows import identified, keep_result, use_small_batches
+from trendmood.operators.lookup import join_ids, join_uneven
 from trendmood.workspace import materialize
 
 _DIGITS_PER_NUMBER = 15
@@ -96,9 +96,8 @@ def near_copy_groups(
         members = materialize(members, "fingerprints")
         classes = copy_classes(members, "fingerprint", "length")
         entries = _shared_bands(classes)
-        nodes = lookup(materialize(entries.select("node").distinct(), "suspects"))
         texts = rows.select(F.col("row_id").alias("node"), text.alias("text"))
-        texts = materialize(texts.join(nodes, "node", "semi"), "suspect-texts")
+        texts = materialize(join_ids(texts, entries.select("node"), "node", "semi"), "suspects")
         labels = Linker(entries, may_link, texts, is_link).components()
         return with_groups(members.drop("length"), classes, labels).drop("row_id")
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from trendmood.llm.kernels.shingles import shingle_sets
 from trendmood.llm.kernels.texts import as_lists
 from trendmood.llm.linking import ENTRY_COST, Linker, copy_classes, keep_firsts, with_groups
-from trendmood.llm.rows import identified, keep_result, lookup, use_small_batches
-from trendmood.operators.lookup import join_uneven
+from trendmood.llm.rows import identified, keep_result, use_small_batches
+from trendmood.operators.lookup import join_ids, join_uneven
 from trendmood.workspace import materialize
 
 _SUBSET_SIZE = 2
@@ -92,8 +92,7 @@ class JaccardJoin:
         members = sampled.drop("shingles")
         classes = copy_classes(members, "n_shingles")
 
-        suspects = lookup(self._not_too_original(sampled, classes))
-        sets = rows.join(suspects, "row_id", "semi").select(
+        sets = join_ids(rows, self._not_too_original(sampled, classes), "row_id", "semi").select(
             F.col("row_id").alias("node"), self._shingled(1).shingles.alias("shingles")
         )
         sets = materialize(sets, "sets")
@@ -150,7 +149,7 @@ class JaccardJoin:
         )
         counted = classes.select("node", "n_shingles", owner).join(n_own, "owner", "left")
         suspects = counted.where(F.zeroifnull("n_own") <= self._spare(F.col("n_shingles")))
-        return materialize(suspects.select(F.col("node").alias("row_id")), "suspects")
+        return suspects.select(F.col("node").alias("row_id"))
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """Each set's `prefix` of rarest shingles with their `uses`, less those only it has."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm.rows import lookup
-from trendmood.operators.lookup import join_uneven
+from trendmood.operators.lookup import join_ids, join_uneven
 from trendmood.workspace import materialize
 
 _NODES_PER_PIECE = 256
@@ -201,4 +201,4 @@ def with_groups(members: DataFrame, classes: DataFrame, labels: DataFrame) -> Da
 def keep_firsts(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The records of those of the identified `rows` that come first in their group."""
     later = groups.where(~F.col("is_first")).select("row_id")
-    return rows.join(lookup(later), "row_id", "anti").select("record.*")
+    return join_ids(rows, later, "row_id", "anti").select("record.*")

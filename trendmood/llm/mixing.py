@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.llm.rows import identified, lookup, unpacked
-from trendmood.operators.lookup import join_uneven
+from trendmood.operators.lookup import join_ids, join_uneven
 from trendmood.operators.ordering import number_rows, running_sum
 from trendmood.workspace import materialize
 
@@ -55,7 +55,8 @@ class Mix:
 
     def sample(self) -> DataFrame:
         """One input row per draw, with nothing added."""
-        return unpacked(self.rows.join(lookup(self.draws.select("row_id")), "row_id"))
+        drawn = self.draws.select("row_id", "epoch")
+        return unpacked(join_ids(self.rows, drawn, "row_id", "inner"))
 
 
 def mix_sources(
