@@ -4,6 +4,7 @@ import hashlib
 import random
 import struct
 import sys
+import weakref
 from itertools import product
 
 import pytest
@@ -105,3 +106,12 @@ def test_a_vocabulary_must_cover_all_bytes(tmp_path):
     (tmp_path / "small").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="lacks a token"):
         Vocabulary.read("small", str(tmp_path))
+
+
+def test_a_closed_transducer_is_freed_without_a_garbage_collection():
+    transducer = Transducer(BYTES + MERGES)
+    assert transducer.encode(b"abbabaabab")
+    transducer.close()
+    remains = weakref.ref(transducer)
+    del transducer
+    assert remains() is None

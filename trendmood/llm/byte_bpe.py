@@ -6,6 +6,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from hashlib import sha256
 from pathlib import Path
@@ -116,11 +117,14 @@ def _shared_tokens(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
 def _encoder(tokens: Broadcast, pattern: str):
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and Arrow holds on to the memory that their earlier tasks needed.
+        pa.default_memory_pool().release_unused()
         transducer, split = Transducer(tokens.value), Splitter(pattern)
         packed = Memo(lambda p: array("i", transducer.encode(p.encode())).tobytes(), _CACHED_PIECES)
-        for texts in batches:
-            encoded = [b"".join(map(packed.__getitem__, split(text))) for text in strings(texts)]
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            yield as_lists([len(row) // ids.itemsize for row in encoded], ids)
+        with closing(transducer):
+            for texts in batches:
+                rows = [b"".join(map(packed.__getitem__, split(text))) for text in strings(texts)]
+                ids = np.frombuffer(b"".join(rows), np.int32)
+                yield as_lists([len(row) // ids.itemsize for row in rows], ids)
 
     return encode

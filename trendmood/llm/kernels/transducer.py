@@ -102,6 +102,10 @@ class Transducer:
         """The tokens that one more byte settles, and the next state. The first state is empty."""
         return self._arcs[state + self._bytes[value]]
 
+    def close(self) -> None:
+        """Free the caches. They refer back to the transducer, and so would long outlive its use."""
+        del self._arcs, self._endings, self._merged
+
     def _arc(self, pending: bytes) -> tuple[Tokens, bytes]:
         """Each guess is a place where the unfinished token may start, with the tokens before it."""
         if pending in self._prefixes:
