@@ -6,9 +6,10 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import CLASHING, documents, edited, prose
+from tests.llm.corpora import CLASHING, documents, edited, levenshtein, prose
 from tests.support import assert_same_rows, frame, rows_of
 from trendmood.llm.fingerprints import add_fingerprint, likeness, near_copy_groups
+from trendmood.llm.kernels.edits import edit_distance
 from trendmood.llm.kernels.texts import code_points
 from trendmood.llm.kernels.walks import N_SAMPLES, N_WALKS, Walks
 
@@ -80,6 +81,23 @@ def test_planted_copies_are_found_and_others_are_not(spark):
     assert sum(groups[n + 60] == n for n in range(60)) >= 57
 
 
+def test_large_distances_are_exact():
+    chance = random.Random(0)
+    for _ in range(150):
+        one = prose(chance, chance.randint(0, 70), chance.choice([3, 5000]))
+        other = edited(chance, one, chance.randint(0, 80))[chance.choice([0, 0, 30, 90]) :]
+        distance = levenshtein(one, other)
+        for pair in ((one, other), (other, one)):
+            assert edit_distance(*pair, distance) == edit_distance(*pair, distance + 99) == distance
+            assert edit_distance(*pair, distance - 1) is None
+
+
+def test_the_bound_grows_with_the_length(spark):
+    text = prose(random.Random(0), 30_000)[:100_000]
+    docs = documents(spark, [(1, text), (2, text[:-65] + "#" * 65)])
+    assert_same_rows(near_copy_groups(docs).select("doc_id", "component_id"), [(1, 1), (2, 1)])
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(0), 50_000)
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "twice"), (4, long)]

@@ -62,13 +62,14 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def near_copy_groups(
-    docs: DataFrame, max_edits: int = 64, max_edit_share: float = 0.1, seed: int = 0
+    docs: DataFrame, max_edits: int | None = None, max_edit_share: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Per document: `doc_id`, `fingerprint`, `component_id`, `group_size` and `is_first`.
 
-    Two documents link if they agree in a band and are at most `max_edits` edits apart, and no more
-    than `max_edit_share` of the longer one. The component is the smallest id that links lead to.
-    No link is false and equal texts always link, but more edits make a pair harder to find.
+    Two documents link if they agree in a band and their edit distance is at most `max_edit_share`
+    of the longer one, and at most `max_edits` if that is given. The component is the smallest id
+    that links lead to. No link is false and equal texts always link, but more edits make a pair
+    harder to find.
 
     Null and empty texts are copies of each other. Rows with null or repeated ids are documents of
     their own, null ids last. Other columns are ignored.
@@ -77,7 +78,7 @@ def near_copy_groups(
 
     def limit(length: Column, other_length: Column) -> Column:
         allowed = F.floor(F.greatest(length, other_length) * max_edit_share)
-        return F.least(allowed, F.lit(max_edits))
+        return allowed if max_edits is None else F.least(allowed, F.lit(max_edits))
 
     def may_link(length: Column, other_length: Column) -> Column:
         return F.abs(length - other_length) <= limit(length, other_length)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,19 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 def edit_distance(left: str, right: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or None if it is above `limit`.
 
-    For 0, 1, 2, ... edits this keeps how far each diagonal of the edit table can be followed, so
-    the time grows with the square of the distance and hardly with the length.
+    Both methods are exact. The first is faster up to about the square root of the length.
+    """
+    surplus, few = abs(len(left) - len(right)), min(limit, isqrt(len(left)) + 1)
+    distance = _along_diagonals(left, right, few) if surplus <= few else None
+    if distance is None and few < limit and surplus <= limit:
+        return _by_bit_vectors(left, right, limit)
+    return distance
+
+
+def _along_diagonals(left: str, right: str, limit: int) -> int | None:
+    """For 0, 1, 2, ... edits, keep how far each diagonal of the edit table can be followed.
+
+    The time grows with the square of the distance and hardly with the length.
     """
     n_left, n_right = len(left), len(right)
     goal, reach = n_right - n_left, {0: -1}
@@ -51,6 +63,43 @@ def _end_of_match(left: str, right: str, row: int, shift: int, end: int) -> int:
     return row
 
 
+def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
+    """Fill the edit table a column at a time, as the bits where it rises and falls (Myers, 1999).
+
+    A column spans only the rows, `top` to `bottom`, that a path within the limit can cross. The
+    diagonal that ends in the result never falls, so unrelated texts are given up early.
+    """
+    goal = len(right) - len(left)
+    spare, stride = (limit - abs(goal)) // 2, max(limit // 8, 64)
+    top = bottom = at_top = rises = falls = 0
+    distance, places = abs(goal), {}
+
+    def at_row(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(right), stride):
+        stop = min(start + stride, len(right))
+        first = max(start - max(goal, 0) - spare, 0)
+        last = min(stop - min(goal, 0) + spare, len(left))
+        n_passed, n_kept, column = first - top, bottom - first, (1 << (last - first)) - 1
+        at_top = at_row(first) + stop - start
+        rises, falls = (rises >> n_passed) | (column >> n_kept << n_kept), falls >> n_passed
+        places = {letter: kept for letter, bits in places.items() if (kept := bits >> n_passed)}
+        for place, letter in enumerate(left[bottom:last], n_kept):
+            places[letter] = places.get(letter, 0) | (1 << place)
+        top, bottom = first, last
+        for letter in right[start:stop]:
+            free = places.get(letter, 0) | falls
+            free |= ((free & rises) + rises) ^ rises
+            grown = ((falls | (column ^ (free | rises))) << 1) | 1
+            rises = (((rises & free) << 1) | (column ^ (free | grown))) & column
+            falls = free & grown & column
+        if stop - goal >= top and (distance := at_row(stop - goal)) > limit:
+            return None
+    return distance
+
+
 def within_edits(left: Column | str, right: Column | str, limit: Column) -> Column:
     """Whether two texts are at most `limit` edits apart.
 
