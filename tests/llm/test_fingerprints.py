@@ -98,6 +98,29 @@ def test_the_bound_grows_with_the_length(spark):
     assert_same_rows(near_copy_groups(docs).select("doc_id", "component_id"), [(1, 1), (2, 1)])
 
 
+def test_copies_at_the_bound_and_with_changed_words_are_found(spark):
+    chance, pairs = random.Random(0), []
+    # Made-up texts, and copies of them that are damaged for the test.
+    for length in (20, 60, 280, 320, 1500):
+        texts = [prose(chance, length)[:length] for _ in range(80)]
+        pairs += [(length, text, edited(chance, text, length // 10)) for text in texts]
+    for n_words, share in ((2000, 0.01), (2000, 0.02), (20_000, 0.01), (20_000, 0.02)):
+        text = prose(chance, n_words)
+        changed = (prose(chance, 1) if chance.random() < share else word for word in text.split())
+        pairs.append(("words", text, " ".join(changed)))
+    for kind, n_changed in (("on", 200), ("beyond", 201)):
+        text = prose(chance, 2000)[:2000]
+        pairs.append((kind, text, "#" * n_changed + text[n_changed:]))
+
+    docs = documents(spark, enumerate(text for _, *texts in pairs for text in texts))
+    groups, found = dict(rows_of(near_copy_groups(docs).select("doc_id", "component_id"))), {}
+    for n, (kind, *_) in enumerate(pairs):
+        assert groups[2 * n] == 2 * n and groups[2 * n + 1] >= 2 * n
+        found.setdefault(kind, []).append(groups[2 * n + 1] == 2 * n)
+    assert all(found.pop("words") + found.pop("on")) and not any(found.pop("beyond"))
+    assert min(map(mean, found.values())) >= 0.9
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(0), 50_000)
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "twice"), (4, long)]

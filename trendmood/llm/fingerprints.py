@@ -1,19 +1,23 @@
 """Fingerprints whose Hamming distance follows the edit distance of their texts.
 
 A fingerprint has 128 hexadecimal digits, 16 from each of 8 random walks over the whole text. Each
-walk's 64 bits are a band. Texts that agree in a band are candidates; their edit distance decides.
+walk's 64 bits are a band. Many edits keep the walks out of step, so further bands are made of
+anchors. Texts that agree in a band are candidates; their edit distance decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.llm.kernels.anchors import SKETCH_NUMBERS, Anchors
 from trendmood.llm.kernels.edits import within_edits
-from trendmood.llm.kernels.texts import strings
+from trendmood.llm.kernels.texts import as_lists, strings
 from trendmood.llm.kernels.walks import N_SAMPLES, SAMPLES_PER_WALK, Walks
 from trendmood.llm.linking import Linker, copy_classes, with_groups
 from trendmood.llm.rows import identified, keep_result, use_small_batches
@@ -23,6 +27,8 @@ from trendmood.workspace import materialize
 _DIGITS_PER_NUMBER = 15
 _LOW_BITS = int("7" * _DIGITS_PER_NUMBER, 16)
 _HIGH_BITS = int("8" * _DIGITS_PER_NUMBER, 16)
+_LOWEST_BITS = int("1" * 16, 16)
+_SKETCH = [f"sketch_{index}" for index in range(SKETCH_NUMBERS)]
 
 
 def add_fingerprint(
@@ -68,13 +74,14 @@ def near_copy_groups(
 
     Two documents link if they agree in a band and their edit distance is at most `max_edit_share`
     of the longer one, and at most `max_edits` if that is given. The component is the smallest id
-    that links lead to. No link is false and equal texts always link, but more edits make a pair
-    harder to find.
+    that links lead to. No link is false and equal texts always link. Of the pairs at the bound,
+    with edits at random places, more than nine in ten are found, and of closer pairs nearly all.
 
     Null and empty texts are copies of each other. Rows with null or repeated ids are documents of
     their own, null ids last. Other columns are ignored.
     """
     rows, text = identified(docs), F.coalesce("record.text", F.lit(""))
+    anchors = Anchors(max_edit_share, seed)
 
     def limit(length: Column, other_length: Column) -> Column:
         allowed = F.floor(F.greatest(length, other_length) * max_edit_share)
@@ -96,21 +103,66 @@ def near_copy_groups(
         )
         members = materialize(members, "fingerprints")
         classes = copy_classes(members, "fingerprint", "length")
-        entries = _shared_bands(classes)
         texts = rows.select(F.col("row_id").alias("node"), text.alias("text"))
-        texts = materialize(join_ids(texts, entries.select("node"), "node", "semi"), "suspects")
-        labels = Linker(entries, may_link, texts, is_link).components()
-        return with_groups(members.drop("length"), classes, labels).drop("row_id")
+        anchored = _anchored(join_ids(texts, classes.select("node"), "node", "semi"), anchors)
+        entries = _shared_bands(classes, anchored)
+        texts, anchored = (
+            join_ids(table, entries.select("node"), "node", "semi") for table in (texts, anchored)
+        )
+        numbers = (F.get("sketch", index).alias(name) for index, name in enumerate(_SKETCH))
+        sketches = materialize(anchored.select("node", *numbers), "sketches")
+        linker = _TextLinker(entries, may_link, texts, is_link, sketches, anchors.max_different)
+        return with_groups(members.drop("length"), classes, linker.components()).drop("row_id")
 
     return keep_result(docs.sparkSession, "near-copies", build)
 
 
-def _shared_bands(classes: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _TextLinker(Linker):
+    """Reads only the texts of candidates whose `sketches` do not show that they met by chance."""
+
+    sketches: DataFrame
+    max_different: float
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        others = self.sketches.toDF("other", *(f"other_{name}" for name in _SKETCH))
+        sketched = join_uneven(join_uneven(pairs, self.sketches, ["node"]), others, ["other"])
+        n_different = F.lit(0)
+        for name in _SKETCH:
+            changed = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
+            for n_bits in (1, 2):
+                changed = changed.bitwiseOR(F.shiftrightunsigned(changed, n_bits))
+            n_different += F.bit_count(changed.bitwiseAND(_LOWEST_BITS))
+        alike = sketched.where(F.zeroifnull(n_different) <= self.max_different)
+        alike = materialize(alike.select("node", "other"), "alike")
+        ends = alike.select(F.explode(F.array("node", "other")).alias("node"))
+        texts = materialize(join_ids(self.contents, ends, "node", "semi"), "suspects")
+        return Linker._verified(replace(self, contents=texts), alike)
+
+
+def _anchored(texts: DataFrame, anchors: Anchors) -> DataFrame:
+    """A stored table of each `node` with its `length`, its anchor `bands` and its `sketch`."""
+
+    @F.arrow_udf("length int, bands array<bigint>, sketch array<bigint>")
+    def anchor(batch: pa.Array) -> pa.Array:
+        batch = strings(batch)
+        fields = [pa.array(map(len, batch), pa.int32())]
+        for describe in (anchors.bands, anchors.sketch):
+            numbers = list(map(describe, batch))
+            fields.append(as_lists(list(map(len, numbers)), np.concatenate(numbers)))
+        return pa.StructArray.from_arrays(fields, ["length", "bands", "sketch"])
+
+    anchored = texts.select("node", anchor.asNondeterministic()("text").alias("anchors"))
+    return materialize(anchored.select("node", "anchors.*"), "anchors")
+
+
+def _shared_bands(classes: DataFrame, anchored: DataFrame) -> DataFrame:
     bands = [
         F.xxhash64(F.lit(start), F.substring("fingerprint", start, SAMPLES_PER_WALK))
         for start in range(1, N_SAMPLES, SAMPLES_PER_WALK)
     ]
     banded = classes.select("node", "length", F.explode(F.array(*bands)).alias("bucket"))
+    banded = banded.union(anchored.select("node", "length", F.explode("bands")))
     shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "bands")
     counted = join_uneven(banded, shared, ["bucket"], uses="count")
     met = counted.groupBy("node", F.col("length").alias("traits"))
