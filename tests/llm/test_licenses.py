@@ -1,6 +1,7 @@
 """The licence classifier on statements that it was not trained on."""
 
 import random
+import textwrap
 
 import pytest
 
@@ -47,6 +48,22 @@ def test_templates_and_held_out_statements(spark, model):
     assert all(0.5 < row[2] <= 1 and row[3] >= 0.6 for row in rows if row[1] != "unknown")
 
 
+def test_wrapped_notices(spark, model):
+    cases = [
+        (textwrap.fill(text, width, initial_indent=mark, subsequent_indent=mark), family)
+        for family in ("MIT", "BSD", "ISC", "GPL", "LGPL", "AGPL", "MPL", "EPL")
+        for text in TEMPLATES[family][-1:]
+        for width, mark in ((72, ""), (60, " * "), (24, "# "))
+    ]
+    cases += [(textwrap.fill(text, 30), family) for text, family in HELD_OUT.items()]
+    # The words of a notice, but in paragraphs that have nothing to do with each other.
+    cases += [("\n\n".join(textwrap.wrap(TEMPLATES["MIT"][-1], 24)), "unknown")]
+    texts = [f"A made-up heading\n\n{text}\n\nMore text." for text, _ in cases]
+    rows = sorted(rows_of(model.scan(documents(spark, enumerate(texts)))))
+    assert [(text, row[1]) for (text, _), row in zip(cases, rows)] == cases
+    assert [(finding["paragraph"], finding["similarity"]) for finding in rows[0][4]] == [(2, 1)]
+
+
 def test_the_sample_corpus(spark):
     statements = {
         "Released under the MIT License.": "MIT",

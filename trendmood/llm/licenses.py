@@ -30,6 +30,7 @@ _CALIBRATION_FOLDS = 5
 _TRAINING_TASKS = 2
 _SHARPNESSES = [2 ** (step / 4) for step in range(-4, 7)]
 _UNKNOWN_BIASES = [step / 2 for step in range(-6, 7)]
+_SENTENCE_END = r"[.!?][^.!?\p{L}\p{N}]*+$"
 
 
 @dataclass(frozen=True)
@@ -57,23 +58,29 @@ class LicenseModel:
         of a template's n-grams that it holds, is at least `min_similarity`. The document's licence
         is its likeliest confirmed finding, the earliest on a tie.
 
-        Without one, as for null and empty texts, the licence is `unknown` and both numbers are
-        null. Rows with null or repeated ids each get their own result. Other columns are ignored.
+        A sentence that is wrapped over several paragraphs is also read whole. If that confirms a
+        family which none of them does, it is listed under the first one's number, in place of their
+        unconfirmed findings, and goes before their less similar ones as the document's licence.
+
+        Without a confirmed finding, as for null and empty texts, the licence is `unknown` and both
+        numbers are null. Rows with null or repeated ids each get their own result. Other columns
+        are ignored.
         """
         rows = identified(docs.select("doc_id", "text"))
         paragraphs = _paragraphs(rows, separator)
-        worded = paragraphs.select("row_id", "paragraph", _words("text").alias("words"))
+        worded = paragraphs.select("row_id", "paragraph", "last", _words("text").alias("words"))
         classified = self.classify(_ngram_sets(worded, self.weights))
         named = classified.join(F.broadcast(self.templates), "family").withColumn(
             "similarity", _similarity(F.col("ngrams"), F.col("templates"))
         )
         is_confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
-        finding = F.struct("paragraph", "family", "probability", "similarity", is_confirmed)
-        preference = F.when(is_confirmed, F.struct("probability", -F.col("paragraph")))
+        finding = F.struct("paragraph", "family", "probability", "similarity", is_confirmed, "last")
+        is_wrapped = F.col("last") > F.col("paragraph")
         found = named.groupBy("row_id").agg(
-            F.max_by(finding, preference).alias("best"),
-            F.sort_array(F.collect_list(finding)).alias("findings"),
+            F.collect_list(F.when(~is_wrapped, finding)).alias("single"),
+            F.collect_list(F.when(is_wrapped & is_confirmed, finding)).alias("wrapped"),
         )
+        found = _reconciled(found)
         return rows.join(found, "row_id", "left").select(
             "record.doc_id",
             F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"),
@@ -154,8 +161,61 @@ def fit_licenses(
 
 
 def _paragraphs(rows: DataFrame, separator: str) -> DataFrame:
-    pieces = F.posexplode(F.split("record.text", separator)).alias("paragraph", "text")
-    return rows.select("row_id", pieces)
+    """The `text` from `paragraph` to `last`: each alone, and each run that a sentence spans."""
+    pieces, ends = F.col("pieces"), F.col("ends")
+    numbers = F.sequence(F.lit(0), F.array_size(pieces) - 1)
+
+    def is_blank(number: Column) -> Column:
+        return ~F.coalesce(F.get(pieces, number), F.lit("")).rlike(r"[\p{L}\p{N}]")
+
+    def is_end(number: Column) -> Column:
+        return is_blank(number) | is_blank(number + 1) | pieces[number].rlike(_SENTENCE_END)
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("paragraph"), last.alias("last"))
+
+    def with_text(place: Column) -> Column:
+        spanned = F.slice(pieces, place.paragraph + 1, place.last - place.paragraph + 1)
+        return place.withField("text", F.array_join(spanned, " "))
+
+    alone = F.transform(numbers, lambda number: span(number, number))
+    runs = F.transform(ends, lambda end, n: span(F.zeroifnull(F.get(ends, n - 1) + 1), end))
+    places = F.concat(alone, F.filter(runs, lambda run: run.last > run.paragraph))
+    return (
+        rows.select("row_id", evaluate_once(F.split("record.text", separator)).alias("pieces"))
+        .withColumn("ends", evaluate_once(F.filter(numbers, is_end)))
+        .select("row_id", F.inline(F.transform(places, with_text)))
+    )
+
+
+def _reconciled(found: DataFrame) -> DataFrame:
+    """A document's `findings` and the `best`, from its `single` and confirmed `wrapped` ones."""
+
+    def spans(run: Column, one: Column) -> Column:
+        return one.paragraph.between(run.paragraph, run.last)
+
+    def is_new(run: Column) -> Column:
+        return ~F.exists(
+            "single", lambda one: spans(run, one) & one.confirmed & (one.family == run.family)
+        )
+
+    def is_listed(one: Column) -> Column:
+        return one.confirmed | ~F.exists("wrapped", lambda run: spans(run, one))
+
+    def may_be_best(one: Column) -> Column:
+        return one.confirmed & ~F.exists(
+            "wrapped", lambda run: spans(run, one) & (run.similarity > one.similarity)
+        )
+
+    def ranked(one: Column) -> Column:
+        return F.struct(one.probability, -one.paragraph, one.alias("finding"))
+
+    listed = F.filter(F.concat("single", "wrapped"), is_listed)
+    return found.withColumn("wrapped", evaluate_once(F.filter("wrapped", is_new))).select(
+        "row_id",
+        F.array_max(F.transform(F.filter(listed, may_be_best), ranked)).finding.alias("best"),
+        F.sort_array(F.transform(listed, lambda one: one.dropFields("last"))).alias("findings"),
+    )
 
 
 def _words(text: str) -> Column:
