@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.llm.crowds import crowd_links
 from trendmood.llm.kernels.anchors import SKETCH_NUMBERS, Anchors
 from trendmood.llm.kernels.edits import within_edits
 from trendmood.llm.kernels.texts import as_lists, strings
+from trendmood.llm.kernels.tiles import Tiles
 from trendmood.llm.kernels.walks import N_SAMPLES, SAMPLES_PER_WALK, Walks
 from trendmood.llm.linking import Linker, copy_classes, with_groups
 from trendmood.llm.rows import identified, keep_result, use_small_batches
@@ -29,6 +31,8 @@ _LOW_BITS = int("7" * _DIGITS_PER_NUMBER, 16)
 _HIGH_BITS = int("8" * _DIGITS_PER_NUMBER, 16)
 _LOWEST_BITS = int("1" * 16, 16)
 _SKETCH = [f"sketch_{index}" for index in range(SKETCH_NUMBERS)]
+# Buckets with more entries are compared in tiles. That changes the work done, never the result.
+_CROWD_SIZE = 16
 
 
 def add_fingerprint(
@@ -111,7 +115,8 @@ def near_copy_groups(
         )
         numbers = (F.get("sketch", index).alias(name) for index, name in enumerate(_SKETCH))
         sketches = materialize(anchored.select("node", *numbers), "sketches")
-        linker = _TextLinker(entries, may_link, texts, is_link, sketches, anchors.max_different)
+        tiles = Tiles(max_edits, max_edit_share, anchors.max_different)
+        linker = _TextLinker(entries, may_link, texts, is_link, sketches, tiles)
         return with_groups(members.drop("length"), classes, linker.components()).drop("row_id")
 
     return keep_result(docs.sparkSession, "near-copies", build)
@@ -122,7 +127,14 @@ class _TextLinker(Linker):
     """Reads only the texts of candidates whose `sketches` do not show that they met by chance."""
 
     sketches: DataFrame
-    max_different: float
+    tiles: Tiles
+
+    def _open_links(self, entries: DataFrame) -> DataFrame:
+        is_crowded = F.col("bucket_size") > _CROWD_SIZE
+        crowded = entries.where(is_crowded).withColumnRenamed("traits", "length")
+        sketches = self.sketches.select("node", F.array_compact(F.array(*_SKETCH)).alias("sketch"))
+        links = crowd_links(crowded, sketches, self.contents, self.tiles)
+        return super()._open_links(entries.where(~is_crowded)).unionByName(links)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         others = self.sketches.toDF("other", *(f"other_{name}" for name in _SKETCH))
@@ -133,7 +145,7 @@ class _TextLinker(Linker):
             for n_bits in (1, 2):
                 changed = changed.bitwiseOR(F.shiftrightunsigned(changed, n_bits))
             n_different += F.bit_count(changed.bitwiseAND(_LOWEST_BITS))
-        alike = sketched.where(F.zeroifnull(n_different) <= self.max_different)
+        alike = sketched.where(F.zeroifnull(n_different) <= self.tiles.max_different)
         alike = materialize(alike.select("node", "other"), "alike")
         ends = alike.select(F.explode(F.array("node", "other")).alias("node"))
         texts = materialize(join_ids(self.contents, ends, "node", "semi"), "suspects")

@@ -17,6 +17,9 @@ from trendmood.llm.kernels.texts import code_points, scramble, strings
 ship_with_tasks(__name__)
 
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+_STRIPE_ROWS = 64
+_PAIRS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 2**19
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
@@ -100,6 +103,105 @@ def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
     return distance
 
 
+def pairs_within(
+    texts: list[str], lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For pairs of indices into `texts`, exactly whether each is at most its limit apart.
+
+    Pairs with similar limits are compared together, where they are enough for that to pay.
+    """
+    lengths = np.array(list(map(len, texts)), np.int64)
+    goals, within = lengths[rights] - lengths[lefts], np.zeros(len(lefts), bool)
+    possible = np.flatnonzero(np.abs(goals) <= limits)
+    possible = possible[np.argsort(goals[possible], kind="stable")]
+    scales = np.frexp(limits[possible] + _STRIPE_ROWS)[1]
+    for scale in np.unique(scales):
+        similar = possible[scales == scale]
+        width = int(limits[similar].max()) + _STRIPE_ROWS
+        at_once = min(_PAIRS_AT_ONCE, _CELLS_AT_ONCE // width + 1)
+        for chunk in np.array_split(similar, -(-len(similar) // at_once)):
+            compare = _side_by_side if 4 * len(chunk) >= width else _one_by_one
+            within[chunk] = compare(texts, lefts[chunk], rights[chunk], limits[chunk])
+    return within
+
+
+def _one_by_one(
+    texts: list[str], lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    pairs = zip(lefts.tolist(), rights.tolist(), limits.tolist())
+    distances = (edit_distance(texts[left], texts[right], limit) for left, right, limit in pairs)
+    return np.array([distance is not None for distance in distances])
+
+
+def _side_by_side(
+    texts: list[str], lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Fill the edit tables of all pairs together, in stripes of 64 rows.
+
+    Texts are padded with one symbol, as a common ending changes no distance. After each stripe,
+    the pairs and diagonals from which no path can end within the limit are given up.
+    """
+    used, places = np.unique(np.concatenate([lefts, rights]), return_inverse=True)
+    lengths = np.array([len(texts[index]) for index in used])
+    codes = code_points("".join(texts[index] for index in used))
+    numbers = np.cumsum(np.bincount(codes, minlength=1) > 0, dtype=np.int32)
+    n_symbols = int(numbers[-1]) + 1
+    if len(used) * n_symbols > 8 * _CELLS_AT_ONCE:
+        return _one_by_one(texts, lefts, rights, limits)
+    symbols = np.zeros((lengths.max() + limits.max() + _STRIPE_ROWS, len(used)), np.int32)
+    symbols.T[np.arange(len(symbols)) < lengths[:, None]] = numbers[codes]
+
+    lefts, rights = places.reshape(2, -1)
+    goals = (lengths[rights] - lengths[lefts]).astype(np.int32)
+    highest = ((limits + goals) // 2).max()
+    within, pending = np.zeros(len(lefts), bool), np.arange(len(lefts))
+    top, first, row = 0, 0, np.zeros((1, len(lefts)), np.int32)
+    while True:
+        masks, starts = np.zeros(len(used) * n_symbols, np.uint64), np.arange(len(used)) * n_symbols
+        for bit in range(_STRIPE_ROWS):
+            masks[starts + symbols[top + bit]] |= np.uint64(1 << bit)
+        top += _STRIPE_ROWS
+        letters = symbols[first : top + highest].take(rights[pending], axis=1)
+        row = _below_stripe(row, masks.take(letters + starts[lefts[pending]]))
+
+        diagonals = np.arange(first - top, first - top + len(row), dtype=np.int32)
+        is_hopeful = row + np.abs(goals[pending] - diagonals[:, None]) <= limits[pending]
+        has_hope, has_ended = is_hopeful.any(axis=0), lengths[lefts[pending]] <= top
+        within[pending[has_hope & has_ended]] = True
+        goes_on = has_hope & ~has_ended
+        if not goes_on.any():
+            return within
+        start, stop = np.flatnonzero((is_hopeful & goes_on).any(axis=1))[[0, -1]]
+        first, highest, pending = first + start, diagonals[stop], pending[goes_on]
+        row = row[start : stop + 1].compress(goes_on, axis=1)
+
+
+def _below_stripe(above: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """A stripe's last row, by column and pair, from the start of the row `above` it.
+
+    `matches` has, for every column but the first, the bits of the rows with that column's letter.
+    """
+    one, last = np.uint64(1), np.uint64(_STRIPE_ROWS - 1)
+    gains, losses = np.ones_like(matches), np.zeros_like(matches)
+    gains[: len(above) - 1] = above[1:] > above[:-1]
+    losses[: len(above) - 1] = above[1:] < above[:-1]
+    below = np.empty((len(matches) + 1, above.shape[1]), np.int32)
+    below[0] = above[0] + _STRIPE_ROWS
+    value, falls = below[0].astype(np.uint64), np.zeros(above.shape[1], np.uint64)
+    rises = ~falls
+    for column, (equal, gain, loss) in enumerate(zip(matches, gains, losses), 1):
+        free = equal | falls
+        equal |= loss
+        equal |= ((equal & rises) + rises) ^ rises
+        grown, shrunk = falls | ~(equal | rises), rises & equal
+        value += grown >> last
+        value -= shrunk >> last
+        below[column] = value
+        grown = grown << one | gain
+        rises, falls = shrunk << one | loss | ~(free | grown), grown & free
+    return below
+
+
 def within_edits(left: Column | str, right: Column | str, limit: Column) -> Column:
     """Whether two texts are at most `limit` edits apart.
 

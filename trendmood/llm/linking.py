@@ -50,7 +50,7 @@ class Linker:
             if n_pairs <= affordable or n_pairs > 0.9 * n_pairs_before:
                 break
             n_pairs_before = n_pairs
-        return _connect(labels, self._verified(self._open_pairs(entries))) if n_pairs else labels
+        return _connect(labels, self._open_links(entries)) if n_pairs else labels
 
     def links(self) -> DataFrame:
         """Every link once, as `node` and `other`. A group of n near copies can have n² / 2."""
@@ -76,6 +76,10 @@ class Linker:
             .agg(F.min_by("other", F.struct(-F.col("count"), "other")).alias("other"))
         )
 
+    def _open_links(self, entries: DataFrame) -> DataFrame:
+        """Links that connect all that the links between different components connect."""
+        return self._verified(self._open_pairs(entries))
+
     def _open_pairs(self, entries: DataFrame) -> DataFrame:
         """The candidates from different components. A large bucket is scanned in many pieces."""
         n_pieces = F.ceil(F.col("bucket_size") / _NODES_PER_PIECE)
@@ -117,9 +121,11 @@ class Linker:
 def _mixed_buckets(entries: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     """The entries of buckets with several components, and a bound on the pairs to compare there.
 
-    They gain `component`, `bucket_size` and `is_main`, which marks the bucket's largest component.
+    They gain `component`, `bucket_size`, `is_main`, which marks the bucket's largest component, and
+    `n_outside`, the number of the bucket's other entries.
     """
-    labelled = entries.drop("component", "bucket_size", "is_main").join(lookup(labels), "node")
+    unmarked = entries.drop("component", "bucket_size", "is_main", "n_outside")
+    labelled = unmarked.join(lookup(labels), "node")
     buckets = (
         labelled.groupBy("bucket", "component")
         .count()
@@ -131,10 +137,12 @@ def _mixed_buckets(entries: DataFrame, labels: DataFrame) -> tuple[DataFrame, fl
         )
     )
     mixed = materialize(buckets.where(F.col("main_size") < F.col("bucket_size")), "mixed-buckets")
-    n_probes = (F.col("bucket_size") - F.col("main_size")).cast("double")
+    n_outside = F.col("bucket_size") - F.col("main_size")
+    n_probes = n_outside.cast("double")
     n_pairs = mixed.agg(F.zeroifnull(F.sum(n_probes * F.col("bucket_size")))).first()[0]
     marked = join_uneven(labelled, mixed, ["bucket"], uses="bucket_size")
-    marked = marked.withColumn("is_main", F.col("component") == F.col("main"))
+    is_main = F.col("component") == F.col("main")
+    marked = marked.withColumns({"is_main": is_main, "n_outside": n_outside})
     return materialize(marked.drop("main", "main_size"), "open-entries"), n_pairs
 
 
