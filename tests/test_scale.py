@@ -6,15 +6,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import board, board_row
-from tests.support import assert_same_rows, at, checks, deliver, frame, rows_of, sample_dir
+from tests.awkward_tables import TABLES, board, board_row, card, results
+from tests.support import (
+    assert_same_rows,
+    at,
+    checks,
+    deliver,
+    frame,
+    rows_of,
+    sample_dir,
+    write_file,
+)
 from trendmood.operators import bayes, crawls, explain, lookup, ordering
 from trendmood.operators.messages import decode
 from trendmood.operators.search_results import page_posts
 from trendmood.plans import corpus, inputs, loads, pages, prototype, scoring, text, training, trends
+from trendmood.plans.messages import publish_topic_scores
 from trendmood.sources.files import unique_name
 from trendmood.sources.store import Store
-from trendmood.sources.tables import read_table, spread, stream_path
+from trendmood.sources.tables import read_table, spread, stream_path, table_path
 from trendmood.streaming import alerts, fresh_posts
 from trendmood.streaming.batches import wait_for
 from trendmood.streaming.totals import start_topic_totals
@@ -66,6 +76,40 @@ def test_pages_are_parsed_once_without_a_shuffle(spark, small_dir):
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
+@pytest.fixture(scope="module")
+def bulky_dir(spark, tmp_path_factory):
+    """The awkward tables, with about 10 MiB of made-up search pages for each core."""
+    folder, html = str(tmp_path_factory.mktemp("bulky")), results(card("good")) + " " * 2**17
+    n_pages = 80 * spark.sparkContext.defaultParallelism
+    added = {"search_pages": [(10**6 + n, 1, "", html, at(n)) for n in range(n_pages)]}
+    for table, build in TABLES.items():
+        write_file(table_path(folder, table), table, build() + added.get(table, []))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        publish_topic_scores,
+    ],
+)
+def test_a_worker_gets_few_pages_at_a_time(spark, bulky_dir, job, monkeypatch):
+    session, frames = spark.newSession(), type(spark.range(0))
+    n_oversized, map_in_arrow = spark.sparkContext.accumulator(0), frames.mapInArrow
+
+    def watched(rows, function, schema):
+        def weigh(batch):
+            n_oversized.add(int(batch.nbytes > 5 * 2**20))
+            return batch
+
+        if rows.sparkSession is not session:
+            return map_in_arrow(rows, function, schema)
+        return map_in_arrow(rows, lambda batches: function(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    assert rows_of(job(session, bulky_dir)) and n_oversized.value == 0
+
+
 def test_topics_and_posts_are_never_broadcast(spark, small_dir):
     pairs = pages.topic_posts(spark, small_dir)
     assert rows_of(pairs) and "Broadcast" not in plan_of(pairs)

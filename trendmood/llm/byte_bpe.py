@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from trendmood.llm.kernels.texts import as_lists, strings
 from trendmood.llm.kernels.transducer import Decoder, Memo, Splitter, Transducer
-from trendmood.llm.rows import unpacked, use_small_batches
+from trendmood.llm.rows import unpacked
+from trendmood.session import use_small_batches
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, runs of
 # other signs, and white space.

@@ -22,8 +22,9 @@ from trendmood.llm.kernels.texts import as_lists, strings
 from trendmood.llm.kernels.tiles import Tiles
 from trendmood.llm.kernels.walks import N_SAMPLES, SAMPLES_PER_WALK, Walks
 from trendmood.llm.linking import Linker, copy_classes, with_groups
-from trendmood.llm.rows import identified, keep_result, use_small_batches
+from trendmood.llm.rows import identified, keep_result
 from trendmood.operators.lookup import join_ids, join_uneven
+from trendmood.session import use_small_batches
 from trendmood.workspace import materialize
 
 _DIGITS_PER_NUMBER = 15

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from trendmood.llm.kernels.shingles import shingle_sets
 from trendmood.llm.kernels.texts import as_lists
 from trendmood.llm.linking import ENTRY_COST, Linker, copy_classes, keep_firsts, with_groups
-from trendmood.llm.rows import identified, keep_result, use_small_batches
+from trendmood.llm.rows import identified, keep_result
 from trendmood.operators.lookup import join_ids, join_uneven
+from trendmood.session import use_small_batches
 from trendmood.workspace import materialize
 
 _SUBSET_SIZE = 2

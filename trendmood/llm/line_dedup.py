@@ -20,8 +20,9 @@ from trendmood.functions.columns import evaluate_once
 from trendmood.functions.text import strip_whitespace
 from trendmood.llm.kernels.edits import deletion_variants, within_edits
 from trendmood.llm.kernels.texts import strings
-from trendmood.llm.rows import identified, keep_result, lookup, unpacked, use_small_batches
+from trendmood.llm.rows import identified, keep_result, lookup, unpacked
 from trendmood.operators.lookup import broadcast_if_few, join_uneven
+from trendmood.session import use_small_batches
 from trendmood.workspace import materialize
 
 _PLACE = ["row_id", "line_no"]

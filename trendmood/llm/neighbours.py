@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from trendmood.llm.kernels.forest import Forest, Vectors, as_matrix, best_matches, nearest
 from trendmood.llm.kernels.texts import as_lists
-from trendmood.llm.rows import constant, hash_sample, use_small_batches
+from trendmood.llm.rows import constant, hash_sample
 from trendmood.operators.ordering import top_rows
+from trendmood.session import use_small_batches
 from trendmood.workspace import materialize
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"

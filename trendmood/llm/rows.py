@@ -16,9 +16,6 @@ from trendmood.operators.lookup import broadcast_if_few
 from trendmood.operators.ordering import number_rows
 from trendmood.workspace import scratch_path, scratch_scope
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
-
 
 def identified(docs: DataFrame) -> DataFrame:
     """Each row as `record`, with a `row_id` that is unique, never null and the same in every run.
@@ -81,12 +78,3 @@ def constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> Da
     return spark.range(1, numPartitions=1).select(
         F.inline(constant(rows, f"array<struct<{fields}>>"))
     )
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Send 4 MiB of rows to a Python worker at a time, unless the session sets another size.
-
-    The kernels need many times a batch's size as working memory. No result depends on this.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

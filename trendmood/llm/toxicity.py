@@ -22,7 +22,8 @@ from pyspark.sql.types import DataType
 
 from trendmood.llm.kernels.retrieval import BlockMaxIndex, count_terms, unit_weights
 from trendmood.llm.kernels.texts import as_lists
-from trendmood.llm.rows import hash_sample, identified, unpacked, use_small_batches
+from trendmood.llm.rows import hash_sample, identified, unpacked
+from trendmood.session import use_small_batches
 from trendmood.workspace import materialize, scratch_scope
 
 _MAX_TERMS = 2**16

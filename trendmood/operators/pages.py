@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from trendmood.functions import markup
 from trendmood.functions.markup import Page, tag_reader
 from trendmood.functions.shipping import ship_with_tasks
+from trendmood.session import use_small_batches
 
 ship_with_tasks(markup.__name__)
 
@@ -19,8 +20,10 @@ ship_with_tasks(markup.__name__)
 def parse_pages(pages: DataFrame, read: Callable[[Page], object], result_type: str) -> DataFrame:
     """Replace the column `html` by `parsed`, the result of `read`; null html gives null.
 
-    Spark cannot push filters below this step, so filter the pages first.
+    Spark cannot push filters below this step, so filter the pages first. A worker holds a few MiB
+    of pages at a time, however many its task reads.
     """
+    use_small_batches(pages.sparkSession)
     parsed = StructField("parsed", DataType.fromDDL(result_type))
     arrow_type = to_arrow_type(parsed.dataType)
 

@@ -1,4 +1,4 @@
-"""Spark session defaults for the command line and for tests."""
+"""Spark session defaults for the command line, for tests and for steps that run in Python."""
 
 from __future__ import annotations
 
@@ -22,6 +22,9 @@ _SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,3 +41,12 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send 4 MiB of rows to a Python worker at a time, unless the session sets another size.
+
+    Kernels and parsers need many times a batch's size as working memory. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
