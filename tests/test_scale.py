@@ -91,6 +91,7 @@ def bulky_dir(spark, tmp_path_factory):
     "job",
     [
         publish_topic_scores,
+        pages.search_page_health,
     ],
 )
 def test_a_worker_gets_few_pages_at_a_time(spark, bulky_dir, job, monkeypatch):
