@@ -92,6 +92,7 @@ def bulky_dir(spark, tmp_path_factory):
     [
         publish_topic_scores,
         pages.search_page_health,
+        pages.crawl_coverage,
     ],
 )
 def test_a_worker_gets_few_pages_at_a_time(spark, bulky_dir, job, monkeypatch):
