@@ -240,6 +240,19 @@ def test_a_small_batch_reads_no_more_when_the_history_is_larger(spark, tmp_path,
     assert 0 < rows_read(spark, lambda: load([30], 2)) <= after_one_day
 
 
+def test_fresh_posts_share_their_rows_of_state(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(fresh_posts, "_N_SHARDS", 4, raising=False)
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    for hour, numbers in ((5, range(300)), (2, range(200, 400)), (3, range(150, 250))):
+        deliver(inbox, "posts", [(n, "topic", f"good {n}", at(hour * 3600)) for n in numbers] * 2)
+        job = fresh_posts.start_fresh_posts(stream_path(spark, str(inbox), "posts"), model, folder)
+        wait_for(job)
+        assert job.lastProgress.stateOperators[0].numRowsTotal == 4
+    expected = [("topic", at(2 * 3600), 200, 700), ("topic", at(3 * 3600), 50, 200)]
+    hours = fresh_posts.read_fresh_posts(spark, folder).drop("avg_score")
+    assert_same_rows(hours, [*expected, ("topic", at(5 * 3600), 150, 300)])
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(9).withColumn("group", F.col("id") % 2)
     top = ordering.top_rows(rows, ["group"], ["id"], 3)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,10 @@ from trendmood.sources.tables import stream_table
 from trendmood.streaming.batches import keep_updated, wait_for
 from trendmood.workspace import scratch_path
 
+# What the state holds of a post: its digest, its first hour and the number of its sightings.
+_POST = "<32sqq"
+_N_SHARDS = 2**15
+
 
 def _add_hours(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_posts", "n_sightings", "total"))
@@ -52,28 +57,42 @@ def _sightings(posts: DataFrame) -> DataFrame:
     return (
         posts.dropna(subset=["text", "seen_at"])
         .select(topic_title(), "text", hour)
-        .withColumn("digest", F.sha2(F.to_json(F.struct("title", "text")), 256))
-        .mapInArrow(add_up, "digest string, title string, text string, hour bigint, n bigint")
+        .withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("title", "text")), 256)))
+        .mapInArrow(add_up, "digest binary, title string, text string, hour bigint, n bigint")
     )
 
 
 def _changes(sightings: DataFrame) -> DataFrame:
-    """What each batch adds to an `hour`, or takes back. A post's state is its hour and count."""
+    """What each batch adds to an `hour`, or takes back. A post's state is its hour and count.
+
+    Calling Python for a row of state costs as much as updating hundreds of posts. So posts share
+    their rows, by a hash, and a batch needs a bounded number of calls however large it is.
+    """
     names = ["digest", "title", "text", "hour", "n_posts", "n_sightings"]
 
-    def track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        hour, n = before = state.getOption or (None, 0)
+    def track(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        (packed,) = state.getOption or (b"",)
+        known = {digest: (hour, n) for digest, hour, n in struct.iter_unpack(_POST, packed)}
+        seen, changes = {}, []
         for frame in frames:
-            for _, title, text, seen_in, n_seen in frame.to_numpy():
-                hour, n = seen_in if hour is None else min(hour, seen_in), n + n_seen
-        changes = [(hour, 1, n)] + ([(before[0], -1, -before[1])] if state.exists else [])
-        state.update((hour, n))
-        yield pd.DataFrame([(*key, title, text, *change) for change in changes], columns=names)
-
-    return sightings.groupBy("digest").applyInPandasWithState(
+            for digest, title, text, seen_in, n_seen, _ in frame.to_numpy().tolist():
+                seen.setdefault(digest, (title, text, known.get(digest)))
+                hour, n = known.get(digest, (seen_in, 0))
+                known[digest] = min(hour, seen_in), n + n_seen
+        for digest, (title, text, before) in seen.items():
+            hour, n = known[digest]
+            changes.append((digest, title, text, hour, 1, n))
+            if before:
+                changes.append((digest, title, text, before[0], -1, -before[1]))
+        posts = (struct.pack(_POST, digest, hour, n) for digest, (hour, n) in known.items())
+        state.update((b"".join(posts),))
+        yield pd.DataFrame(changes, columns=names)
+
+    sharded = sightings.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(_N_SHARDS)))
+    return sharded.groupBy("shard").applyInPandasWithState(
         track,
-        "digest string, title string, text string, hour bigint, n_posts bigint, n_sightings bigint",
-        "hour bigint, n bigint",
+        "digest binary, title string, text string, hour bigint, n_posts bigint, n_sightings bigint",
+        "posts binary",
         "update",
         GroupStateTimeout.NoTimeout,
     )
