@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import CLASHING, components, documents, prose, words
+from tests.llm.corpora import CLASHING, components, documents, plan_of, prose, words
 from tests.support import assert_same_rows, frame, rows_of, sample_dir, table_rows
 from trendmood.llm import linking
 from trendmood.llm.jaccard_join import JaccardJoin, cheapest_boundary
@@ -109,6 +109,16 @@ def test_many_copies_get_their_group_in_several_tasks(spark, as_if_large):
     assert max(Counter(task for *_, task in placed).values()) < 0.2 * 30_000
 
 
+def test_shingles_are_counted_exactly_without_a_shuffled_join(spark, as_if_large):
+    sets = {n: [-1, -2 - n % 3, n // 2, 10**4 + n // 5, 10**5 + n] for n in range(3000)}
+    uses = Counter(shingle for one in sets.values() for shingle in one)
+    table = frame(spark, list(sets.items()), "node bigint, shingles array<bigint>")
+    prefixes = JaccardJoin(threshold=0.6)._prefixes(table)
+    assert "SortMergeJoin" not in plan_of(prefixes)
+    expected = [(n, 4, sorted(map(uses.get, one))[1:4]) for n, one in sets.items()]
+    assert_same_rows(prefixes.select("node", "n_shared", "prefix.uses"), expected)
+
+
 def test_small_sets_with_common_shingles_list_their_subsets(spark):
     def boundary(*sets):
         rows = [(size, [{"uses": uses}] * length) for size, length, uses in sets * 500]

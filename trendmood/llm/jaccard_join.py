@@ -22,7 +22,7 @@ from trendmood.llm.kernels.shingles import shingle_sets
 from trendmood.llm.kernels.texts import as_lists
 from trendmood.llm.linking import ENTRY_COST, Linker, copy_classes, keep_firsts, with_groups
 from trendmood.llm.rows import identified, keep_result
-from trendmood.operators.lookup import join_ids, join_uneven
+from trendmood.operators.lookup import join_ids, with_uses
 from trendmood.session import use_small_batches
 from trendmood.workspace import materialize
 
@@ -157,10 +157,8 @@ class JaccardJoin:
         shingles = sets.select("node", F.size("shingles").alias("size"), "shingles").select(
             "node", "size", F.explode("shingles").alias("shingle")
         )
-        uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
-        shared = materialize(uses.where(F.col("uses") > 1), "shared-shingles")
         by_rarity = F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared")
-        counted = join_uneven(shingles, shared, ["shingle"], uses="uses")
+        counted = with_uses(shingles, "shingle").where(F.col("uses") > 1)
         ordered = counted.groupBy("node", "size").agg(by_rarity)
 
         n_own = F.col("size") - F.size("shared")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmood.functions.columns import other_columns
@@ -16,6 +16,7 @@ ROW_OVERHEAD_BYTES = 48
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _KEY_SHARES = 4096
+_ROWS_PER_PROBE = 64
 _COMMON_TERM_BYTES = 48
 _BLOCK_BITS = 6
 
@@ -147,6 +148,24 @@ def _join_in_pieces(
     return shared_out.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def with_uses(rows: DataFrame, key: str) -> DataFrame:
+    """Add `uses`, the exact number of rows with the same `key`, in one shuffle at any size.
+
+    A row's hash picks one in 64, which shows the keys that are too frequent for one task. These,
+    fewer than 4096, are counted beforehand, so their rows need not meet. `rows` should be distinct
+    and come from a stored table, as they are read three times.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    probes = rows.where(F.pmod(row_hash, F.lit(_ROWS_PER_PROBE)) == 0).select(key)
+    probes = materialize(probes, "key-probes")
+    hot = probes.groupBy(key).count().where(F.col("count") > max(probes.count() / _KEY_SHARES, 1))
+    hot_rows = rows.join(F.broadcast(hot), key, "semi")
+    counts = materialize(hot_rows.groupBy(key).agg(F.count("*").alias("_uses")), "hot-keys")
+    salt = F.when(F.isnotnull("_uses"), F.pmod(row_hash, F.lit(_KEY_SHARES)))
+    uses = F.coalesce("_uses", F.count("*").over(Window.partitionBy(key, salt)))
+    return rows.join(F.broadcast(counts), key, "left").select(*rows.columns, uses.alias("uses"))
+
+
 def join_terms(rows: DataFrame, table: DataFrame, size: TableSize) -> DataFrame:
     """Inner-join on `term`, by broadcast if the table's measured size allows it."""
     if size.fits_broadcast(rows.sparkSession, len(table.columns) - 1):
