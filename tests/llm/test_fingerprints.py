@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, documents, edited, levenshtein, prose
 from tests.support import assert_same_rows, frame, rows_of
+from trendmood.llm import crowds, fingerprints, linking
 from trendmood.llm.fingerprints import add_fingerprint, likeness, near_copy_groups
 from trendmood.llm.kernels.edits import edit_distance, pairs_within
 from trendmood.llm.kernels.texts import code_points
@@ -107,6 +108,31 @@ def test_distances_of_many_pairs_at_once_are_exact(n_words):
         assert within.tolist() == (distances <= distances + slack).tolist()
 
 
+def test_a_crowd_gives_the_same_groups_without_a_row_per_pair(spark, monkeypatch):
+    chance, texts, n_listed, verify = random.Random(0), [], [], linking.Linker._verified
+
+    def counted(linker, pairs):
+        n_listed.append(pairs.count())
+        return verify(linker, pairs)
+
+    # Made-up groups, damaged so that many texts just miss them or link with few members only.
+    for length in (120, 400):
+        revisions = [prose(chance, length)[:length]]
+        for _ in range(400):
+            earlier = chance.choice([revisions[0], chance.choice(revisions)])
+            revisions.append(edited(chance, earlier, chance.randint(1, length // 6)))
+        texts += revisions
+    docs = documents(spark, enumerate(texts))
+    monkeypatch.setattr(linking.Linker, "_verified", counted)
+    monkeypatch.setattr(crowds, "_NODES_PER_SIDE", 50)
+    in_tiles = near_copy_groups(docs, max_edits=36)
+    n_beside_tiles = sum(n_listed)
+
+    monkeypatch.setattr(fingerprints, "_CROWD_SIZE", 10**6)
+    assert_same_rows(in_tiles, near_copy_groups(docs, max_edits=36))
+    assert n_beside_tiles < 15 * len(texts) < n_listed[-1]
+
+
 def test_the_bound_grows_with_the_length(spark):
     text = prose(random.Random(0), 30_000)[:100_000]
     docs = documents(spark, [(1, text), (2, text[:-65] + "#" * 65)])
