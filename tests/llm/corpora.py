@@ -61,3 +61,15 @@ def documents(
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_made(rows: DataFrame) -> list[tuple[str, int]]:
+    """Run a plan that is not adaptive, and return each step's name and its number of rows."""
+    rows.collect()
+    steps, made = [rows._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.metrics().contains("numOutputRows"):
+            made.append((step.nodeName(), step.metrics().apply("numOutputRows").value()))
+    return made

@@ -9,11 +9,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import CLASHING, components, documents, plan_of, prose, words
+from tests.llm.corpora import CLASHING, components, documents, plan_of, prose, rows_made, words
 from tests.support import assert_same_rows, frame, rows_of, sample_dir, table_rows
 from trendmood.llm import linking
 from trendmood.llm.jaccard_join import JaccardJoin, cheapest_boundary
 from trendmood.llm.queries import jaccard_components
+from trendmood.operators import lookup
+from trendmood.workspace import materialize
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -119,6 +121,26 @@ def test_shingles_are_counted_exactly_without_a_shuffled_join(spark, as_if_large
     assert_same_rows(prefixes.select("node", "n_shared", "prefix.uses"), expected)
 
 
+@pytest.mark.parametrize("n_copies", [1000, 4000])
+def test_common_shingles_are_counted_without_a_row_per_use(spark, monkeypatch, n_copies):
+    session, made = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", False)
+
+    def watched(rows, label):
+        if rows.sparkSession is session and label == "hot-keys":
+            made.extend(rows_made(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(lookup, "materialize", watched)
+    near_copies = session.range(n_copies, numPartitions=4).selectExpr(
+        "id AS node", "array_append(sequence(-50L, -1L), id) AS shingles"
+    )
+    prefixes = JaccardJoin()._prefixes(near_copies)
+    expected = [(n, 50, [n_copies] * 11) for n in range(n_copies)]
+    assert_same_rows(prefixes.select("node", "n_shared", "prefix.uses"), expected)
+    assert max(n_rows for _, n_rows in made) <= n_copies, str(made)
+
+
 def test_small_sets_with_common_shingles_list_their_subsets(spark):
     def boundary(*sets):
         rows = [(size, [{"uses": uses}] * length) for size, length, uses in sets * 500]

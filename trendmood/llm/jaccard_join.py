@@ -154,11 +154,9 @@ class JaccardJoin:
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """Each set's `prefix` of rarest shingles with their `uses`, less those only it has."""
-        shingles = sets.select("node", F.size("shingles").alias("size"), "shingles").select(
-            "node", "size", F.explode("shingles").alias("shingle")
-        )
+        sized = sets.select("node", F.size("shingles").alias("size"), "shingles")
         by_rarity = F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared")
-        counted = with_uses(shingles, "shingle").where(F.col("uses") > 1)
+        counted = with_uses(sized, "shingles", "shingle").where(F.col("uses") > 1)
         ordered = counted.groupBy("node", "size").agg(by_rarity)
 
         n_own = F.col("size") - F.size("shared")

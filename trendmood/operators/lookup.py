@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,24 +151,42 @@ def _join_in_pieces(
     return shared_out.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def with_uses(rows: DataFrame, key: str) -> DataFrame:
-    """Add `uses`, the exact number of rows with the same `key`, in one shuffle at any size.
+def with_uses(sets: DataFrame, keys: str, key: str) -> DataFrame:
+    """One row per `key` in the integer arrays `keys`, with `uses`, its exact number of rows.
 
-    A row's hash picks one in 64, which shows the keys that are too frequent for one task. These,
-    fewer than 4096, are counted beforehand, so their rows need not meet. `rows` should be distinct
-    and come from a stored table, as they are read three times.
+    This takes one shuffle at any size. A row's hash picks one in 64, which shows the keys that are
+    too frequent for one task. These, fewer than 4096, are counted beforehand, so their rows need
+    not meet. `sets` should be distinct and come from a stored table, as they are read three times.
     """
+    rows = sets.select(*other_columns(sets, keys), F.explode(keys).alias(key))
     row_hash = F.xxhash64(*rows.columns)
     probes = rows.where(F.pmod(row_hash, F.lit(_ROWS_PER_PROBE)) == 0).select(key)
     probes = materialize(probes, "key-probes")
     hot = probes.groupBy(key).count().where(F.col("count") > max(probes.count() / _KEY_SHARES, 1))
-    hot_rows = rows.join(F.broadcast(hot), key, "semi")
-    counts = materialize(hot_rows.groupBy(key).agg(F.count("*").alias("_uses")), "hot-keys")
+    counts = _count_in_arrays(sets.select(keys), [row[key] for row in hot.collect()])
+    counts = materialize(counts.toDF(key, "_uses"), "hot-keys")
     salt = F.when(F.isnotnull("_uses"), F.pmod(row_hash, F.lit(_KEY_SHARES)))
     uses = F.coalesce("_uses", F.count("*").over(Window.partitionBy(key, salt)))
     return rows.join(F.broadcast(counts), key, "left").select(*rows.columns, uses.alias("uses"))
 
 
+def _count_in_arrays(arrays: DataFrame, wanted: Sequence[int]) -> DataFrame:
+    """How often a column of arrays holds each of a few integers, as `key` and `uses`.
+
+    The arrays are not exploded: a task emits one row per integer, however often it meets it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, uses = pa.array(wanted, pa.int64()), np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            places = pc.index_in(batch.column(0).flatten(), keys).drop_null()
+            uses += np.bincount(places.to_numpy(), minlength=len(keys))
+        yield pa.record_batch([keys, uses], ["key", "uses"]).filter(uses > 0)
+
+    by_task = arrays.where(F.lit(bool(wanted))).mapInArrow(count, "key bigint, uses bigint")
+    return by_task.groupBy("key").agg(F.sum("uses").alias("uses"))
+
+
 def join_terms(rows: DataFrame, table: DataFrame, size: TableSize) -> DataFrame:
     """Inner-join on `term`, by broadcast if the table's measured size allows it."""
     if size.fits_broadcast(rows.sparkSession, len(table.columns) - 1):
