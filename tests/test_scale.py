@@ -125,7 +125,7 @@ def scripted_dir(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [pages.search_page_health])
+@pytest.mark.parametrize("job", [pages.search_page_health, pages.crawl_coverage])
 def test_a_worker_keeps_no_scripts_of_earlier_pages(spark, scripted_dir, job, monkeypatch):
     session, frames = spark.newSession(), type(spark.range(0))
     n_bytes_kept, map_in_arrow = spark.sparkContext.accumulator(0), frames.mapInArrow
