Rank terms before shuffling their counts (topic_term_drivers)

Symptom: The report shuffled 174 MB, written and read, for 0.04 GB of input.
Evidence: 220,000 posts became 5.2 million partial counts by title and term (96 MB), and 968,062 candidates were shuffled again by title (28 MB).
Fix: Shuffle the texts by title, about 10,000 posts a task, and count and rank there. Large titles are cut into pieces whose counts are added up afterwards. Results are the same.
Effect: at 1 GB of input CPU 558 -> 469 s, shuffle 3.06 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 738 -> 197 MB; at 6 GB of input CPU 2433 -> 1391 s, shuffle 12.57 -> 3.26 GB, spill 2.06 -> 0.00 GB, read 2.20 -> 2.27 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 1376 -> 290 MB; with hot keys, at 1 GB of input CPU 586 -> 442 s, shuffle 2.68 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 537 -> 197 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from trendmood.operators.lookup import join_terms, narrow_history
 from trendmood.operators.ordering import top_rows
 from trendmood.workspace import materialize
 
+_POSTS_PER_TASK = 10_000
+_MAX_CUT_TITLES = 4096
+
 
 def _both_ends(
     rows: DataFrame, groups: list[str], polarity: Column, tie_break: str, limit: int
@@ -65,20 +70,50 @@ def extreme_posts(model: SentimentModel, posts: DataFrame, limit: int = 3) -> Da
     )
 
 
+def _by_title(posts: DataFrame) -> DataFrame:
+    """Bring each title's texts into one task, or a large title's into one task per `piece`.
+
+    The `piece` of a whole title is null. Fewer than 4096 titles are cut, at any size.
+    """
+    key = F.xxhash64("title").alias("_key")
+    sizes = materialize(posts.groupBy(key).agg(F.count("*").alias("_size")), "title-sizes")
+    n_posts = sizes.agg(F.zeroifnull(F.sum("_size"))).first()[0]
+    piece_size = max(_POSTS_PER_TASK / 2, n_posts / _MAX_CUT_TITLES)
+    large = F.broadcast(sizes.where(F.col("_size") > piece_size))
+    # An id, where posts have one, shares out even the copies of one text.
+    post = F.xxhash64("text", *{"post_id"}.intersection(posts.columns))
+    piece = F.pmod(post, F.ceil(F.col("_size") / piece_size)).alias("piece")
+    cut = posts.withColumn("_key", key).join(large, "_key", "left").select("title", piece, "text")
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    return cut.repartition(max(math.ceil(n_posts / _POSTS_PER_TASK), cores), "title", "piece")
+
+
 def term_contributions(model: SentimentModel, posts: DataFrame, limit: int = 10) -> DataFrame:
-    """The terms that add most, in either direction, to the log odds of each title's posts."""
+    """The terms that add most, in either direction, to the log odds of each title's posts.
+
+    Texts are far smaller than their rows of term counts, so the texts are shuffled, and terms are
+    counted and ranked where they arrive. Only the pieces of large titles pass on all their counts.
+    """
+
+    def strongest(known: DataFrame, groups: list[str]) -> DataFrame:
+        weighted = known.withColumn("contribution", F.col("n") * F.col("log_ratio"))
+        return top_rows(weighted, groups, [F.round(F.abs("contribution"), 6).desc(), "term"], limit)
+
     counts = (
-        model.tokenizer.terms(posts.select("title", "text"))
-        .select("title", F.explode("terms").alias("term"))
-        .groupBy("title", "term")
+        model.tokenizer.terms(_by_title(posts))
+        .select("title", "piece", F.explode("terms").alias("term"))
+        .groupBy("title", "piece", "term")
         .agg(F.count("*").alias("n"))
     )
     known = join_terms(counts, model.vocabulary.select("term", "log_ratio"), model.totals.size)
-    weighted = known.withColumn("contribution", F.col("n") * F.col("log_ratio"))
-    largest_first = F.round(F.abs("contribution"), 6).desc()
-    return top_rows(weighted, ["title"], [largest_first, "term"], limit).select(
-        "title", "position", "term", "n", "contribution"
+    # A count that other pieces still add to is a group of its own, so it is never cut off.
+    known = known.withColumn("open_term", F.when(F.isnotnull("piece"), F.col("term")))
+    totals = (
+        strongest(known, ["title", "piece", "open_term"])
+        .groupBy("title", "term")
+        .agg(F.sum("n").alias("n"), F.first("log_ratio").alias("log_ratio"))
     )
+    return strongest(totals, ["title"]).select("title", "position", "term", "n", "contribution")
 
 
 def positive_share(scored: DataFrame, by: str) -> DataFrame:
