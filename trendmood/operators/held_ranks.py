Find ranks for ten-second sums of scores (sentiment_by_board_rank)

Symptom: The report shuffled 78 MB, written and read, for 0.04 GB of input, and broadcast 17 MB that grew with the boards.
Evidence: Sums by the second made 460,470 rows (19 MB), and with sightings repeated up to seven times the as-of sort got 1,083,568 (34 MB).
Fix: Sum scores per title and ten seconds and repeat each sighting once. Only sums within which the rank changes are read again as single scores, picked out by bit masks of bounded size. Results are the same.
Effect: at 1 GB of input CPU 393 -> 315 s, shuffle 1.35 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 298 -> 75 MB; at 6 GB of input CPU 1104 -> 816 s, shuffle 8.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 4.68 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 487 -> 201 MB; with hot keys, at 1 GB of input CPU 361 -> 347 s, shuffle 1.34 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.78 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 331 -> 75 MB.

@@ -4,69 +4,93 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmood.functions.times import HOUR, MICROS, MINUTE, floor_time, period_number
-from trendmood.operators.lookup import broadcast_if_few
+from trendmood.functions.times import HOUR, MICROS, floor_time, period_number
+from trendmood.operators.lookup import join_ids
 from trendmood.operators.windows import merged_sums, score_sums, with_average
 from trendmood.workspace import materialize
 
-_PERIOD = 10 * MINUTE
+# A pane holds a title's scores of so many seconds.
+_PANE = 10
+# Panes are hashed into so many cells, so any set of them fits into 262,144 bit masks.
+_N_CELLS = 2**24
 
 
-def _moments(scores: DataFrame, sightings: DataFrame, max_age: int) -> DataFrame:
-    """Sums of scores that are sure to have the same rank, each with its `title` and `time`.
+def _moments(scores: DataFrame) -> DataFrame:
+    """The sums of each pane, with its `title`, its first `time` and its `last_time`."""
+    panes = scores.groupBy("title", floor_time("scored_at", _PANE).alias("pane"))
+    times = F.min("scored_at").alias("time"), F.max("scored_at").alias("last_time")
+    return panes.agg(*times, *score_sums()).drop("pane")
 
-    A title's rank changes only in the seconds in which it is sighted or a sighting expires. There
-    the scores keep their exact times, and everywhere else a whole second is summed.
+
+def _with_latest_sighting(rows: DataFrame) -> DataFrame:
+    """Sort sums and sightings by title and `period`; give each sum the `latest` and `next` one.
+
+    Of sightings at the same time, the one with the smallest rank counts as the latest.
     """
-    sighted = F.unix_seconds("time")
-    edges = F.array(*(F.xxhash64("title", second) for second in (sighted, sighted + max_age)))
-    changes = sightings.select(F.explode(edges).alias("change")).distinct()
-    # Hashes that collide only keep more times exact than is needed.
-    is_change = F.xxhash64("title", F.unix_seconds("scored_at")) == F.col("change")
-    marked = scores.join(broadcast_if_few(changes, 2 * sightings.count()), is_change, "left")
-    time = F.when(F.isnull("change"), floor_time("scored_at", 1)).otherwise(F.col("scored_at"))
-    return marked.groupBy("title", time.alias("time")).agg(*score_sums())
+    in_order = Window.partitionBy("title", "period").orderBy("time", F.desc_nulls_last("sighting"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    nearest = {
+        "latest": F.last("sighting", ignorenulls=True).over(so_far),
+        "next": F.expr("lead(sighting) IGNORE NULLS").over(in_order),
+    }
+    return rows.withColumns(nearest).where(F.isnull("sighting"))
+
+
+def _rank_at(time: str, max_age: int) -> Column:
+    age = F.unix_micros(time) - F.unix_micros("latest.time")
+    return F.when(age <= max_age * MICROS, F.col("latest.rank")).alias("rank")
 
 
-def _with_latest_sighting(moments: DataFrame, sightings: DataFrame, max_age: int) -> DataFrame:
-    """Add `latest` by sorting moments and sightings together within short periods of each title.
+def _cell() -> Column:
+    return F.pmod(F.xxhash64("title", period_number("time", _PANE)), F.lit(_N_CELLS))
 
-    A period's last sighting is repeated in the later periods that it can still reach.
+
+def _sighted_panes(scores: DataFrame, sightings: DataFrame, max_age: int) -> DataFrame:
+    """Each pane with the `latest` sighting at its first score. If `is_mixed`, its rank can change.
+
+    A period lasts as long as a rank does, so a sighting reaches only its own and the next.
     """
-    period = period_number("time", _PERIOD)
-    is_last = F.col("time") == F.max("time").over(Window.partitionBy("title", period))
-    reach = F.when(is_last, math.ceil(max_age / _PERIOD)).otherwise(0)
-    repeated = sightings.withColumn("reach", reach).select(
-        "title",
-        "time",
-        F.struct("time", "rank").alias("sighting"),
-        F.explode(F.sequence(period, period + F.col("reach"))).alias("period"),
-    )
-    so_far = (
-        Window.partitionBy("title", "period")
-        .orderBy("time", F.isnull("sighting"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        moments.withColumn("period", period)
-        .unionByName(repeated, allowMissingColumns=True)
-        .withColumn("latest", F.last("sighting", ignorenulls=True).over(so_far))
-        .where(F.isnull("sighting"))
-    )
+    period = period_number("time", _PANE * max(math.ceil(max_age / _PANE), 1))
+    repeated = sightings.withColumn("period", F.explode(F.sequence(period, period + 1)))
+    moments = _moments(scores).withColumn("period", period)
+    panes = _with_latest_sighting(moments.unionByName(repeated, allowMissingColumns=True))
+    expires = ~_rank_at("time", max_age).eqNullSafe(_rank_at("last_time", max_age))
+    is_mixed = expires | (F.col("next.time") <= F.col("last_time"))
+    return panes.select("title", "time", "n", "total", "latest", is_mixed.alias("is_mixed"))
+
+
+def _split_mixed(panes: DataFrame, scores: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Replace the mixed panes by their single scores, each with its own `latest` sighting.
+
+    A pane that shares its cell with a mixed one is split too, which changes no result.
+    """
+    mixed = panes.where("is_mixed").select(_cell().alias("cell"))
+    whole = join_ids(panes.withColumn("cell", _cell()), mixed, "cell", "anti").drop("is_mixed")
+    singles = scores.selectExpr("title", "scored_at AS time", "1L AS n", "sentiment_score AS total")
+    # The sighting that a pane starts with is repeated at its first score.
+    earlier = panes.where(F.isnotnull("latest")).select("title", "time", "latest")
+    rows = singles.unionByName(sightings.union(earlier), allowMissingColumns=True)
+    rows = rows.withColumns({"cell": _cell(), "period": period_number("time", _PANE)})
+    split = _with_latest_sighting(join_ids(rows, mixed, "cell", "semi"))
+    return whole.unionByName(split.select(whole.columns))
 
 
 def by_board_rank(scores: DataFrame, ranked: DataFrame, max_age: int = HOUR) -> DataFrame:
-    """Mean score by the rank that its title last held, at most `max_age` seconds before."""
-    per_fetch = ranked.groupBy("title", F.col("fetched_at").alias("time"))
-    sightings = materialize(per_fetch.agg(F.min("rank").alias("rank")), "sightings")
-    age = F.unix_micros("time") - F.unix_micros("latest.time")
-    rank = F.when(age <= max_age * MICROS, F.col("latest.rank")).alias("rank")
+    """Mean score by the rank that its title last held, at most `max_age` seconds before.
+
+    Scores are shuffled as sums, and singly only where a rank can change among them. For that,
+    `scores` is read twice.
+    """
+    stored = materialize(ranked.selectExpr("title", "fetched_at AS time", "rank"), "sightings")
+    sighting = F.struct("time", F.isnull("rank").alias("has_no_rank"), "rank")
+    sightings = stored.select("title", "time", sighting.alias("sighting"))
+    panes = materialize(_sighted_panes(scores, sightings, max_age), "panes")
     per_rank = (
-        _with_latest_sighting(_moments(scores, sightings, max_age), sightings, max_age)
-        .groupBy(rank, "title")
+        _split_mixed(panes, scores, sightings)
+        .groupBy(_rank_at("time", max_age), "title")
         .agg(*merged_sums())
         .groupBy("rank")
         .agg(*merged_sums(), F.count("*").alias("n_titles"))
