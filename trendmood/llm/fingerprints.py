@@ -161,7 +161,7 @@ def _anchored(texts: DataFrame, anchors: Anchors) -> DataFrame:
         batch = strings(batch)
         fields = [pa.array(map(len, batch), pa.int32())]
         for describe in (anchors.bands, anchors.sketch):
-            numbers = list(map(describe, batch))
+            numbers = describe(batch)
             fields.append(as_lists(list(map(len, numbers)), np.concatenate(numbers)))
         return pa.StructArray.from_arrays(fields, ["length", "bands", "sketch"])
 

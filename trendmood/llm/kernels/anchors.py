@@ -8,11 +8,12 @@ band holds an anchor from each half, so a line that unrelated texts share seldom
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from trendmood.functions.shipping import ship_with_tasks
-from trendmood.llm.kernels.texts import code_points, scramble
+from trendmood.llm.kernels.texts import code_points, scramble, small_groups
 
 ship_with_tasks(__name__)
 
@@ -27,7 +28,6 @@ _MISS_CHANCE = 0.03
 _SHAPES = ((0, 24, 3, 1), (24, 64, 5, 1), (64, 300, 7, 1), (300, math.inf, 9, 2))
 # Beyond this share of edits, anchors are narrower in proportion, so that as many are spared.
 _USUAL_SHARE = 0.1
-_HASHES_AT_ONCE = 2**18
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,24 +46,30 @@ class Anchors:
         self._band_salts, self._sketch_salts = noise[:n_bands], noise[n_bands::_SKETCH_PARTS]
         self.max_different = _SKETCH_DIGITS * 15 / 16 * (1 - self._agreement(_SKETCH_WIDTH) / 2)
 
-    def bands(self, text: str) -> np.ndarray:
-        """The hashed bands, in the shapes for its own length and that of any longer near copy."""
-        codes, found = code_points(text), [np.empty(0, np.uint64)]
-        allows_an_edit = text and (len(text) + 1) * self._share >= 1
+    def bands(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's hashed bands, in the shapes for its length and that of a longer near copy."""
+        lengths = np.array(list(map(len, texts)), np.int64)
+        allows_an_edit = (lengths > 0) & ((lengths + 1) * self._share >= 1)
+        found = [np.empty(0, np.int64)] * len(texts)
         for shortest, end, width, n_parts in _SHAPES:
-            if allows_an_edit and shortest - shortest * self._share <= len(text) < end:
-                anchors = self._anchors(codes, width, 2 * n_parts, self._band_salts[::n_parts])
-                first, second = anchors.reshape(2, -1)
-                found.append((self._band_salts + first) * _HASH_BASE + second)
-        return np.concatenate(found).view(np.int64)
-
-    def sketch(self, text: str) -> np.ndarray:
+            fits = allows_an_edit & (shortest - shortest * self._share <= lengths) & (lengths < end)
+            for indices, group in _chosen(texts, fits):
+                anchors = self._anchors(group, width, 2 * n_parts, self._band_salts[::n_parts])
+                first, second = np.hsplit(anchors, 2)
+                hashed = (self._band_salts + first) * _HASH_BASE + second
+                for index, bands in zip(indices, hashed.view(np.int64)):
+                    found[index] = np.concatenate([found[index], bands])
+        return found
+
+    def sketch(self, texts: list[str]) -> list[np.ndarray]:
         """Four hashed bits each of further anchors. Short texts, quick to compare, have none."""
-        if len(text) < _SKETCH_FROM:
-            return np.empty(0, np.int64)
-        anchors = self._anchors(code_points(text), _SKETCH_WIDTH, _SKETCH_PARTS, self._sketch_salts)
-        digits = (scramble(anchors.astype(np.uint64)) >> np.uint64(60)).astype(np.uint8)
-        return (digits[::2] << 4 | digits[1::2]).view(np.int64)
+        found = [np.empty(0, np.int64)] * len(texts)
+        for indices, group in _chosen(texts, [len(text) >= _SKETCH_FROM for text in texts]):
+            anchors = self._anchors(group, _SKETCH_WIDTH, _SKETCH_PARTS, self._sketch_salts)
+            digits = (scramble(anchors.astype(np.uint64)) >> np.uint64(60)).astype(np.uint8)
+            for index, sketch in zip(indices, digits[:, ::2] << 4 | digits[:, 1::2]):
+                found[index] = sketch.view(np.int64)
+        return found
 
     def _narrowed(self, width: int) -> int:
         return max(int(width / max(self._share / _USUAL_SHARE, 1)), 1)
@@ -73,20 +79,34 @@ class Anchors:
         spared = math.exp(-self._narrowed(width) * self._share)
         return spared / (2 - spared)
 
-    def _anchors(
-        self, codes: np.ndarray, width: int, n_parts: int, salts: np.ndarray
-    ) -> np.ndarray:
-        """For one part after the other, its lowest run in the order that each salt stands for."""
-        width = min(self._narrowed(width), len(codes))
-        runs = np.ones(len(codes) - width + 1, np.uint64)
-        for offset in range(width):
-            runs *= _HASH_BASE
-            runs += codes[offset : offset + len(runs)]
-        runs, starts = scramble(runs).astype(np.uint32), np.arange(n_parts) * len(runs) // n_parts
-        orders = salts.astype(np.uint32)[:, None] | np.uint32(1)
-        step = max(_HASHES_AT_ONCE // len(runs), 1)
-        lowest = [
-            np.minimum.reduceat(orders[first : first + step] * runs, starts, axis=1)
-            for first in range(0, len(orders), step)
-        ]
-        return np.concatenate(lowest).T.ravel()
+    def _anchors(self, texts: list[str], width: int, n_parts: int, salts: np.ndarray) -> np.ndarray:
+        """By text, for one part after the other, its lowest run in the order of each salt.
+
+        The texts are hashed as one. The runs that reach into the next text form a part left unused.
+        """
+        width, lengths = self._narrowed(width), np.array(list(map(len, texts)))[:, None]
+        codes = code_points("".join([*texts, " " * width]))
+        runs = scramble(_run_hashes(codes, width) + np.power(_HASH_BASE, np.uint64(width)))
+        runs = runs.astype(np.uint32)
+        within_text = np.arange(n_parts + 1) * (lengths - width + 1) // n_parts
+        starts = (np.cumsum(lengths, axis=0) - lengths + within_text).ravel()
+        orders = salts.astype(np.uint32) | np.uint32(1)
+        lowest = np.column_stack([np.minimum.reduceat(order * runs, starts) for order in orders])
+        return lowest.reshape(len(texts), -1)[:, : n_parts * len(salts)]
+
+
+def _run_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """The polynomial hash of every run of `width` characters, from those of its two halves."""
+    if width == 1:
+        return codes.astype(np.uint64)
+    half = width // 2
+    halves = _run_hashes(codes, half)
+    runs = halves[:-half] * np.power(_HASH_BASE, np.uint64(half)) + halves[half:]
+    return runs[:-1] * _HASH_BASE + codes[width - 1 :] if width % 2 else runs
+
+
+def _chosen(texts: list[str], is_chosen: Sequence[bool]) -> Iterator[tuple[list[int], list[str]]]:
+    """The indices of the chosen texts and these texts, in small groups."""
+    indices = np.flatnonzero(is_chosen).tolist()
+    chosen = [texts[index] for index in indices]
+    return ((indices[group], chosen[group]) for group in small_groups(chosen))

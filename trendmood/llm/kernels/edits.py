@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise, repeat
 from math import isqrt
 
 import numpy as np
@@ -20,14 +20,66 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _STRIPE_ROWS = 64
 _PAIRS_AT_ONCE = 4096
 _CELLS_AT_ONCE = 2**19
+# So many equal characters are taken to show that two texts are back in step.
+_MATCH_CHARS = 8
+
+
+def is_within(left: str, right: str, limit: int) -> bool:
+    """Exactly whether two texts are at most `limit` edits apart.
+
+    Any alignment within the limit proves it, so the best one is sought only if a quick one fails.
+    """
+    if limit > _MATCH_CHARS and _aligns_quickly(left, right, limit):
+        return True
+    return edit_distance(left, right, limit) is not None
+
+
+def _aligns_quickly(left: str, right: str, limit: int) -> bool:
+    """Whether `limit` edits suffice between the runs that the texts share. False proves nothing."""
+    gaps, n_replaced, n_edits = [], 0, 0
+    for gap in _gaps(left, right):
+        gaps.append(gap)
+        n_replaced += max(map(len, gap))
+        if n_replaced > 3 * limit:
+            return False
+    # Replacing the gaps whole is often within the limit already. If not, they are edited instead.
+    while n_edits <= limit < n_edits + n_replaced:
+        gap = gaps.pop()
+        size = max(map(len, gap))
+        n_replaced -= size
+        n_edits += size if min(map(len, gap)) <= 1 else _by_bit_vectors(*gap, size)
+    return n_edits <= limit
+
+
+def _gaps(left: str, right: str) -> Iterator[tuple[str, str]]:
+    """What each text has between one shared run and the next, written backwards."""
+    row = column = 0
+    while row < len(left) or column < len(right):
+        shift = column - row
+        start = _end_of_match(left, right, row, shift, min(len(left), len(right) - shift))
+        row, column = _next_match(left, right, start, start + shift)
+        one, other = left[start:row][::-1], right[start + shift : column][::-1]
+        n_equal = _end_of_match(one, other, 0, 0, min(len(one), len(other)))
+        yield one[n_equal:], other[n_equal:]
+
+
+def _next_match(left: str, right: str, row: int, column: int) -> tuple[int, int]:
+    """Later places at which the texts agree again, sought in growing steps, or else their ends."""
+    ahead = 1
+    while row + ahead + _MATCH_CHARS <= len(left):
+        run = left[row + ahead : row + ahead + _MATCH_CHARS]
+        if (found := right.find(run, column, column + 2 * ahead + 3 * _MATCH_CHARS)) >= 0:
+            return row + ahead, found
+        ahead += ahead // 2 + 1
+    return len(left), len(right)
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or None if it is above `limit`.
 
-    Both methods are exact. The first is faster up to about the square root of the length.
+    Both methods are exact. The first is faster well below the square root of the length.
     """
-    surplus, few = abs(len(left) - len(right)), min(limit, isqrt(len(left)) + 1)
+    surplus, few = abs(len(left) - len(right)), min(limit, isqrt(len(left)) // 2 + 1)
     distance = _along_diagonals(left, right, few) if surplus <= few else None
     if distance is None and few < limit and surplus <= limit:
         return _by_bit_vectors(left, right, limit)
@@ -69,11 +121,13 @@ def _end_of_match(left: str, right: str, row: int, shift: int, end: int) -> int:
 def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
     """Fill the edit table a column at a time, as the bits where it rises and falls (Myers, 1999).
 
-    A column spans only the rows, `top` to `bottom`, that a path within the limit can cross. The
+    A column spans only the rows, `top` to `bottom`, that a path within the limit can cross. They
+    lie between the diagonals `highest` and `lowest`, which close in as edits are used up. The
     diagonal that ends in the result never falls, so unrelated texts are given up early.
     """
     goal = len(right) - len(left)
     spare, stride = (limit - abs(goal)) // 2, max(limit // 8, 64)
+    highest, lowest = max(goal, 0) + spare, min(goal, 0) - spare
     top = bottom = at_top = rises = falls = 0
     distance, places = abs(goal), {}
 
@@ -81,23 +135,32 @@ def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
         above = (1 << (row - top)) - 1
         return at_top + (rises & above).bit_count() - (falls & above).bit_count()
 
+    def n_hopeless(column: int, diagonal: int) -> int:
+        """How many diagonals to give up at this edge. Each next one saves two edits at most."""
+        if not top <= column - diagonal <= bottom:
+            return 0
+        return max(at_row(column - diagonal) + abs(goal - diagonal) - limit + 1, 0) // 2
+
     for start in range(0, len(right), stride):
         stop = min(start + stride, len(right))
-        first = max(start - max(goal, 0) - spare, 0)
-        last = min(stop - min(goal, 0) + spare, len(left))
-        n_passed, n_kept, column = first - top, bottom - first, (1 << (last - first)) - 1
+        highest, lowest = highest - n_hopeless(start, highest), lowest + n_hopeless(start, lowest)
+        first, last = max(start - highest, 0), max(min(stop - lowest, len(left)), bottom)
+        n_passed, n_kept = first - top, bottom - first
+        kept_rows, new_rows = (1 << n_kept) - 1, (1 << (last - first)) - (1 << n_kept)
         at_top = at_row(first) + stop - start
-        rises, falls = (rises >> n_passed) | (column >> n_kept << n_kept), falls >> n_passed
+        rises, falls = (rises >> n_passed) & kept_rows | new_rows, (falls >> n_passed) & kept_rows
         places = {letter: kept for letter, bits in places.items() if (kept := bits >> n_passed)}
         for place, letter in enumerate(left[bottom:last], n_kept):
             places[letter] = places.get(letter, 0) | (1 << place)
         top, bottom = first, last
-        for letter in right[start:stop]:
-            free = places.get(letter, 0) | falls
-            free |= ((free & rises) + rises) ^ rises
-            grown = ((falls | (column ^ (free | rises))) << 1) | 1
-            rises = (((rises & free) << 1) | (column ^ (free | grown))) & column
-            falls = free & grown & column
+        # Bits beyond `bottom` never reach the rows above it, so they are only cleared afterwards.
+        for equal in map(places.get, right[start:stop], repeat(0)):
+            matched = equal & rises
+            shrunk = (matched + rises) ^ rises ^ matched
+            free = equal | shrunk | falls
+            not_grown = ((free | rises) ^ falls) << 1
+            level = free & not_grown
+            rises, falls = shrunk | (not_grown ^ level), free ^ level
         if stop - goal >= top and (distance := at_row(stop - goal)) > limit:
             return None
     return distance
@@ -181,24 +244,26 @@ def _below_stripe(above: np.ndarray, matches: np.ndarray) -> np.ndarray:
 
     `matches` has, for every column but the first, the bits of the rows with that column's letter.
     """
-    one, last = np.uint64(1), np.uint64(_STRIPE_ROWS - 1)
-    gains, losses = np.ones_like(matches), np.zeros_like(matches)
-    gains[: len(above) - 1] = above[1:] > above[:-1]
+    one, last_row = np.uint64(1), np.uint64(1 << (_STRIPE_ROWS - 1))
+    no_gains, losses = np.zeros((2, *matches.shape), bool)
+    no_gains[: len(above) - 1] = above[1:] <= above[:-1]
     losses[: len(above) - 1] = above[1:] < above[:-1]
-    below = np.empty((len(matches) + 1, above.shape[1]), np.int32)
-    below[0] = above[0] + _STRIPE_ROWS
-    value, falls = below[0].astype(np.uint64), np.zeros(above.shape[1], np.uint64)
+    falls = np.zeros(above.shape[1], np.uint64)
     rises = ~falls
-    for column, (equal, gain, loss) in enumerate(zip(matches, gains, losses), 1):
-        free = equal | falls
-        equal |= loss
-        equal |= ((equal & rises) + rises) ^ rises
-        grown, shrunk = falls | ~(equal | rises), rises & equal
-        value += grown >> last
-        value -= shrunk >> last
-        below[column] = value
-        grown = grown << one | gain
-        rises, falls = shrunk << one | loss | ~(free | grown), grown & free
+    # Each column replaces how the row above changes there by how the last row does.
+    for equal, no_gain, loss in zip(matches, no_gains, losses):
+        lost = loss.astype(np.uint64)
+        equal |= lost
+        free = (((equal & rises) + rises) ^ rises) | equal | falls
+        not_grown, shrunk = (free | rises) ^ falls, rises & free
+        moved_down = not_grown << one | no_gain
+        level = free & moved_down
+        rises, falls = shrunk << one | lost | (moved_down ^ level), free ^ level
+        np.greater_equal(not_grown, last_row, out=no_gain)
+        np.greater_equal(shrunk, last_row, out=loss)
+    below = np.vstack([above[0] + _STRIPE_ROWS, np.int8(1) - no_gains - losses])
+    for before, change in pairwise(below):
+        change += before
     return below
 
 
@@ -209,11 +274,11 @@ def within_edits(left: Column | str, right: Column | str, limit: Column) -> Colu
     """
 
     @F.arrow_udf("boolean")
-    def is_within(lefts: pa.Array, rights: pa.Array, limits: pa.Array) -> pa.Array:
-        distances = map(edit_distance, strings(lefts), strings(rights), limits.to_pylist())
-        return pa.array([distance is not None for distance in distances], pa.bool_())
+    def are_within(lefts: pa.Array, rights: pa.Array, limits: pa.Array) -> pa.Array:
+        verdicts = map(is_within, strings(lefts), strings(rights), limits.to_pylist())
+        return pa.array(verdicts, pa.bool_())
 
-    return is_within(left, right, limit)
+    return are_within(left, right, limit)
 
 
 def deletion_variants(line: str, max_deleted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

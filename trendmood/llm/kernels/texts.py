@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence, Sized
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,9 @@ from trendmood.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_CHARS_AT_ONCE = 2**16
+_TEXTS_AT_ONCE = 256
+
 
 def strings(texts: pa.Array) -> list[str]:
     """Null is the empty text. Bytes that are not UTF-8, which Spark lets through, become U+FFFD."""
@@ -21,6 +26,18 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def small_groups(texts: Sequence[Sized]) -> Iterator[slice]:
+    """Cut texts into groups that fit the processor's cache. A long text is a group of its own."""
+    start = n_chars = 0
+    for index, text in enumerate(texts):
+        n_chars += len(text)
+        if index > start and n_chars > _CHARS_AT_ONCE or index - start == _TEXTS_AT_ONCE:
+            yield slice(start, index)
+            start, n_chars = index, len(text)
+    if texts:
+        yield slice(start, len(texts))
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """The runs between ASCII white space with A-Z lower-cased, each with the index of its text."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))

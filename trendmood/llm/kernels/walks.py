@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from trendmood.functions.shipping import ship_with_tasks
-from trendmood.llm.kernels.texts import code_points, scramble
+from trendmood.llm.kernels.texts import code_points, scramble, small_groups
 
 ship_with_tasks(__name__)
 
@@ -23,6 +23,8 @@ N_SAMPLES = N_WALKS * SAMPLES_PER_WALK
 
 _MAX_STEPS = 2**34
 _N_JUMPS = 96
+_CHARS_PER_LEG = 64
+_CHARS_PER_SUM = 16
 _IN_EVERY_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -37,55 +39,87 @@ class Walks:
         origin = scramble(np.array([(seed + 1) % 2**64], np.uint64))
         noise = scramble(np.arange(n_coins + n_jumps, dtype=np.uint64) + origin)
         self.coins = (noise[:n_coins] >> np.uint64(63)).astype(bool).reshape(N_WALKS, 256, 256)
-        self._stays = _stays(self.coins.reshape(-1, 256))
+        stays = _stays(self.coins.reshape(-1, 256))
+        self._next_steps = (stays + np.arange(256, dtype=np.uint8)).ravel()
         self._jumps = _jumps((noise[n_coins:] + 1.0).reshape(N_SAMPLES, _N_JUMPS) / 2**64)
 
     def fingerprints(self, texts: list[str]) -> list[str]:
         """One hexadecimal digit per sample: four hashed bits of its step and character."""
-        codes = [code_points(text) for text in texts]
-        samples = np.zeros((len(texts), N_SAMPLES), np.int64)
-        slots = np.arange(N_SAMPLES) * _MAX_STEPS
-        for index, stays in self.walk(codes):
-            n_chars = len(stays)
-            left_at = np.cumsum(stays.T.ravel(), dtype=np.uint32)
-            ends = left_at[n_chars - 1 :: n_chars].astype(np.int64)
-            starts = np.append(0, ends[:-1]).repeat(SAMPLES_PER_WALK)
-            lengths = ends.repeat(SAMPLES_PER_WALK) - starts
-            steps = self._jumps[self._jumps.searchsorted(slots + lengths) - 1]
-            places = left_at.searchsorted((starts + steps - slots).astype(np.uint32), "right")
-            samples[index] = (steps << 21) + codes[index][places % n_chars] + 1
-        digits = (scramble(samples.view(np.uint64)) >> np.uint64(60)).astype(np.uint8)
-        return [row.tobytes().hex() for row in digits[:, ::2] << 4 | digits[:, 1::2]]
+        walked = dict(self.walk([code_points(text).astype(np.uint8) for text in texts]))
+        indices, stays = list(walked), list(walked.values())
+        found = ["0" * N_SAMPLES] * len(texts)
+        for group in small_groups(stays):
+            codes = [code_points(texts[index]) for index in indices[group]]
+            samples = self._samples(codes, stays[group])
+            digits = (scramble(samples.view(np.uint64)) >> np.uint64(60)).astype(np.uint8)
+            for index, row in zip(indices[group], digits[:, ::2] << 4 | digits[:, 1::2]):
+                found[index] = row.tobytes().hex()
+        return found
 
     def walk(self, codes: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         """Each text that is not empty, by index, with the steps each walk stays on each character.
 
-        All walks over all texts advance together. So the characters are laid out by their place
-        in the text, longest text first, with one byte per walk.
+        All walks over all texts advance together, a leg of 64 characters at a time. A leg is laid
+        out by the place in the text, longest text first, with one byte per walk.
         """
         lengths = np.array([len(text) for text in codes], np.int64)
-        by_length = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)].tolist()
-        n_longer = len(codes) - np.cumsum(np.bincount(lengths))
-        rows = np.cumsum(n_longer) - n_longer
-        symbols = np.empty(lengths.sum(), np.uint8)
-        for column, index in enumerate(by_length):
-            symbols[column:][rows[: lengths[index]]] = codes[index].astype(np.uint8)
-        cells = symbols * _IN_EVERY_BYTE
+        n_legs = -(-lengths // _CHARS_PER_LEG)
+        first_legs = np.cumsum(n_legs) - n_legs
+        starts = (first_legs * _CHARS_PER_LEG).tolist()
+        symbols = np.zeros((n_legs.sum(), _CHARS_PER_LEG), np.uint8)
+        for start, text in zip(starts, codes):
+            symbols.ravel()[start : start + len(text)] = text
+        stays = np.empty(symbols.shape, np.uint64)
 
         # The bytes of a walk's key are its step modulo 256, its symbol and its number.
-        keys = np.tile(np.arange(N_WALKS, dtype="<i8") << 16, len(by_length))
-        key_bytes, look_up, done = keys.view(np.uint8), self._stays.take, 0
-        for n_texts in range(len(by_length), 0, -1):
-            width, end = n_texts * N_WALKS, rows[lengths[by_length[n_texts - 1]]]
+        keys = np.tile(np.arange(N_WALKS, dtype="<i8") << 16, len(codes))
+        key_bytes, look_up = keys.view(np.uint8), self._next_steps.take
+        by_length = first_legs[np.argsort(-lengths)]
+        for leg, n_texts in enumerate(len(codes) - np.cumsum(np.bincount(n_legs))[:-1]):
+            width, legs = n_texts * N_WALKS, by_length[:n_texts] + leg
             key, step, symbol = keys[:width], key_bytes[::8][:width], key_bytes[1::8][:width]
-            for row in cells[done:end].view(np.uint8).reshape(-1, width):
-                symbol[:] = row
-                look_up(key, None, row, "wrap")
-                step += row
-            done = end
-        for column, index in enumerate(by_length):
-            own = cells[column:].take(rows[: lengths[index]])
-            yield index, own.view(np.uint8).reshape(-1, N_WALKS)
+            steps = np.multiply(symbols[legs].T, _IN_EVERY_BYTE, order="C").view(np.uint8)
+            arrived = step.copy()
+            for row in steps:
+                symbol[...] = row
+                step[...] = look_up(key, None, row, "wrap")
+            steps[1:] -= steps[:-1]
+            steps[0] -= arrived
+            stays[legs] = steps.view(np.uint64).T
+        by_char = stays.view(np.uint8).reshape(-1, N_WALKS)
+        for index in np.flatnonzero(lengths).tolist():
+            yield index, by_char[starts[index] : starts[index] + len(codes[index])]
+
+    def _samples(self, codes: list[np.ndarray], stays: list[np.ndarray]) -> np.ndarray:
+        """By text and sample, the sampled step together with the character that the walk is on.
+
+        Running totals over blocks of characters find a step's block. Only that one is counted out.
+        """
+        blocks = totals = _in_blocks(stays)
+        while half := totals.shape[1] // 2:
+            totals = np.add(totals[:, :half], totals[:, half:], dtype=np.int16)
+        reached = np.append(0, np.cumsum(totals.T, dtype=np.int64))
+
+        walks, slots = np.arange(N_SAMPLES) // SAMPLES_PER_WALK, np.arange(N_SAMPLES) * _MAX_STEPS
+        first_blocks = np.cumsum([0, *(-(-len(text) // _CHARS_PER_SUM) for text in codes)])
+        bounds = reached[first_blocks[:, None] + walks * len(blocks)]
+        steps = self._jumps[self._jumps.searchsorted(slots + np.diff(bounds, axis=0)) - 1]
+        wanted = bounds[:-1] + steps - slots
+        found = reached.searchsorted(wanted, "right") - 1
+
+        places, remaining = (found - walks * len(blocks)) * _CHARS_PER_SUM, wanted - reached[found]
+        cells, by_cell = places * N_WALKS + walks, blocks.ravel()
+        for offset in range(_CHARS_PER_SUM - 1):
+            remaining -= by_cell[offset * N_WALKS :].take(cells)
+            places += remaining >= 0
+        return (steps << 21) + _in_blocks(codes).take(places) + 1
+
+
+def _in_blocks(texts: list[np.ndarray]) -> np.ndarray:
+    """Values by character, cut into blocks. The last block of each text is filled with zeros."""
+    zeros = np.zeros((_CHARS_PER_SUM, *texts[0].shape[1:]), texts[0].dtype)
+    filled = [part for text in texts for part in (text, zeros[: -len(text) % _CHARS_PER_SUM])]
+    return np.concatenate(filled).reshape(-1, *zeros.shape)
 
 
 def _stays(moves_on: np.ndarray) -> np.ndarray:
@@ -93,7 +127,7 @@ def _stays(moves_on: np.ndarray) -> np.ndarray:
     stays, count = np.empty(moves_on.shape, np.uint8), np.zeros(len(moves_on), np.uint8)
     for step in [*range(255, -1, -1)] * 2:
         count = stays[:, step] = np.where(moves_on[:, step], 1, count + 1)
-    return stays.ravel()
+    return stays
 
 
 def _jumps(uniform: np.ndarray) -> np.ndarray:
